@@ -1,16 +1,22 @@
 """Helpers that tests share: building small tables, and comparing results with DuckDB's."""
 
 import os
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonepulse.sources import files
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -20,11 +26,22 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def table(spark: SparkSession, schema: str, records) -> DataFrame:
+def arrow_table(schema: str, records) -> pa.Table:
     """A table from tuples, or from dictionaries that may leave columns out."""
     struct = StructType.fromDDL(schema)
     named = [record if isinstance(record, dict) else dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def table(spark: SparkSession, schema: str, records) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, records), StructType.fromDDL(schema))
+
+
+def write_file(path: Path, schema: str, records) -> str:
+    """Write one plain Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, records), path)
+    return str(path)
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
@@ -33,6 +50,24 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def stop_before_commit(version: int):
+    """A context in which a store's update fails after writing its rows, just before publishing `version`."""
+    write_text = files.write_text
+
+    def failing(spark, path, *arguments, **options):
+        if path.endswith(f"{version:010d}.json"):
+            raise InterruptedError
+        write_text(spark, path, *arguments, **options)
+
+    return patch.object(files, "write_text", failing)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_over(folder: str):
     """A connection with a view per table. It may not spill, so a runaway statement fails instead."""
     connection = duckdb.connect()

@@ -7,6 +7,7 @@ the leaves that admit all its values, and its Shapley values follow from the sam
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from operator import iand
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +65,20 @@ class Leaves:
     def expected_output(self) -> float:
         return float(self.values @ self.shares.prod(axis=1))
 
+    def _reached(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row one bit per leaf, which is set for exactly one leaf of every tree."""
+        admitted = (table.take(axis.bins(values), axis=0) for table, axis, values in zip(self.admits, self.axes, inputs))
+        return reduce(iand, admitted)
+
+    def outputs(self, inputs: np.ndarray) -> np.ndarray:
+        """Each row's sum over the leaves it reaches, looked up for eight leaves at a time."""
+        byte_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0)
+        byte_sums = np.pad(self.values, (0, -len(self.values) % 8)).reshape(-1, 8) @ byte_bits
+        return sum(map(np.take, byte_sums, self._reached(inputs).T))
+
     def tree_outputs(self, inputs: np.ndarray) -> np.ndarray:
         """The value of the leaf reached, by row and tree."""
-        admitted = (table[axis.bins(values)] for table, axis, values in zip(self.admits, self.axes, inputs))
-        reached = np.unpackbits(reduce(np.bitwise_and, admitted), axis=1, count=len(self.values)).view(bool)
+        reached = np.unpackbits(self._reached(inputs), axis=1, count=len(self.values)).view(bool)
         row_starts = np.arange(len(reached))[:, None] * len(self.values)
         return self.values[np.flatnonzero(reached).reshape(-1, self.n_trees) - row_starts]
 
@@ -104,7 +115,7 @@ def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
 
 def model_outputs(model: Sequence[Leaves], columns: Sequence[pa.Array]) -> pa.Array:
     inputs = _matrix(columns)
-    return pa.array(sum(leaves.tree_outputs(inputs).sum(axis=1) for leaves in model))
+    return pa.array(sum(leaves.outputs(inputs) for leaves in model))
 
 
 def model_attributions(model: Sequence[Leaves], columns: Sequence[pa.Array]) -> pa.Array:

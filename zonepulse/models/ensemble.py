@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.demand import from_log_target
 from zonepulse.models import batches
+from zonepulse.operators.frames import over_all_cores
 from zonepulse.schemas import TREE_FEATURES, ZONE_HOUR
 
 # A model's size follows from its training settings, not from the data. The largest preset can reach
@@ -66,9 +67,7 @@ class TreeModel:
         `phi` is the exact Shapley value, in log space, when splits on unknown features average their
         branches by training row counts (Lundberg, Erion and Lee, 2018).
         """
-        # This costs far more per row than a shuffle, so every core gets rows however few there are.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        explained = rows.repartition(cores, *ZONE_HOUR).withColumn(
+        explained = over_all_cores(rows, *ZONE_HOUR).withColumn(
             "phi", self._evaluate(batches.model_attributions, "array<double>")
         )
         attributions = ", ".join(

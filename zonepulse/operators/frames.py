@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampType
 
 from zonepulse.functions.clock import Moment, local_time, utc_instant, wall_clock
-from zonepulse.functions.columns import constant
+from zonepulse.functions.columns import ColumnOrName, constant
 from zonepulse.functions.parsing import finite, parse_number, parse_wall_clock, zone_id
 from zonepulse.schemas import CITY_TIMEZONE
 
+_FEW_SPLITS = 4
+
 
 def small_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """A few records, or none, as a table that needs no Python worker to be read."""
@@ -110,12 +112,16 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], size: int = 5000, seed: in
     return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the heavy per-row work ahead.
+def over_all_cores(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Deal rows out by key ahead of work that costs far more per row than a shuffle does."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def widen_small_scan(scan: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """`over_all_cores` for a scan of a few megabytes, which Spark would leave to a few tasks.
 
-    Large inputs have splits to spare and are not shuffled.
+    Larger inputs have enough splits and are never shuffled by this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *keys)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = not scan.isStreaming and scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2)
+    return over_all_cores(scan, *keys) if is_small else scan

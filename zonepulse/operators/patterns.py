@@ -76,8 +76,10 @@ def holiday_effect(counts: DataFrame, weeks: int = 4) -> DataFrame:
         )
     )
     # A year has about eleven holidays, so they travel to every zone as one short array.
-    holidays = compared.groupBy("holiday").agg(F.count_if(~is_the_holiday).alias("n_days"))
-    listed = holidays.agg(F.collect_list(F.struct("holiday", "n_days"))).scalar()
+    holidays = compared.groupBy("holiday").agg(
+        F.count_if(~is_the_holiday).alias("n_days"), F.bool_or(is_the_holiday).alias("had_trips")
+    )
+    listed = holidays.where("had_trips").agg(F.collect_list(F.struct("holiday", "n_days"))).scalar()
     every_zone = distinct_zones(daily).withColumn("holidays", listed).select(ZONE, F.inline("holidays"))
     usual = F.try_divide("other_trips", "n_days")
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.clock import Moment, horizon_start, iso_timestamp, local_time, localize, wall_clock
 from zonepulse.functions.columns import let
 from zonepulse.functions.parsing import parse_local_minute
+from zonepulse.operators.frames import widen_small_scan
 from zonepulse.schemas import CITY_TIMEZONE, HORIZON_HOURS, MODEL_MEASURES, fields
 
 # The members of a response's `hourly` object that hold each measure.
@@ -104,7 +105,7 @@ def examine_responses(
     asked_at = F.col("fetched_utc") if now is None else wall_clock(now)
     members = fields(("time", *SERVICE_NAMES.values()), "variant")
     rows = _computed_once(
-        responses.where(F.col("fetched_utc") <= asked_at),
+        widen_small_scan(responses.where(F.col("fetched_utc") <= asked_at), "response_id"),
         start_utc=horizon_start(asked_at, timezone),
         hourly=F.from_json("body", f"hourly struct<{members}>", _STRICT_JSON)["hourly"],
     )

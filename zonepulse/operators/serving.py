@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.calendar import calendar_columns, week_hour
 from zonepulse.functions.demand import at_least_zero, from_log_target, log_target, rain_flag, round_prediction
 from zonepulse.operators.baselines import Baseline, add_baseline_feature
+from zonepulse.operators.frames import over_all_cores
 from zonepulse.operators.ordering import exact_quantiles
 from zonepulse.schemas import HOURS_PER_WEEK, ZONE
 from zonepulse.sources.scratch import materialize
@@ -23,7 +24,8 @@ def inference_frame(baseline: Baseline, horizons: DataFrame, holidays: bool = Fa
     )
     whole_week = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("week_hour")
     cells = add_baseline_feature(baseline.zones.select(ZONE, whole_week), baseline.profile, baseline.fallback)
-    return cells.join(hours, "week_hour")
+    # The grid is far larger than either side, so whichever side Spark streams must already be spread out.
+    return over_all_cores(cells, ZONE, "week_hour").join(over_all_cores(hours, "hour_utc"), "week_hour")
 
 
 def whole_predictions(scored: DataFrame) -> DataFrame:
@@ -33,8 +35,11 @@ def whole_predictions(scored: DataFrame) -> DataFrame:
 
 def run_totals(predictions: DataFrame) -> DataFrame:
     """Per forecast run and step, the citywide total and the busiest zone (the lowest id on ties)."""
-    return predictions.groupBy("start_utc", "step", "response_id", "hour_utc").agg(
-        F.sum("prediction").alias("total_prediction"),
+    step = ["start_utc", "step", "response_id", "hour_utc"]
+    # Choosing a row by two columns makes Spark sort, so the many equal predictions are merged by hash first.
+    distinct = predictions.groupBy(*step, "prediction").agg(F.sum("prediction").alias("trips"), F.min(ZONE).alias(ZONE))
+    return distinct.groupBy(*step).agg(
+        F.sum("trips").alias("total_prediction"),
         F.max("prediction").alias("peak_prediction"),
         F.min_by(ZONE, F.struct(-F.col("prediction"), ZONE)).alias("peak_zone"),
     )

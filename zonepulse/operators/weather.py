@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.functions.clock import add_hours, hour_bucket, hours_between, timestamp_from_parts
+from zonepulse.functions.clock import add_hours, floor_hour, hours_between, timestamp_from_parts
 from zonepulse.functions.demand import rain_flag
-from zonepulse.operators.frames import coerce_types, drop_incomplete
+from zonepulse.operators.frames import coerce_types, drop_incomplete, widen_small_scan
 from zonepulse.operators.ordering import with_position
 from zonepulse.schemas import MEASURES, fields
 from zonepulse.sources.scratch import materialize
@@ -30,7 +30,8 @@ def observations(readings: DataFrame, first_day: date = date.min, last_day: date
     in_years = readings.where(F.col("obs_year").between(first_day.year, last_day.year))
     timed = in_years.withColumn("datetime", timestamp_from_parts(*TIME_PARTS))
     kept = timed.where(F.to_date("datetime").between(first_day.isoformat(), last_day.isoformat()))
-    return coerce_types(kept, numbers=MEASURES).withColumn("is_rain", rain_flag("precipitation"))
+    typed = coerce_types(widen_small_scan(kept, floor_hour("datetime")), numbers=MEASURES)
+    return typed.withColumn("is_rain", rain_flag("precipitation"))
 
 
 def station_totals(observed: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def station_totals(observed: DataFrame) -> DataFrame:
     """
     return (
         drop_incomplete(observed, "station_id")
-        .groupBy("station_id", hour_bucket("datetime").alias("hour"))
+        .groupBy("station_id", floor_hour("datetime").alias("hour"))
         .agg(
             *(F.sum(measure).alias(f"{measure}_sum") for measure in MEASURES),
             *(F.count(measure).alias(f"{measure}_count") for measure in MEASURES),

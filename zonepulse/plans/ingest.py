@@ -96,13 +96,13 @@ def ingest_stations(
     out_folder: str,
     first_day: date,
     last_day: date,
-    stations: Sequence[str] | None = None,
+    station_ids: Sequence[str] | None = None,
 ) -> TableReport:
     """Store the typed observations in station files as a table named by its first and last day.
 
-    Without a list of `stations` all are taken. An empty list is an error, and so is finding no row.
+    Without `station_ids` all stations are taken. An empty list is an error, and so is finding no row.
     """
-    observed = weather.observations(scan_station_files(spark, inputs, stations), first_day, last_day)
+    observed = weather.observations(scan_station_files(spark, inputs, station_ids), first_day, last_day)
     out = files.join(out_folder, observations_name(first_day, last_day))
     return write_checked(observed, out, "datetime", "station_id")
 

@@ -24,18 +24,18 @@ def _station_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(name.strip().lower() for names in csv.reader(lines, delimiter="|") for name in names)
 
 
-def scan_station_files(spark: SparkSession, inputs: files.Inputs, stations: Sequence[str] | None = None) -> DataFrame:
+def scan_station_files(spark: SparkSession, inputs: files.Inputs, station_ids: Sequence[str] | None = None) -> DataFrame:
     """Read pipe-separated station files, picking columns by header name in any order and letter case.
 
     Their lines may also come as `.parquet` tables with the schema `STATION_READINGS`.
-    `stations` narrows the read. If the inputs contain `{station}`, it chooses the files, and all their rows
+    `station_ids` narrows the read. If the inputs contain `{station}`, it chooses the files, and all their rows
     stay. Otherwise it chooses the rows by their station id.
     """
-    if stations is not None and not stations:
+    if station_ids is not None and not station_ids:
         raise ValueError("The station list is empty")
     entries = [inputs] if isinstance(inputs, str) else list(inputs)
     by_file = all(STATION_PLACEHOLDER in entry for entry in entries)
-    names = stations if by_file and stations else ["*"]
+    names = station_ids if by_file and station_ids else ["*"]
     chosen = [entry.replace(STATION_PLACEHOLDER, name) for entry in entries for name in names]
     paths = files.expand_inputs(spark, chosen, ".psv")
     if all(path.endswith(".parquet") for path in paths):
@@ -46,7 +46,7 @@ def scan_station_files(spark: SparkSession, inputs: files.Inputs, stations: Sequ
         if not groups:
             raise ValueError(f"All station files are empty: {inputs!r}")
         readings = union_tables([_scan_layout(spark, header, members) for header, members in groups.items()])
-    return readings if by_file or stations is None else readings.where(F.col("station_id").isin(*stations))
+    return readings if by_file or station_ids is None else readings.where(F.col("station_id").isin(*station_ids))
 
 
 def _scan_layout(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
