@@ -28,5 +28,6 @@ def test_from_trip_files_to_a_forecast(spark, city, tmp_path, capsys):
     for command in commands:
         cli.main(command.split(), spark)
     published = json.loads(out.read_text())
-    assert (published["baseline_source"], published["predictions"][1]["hour"]) == ("features", "2023-11-04T16:00:00-04:00")
+    assert published["baseline_source"] == "features"
+    assert published["predictions"][1]["hour"] == "2023-11-04T16:00:00-04:00"
     assert "missing_rate_before" in capsys.readouterr().out

@@ -41,7 +41,8 @@ def test_a_model_split_into_many_groups_gives_the_same_results(spark, city, monk
     nodes, inputs = trees.nodes_of(model), input_table(spark, records)
     for row in model.score(model.attribute(inputs)).collect():
         assert row.log_prediction == pytest.approx(trees.output(nodes, row))
-        assert {entry.feature: entry.phi for entry in row.attributions} == pytest.approx(trees.shapley_values(nodes, row))
+        phi = {entry.feature: entry.phi for entry in row.attributions}
+        assert phi == pytest.approx(trees.shapley_values(nodes, row))
     errors = [np.mean([abs(trees.output(nodes[:size], row) - 1) for row in records]) for size in range(1, 10)]
     assert [error for _, error, _ in rows(model.error_curve(inputs))] == pytest.approx(errors)
 

@@ -116,7 +116,8 @@ def test_documents_are_read_from_the_first_location_that_has_any(spark, tmp_path
     absent = [f"{tmp_path}/primary.json", f"{tmp_path}/none*.json"]
     found = serving_files.scan_forecast_documents(spark, [*absent, f"{tmp_path}/mirror.json", f"{tmp_path}/spare.json"])
     assert found.count() == 1
-    assert rows(prediction_rows(found).drop("document_id")) == [(at("2024-01-01 05:00"), 7, 1.5, at("2024-01-01 04:15"))]
+    predictions = prediction_rows(found).drop("document_id")
+    assert rows(predictions) == [(at("2024-01-01 05:00"), 7, 1.5, at("2024-01-01 04:15"))]
     with pytest.raises(FileNotFoundError):
         serving_files.scan_forecast_documents(spark, absent)
 

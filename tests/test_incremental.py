@@ -87,10 +87,11 @@ def test_sketches_estimate_growth_without_rereading_older_months(spark, store, t
 
     january, february = month(1, 0, 60_000), month(2, 50_000, 100_000)
     deliveries.summarize_file_months(store, january)
-    estimates = rows(deliveries.summarize_file_months(store, february), "file_month", "zone_hours", "zone_hours_to_date")
+    columns = ("file_month", "zone_hours", "zone_hours_to_date")
+    estimates = rows(deliveries.summarize_file_months(store, february), *columns)
     assert [*estimates[0][1:], *estimates[1][1:]] == pytest.approx([60_000, 60_000, 50_000, 100_000], rel=0.05)
 
     repeated = february.union(january).union(january).coalesce(1)
     again = deliveries.summarize_file_months(TableStore(spark, str(tmp_path / "again")), repeated)
-    assert rows(again, "file_month", "zone_hours", "zone_hours_to_date") == estimates
+    assert rows(again, *columns) == estimates
     assert rows(again, "n_trips") == [(50_000,), (120_000,)]

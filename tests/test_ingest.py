@@ -51,7 +51,7 @@ def test_files_may_disagree_on_names_and_types(spark, tmp_path, out):
     assert rows(ingest.ingest_trips(spark, str(tmp_path / "in"), out).rows) == [(TEN, 7, 3)]
 
 
-@pytest.mark.parametrize("schema", ["boarded timestamp_ntz, pulocationid int", "pickup_datetime timestamp_ntz, area int"])
+@pytest.mark.parametrize("schema", [TAXI.replace("tpep_", "green_"), TAXI.replace("PU", "DO")])
 def test_a_file_without_time_or_zone_is_named_in_the_error(spark, taxi_file, tmp_path, out, schema):
     strange = write_file(tmp_path / "strange.parquet", schema, [(TEN, 1)])
     with pytest.raises(ValueError, match="strange.parquet: Missing column"):

@@ -52,8 +52,8 @@ def test_ridge_fits_equal_the_closed_form(city, dense):
 
 def test_statistics_use_the_exact_median_and_the_population_deviation(spark):
     temperatures = [1, 2, 3, 4]
-    train = table(spark, FEATURES, [{"temperature": value, "wind_speed": 0.1, "month": value // 3} for value in temperatures])
-    fitted = LinearEncoding.fit(train).statistics
+    train = [{"temperature": value, "wind_speed": 0.1, "month": value // 3} for value in temperatures]
+    fitted = LinearEncoding.fit(table(spark, FEATURES, train)).statistics
     scaling = {name: fitted[name][2:5] for name in ("temperature", "wind_speed", "precipitation")}
     assert scaling == {
         "temperature": (2.5, 2.5, pytest.approx(np.std(temperatures))),

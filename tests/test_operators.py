@@ -8,9 +8,10 @@ import pytest
 from tests.awkward_city import MODEL_SCORES, document, weather_body
 from tests.support import at, plan_of, rows, table
 from zonepulse import schemas
-from zonepulse.operators import backtests, documents, frames, monitoring, ordering, patterns, responses, summaries, trends
+from zonepulse.operators import backtests, documents, frames, monitoring, ordering, patterns, responses, summaries
 from zonepulse.operators.baselines import fit_baseline, temporal_split
 from zonepulse.operators.evaluation import leaderboard
+from zonepulse.operators.trends import daily_trend
 from zonepulse.schemas import COUNTS, MEASURES, ZONE, ZONE_HOUR
 from zonepulse.sources.scores import scan_model_scores, write_model_scores
 
@@ -50,7 +51,7 @@ def test_autocorrelation_is_null_for_constant_or_too_short_series(spark):
 def test_empty_days_count_as_zero_in_rolling_means(spark):
     days = [(at("2024-01-01"), 7, 1.0, 0.5), (at("2024-01-03"), 5, None, 0.0)]
     features = table(spark, "hour timestamp_ntz, trip_count bigint, temperature double, precipitation double", days)
-    trend = rows(trends.daily_trend(features, sizes=[2]))
+    trend = rows(daily_trend(features, sizes=[2]))
     assert [row[1:] for row in trend] == [(7, None, 1, 0.5), (0, 3.5, None, None), (5, 2.5, None, 0)]
 
 

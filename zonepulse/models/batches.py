@@ -65,10 +65,12 @@ class Leaves:
     def expected_output(self) -> float:
         return float(self.values @ self.shares.prod(axis=1))
 
+    def _bins(self, inputs: np.ndarray) -> list[np.ndarray]:
+        return [axis.bins(values) for axis, values in zip(self.axes, inputs)]
+
     def _reached(self, inputs: np.ndarray) -> np.ndarray:
         """For each row one bit per leaf, which is set for exactly one leaf of every tree."""
-        admitted = (table.take(axis.bins(values), axis=0) for table, axis, values in zip(self.admits, self.axes, inputs))
-        return reduce(iand, admitted)
+        return reduce(iand, (table.take(bins, axis=0) for table, bins in zip(self.admits, self._bins(inputs))))
 
     def outputs(self, inputs: np.ndarray) -> np.ndarray:
         """Each row's sum over the leaves it reaches, looked up for eight leaves at a time."""
@@ -84,7 +86,7 @@ class Leaves:
 
     def attributions(self, inputs: np.ndarray) -> np.ndarray:
         """Shapley values by feature and row."""
-        bins = [axis.bins(values) for axis, values in zip(self.axes, inputs)]
+        bins = self._bins(inputs)
         admits = [np.unpackbits(table, axis=1).T.astype(np.intp) for table in self.admits]
         quadrature = np.polynomial.legendre.leggauss(len(self.axes) // 2 + 1)
         phi = np.zeros(inputs.shape)

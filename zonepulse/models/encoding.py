@@ -30,7 +30,7 @@ def category_index(split: DataFrame, categories: Sequence[str] = TREE_CATEGORIES
     placed, _ = with_position(levels, ["feature", "level"], "position", weight=trained.cast("int"))
     blocks = placed.groupBy("feature").agg(F.min("position").alias("start"), F.count_if(trained).alias("n_levels"))
     code = F.when(trained, F.col("position") - F.col("start")).otherwise(F.col("n_levels"))
-    return placed.join(blocks, "feature").select(
+    return placed.join(F.broadcast(blocks), "feature").select(
         "feature", "level", code.cast("int").alias("code"), "n_train", "n_holdout"
     )
 
@@ -67,7 +67,8 @@ def _level_statistics(train: DataFrame) -> DataFrame:
     """Modes and level counts of categories and flags, and the levels of all but the zone."""
     features = [*LINEAR_CATEGORIES, *FLAGS]
     level, n_rows = F.col("level"), F.col("n_rows")
-    levels = train.unpivot([], features, "feature", "level").groupBy("feature", "level").agg(F.count("*").alias("n_rows"))
+    values = train.unpivot([], features, "feature", "level")
+    levels = values.groupBy("feature", "level").agg(F.count("*").alias("n_rows"))
     # Without training rows there are no levels, but every feature still gets its row.
     listed = small_table(train.sparkSession, [{"feature": name} for name in features], "feature string")
     mode = F.min_by(level, F.when(level.isNotNull(), F.struct(-n_rows, level)))

@@ -19,8 +19,10 @@ DOCUMENT_HOUR = ("document_id", "hour_utc")
 # So many distinct hour texts of a document are parsed once and looked up; any others are parsed each time.
 _REMEMBERED_HOURS = 256
 
-# The map's shapes are paired with forecast hours in arrays of about this length.
+# The map's shapes are paired with forecast hours in arrays of about this length. Up to so many arrays are
+# broadcast; more than that are enough keys to spread an ordinary join.
 _SHAPES_PER_BLOCK = 1024
+_MAX_BROADCAST_BLOCKS = 128
 
 
 def _readable_entries(predictions: Column) -> Column:
@@ -126,7 +128,7 @@ def map_values(predictions: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return (
         hours.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .join(blocks, "block")
+        .join(F.broadcast(blocks) if n_blocks <= _MAX_BROADCAST_BLOCKS else blocks, "block")
         .select(*DOCUMENT_HOUR, "by_zone", F.inline("shapes"))
         .withColumn("prediction", F.coalesce(F.try_element_at("by_zone", ZONE), F.lit(0.0)))
         .select(*DOCUMENT_HOUR, ZONE, "label", "prediction", demand_tier("prediction").alias("tier"))

@@ -1,12 +1,13 @@
 """Comparing forecasters and locating their errors. `scored` rows have `trip_count` and `prediction`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.demand import demand_tier
 from zonepulse.functions.metrics import bias, mae, relative_mae, scores, smape
 from zonepulse.operators.baselines import count_rows_earlier, with_training_means
 from zonepulse.operators.frames import drop_incomplete
+from zonepulse.operators.ordering import with_position
 from zonepulse.schemas import BASELINE_MEAN, ZONE, ZONE_HOUR
 
 
@@ -48,7 +49,10 @@ def error_by_segment(scored: DataFrame) -> DataFrame:
 
 
 def leaderboard(model_scores: DataFrame) -> DataFrame:
-    """Rank the complete lines of the experiment log, which people keep by hand, by MAE and by sMAPE."""
-    complete = model_scores.where(F.col("model_name") != "").dropna(subset=["mae", "smape"])
-    by_mae = complete.withColumn("mae_rank", F.row_number().over(Window.orderBy("mae", "model_name", "smape")))
-    return by_mae.withColumn("smape_rank", F.row_number().over(Window.orderBy("smape", "model_name", "mae_rank")))
+    """Rank the complete lines of the experiment log from 1, by MAE and by sMAPE. Ties go by name."""
+    ranked = model_scores.where(F.col("model_name") != "").dropna(subset=["mae", "smape"])
+    orders = {"mae_rank": ["mae", "model_name", "smape"], "smape_rank": ["smape", "model_name", "mae_rank"]}
+    for rank, order in orders.items():
+        placed, _ = with_position(ranked, order, rank)
+        ranked = placed.withColumn(rank, (F.col(rank) + 1).cast("int"))
+    return ranked

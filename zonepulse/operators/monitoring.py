@@ -161,7 +161,7 @@ def feature_drift(split: DataFrame, horizons: DataFrame) -> DataFrame:
     `shift` is the distance from the training mean in training standard deviations. Units are deliberately
     not converted, so that a mismatch shows.
     """
-    history = split.select(F.when(F.col("is_holdout"), "holdout").otherwise("train").alias("population"), *MODEL_MEASURES)
+    history = split.selectExpr("if(is_holdout, 'holdout', 'train') AS population", *MODEL_MEASURES)
     serving = horizons.select(F.lit("serving").alias("population"), *MODEL_MEASURES)
     statistics = (
         history.unionByName(serving)

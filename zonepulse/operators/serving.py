@@ -1,6 +1,6 @@
 """From a baseline and forecast weather to model inputs, and from model outputs to what is published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.calendar import calendar_columns, week_hour
@@ -62,11 +62,15 @@ def prediction_intervals(
         .agg(F.count("*").alias("n_residuals"), F.percentile("residual", [low, high]).alias("quantiles"))
         .where(F.col("n_residuals") >= min_residuals)
     )
-    shifts = {name: F.coalesce(F.get("quantiles", index), F.lit(pooled[name])) for index, name in enumerate(bounds)}
+
+    def bound(index: int, name: str) -> Column:
+        shift = F.coalesce(F.get("quantiles", index), F.lit(pooled[name]))
+        return at_least_zero(from_log_target(F.col("log_prediction") + shift)).alias(name)
+
     return forecast.join(own, ZONE, "left").select(
         ZONE,
         "hour_utc",
         round_prediction("prediction").alias("prediction"),
-        *(at_least_zero(from_log_target(F.col("log_prediction") + shift)).alias(name) for name, shift in shifts.items()),
+        *(bound(index, name) for index, name in enumerate(bounds)),
         F.isnull("n_residuals").alias("pooled"),
     )

@@ -180,7 +180,7 @@ DOCUMENTS = f"""
 dated_documents AS (SELECT *, {iso_instant("generated_at")} AS generated_utc FROM forecast_documents),
 document_entries AS MATERIALIZED (
     SELECT document_id, generated_utc,
-        unnest(list_transform(predictions, lambda entry, place: struct_insert(entry, place := place)), recursive := true)
+        unnest(list_transform(predictions, lambda entry, i: struct_insert(entry, place := i)), recursive := true)
     FROM dated_documents),
 published AS (
     SELECT document_id, {iso_instant("hour")} AS hour_utc, pulocationid,

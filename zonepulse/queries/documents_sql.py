@@ -36,7 +36,8 @@ DOCUMENT_AUDIT = f"""
 WITH {DOCUMENTS},
 sizes AS (
     SELECT document_id, n_entries, count(hour_utc) AS n_kept, count(DISTINCT pulocationid) AS n_zones,
-        count(DISTINCT hour_utc) AS n_hours, count(hour_utc) FILTER (prediction IS NULL OR prediction < 0) AS n_bad_values
+        count(DISTINCT hour_utc) AS n_hours,
+        count(hour_utc) FILTER (prediction IS NULL OR prediction < 0) AS n_bad_values
     FROM (SELECT document_id, coalesce(len(predictions), 0) AS n_entries FROM forecast_documents)
     LEFT JOIN published USING (document_id) GROUP BY ALL)
 SELECT sizes.*,

@@ -71,7 +71,9 @@ positions AS (
         SELECT unnest([{each("'@'", FLAGS)}]), 1)),
 indicators AS (
     SELECT hour, zone AS pulocationid, list(place ORDER BY place) FILTER (place IS NOT NULL) AS ones
-    FROM (SELECT hour, zone, feature, coalesce(level, fill_value::BIGINT) AS level FROM levelled JOIN fitted USING (feature))
+    FROM (
+        SELECT hour, zone, feature, coalesce(level, fill_value::BIGINT) AS level
+        FROM levelled JOIN fitted USING (feature))
     LEFT JOIN positions USING (feature, level) GROUP BY ALL),
 scaled AS (
     SELECT hour, pulocationid, is_holdout,

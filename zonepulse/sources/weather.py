@@ -20,11 +20,13 @@ _STATION_FORMAT = {"sep": "|", "header": True, "escape": '"', "nullValue": "\x01
 
 def _station_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """The lower-case column names of a station file; none if it is empty."""
-    lines = [row.value for row in spark.read.text(path).head(1)]
+    lines = [row.value for row in spark.read.text(path).where("_metadata.file_block_start = 0").head(1)]
     return tuple(name.strip().lower() for names in csv.reader(lines, delimiter="|") for name in names)
 
 
-def scan_station_files(spark: SparkSession, inputs: files.Inputs, station_ids: Sequence[str] | None = None) -> DataFrame:
+def scan_station_files(
+    spark: SparkSession, inputs: files.Inputs, station_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Read pipe-separated station files, picking columns by header name in any order and letter case.
 
     Their lines may also come as `.parquet` tables with the schema `STATION_READINGS`.
