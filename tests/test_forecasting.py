@@ -93,6 +93,15 @@ def test_time_horizon_and_zone_can_be_chosen_and_a_failure_keeps_the_last_foreca
     assert json.loads(out.read_text())["generated_at"] == "2024-07-04T03:40:00+00:00"
 
 
+def test_without_weather_every_hour_is_forecast_across_a_clock_change(spark, city, saved, tmp_path):
+    arguments = (spark, city.path("model_trees"), None, str(tmp_path / "forecast.json"), *saved)
+    with pytest.raises(ValueError, match="needs the current time"):
+        forecasting.publish_forecast(*arguments)
+    forecast = forecasting.publish_forecast(*arguments, now=at("2023-11-05 04:00"), settings=ForecastSettings(2))
+    assert forecast.header["weather_source"] == "none"
+    assert rows(forecast.rows.groupBy("hour").count()) == [(f"2023-11-05T01:00:00-0{lag}:00", 7) for lag in (4, 5)]
+
+
 def test_a_forecast_too_large_for_a_document_can_be_a_table(spark, publish, tmp_path, monkeypatch):
     monkeypatch.setattr(serving_files, "MAX_DOCUMENT_ENTRIES", 100)
     with pytest.raises(ValueError, match="publish a table"):
@@ -126,7 +135,7 @@ def test_a_stopped_backfill_completes_and_matches_walking_the_trees(spark, city,
     store, weather = TableStore(spark, str(tmp_path)), city.path("weather_responses")
     forecaster = Forecaster.load(city.path("model_trees"), city.baseline)
     with stop_before_commit(2), pytest.raises(InterruptedError):
-        forecasting.backfill_forecasts(store, forecaster, weather, months_per_step=1)
+        forecasting.backfill_forecasts(store, forecaster, weather, periods_per_step=1)
     for _ in range(2):
         stored = forecasting.backfill_forecasts(store, forecaster, weather)
     assert store.latest_version() == 2

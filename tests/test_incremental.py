@@ -77,6 +77,14 @@ def test_a_refresh_names_its_changes_and_applies_once(spark, store):
     assert store.latest_version() == 2
 
 
+def test_a_store_keeps_the_period_it_began_with(spark, tmp_path):
+    by_day = TableStore(spark, str(tmp_path), period="day")
+    deliveries.append_delivery(by_day, "first", table(spark, COUNTS, [(JANUARY, 1, 1), (at("2024-01-30"), 1, 1)]))
+    deliveries.append_delivery(TableStore(spark, str(tmp_path)), "second", table(spark, COUNTS, [(JANUARY, 1, 2)]))
+    assert by_day.snapshot().partitions(deliveries.TOTALS) == ["2024-01-30", "2024-01-31"]
+    assert rows(by_day.read(deliveries.TOTALS), "trip_count") == [(1,), (3,)]
+
+
 def test_sketches_estimate_growth_without_rereading_older_months(spark, store, tmp_path):
     def month(number: int, first_key: int, last_key: int):
         return spark.range(first_key, last_key).select(

@@ -13,7 +13,7 @@ from zonepulse.sources.scratch import materialize, shared_folder
 from zonepulse.sources.store import StoredTable, TableStore
 from zonepulse.sources.tables import write_parquet
 
-ITEMS = StoredTable("items", "shelf int, item string", "shelf")
+ITEMS = StoredTable("items", "shelf int, item string", group="shelf")
 
 
 def items(spark, *records):

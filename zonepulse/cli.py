@@ -4,25 +4,37 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.models.boosting import PRESETS
 from zonepulse.operators.evaluation import leaderboard
+from zonepulse.operators.frames import table_summary
 from zonepulse.operators.serving import run_totals
 from zonepulse.operators.trips import hourly_zone_counts, valid_pickups
 from zonepulse.operators.weather import observations
 from zonepulse.plans import deliveries, forecasting, ingest, refresh, retrain, training
 from zonepulse.queries import backtests, demand, documents, features, models, serving, trips, weather
-from zonepulse.schemas import CITY_TIMEZONE, HORIZON_HOURS
+from zonepulse.schemas import CITY_TIMEZONE, FORECAST_DOCUMENTS, HORIZON_HOURS, ZONE
 from zonepulse.session import start_session
 from zonepulse.sources.history import scan_pickups
 from zonepulse.sources.scores import scan_model_scores
-from zonepulse.sources.store import TableStore
-from zonepulse.sources.tables import write_parquet
+from zonepulse.sources.store import PERIODS, StoredTable, TableStore
+from zonepulse.sources.tables import scan_parquet, write_parquet
 from zonepulse.sources.weather import scan_station_files
+from zonepulse.streaming import forecasts
+from zonepulse.streaming.history import (
+    StationArrivals,
+    TripArrivals,
+    stream_counts,
+    stream_features,
+    stream_profile,
+    stream_weather,
+)
+from zonepulse.streaming.runner import Arrivals
 
 
 def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -37,6 +49,13 @@ def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str],
 
 QUERIES = queries_in(trips, weather, features, demand, backtests, models, serving, documents)
 
+STORED_TABLES = {
+    table.name: table
+    for module in (refresh, forecasting, forecasts)
+    for table in vars(module).values()
+    if isinstance(table, StoredTable)
+}
+
 
 def _query(spark, query, folder, out=None):
     """Run a named query on a folder of raw tables, and show or store its result."""
@@ -44,26 +63,43 @@ def _query(spark, query, folder, out=None):
     return write_parquet(result, out) if out else result
 
 
-def _deliver(spark, store, name, inputs, start=None, end=None, correction=False):
+def _peek(spark, inputs, time_column="hour", key_column=ZONE):
+    """Summarize a Parquet table and show its earliest rows."""
+    table = scan_parquet(spark, inputs)
+    table_summary(table, time_column, key_column).show()
+    return table.orderBy(time_column, key_column)
+
+
+def _audit(spark, taxi, hire, out, start=None, end=None):
+    """Account for every row of both feeds per file month, and quarantine those that are not counted."""
+    return ingest.audit_trips(spark, {"taxi": taxi, "hire": hire}, out, start, end).orderBy("feed", "file_month")
+
+
+def _deliver(spark, store, name, inputs, start=None, end=None, correction=False, period="month"):
     """Add a named delivery of trip files to a store of counts, or swap it for its correction."""
-    tables = TableStore(spark, store)
+    tables = TableStore(spark, store, period)
     counts = hourly_zone_counts(valid_pickups(scan_pickups(spark, inputs), start, end))
     (deliveries.replace_delivery if correction else deliveries.append_delivery)(tables, name, counts)
-    return tables.read(deliveries.TOTALS)
+    return table_summary(tables.read(deliveries.TOTALS), "hour", ZONE)
 
 
-def _refresh(spark, store, name, trips, stations, first_day, last_day):
+def _refresh(spark, store, name, trips, stations, first_day, last_day, period="month"):
     """Fold a named batch of new trip and station files into a store's feature table, once."""
-    valid = valid_pickups(scan_pickups(spark, trips), first_day, last_day + date.resolution)
+    valid = valid_pickups(scan_pickups(spark, trips), first_day, last_day + timedelta(days=1))
     observed = observations(scan_station_files(spark, stations), first_day, last_day)
-    return refresh.refresh_features(TableStore(spark, store), name, valid, observed).groupBy("change").count()
+    return refresh.refresh_features(TableStore(spark, store, period), name, valid, observed).groupBy("change").count()
+
+
+def _export(spark, store, table, out):
+    """Publish the current version of a store's table as plain Parquet, for the jobs that read paths."""
+    return write_parquet(TableStore(spark, store).read(STORED_TABLES[table]), out)
 
 
 def _forecast(
     spark,
     model,
-    weather,
     out,
+    weather=None,
     profile=None,
     metadata=None,
     history=None,
@@ -88,7 +124,46 @@ def _leaderboard(spark, scores):
     return leaderboard(scan_model_scores(spark, scores)).orderBy("mae_rank")
 
 
+def _stream_counts(spark, store, taxi, hire, start=None, end=None, with_profile=False, period="day", every=None):
+    """Keep the hourly counts, and optionally the hour-of-week profile, current as trip files land."""
+    arriving = TripArrivals(Arrivals(taxi), Arrivals(hire), start, end)
+    return (stream_profile if with_profile else stream_counts)(TableStore(spark, store, period), arriving, every)
+
+
+def _stream_weather(spark, store, readings, first_day=date.min, last_day=date.max, period="day", every=None):
+    """Keep the citywide weather current as station readings land."""
+    arriving = StationArrivals(Arrivals(readings), first_day, last_day)
+    return stream_weather(TableStore(spark, store, period), arriving, every)
+
+
+def _stream_features(spark, store, taxi, hire, readings, first_day, last_day, period="day", every=None):
+    """Keep the feature table current as trip files and station readings land."""
+    pickups = TripArrivals(Arrivals(taxi), Arrivals(hire), first_day, last_day + timedelta(days=1))
+    stations = StationArrivals(Arrivals(readings), first_day, last_day)
+    return stream_features(TableStore(spark, store, period), pickups, stations, every)
+
+
+def _stream_forecasts(spark, store, responses, model, profile, metadata, out=None, every=None):
+    """Publish a new forecast whenever a newer usable weather response lands."""
+    forecaster = forecasting.Forecaster.load(model, forecasting.resolve_baseline(spark, profile, metadata))
+    return forecasts.stream_forecasts(TableStore(spark, store), Arrivals(responses), forecaster, out, every)
+
+
+def _stream_latest(spark, store, archive, period="day", every=None):
+    """Keep the newest prediction of every zone and hour current as forecast documents land."""
+    return forecasts.stream_latest_predictions(TableStore(spark, store, period), Arrivals(archive), every)
+
+
+def _stream_alerts(spark, store, taxi, hire, archive, start=None, end=None, period="day", every=None):
+    """Raise an alert when a zone's arriving trips exceed twice what was forecast."""
+    arriving = TripArrivals(Arrivals(taxi), Arrivals(hire), start, end)
+    published = spark.read.schema(FORECAST_DOCUMENTS).parquet(archive)
+    return forecasts.stream_alerts(TableStore(spark, store, period), arriving, published, every=every)
+
+
 COMMANDS = {
+    "peek": _peek,
+    "audit": _audit,
     "normalize": ingest.normalize_hire_files,
     "counts": ingest.ingest_trips,
     "deliver": _deliver,
@@ -96,6 +171,7 @@ COMMANDS = {
     "city-weather": ingest.roll_up_weather,
     "features": ingest.store_features,
     "refresh": _refresh,
+    "export": _export,
     "zones": ingest.store_zones,
     "linear": training.backtest_linear,
     "train": training.train_model,
@@ -108,6 +184,12 @@ COMMANDS = {
     "forecast": _forecast,
     "backfill": _backfill,
     "retrain": retrain.retrain_and_forecast,
+    "stream-counts": _stream_counts,
+    "stream-weather": _stream_weather,
+    "stream-features": _stream_features,
+    "stream-forecasts": _stream_forecasts,
+    "stream-latest": _stream_latest,
+    "stream-alerts": _stream_alerts,
     "query": _query,
 }
 
@@ -127,6 +209,16 @@ OPTIONS = {
     "features": _inputs("features"),
     "history": _inputs("counts or features to compute the baseline from"),
     "shapes": _inputs("records of the zone map"),
+    "taxi": {"help": "the folder of street-hail trip files"},
+    "hire": {"help": "the folder of for-hire trip files"},
+    "readings": {"help": "the folder of station readings, as Parquet files"},
+    "responses": {"help": "the folder of weather responses, as Parquet files"},
+    "archive": {"help": "the folder of forecast documents, as Parquet files"},
+    "every": {"help": "such as '1 minute'; without it the stream ends when the waiting files are done"},
+    "period": {"choices": list(PERIODS), "help": "how a new store is partitioned"},
+    "table": {"choices": sorted(STORED_TABLES)},
+    "time_column": {},
+    "key_column": {},
     "out": {"help": "the path to publish"},
     "out_folder": {"help": "the folder to publish in"},
     "run_folder": {"help": "the folder for the stages' outputs; give it again to resume"},
@@ -159,6 +251,7 @@ OPTIONS = {
     "sample_size": {"type": int, "help": "explain only so many holdout rows"},
     "append": {"action": "store_true", "help": "add to the counts already at --out"},
     "correction": {"action": "store_true", "help": "accept the delivery even if no trip is left in it"},
+    "with_profile": {"action": "store_true", "help": "must be given from the store's first batch on"},
     "fill_weather": {"action": "store_true", "help": "carry weather forward within each zone"},
     "holidays": {"action": "store_true", "help": "tell the model about holidays in the horizon"},
 }
@@ -187,5 +280,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result = options.pop("job")(spark or start_session(), **options)
     if isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, StreamingQuery):
+        result.awaitTermination()
     else:
         print(result)

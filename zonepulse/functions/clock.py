@@ -93,3 +93,9 @@ def horizon_start(now: ColumnOrName, timezone: str) -> Column:
     """The instant at which local clocks next strike the hour; exactly 10:00 gives 11:00."""
     local = local_time(now, timezone)
     return add_hours(as_column(now) - (local - floor_hour(local)), 1)
+
+
+def horizon_instants(now: ColumnOrName, timezone: str, hours: int) -> Column:
+    """An array of so many consecutive hours from `horizon_start` on."""
+    start = horizon_start(now, timezone)
+    return F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda step: add_hours(start, step))

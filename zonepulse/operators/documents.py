@@ -68,9 +68,7 @@ def with_entries(documents: DataFrame) -> DataFrame:
     Hours become UTC instants, whichever way they were spelled. Entries without a zone or a readable hour go,
     the last of repeated entries wins, and predictions that are not finite become null.
     """
-    return widen_small_scan(documents, "document_id").withColumns(
-        {"generated_utc": parse_instant("generated_at"), "entries": _entries()}
-    )
+    return documents.withColumns({"generated_utc": parse_instant("generated_at"), "entries": _entries()})
 
 
 def prediction_rows(documents: DataFrame, *header: str) -> DataFrame:

@@ -12,7 +12,7 @@ from zonepulse.functions.columns import ColumnOrName, constant
 from zonepulse.functions.parsing import finite, parse_number, parse_wall_clock, zone_id
 from zonepulse.schemas import CITY_TIMEZONE
 
-_FEW_SPLITS = 4
+_SMALL_SCAN_BYTES = 16 * 2**20
 
 
 def small_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
@@ -118,10 +118,11 @@ def over_all_cores(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 
 def widen_small_scan(scan: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """`over_all_cores` for a scan of a few megabytes, which Spark would leave to a few tasks.
+    """`over_all_cores` for an input of a few megabytes, which Spark would leave to a task or two.
 
-    Larger inputs have enough splits and are never shuffled by this.
+    Larger inputs have enough splits, and are never shuffled by this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = not scan.isStreaming and scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2)
-    return over_all_cores(scan, *keys) if is_small else scan
+    if scan.isStreaming:
+        return scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return over_all_cores(scan, *keys) if size <= _SMALL_SCAN_BYTES else scan

@@ -7,7 +7,7 @@ from zonepulse.functions.clock import add_hours, ceil_hour, floor_hour, hours_be
 from zonepulse.functions.metrics import bias, mae, scores
 from zonepulse.functions.parsing import parse_instant
 from zonepulse.operators.documents import dated_predictions, prediction_rows, with_entries
-from zonepulse.operators.frames import drop_incomplete
+from zonepulse.operators.frames import drop_incomplete, widen_small_scan
 from zonepulse.schemas import CITY_TIMEZONE, MODEL_MEASURES, ZONE, ZONE_HOUR
 
 # The weather service gives wind in km/h, and stations in m/s.
@@ -29,7 +29,7 @@ def audit_documents(documents: DataFrame) -> DataFrame:
         "n_hours": F.array_distinct(entries["hour_utc"]),
         "n_bad_values": F.filter(entries["prediction"], lambda value: value.isNull() | (value < 0)),
     }
-    sized = with_entries(documents).withColumns(
+    sized = with_entries(widen_small_scan(documents, "document_id")).withColumns(
         {name: F.coalesce(F.array_size(array), F.lit(0)).cast("bigint") for name, array in arrays.items()}
     )
     return sized.selectExpr(
@@ -56,12 +56,12 @@ def freshness(documents: DataFrame, refresh_seconds: int = 3600) -> DataFrame:
         .agg(F.max_by("document_id", F.struct("generated_utc", "document_id")).alias("document_id"))
         .withColumn("last_offset", F.coalesce(hours_between("live_from", next_takeover) - 1, F.lit(0)))
     )
-    live = with_entries(documents).withColumn("covered", F.array_distinct("entries.hour_utc"))
+    live = with_entries(widen_small_scan(documents, "document_id").join(timeline, "document_id"))
     # A document dated centuries wrong stays live for millions of hours, so they are listed a year at a time.
     years = F.sequence(F.lit(0), "last_offset", F.lit(_HOURS_PER_YEAR))
     offsets = F.sequence("year_offset", F.least(F.col("year_offset") + (_HOURS_PER_YEAR - 1), "last_offset"))
     hours = (
-        live.join(timeline, "document_id")
+        live.withColumn("covered", F.array_distinct("entries.hour_utc"))
         .withColumn("year_offset", F.explode(years))
         .withColumn("at_utc", F.explode(F.transform(offsets, lambda offset: add_hours("live_from", offset))))
     )
@@ -81,15 +81,22 @@ def accuracy_by_lead(documents: DataFrame, counts: DataFrame, timezone: str = CI
 
     Within the hours that the counts span, a zone-hour without a row had no trips.
     """
-    first, last = (counts.agg(bound("hour")).scalar() for bound in (F.min, F.max))
-    return (
+    per_hour = (
         dated_predictions(prediction_rows(documents, "model_path"))
         .withColumn("hour", local_time("hour_utc", timezone))
-        .where(F.col("hour").between(first, last))
         .join(counts, list(ZONE_HOUR), "left")
         .fillna({"trip_count": 0, "model_path": "unknown"})
-        .groupBy("model_path", hours_between(floor_hour("generated_utc"), floor_hour("hour_utc")).alias("lead_hours"))
-        .agg(*scores(), bias())
+        .groupBy("model_path", "generated_utc", "hour_utc")
+        .agg(F.max("hour").alias("hour"), *scores(), bias())
+    )
+    # Time arithmetic is costly, so the rest of it waits until the zones have been added up.
+    first, last = (counts.agg(bound("hour")).scalar() for bound in (F.min, F.max))
+    lead = hours_between(floor_hour("generated_utc"), floor_hour("hour_utc"))
+    means = (F.expr(f"sum({name} * n_scored) / sum(n_scored)").alias(name) for name in ("mae", "smape", "bias"))
+    return (
+        per_hour.where(F.col("hour").between(first, last))
+        .groupBy("model_path", lead.alias("lead_hours"))
+        .agg(F.sum("n_scored").alias("n_scored"), *means)
     )
 
 
@@ -99,13 +106,11 @@ def revisions(predictions: DataFrame) -> DataFrame:
     A zone-hour has one row per document that covers it, out of the thousands each document holds, so the
     windows stay evenly sized even if one document was copied very often.
     """
-    order = ("generated_utc", "document_id")
-    previous = F.lag("prediction").over(Window.partitionBy("hour_utc", ZONE).orderBy(*order))
-    following = F.lead("prediction").over(Window.partitionBy("hour_utc", ZONE).orderBy(*order))
+    in_order = Window.partitionBy("hour_utc", ZONE).orderBy("generated_utc", "document_id")
     value = F.col("prediction")
     return (
         dated_predictions(predictions)
-        .withColumns({"previous": previous, "following": following})
+        .withColumns({"previous": F.lag(value).over(in_order), "following": F.lead(value).over(in_order)})
         .groupBy("hour_utc", ZONE)
         .agg(
             F.count("*").alias("n_forecasts"),

@@ -3,13 +3,21 @@
 A response is one row, and is validated, parsed and cut to its horizon within that row, without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.functions.clock import Moment, horizon_start, iso_timestamp, local_time, localize, wall_clock
+from zonepulse.functions.clock import (
+    Moment,
+    horizon_instants,
+    horizon_start,
+    iso_timestamp,
+    local_time,
+    localize,
+    wall_clock,
+)
 from zonepulse.functions.columns import let
 from zonepulse.functions.parsing import parse_local_minute
-from zonepulse.operators.frames import widen_small_scan
+from zonepulse.operators.frames import small_table, widen_small_scan
 from zonepulse.schemas import CITY_TIMEZONE, HORIZON_HOURS, MODEL_MEASURES, fields
 
 # The members of a response's `hourly` object that hold each measure.
@@ -122,6 +130,20 @@ def examine_responses(
     return rows.select("response_id", "fetched_utc", "body", "start_utc", "status", "entries", "horizon")
 
 
+def unknown_weather(
+    spark: SparkSession, now: Moment, horizon_hours: int = HORIZON_HOURS, timezone: str = CITY_TIMEZONE
+) -> DataFrame:
+    """What stands in for an examined response when there is none: the hours after `now`, all measures null."""
+    unknown = [F.lit(None).cast("double").alias(measure) for measure in MODEL_MEASURES]
+    instants = horizon_instants(wall_clock(now), timezone, horizon_hours)
+    return small_table(spark, [{"status": "ok"}], "response_id bigint, status string").withColumns(
+        {
+            "start_utc": instants[0],
+            "horizon": F.transform(instants, lambda instant: F.struct(instant.alias("hour_utc"), *unknown)),
+        }
+    )
+
+
 def usable(examined: DataFrame) -> DataFrame:
     return examined.where("status = 'ok'")
 

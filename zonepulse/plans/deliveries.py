@@ -2,7 +2,7 @@
 
 The store keeps what each named delivery contributed, beside the totals. Storing a delivery exchanges its
 earlier contribution, if any, for the new one. So a restart doubles nothing, a correction needs neither the
-old file nor any other trips, and only the months that the delivery touches are rewritten.
+old file nor any other trips, and only the periods that the delivery touches are rewritten.
 """
 
 import hashlib
@@ -16,16 +16,14 @@ from zonepulse.operators.summaries import delivery_growth, delivery_sketches
 from zonepulse.operators.trips import hourly_zone_counts, merge_counts
 from zonepulse.schemas import COUNTS
 from zonepulse.sources.scratch import materialize
-from zonepulse.sources.store import StoredTable, TableStore, Update, month_of
+from zonepulse.sources.store import StoredTable, TableStore, Update
 from zonepulse.sources.tables import EmptyResult
 
 log = logging.getLogger(__name__)
 
-TOTALS = StoredTable("counts", f"{COUNTS}, n_batches bigint", month_of("hour"))
-CONTRIBUTIONS = StoredTable(
-    "contributions", f"delivery string, {COUNTS}", f"concat(sha2(delivery, 256), '_', {month_of('hour')})"
-)
-SKETCHES = StoredTable("sketches", "file_month date, n_trips bigint, sketch binary", "file_month")
+TOTALS = StoredTable("counts", f"{COUNTS}, n_batches bigint", "hour")
+CONTRIBUTIONS = StoredTable("contributions", f"delivery string, {COUNTS}", "hour", group="sha2(delivery, 256)")
+SKETCHES = StoredTable("sketches", "file_month date, n_trips bigint, sketch binary", group="file_month")
 
 
 def _partitions_of(deliveries: Sequence[str], stored: Sequence[str]) -> list[str]:
@@ -49,13 +47,13 @@ def _exchange(update: Update, contributions: DataFrame, withdrawn: Sequence[str]
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.drop("delivery").withColumns({"trip_count": sign * F.col("trip_count"), "n_batches": F.lit(sign)})
 
-    months = {partition.split("_")[1] for partition in old.union(new)}
+    periods = {partition.split("_")[1] for partition in old.union(new)}
     totals = merge_counts(
-        update.read(TOTALS, months),
+        update.read(TOTALS, periods),
         signed(update.read(CONTRIBUTIONS, new), +1),
         signed(before.read(CONTRIBUTIONS, old), -1),
     )
-    update.overwrite(TOTALS, totals.where("trip_count > 0"), months)
+    update.overwrite(TOTALS, totals.where("trip_count > 0"), periods)
     return bool(new)
 
 

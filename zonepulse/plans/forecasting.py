@@ -17,7 +17,7 @@ from zonepulse.sources import files
 from zonepulse.sources.history import scan_counts
 from zonepulse.sources.scratch import materialize
 from zonepulse.sources.serving import scan_baseline, write_baseline, write_forecast_document
-from zonepulse.sources.store import StoredTable, TableStore, month_of
+from zonepulse.sources.store import StoredTable, TableStore
 from zonepulse.sources.tables import EmptyResult, write_parquet
 from zonepulse.sources.weather import scan_weather_responses
 
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 PAST_RUNS = StoredTable(
     "past_runs",
     f"start_utc timestamp_ntz, response_id bigint, step int, hour_utc timestamp_ntz, {ZONE} bigint, prediction bigint",
-    month_of("start_utc"),
+    "start_utc",
 )
 
 
@@ -147,7 +147,7 @@ def newest_weather(
 def publish_forecast(
     spark: SparkSession,
     model: str,
-    weather: str,
+    weather: str | None,
     out: str,
     profile: str | None = None,
     metadata: str | None = None,
@@ -158,33 +158,44 @@ def publish_forecast(
     """Forecast every zone for the hours after `now`, from the newest usable weather, and publish the result.
 
     `now` is UTC unless it has an offset, and defaults to the time that response was fetched; the machine's
-    clock is never read. A run that fails leaves the previous forecast in place.
+    clock is never read. While the weather service is down, pass `now` and no `weather`, and the model treats
+    all measures as missing. A run that fails leaves the previous forecast in place.
     """
     if now is not None and now.tzinfo is not None:
         now = now.astimezone(UTC).replace(tzinfo=None)
     forecaster = Forecaster.load(model, resolve_baseline(spark, profile, metadata, history), settings)
-    response, fetched_utc = newest_weather(spark, weather, now, settings)
+    if weather is not None:
+        response, fetched_utc = newest_weather(spark, weather, now, settings)
+        now = now or fetched_utc
+    elif now is not None:
+        response = responses.unknown_weather(spark, now, settings.horizon_hours, settings.timezone)
+    else:
+        raise ValueError("A forecast without weather needs the current time")
     predictions = materialize(forecaster.predict(response), "forecast")
-    return forecaster.publish(predictions, now or fetched_utc, weather, out)
+    return forecaster.publish(predictions, now, weather or "none", out)
 
 
-def backfill_forecasts(store: TableStore, forecaster: Forecaster, weather: str, months_per_step: int = 12) -> DataFrame:
+def backfill_forecasts(
+    store: TableStore, forecaster: Forecaster, weather: str, periods_per_step: int = 12
+) -> DataFrame:
     """Store the forecast of every past start hour that has usable weather, and return all stored runs.
 
     Only runs that the store lacks, or made from a response that has since been superseded, are computed.
-    They are committed `months_per_step` at a time, so a restart loses little and doubles nothing.
+    They are committed a few of the store's periods at a time, so a restart loses little and doubles nothing.
     """
+    before = store.snapshot()
     examined = forecaster.settings.examine(scan_weather_responses(store.spark, weather))
-    done = store.read(PAST_RUNS).select("start_utc", "response_id").distinct()
-    wanted = responses.newest_usable_per_start(examined).withColumn("month", F.expr(PAST_RUNS.partition_by))
+    wanted = responses.newest_usable_per_start(examined)
+    done = before.read(PAST_RUNS).select("start_utc", "response_id").distinct()
     missing = materialize(wanted.join(done, done.columns, "left_anti"), "missing_runs")
 
     def replace_runs(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.join(new.select("start_utc").distinct(), "start_utc", "left_anti").unionByName(new)
 
-    months = sorted(str(month) for (month,) in missing.select("month").distinct().collect())
-    for first in range(0, len(months), months_per_step):
-        runs = missing.where(F.col("month").cast("string").isin(months[first : first + months_per_step]))
+    period = before.partition_of(PAST_RUNS).cast("string")
+    periods = sorted(name for (name,) in missing.select(period).distinct().collect())
+    for first in range(0, len(periods), periods_per_step):
+        runs = missing.where(period.isin(periods[first : first + periods_per_step]))
         with store.update() as update:
             update.merge(PAST_RUNS, forecaster.predict(runs), replace_runs)
     return store.read(PAST_RUNS)

@@ -14,51 +14,53 @@ from zonepulse.operators.baselines import PROFILE_KEYS
 from zonepulse.operators.features import feature_changes, feature_table
 from zonepulse.operators.trips import add_up, hourly_zone_counts, merge_counts
 from zonepulse.schemas import ZONE, ZONE_HOUR
-from zonepulse.sources.store import StoredTable, TableStore, Update, month_of
+from zonepulse.sources.store import StoredTable, TableStore, Update
 
-COUNTS = StoredTable("counts", schemas.COUNTS, month_of("hour"))
-STATION_TOTALS = StoredTable("station_totals", weather.STATION_TOTALS, month_of("hour"))
-CITY_WEATHER = StoredTable("city_weather", f"{schemas.CITY_WEATHER}, n_stations bigint", month_of("hour"))
-FEATURES = StoredTable("features", schemas.FEATURES, month_of("hour"))
+COUNTS = StoredTable("counts", schemas.COUNTS, "hour")
+STATION_TOTALS = StoredTable("station_totals", weather.STATION_TOTALS, "hour")
+CITY_WEATHER = StoredTable("city_weather", f"{schemas.CITY_WEATHER}, n_stations bigint", "hour")
+FEATURES = StoredTable("features", schemas.FEATURES, "hour")
 PROFILE = StoredTable(
-    "profile", f"{ZONE} bigint, week_hour int, n_hours bigint, trips bigint, mean_trips double", "week_hour div 24"
+    "profile",
+    f"{ZONE} bigint, week_hour int, n_hours bigint, trips bigint, mean_trips double",
+    group="week_hour div 24",
 )
 
 
 def add_trips(update: Update, valid: DataFrame) -> list[str]:
-    """Add valid pickups to the stored counts, and return the months they touched."""
+    """Add valid pickups to the stored counts, and return the periods they touched."""
     return update.merge(COUNTS, hourly_zone_counts(valid), merge_counts)
 
 
 def add_observations(update: Update, observed: DataFrame) -> list[str]:
-    """Add station reports and correct the citywide weather, and return the months they touched.
+    """Add station reports and correct the citywide weather, and return the periods they touched.
 
     Sums per station and hour are kept, so a station weighs as one however its reports are split.
     """
-    months = update.merge(
+    periods = update.merge(
         STATION_TOTALS, weather.station_totals(observed), lambda *totals: add_up(totals, weather.STATION_HOUR)
     )
-    if months:
-        station_hours = weather.station_hourly_weather(update.read(STATION_TOTALS, months))
+    if periods:
+        station_hours = weather.station_hourly_weather(update.read(STATION_TOTALS, periods))
         update.overwrite(CITY_WEATHER, weather.citywide_hourly_weather(station_hours, count_stations=True))
-    return months
+    return periods
 
 
 def add_to_features(update: Update, valid: DataFrame, observed: DataFrame) -> None:
     """Bring the feature table up to date with new pickups and reports, whichever of the two came first."""
-    added, trip_months = update.stage(COUNTS, hourly_zone_counts(valid))
-    months = {*trip_months, *add_observations(update, observed)}
-    if months:
-        counts = merge_counts(update.read(FEATURES, months).select(added.columns), added)
-        update.overwrite(FEATURES, feature_table(counts, update.read(CITY_WEATHER, months)))
+    added, trip_periods = update.stage(COUNTS, hourly_zone_counts(valid))
+    periods = {*trip_periods, *add_observations(update, observed)}
+    if periods:
+        counts = merge_counts(update.read(FEATURES, periods).select(added.columns), added)
+        update.overwrite(FEATURES, feature_table(counts, update.read(CITY_WEATHER, periods)))
 
 
 def add_to_profile(update: Update, valid: DataFrame) -> None:
     """Bring the hour-of-week profile up to date. The stored counts tell which hours are new to it."""
-    added, months = update.stage(COUNTS, hourly_zone_counts(valid))
-    if not months:
+    added, periods = update.stage(COUNTS, hourly_zone_counts(valid))
+    if not periods:
         return
-    known = update.read(COUNTS, months)
+    known = update.read(COUNTS, periods)
     update.overwrite(COUNTS, merge_counts(known, added))
     gains = (
         added.join(known.withColumnRenamed("trip_count", "known_count"), list(ZONE_HOUR), "left")

@@ -2,8 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -31,36 +31,31 @@ def retrain_and_forecast(
 ) -> Forecast:
     """Ingest, build features, train and save the baseline in `run_folder`, and only then publish to `out`.
 
-    A stage's output appears only once it is complete. Starting again with the same folder therefore reuses
-    the finished stages and redoes the rest. A folder that was started with other inputs is refused.
+    A stage is marked as done only after all its outputs are published. Starting again with the same folder
+    reuses the marked stages and redoes the rest. A folder that was started with other inputs is refused.
     """
     inputs = {"trips": trips, "stations": stations, "days": [str(first_day), str(last_day)], "max_trees": max_trees}
     _claim(spark, files.join(run_folder, "inputs.json"), json.dumps(inputs, indent=2))
 
-    def stage(name: str, produce: Callable[[str], object]) -> str:
-        path = files.join(run_folder, name)
-        if files.exists(spark, path):
-            log.info("Reusing %s", path)
+    path = partial(files.join, run_folder)
+    counts, city_weather, features = path("counts.parquet"), path("weather.parquet"), path("features.parquet")
+    observations = path(ingest.observations_name(first_day, last_day))
+    profile, metadata = path("baseline_profile.csv"), path("baseline.json")
+    stages = {
+        "counts": lambda: ingest.ingest_trips(spark, trips, counts, start=first_day, end=last_day + timedelta(days=1)),
+        "observations": lambda: ingest.ingest_stations(spark, stations, run_folder, first_day, last_day),
+        "weather": lambda: ingest.roll_up_weather(spark, observations, city_weather),
+        "features": lambda: ingest.store_features(spark, counts, city_weather, features),
+        "model": lambda: train_model(spark, features, path("models"), "primary", max_trees),
+        "baseline": lambda: store_baseline(spark, counts, profile, metadata),
+    }
+    for name, run_stage in stages.items():
+        if files.exists(spark, path("done", name)):
+            log.info("Reusing the %s of an earlier start", name)
         else:
-            produce(path)
-        return path
-
-    counts = stage(
-        "counts.parquet",
-        lambda path: ingest.ingest_trips(spark, trips, path, start=first_day, end=last_day + timedelta(days=1)),
-    )
-    observations = stage(
-        ingest.observations_name(first_day, last_day),
-        lambda _: ingest.ingest_stations(spark, stations, run_folder, first_day, last_day),
-    )
-    city_weather = stage("weather.parquet", lambda path: ingest.roll_up_weather(spark, observations, path))
-    features = stage("features.parquet", lambda path: ingest.store_features(spark, counts, city_weather, path))
-    model = stage(
-        files.join("models", "primary", LATEST),
-        lambda _: train_model(spark, features, files.join(run_folder, "models"), "primary", max_trees),
-    )
-    profile = files.join(run_folder, "baseline_profile.csv")
-    metadata = stage("baseline.json", lambda path: store_baseline(spark, counts, profile, path))
+            run_stage()
+            files.write_text(spark, path("done", name), "")
+    model = path("models", "primary", LATEST)
     return publish_forecast(spark, model, weather, out, profile, metadata, now=now, settings=settings)
 
 

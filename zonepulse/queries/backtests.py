@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.models import linear
 from zonepulse.operators import backtests
+from zonepulse.operators.frames import small_table
 from zonepulse.plans import training
 from zonepulse.queries.dataset import Dataset
 
@@ -57,6 +58,12 @@ def backtest_linear(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.predictions
 
 
+def linear_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with that model's MAE and sMAPE, the mean count, and the MAE as a percentage of it."""
+    metrics = training.backtest_linear(spark, Dataset(spark, folder).features_path).metrics
+    return small_table(spark, [metrics], "n_scored bigint, mae double, smape double, mean_count double, mae_pct double")
+
+
 def ridge_path(spark: SparkSession, folder: str) -> DataFrame:
     """The linear model's coefficient size and holdout error at four penalties."""
     path = linear.ridge_path(Dataset(spark, folder).split_features, RIDGE_PENALTIES)

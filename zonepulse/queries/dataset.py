@@ -24,6 +24,8 @@ PERIOD = {"start": FIRST_DAY, "end": LAST_DAY + timedelta(days=1)}
 
 FEEDS = {"taxi": "taxi_trips", "hire": "hire_trips"}
 
+_UNUSED_MEASURES = [measure for measure in schemas.MEASURES if measure not in schemas.MODEL_MEASURES]
+
 _SCHEMAS = {
     "taxi_trips": schemas.TAXI_TRIPS,
     "hire_trips": schemas.HIRE_TRIPS,
@@ -115,11 +117,13 @@ class Dataset:
 
     @cached_property
     def features_path(self) -> str:
-        return self.stored(self.features_for_one_pass, "features")
+        """The feature table without the measures that no model reads, which spares parsing them."""
+        return self.stored(self.features_for_one_pass.drop(*_UNUSED_MEASURES), "features")
 
     @cached_property
     def split_features(self) -> DataFrame:
-        return temporal_split(self.spark.read.schema(schemas.FEATURES).parquet(self.features_path))
+        features = self.spark.read.schema(schemas.FEATURES).parquet(self.features_path)
+        return temporal_split(features.drop(*_UNUSED_MEASURES))
 
     @property
     def tree_holdout(self) -> DataFrame:

@@ -161,12 +161,14 @@ horizons AS (
         temperature, wind_speed, relative_humidity, precipitation
     FROM horizon_entries QUALIFY step <= 48)"""
 
-# Needs COUNTS and RESPONSES.
-NEXT_HOURS = f"""
-next_hours AS (
-    SELECT *, {week_hour("local_hour")} AS week_hour FROM horizons
-    WHERE response_id = (
-        SELECT response_id FROM statuses WHERE status = 'ok' ORDER BY fetched_utc DESC, response_id DESC LIMIT 1)),
+NEWEST_HORIZON = f"""{RESPONSES},
+next_horizon AS (
+    FROM horizons WHERE response_id = (
+        SELECT response_id FROM statuses WHERE status = 'ok' ORDER BY fetched_utc DESC, response_id DESC LIMIT 1))"""
+
+# Needs COUNTS and a `next_horizon`.
+NEXT_INPUTS = f"""
+next_hours AS (SELECT *, {week_hour("local_hour")} AS week_hour FROM next_horizon),
 next_inputs AS (
     SELECT pulocationid, hour_utc, week_hour, month(local_hour)::INT AS month,
         dayofyear(local_hour)::INT AS day_of_year, weekofyear(local_hour)::INT AS week_of_year,
@@ -218,8 +220,8 @@ scored AS (
     FROM tree_rows JOIN (SELECT hour, pulocationid, sum(leaf_value) AS log_prediction FROM holdout_leaves GROUP BY ALL)
         USING (hour, pulocationid))"""
 
-# Needs COUNTS and RESPONSES.
-NEXT_FORECAST = f"""{NEXT_HOURS}, {leaves_reached("forecast_leaves", "next_inputs", "hour_utc")},
+# Needs COUNTS and a `next_horizon`.
+NEXT_FORECAST = f"""{NEXT_INPUTS}, {leaves_reached("forecast_leaves", "next_inputs", "hour_utc")},
 forecast AS (
     SELECT *, greatest(round_even(exp(output) - 1, 0), 0)::BIGINT AS prediction
     FROM next_inputs JOIN (SELECT hour_utc, pulocationid, sum(leaf_value) AS output FROM forecast_leaves GROUP BY ALL)

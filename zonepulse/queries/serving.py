@@ -3,14 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonepulse.functions.clock import localize
 from zonepulse.operators import serving
 from zonepulse.operators.baselines import Baseline, fit_baseline
 from zonepulse.operators.responses import horizons
 from zonepulse.plans import forecasting, retrain
 from zonepulse.queries.dataset import FIRST_DAY, LAST_DAY, Dataset
 from zonepulse.queries.models import TREE_BUDGET
-from zonepulse.schemas import BASELINE_MEAN, TREE_FEATURES, ZONE
+from zonepulse.schemas import BASELINE_MEAN, CITY_TIMEZONE, TREE_FEATURES, ZONE
 from zonepulse.sources.serving import scan_forecast_documents
 from zonepulse.sources.store import TableStore
 
@@ -77,6 +79,15 @@ def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return serving.prediction_intervals(forecast, data.model.score(data.tree_holdout))
 
 
+def forecast_without_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The fallback for when the weather service is down: the 48 hours after the history, weather unknown."""
+    data = Dataset(spark, folder)
+    now = data.counts.agg(localize(F.max("hour"), CITY_TIMEZONE)).first()[0]
+    model, out = data.path("model_trees"), data.output("forecast.parquet")
+    forecast = forecasting.publish_forecast(spark, model, None, out, history=data.counts_path, now=now)
+    return forecast.rows.select(ZONE, "hour_utc", "prediction")
+
+
 def forecast_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The citywide total and peak of each hour in every forecast that past weather responses allow."""
     data = Dataset(spark, folder)

@@ -1,6 +1,15 @@
 """The results of `zonepulse.queries.serving` in DuckDB's SQL."""
 
-from zonepulse.queries.dataset_sql import COUNTS, NEXT_FORECAST, NEXT_HOURS, RESPONSES, SCORED_HOLDOUT
+from zonepulse.queries.dataset_sql import (
+    COUNTS,
+    NEWEST_HORIZON,
+    NEXT_FORECAST,
+    NEXT_INPUTS,
+    SCORED_HOLDOUT,
+    each,
+    new_york_time,
+)
+from zonepulse.schemas import MODEL_MEASURES
 
 SERVING_BASELINE = f"""
 WITH {COUNTS}
@@ -17,14 +26,25 @@ SELECT baseline_source, pulocationid, count(cell_mean) AS n_cells, sum(cell_mean
     (FROM global_mean) AS baseline_global_mean
 FROM zones LEFT JOIN profile USING (pulocationid) GROUP BY baseline_source, pulocationid"""
 
-MODEL_INPUTS = f"WITH {COUNTS}, {RESPONSES}, {NEXT_HOURS} SELECT * EXCLUDE (hour_label, response_id) FROM next_inputs"
+MODEL_INPUTS = f"""
+WITH {COUNTS}, {NEWEST_HORIZON}, {NEXT_INPUTS} SELECT * EXCLUDE (hour_label, response_id) FROM next_inputs"""
 
 FORECAST = f"""
-WITH RECURSIVE {COUNTS}, {RESPONSES}, {NEXT_FORECAST}
+WITH RECURSIVE {COUNTS}, {NEWEST_HORIZON}, {NEXT_FORECAST}
 SELECT pulocationid, hour_label AS hour, prediction FROM forecast"""
 
+FORECAST_WITHOUT_WEATHER = f"""
+WITH RECURSIVE {COUNTS},
+next_horizon AS (
+    SELECT timezone('UTC', timezone('America/New_York', latest)) + to_hours(step) AS hour_utc,
+        {new_york_time("hour_utc")} AS local_hour,
+        {each("NULL::DOUBLE AS @", (*MODEL_MEASURES, "hour_label", "response_id"))}
+    FROM (SELECT max(hour) AS latest, unnest(range(1, 49)) AS step FROM counts)),
+{NEXT_FORECAST}
+SELECT pulocationid, hour_utc, prediction FROM forecast"""
+
 FORECAST_RANGES = f"""
-WITH RECURSIVE {SCORED_HOLDOUT}, {RESPONSES}, {NEXT_FORECAST},
+WITH RECURSIVE {SCORED_HOLDOUT}, {NEWEST_HORIZON}, {NEXT_FORECAST},
 own AS (
     SELECT pulocationid, quantile_cont(log_count - log_prediction, [0.1, 0.9]) AS quantiles
     FROM scored GROUP BY ALL HAVING count(*) >= 30),

@@ -12,26 +12,28 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonepulse.operators.frames import small_table
 from zonepulse.sources import files
 
+# The spans of time by which a store can be partitioned, as SQL for the first day of a time's span.
+PERIODS = {"month": "trunc(date({}), 'month')", "week": "trunc(date({}), 'week')", "day": "date({})"}
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. The SQL expression `partition_by` names the unit that an update rewrites."""
+    """A table of a store. A partition is named `<group>_<period>`, or by whichever of the two it has.
+
+    `group` is an SQL expression, and the period is that of `time_column`.
+    """
 
     name: str
     schema: str
-    partition_by: str
-
-
-def month_of(time_column: str) -> str:
-    """Partitioning by calendar month."""
-    return f"trunc(cast({time_column} AS date), 'month')"
+    time_column: str | None = None
+    group: str | None = None
 
 
 class Snapshot:
@@ -41,9 +43,16 @@ class Snapshot:
         self.store = store
         self.version = version
         manifest = json.loads(files.read_text(store.spark, store.manifest_path(version))) if version else {}
+        self.period: str = manifest.get("period", store.period)
         self.marks: dict = manifest.get("marks", {})
         self._folders: dict[str, dict[str, str]] = manifest.get("folders", {})
 
+    def partition_of(self, table: StoredTable) -> Column:
+        """The name of the partition that a row of the table belongs to."""
+        period = table.time_column and PERIODS[self.period].format(table.time_column)
+        parts = [F.expr(part) for part in (table.group, period) if part] or [F.lit("whole")]
+        return F.concat_ws("_", *parts) if len(parts) > 1 else parts[0]
+
     def partitions(self, table: StoredTable) -> list[str]:
         return sorted(self._folders.get(table.name, {}))
 
@@ -97,24 +106,28 @@ class Update(Snapshot):
         folder = files.join(self.store.new_folder(table), "rows")
         path = files.join(self.store.root, folder)
         columns = StructType.fromDDL(table.schema).names
-        rows.select(*columns, F.expr(table.partition_by).alias("part")).write.parquet(path, partitionBy="part")
+        rows.select(*columns, self.partition_of(table).alias("part")).write.parquet(path, partitionBy="part")
         names = map(files.name_of, files.matches(self.store.spark, files.join(path, "part=*")))
         return {name.removeprefix("part="): files.join(folder, name) for name in names}
 
     def manifest(self) -> str:
-        return json.dumps({"marks": self.marks, "folders": self._folders}, sort_keys=True)
+        return json.dumps({"period": self.period, "marks": self.marks, "folders": self._folders}, sort_keys=True)
 
 
 class TableStore:
     """The tables under one folder.
 
+    `period` is fixed by the first update. Months suit monthly deliveries; small frequent batches rewrite
+    less with weeks or days.
+
     Folders that this object wrote are removed once `keep_versions` newer versions have done without them,
     which leaves readers of older snapshots time to finish. Those of earlier runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 24):
+    def __init__(self, spark: SparkSession, root: str, period: str = "month", keep_versions: int = 24):
         self.spark = spark
         self.root = root
+        self.period = period
         self._keep_versions = keep_versions
         self._own_folders: dict[str, files.WorkFolder] = {}
         self._last_used: dict[str, int] = {}

@@ -11,24 +11,20 @@ from zonepulse.plans import refresh
 from zonepulse.plans.forecasting import Forecaster
 from zonepulse.schemas import CITY_TIMEZONE, COUNTS, FORECAST_DOCUMENTS, WEATHER_RESPONSES, ZONE, ZONE_HOUR
 from zonepulse.sources.scratch import materialize
-from zonepulse.sources.store import StoredTable, TableStore, Update, month_of
+from zonepulse.sources.store import StoredTable, TableStore, Update
 from zonepulse.streaming.history import TripArrivals
 from zonepulse.streaming.runner import Arrivals, keep_current
 
 PUBLISHED = StoredTable(
-    "published",
-    f"response_id bigint, step int, hour_utc timestamp_ntz, hour string, {ZONE} bigint, prediction bigint",
-    "'whole'",
+    "published", f"response_id bigint, step int, hour_utc timestamp_ntz, hour string, {ZONE} bigint, prediction bigint"
 )
-REJECTED = StoredTable("rejected", f"{WEATHER_RESPONSES}, status string", month_of("fetched_utc"))
+REJECTED = StoredTable("rejected", f"{WEATHER_RESPONSES}, status string", "fetched_utc")
 LATEST = StoredTable(
     "latest_predictions",
     f"hour_utc timestamp_ntz, {ZONE} bigint, prediction double, document_id bigint, generated_utc timestamp_ntz",
-    month_of("hour_utc"),
-)
-ALERTS = StoredTable(
-    "alerts", f"{COUNTS}, prediction double, document_id bigint, raised_in_version int", month_of("hour")
+    "hour_utc",
 )
+ALERTS = StoredTable("alerts", f"{COUNTS}, prediction double, document_id bigint, raised_in_version int", "hour")
 
 _RESPONSE_IN_USE = "response_in_use"
 
