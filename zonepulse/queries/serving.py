@@ -1,6 +1,7 @@
 """Queries that make forecasts."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,12 @@ def _next_inputs(data: Dataset, baseline: Baseline) -> DataFrame:
     return serving.inference_frame(baseline, horizons(response))
 
 
-def _published(data: Dataset, name: str) -> forecasting.Forecast:
+def _published(data: Dataset, name: str, blind_from: datetime | None = None) -> forecasting.Forecast:
+    """Save the baseline and publish a forecast: on the newest weather, or else without any from a given time."""
     saved = _baseline_paths(data)
     forecasting.store_baseline(data.spark, data.counts_path, *saved)
-    model, weather = data.path("model_trees"), data.path("weather_responses")
-    forecast = forecasting.publish_forecast(data.spark, model, weather, data.output(name), *saved)
+    model, weather = data.path("model_trees"), None if blind_from else data.path("weather_responses")
+    forecast = forecasting.publish_forecast(data.spark, model, weather, data.output(name), *saved, now=blind_from)
     log.info("%s", forecast)
     return forecast
 
@@ -83,9 +85,7 @@ def forecast_without_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The fallback for when the weather service is down: the 48 hours after the history, weather unknown."""
     data = Dataset(spark, folder)
     now = data.counts.agg(localize(F.max("hour"), CITY_TIMEZONE)).first()[0]
-    model, out = data.path("model_trees"), data.output("forecast.parquet")
-    forecast = forecasting.publish_forecast(spark, model, None, out, history=data.counts_path, now=now)
-    return forecast.rows.select(ZONE, "hour_utc", "prediction")
+    return _published(data, "forecast.parquet", blind_from=now).rows.select(ZONE, "hour_utc", "prediction")
 
 
 def forecast_backfill(spark: SparkSession, folder: str) -> DataFrame:
