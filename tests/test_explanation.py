@@ -36,6 +36,7 @@ def test_leaf_arithmetic_equals_the_definitions(seed, row):
 
 def test_a_model_split_into_many_groups_gives_the_same_results(spark, city, monkeypatch):
     monkeypatch.setattr(ensemble, "_NODES_PER_GROUP", 50)
+    monkeypatch.setattr(ensemble, "_NODES_PER_TASK", 80)
     model, rng = TreeModel(city.model.trees), random.Random(1)
     records = [{feature: rng.choice(INPUT_VALUES) for feature in TREE_FEATURES} | {"log_count": 1} for _ in range(20)]
     nodes, inputs = trees.nodes_of(model), input_table(spark, records)

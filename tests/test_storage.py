@@ -69,6 +69,7 @@ def test_small_files_are_replaced_only_when_allowed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.write_text(spark, path, "three", replace=False)
     assert files.read_text(spark, path) == "zwölf"
+    assert [kept.read_text() for kept in tmp_path.glob("_replaced/note.json.*")] == ["one"]
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):

@@ -11,6 +11,9 @@ from operator import iand
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+Batches = Iterable[pa.RecordBatch]
 
 
 class _Axis:
@@ -111,33 +114,43 @@ def _leaf_shapley(shares: np.ndarray, nodes: np.ndarray, weights: np.ndarray) ->
     return gain * ((factors.prod(axis=0) / factors) @ weights) / 2
 
 
+def restate_trees(features: Sequence[str], group_size: int, batches: Batches) -> Batches:
+    """For batches of trees in order: each group of them as pickled `Leaves`. A list of those is a `model`."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, group_size):
+            group = batch.slice(start, group_size).to_pydict()
+            leaves = Leaves(group["nodes"], features)
+            summary = {"first_tree": group["tree_id"][0], "mean": leaves.expected_output()}
+            yield pa.RecordBatch.from_pylist([summary | {"leaves": cloudpickle.dumps(leaves)}])
+
+
 def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 
-def model_outputs(model: Sequence[Leaves], columns: Sequence[pa.Array]) -> pa.Array:
+def model_outputs(model: Sequence[bytes], columns: Sequence[pa.Array]) -> pa.Array:
     inputs = _matrix(columns)
-    return pa.array(sum(leaves.outputs(inputs) for leaves in model))
+    return pa.array(sum(leaves.outputs(inputs) for leaves in map(cloudpickle.loads, model)))
 
 
-def model_attributions(model: Sequence[Leaves], columns: Sequence[pa.Array]) -> pa.Array:
+def model_attributions(model: Sequence[bytes], columns: Sequence[pa.Array]) -> pa.Array:
     inputs = _matrix(columns)
-    phi = sum(leaves.attributions(inputs) for leaves in model)
+    phi = sum(leaves.attributions(inputs) for leaves in map(cloudpickle.loads, model))
     return pa.ListArray.from_arrays(np.arange(0, phi.size + 1, len(phi), dtype=np.int32), phi.T.ravel())
 
 
-def staged_errors(model: Sequence[Leaves], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def staged_errors(model: Sequence[bytes], batches: Batches) -> Batches:
     """For batches of a target and the inputs: the summed absolute error after each number of trees."""
     for batch in batches:
         columns = _matrix(batch.columns)
         errors, sums = -columns[0][:, None], []
-        for leaves in model:
+        for leaves in map(cloudpickle.loads, model):
             errors = errors[:, -1:] + leaves.tree_outputs(columns[1:]).cumsum(axis=1)
             sums.extend(np.abs(errors).sum(axis=0))
         yield pa.record_batch({"n_rows": [batch.num_rows], "sums": [sums]})
 
 
-def weighted_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def weighted_products(batches: Batches) -> Batches:
     """For batches of `terms` and `weights` arrays: per weight, the flat sum of weight * terms * terms'."""
     for batch in batches:
         terms, weights = (column.flatten().to_numpy().reshape(batch.num_rows, -1) for column in batch.columns)

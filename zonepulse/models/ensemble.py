@@ -1,7 +1,9 @@
 """Applying a tree model to tables of any size."""
 
 from functools import cached_property, partial
+from typing import NamedTuple
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,18 @@ from zonepulse.operators.frames import over_all_cores
 from zonepulse.schemas import TREE_FEATURES, ZONE_HOUR
 
 # A model's size follows from its training settings, not from the data. The largest preset can reach
-# 3.1 million nodes; anything beyond this bound is refused before it is collected and sent to tasks.
+# 3.1 million nodes; anything beyond this bound is refused before it is broadcast.
 MAX_NODES = 5_000_000
 
 # Trees are evaluated in groups of about this many nodes, which bounds a task's working memory.
 _NODES_PER_GROUP = 4096
+_NODES_PER_TASK = 4 * _NODES_PER_GROUP
+
+
+class _Prepared(NamedTuple):
+    n_trees: int
+    base_value: float
+    leaves: Broadcast
 
 
 class TreeModel:
@@ -30,31 +39,36 @@ class TreeModel:
         self.trees = trees
 
     @cached_property
-    def _groups(self) -> list[batches.Leaves]:
-        n_nodes = self.trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
+    def _prepared(self) -> _Prepared:
+        """Have tasks restate the trees for fast evaluation, and broadcast the result once."""
+        n_trees, n_nodes = self.trees.selectExpr("count(*)", "coalesce(sum(size(nodes)), 0)").first()
         if not 0 < n_nodes <= MAX_NODES:
             raise ValueError(f"A model must have 1 to {MAX_NODES:,} nodes, but this one has {n_nodes:,}")
-        trees = self.trees.toArrow().sort_by("tree_id")["nodes"]
-        step = max(1, _NODES_PER_GROUP * len(trees) // n_nodes)
-        starts = range(0, len(trees), step)
-        return [batches.Leaves(trees[start : start + step].to_pylist(), TREE_FEATURES) for start in starts]
+        in_order = self.trees.repartitionByRange(n_nodes // _NODES_PER_TASK + 1, "tree_id")
+        restated = in_order.sortWithinPartitions("tree_id").mapInArrow(
+            partial(batches.restate_trees, TREE_FEATURES, max(1, _NODES_PER_GROUP * n_trees // n_nodes)),
+            "first_tree bigint, mean double, leaves binary",
+        )
+        groups = sorted(restated.collect())
+        leaves = self.trees.sparkSession.sparkContext.broadcast([group.leaves for group in groups])
+        return _Prepared(n_trees, sum(group.mean for group in groups), leaves)
 
     @property
     def n_trees(self) -> int:
-        return sum(group.n_trees for group in self._groups)
+        return self._prepared.n_trees
 
     @property
     def base_value(self) -> float:
         """The mean output over the training rows."""
-        return sum(group.expected_output() for group in self._groups)
+        return self._prepared.base_value
 
     def first_trees(self, n_trees: int) -> "TreeModel":
         """The model as it stood after so many trees."""
         return TreeModel(self.trees.orderBy("tree_id").limit(n_trees))
 
     def _evaluate(self, arithmetic, result_type: str) -> Column:
-        groups = self._groups
-        return F.arrow_udf(lambda *columns: arithmetic(groups, columns), result_type)(*TREE_FEATURES)
+        leaves = self._prepared.leaves
+        return F.arrow_udf(lambda *columns: arithmetic(leaves.value, columns), result_type)(*TREE_FEATURES)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's output, `log_prediction`, and the unrounded `prediction` in trips."""
@@ -83,8 +97,9 @@ class TreeModel:
 
         The curve ends once `patience` trees in a row have brought no gain. Ties go to the smaller model.
         """
+        leaves = self._prepared.leaves
         partial_sums = rows.select("log_count", *TREE_FEATURES).mapInArrow(
-            partial(batches.staged_errors, self._groups), "n_rows bigint, sums array<double>"
+            lambda inputs: batches.staged_errors(leaves.value, inputs), "n_rows bigint, sums array<double>"
         )
         # Decimals add up alike in any order, so trees that change nothing tie exactly.
         total_error = F.sum(F.col("error").cast("decimal(38, 20)")).cast("double")

@@ -42,8 +42,8 @@ def station_totals(observed: DataFrame) -> DataFrame:
         drop_incomplete(observed, "station_id")
         .groupBy("station_id", hour_bucket("datetime").alias("hour"))
         .agg(
-            *(F.sum(measure).alias(f"{measure}_sum") for measure in MEASURES),
-            *(F.count(measure).alias(f"{measure}_count") for measure in MEASURES),
+            *(F.expr(f"sum({measure}) AS {measure}_sum") for measure in MEASURES),
+            *(F.expr(f"count({measure}) AS {measure}_count") for measure in MEASURES),
         )
     )
 
@@ -62,7 +62,7 @@ def station_hourly_weather(totals: DataFrame) -> DataFrame:
 def citywide_hourly_weather(station_hours: DataFrame, count_stations: bool = False) -> DataFrame:
     """Per hour, the mean over stations, however often each reported. It rains if it rains anywhere."""
     citywide = station_hours.groupBy("hour").agg(
-        *(F.avg(measure).alias(measure) for measure in MEASURES),
+        *(F.expr(f"avg({measure}) AS {measure}") for measure in MEASURES),
         F.max("is_rain").alias("is_rain"),
         F.count("*").alias("n_stations"),
     )

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_THREADS = 256
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for batch use. The library itself works with any session and changes no SQL setting."""
@@ -20,8 +22,8 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, job: Callable, items: Iterable, threads: int = 16) -> list:
-    """Submit `job(item)` for several items at once, so that independent Spark jobs share the cluster."""
-    with ThreadPoolExecutor(threads) as pool:
+def map_concurrently(spark: SparkSession, job: Callable, items: Iterable, threads: int | None = None) -> list:
+    """Submit `job(item)` for several items at once, by default for more the larger the cluster is."""
+    with ThreadPoolExecutor(threads or min(2 * spark.sparkContext.defaultParallelism, _MAX_THREADS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

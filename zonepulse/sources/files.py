@@ -150,11 +150,15 @@ def publishing(spark: SparkSession, target: str, replace: bool = True) -> Iterat
         staging.remove()
 
 
+def _kept_as(target: str) -> str:
+    """Where a replaced output is kept. Its owner decides when it expires."""
+    return join(parent_of(target), "_replaced", f"{name_of(target)}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
 def _replace_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """The older table is kept in `_replaced` beside the new one; its owner decides when it expires."""
     if matches(spark, join(target, "*")) and not exists(spark, join(target, _FINISHED_MARKER)):
         raise FileExistsError(f"Refusing to replace {target}: it is not the output of an earlier run")
-    kept = join(parent_of(target), "_replaced", f"{name_of(target)}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    kept = _kept_as(target)
     move(spark, target, kept)
     try:
         move(spark, staged, target)
@@ -164,7 +168,12 @@ def _replace_folder(spark: SparkSession, staged: str, target: str) -> None:
 
 
 def _replace_file(spark: SparkSession, staged: str, target: str) -> None:
+    """The older file is copied aside rather than moved, so that whoever polls the path always finds one."""
     system, destination = _locate(spark, target)
+    if system.isDirectory(destination):
+        raise FileExistsError(f"Refusing to replace the folder {target} by a file")
+    kept = _hadoop(spark, "Path")(_kept_as(target))
+    _hadoop(spark, "FileUtil").copy(system, destination, system, kept, False, system.getConf())
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

@@ -15,6 +15,9 @@ from zonepulse.sources.store import TableStore, Update
 
 _LAST_BATCH = "last_stream_batch"
 
+# By default Spark ignores a file that lands with a modification time over a week old.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -25,7 +28,7 @@ class Arrivals:
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(self.folder)
+        return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit).parquet(self.folder)
 
 
 def keep_current(
