@@ -28,7 +28,8 @@ def check(spark):
 
 def test_numbers_must_be_finite_ascii_decimals(check):
     numbers = {" 4.5 ": 4.5, "+.5": 0.5, "5.": 5.0, "-1.2E1": -12.0}
-    junk = ["", ".", "T", "NaN", "inf", "3f", "3d", "1,5", "1e999", "0x10", "−3", "５", "1 2", "4\n", None]
+    junk = ["", ".", "-", "1-2", "1.2.3", "9" * 400, "T", "NaN", "inf", "3f", "3d", "1,5", "1e999"]
+    junk += ["0x10", "−3", "５", "1 2", "4\n", None]
     check(parsing.parse_number, "string", numbers | dict.fromkeys(junk))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import ColumnOrName, as_column
 
-_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_SHORT_DECIMAL = r"[-.0-9]{1,20}"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _SECONDS = r":[0-5][0-9](?:\.[0-9]+)?"
@@ -17,8 +18,12 @@ _SECONDS = r":[0-5][0-9](?:\.[0-9]+)?"
 _ZONE_ID_LIMIT = 1e15
 
 
-def _if_matches(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), text)
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def _time_if_matches(text: Column, pattern: str) -> Column:
+    return F.when(_matches(text, pattern), text.try_cast("timestamp_ntz"))
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -29,7 +34,10 @@ def finite(number: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite ASCII decimal with optional padding, sign, fraction and exponent."""
-    return finite(_if_matches(as_column(text), f" *{_DECIMAL} *").try_cast("double"))
+    text = as_column(text)
+    number = text.try_cast("double")
+    # Nearly all values are short and plain, and need not be converted a second time to rule out overflow.
+    return F.when(_matches(text, _SHORT_DECIMAL), number).when(_matches(text, f" *{_DECIMAL} *"), finite(number))
 
 
 def zone_id(number: ColumnOrName) -> Column:
@@ -40,12 +48,12 @@ def zone_id(number: ColumnOrName) -> Column:
 
 def parse_wall_clock(text: ColumnOrName) -> Column:
     """`YYYY-MM-DD HH:MM:SS` with optional padding and fraction, and a space or `T` in the middle."""
-    return _if_matches(F.trim(text), f"{_DATE}[ T]{_HOUR_MINUTE}{_SECONDS}").try_cast("timestamp_ntz")
+    return _time_if_matches(F.trim(text), f"{_DATE}[ T]{_HOUR_MINUTE}{_SECONDS}")
 
 
 def parse_local_minute(text: ColumnOrName) -> Column:
     """Exactly `YYYY-MM-DDTHH:MM`, as the weather service writes local times."""
-    return _if_matches(as_column(text), f"{_DATE}T{_HOUR_MINUTE}").try_cast("timestamp_ntz")
+    return _time_if_matches(as_column(text), f"{_DATE}T{_HOUR_MINUTE}")
 
 
 def parse_instant(text: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.functions.columns import let
+from zonepulse.functions.columns import constant, let
 from zonepulse.schemas import TREE_CATEGORIES, TREE_FEATURES, ZONE_HOUR
 
 # Rankings ignore differences beyond this decimal place, which depend on the order of summation.
@@ -64,23 +64,24 @@ def interaction_ranking(explained: DataFrame, n_bins: int = 20) -> DataFrame:
     those bins that a straight line in the partner explains. Categories get a bin per level. Other features
     get `n_bins` equal steps on a scale that compresses long tails, such as that of precipitation.
     """
-    rows = explained.select(F.inline("attributions"), F.col("attributions.feature_value").alias("inputs"))
+    names = constant(list(TREE_FEATURES), "array<string>")
+    rows = explained.selectExpr("attributions.feature_value AS inputs", "posexplode(attributions.phi) AS (index, phi)")
+    rows = rows.withColumn("feature_value", F.expr("inputs[index]"))
     compressed = F.asinh("feature_value")
-    ranges = rows.groupBy("feature").agg(F.min(compressed).alias("low"), F.max(compressed).alias("high"))
-    value_bin = F.when(F.col("feature").isin(*TREE_CATEGORIES), F.col("feature_value")).otherwise(
-        F.width_bucket(compressed, "low", "high", n_bins)
-    )
-    fits = ", ".join(
-        f"""struct(
-            '{partner}' AS partner,
-            regr_count(phi, inputs[{index}]) * pow(covar_pop(phi, inputs[{index}]), 2) AS covariation,
-            var_pop(inputs[{index}]) AS partner_variance)"""
-        for index, partner in enumerate(TREE_FEATURES)
-    )
+    ranges = rows.groupBy("index").agg(F.min(compressed).alias("low"), F.max(compressed).alias("high"))
+    is_category = F.col("index").isin(*map(TREE_FEATURES.index, TREE_CATEGORIES))
+    value_bin = F.when(is_category, F.col("feature_value")).otherwise(F.width_bucket(compressed, "low", "high", n_bins))
     bins = (
-        rows.join(F.broadcast(ranges), "feature")
-        .groupBy("feature", value_bin)
-        .agg(F.count("*").alias("n_rows"), F.var_pop("phi").alias("variance"), F.expr(f"array({fits})").alias("fits"))
+        rows.join(F.broadcast(ranges), "index")
+        .withColumn("bin", value_bin)
+        .select("index", "bin", "phi", F.posexplode("inputs").alias("partner_index", "partner_value"))
+        .groupBy("index", "bin", "partner_index")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.var_pop("phi").alias("variance"),
+            F.var_pop("partner_value").alias("partner_variance"),
+            (F.count("partner_value") * F.pow(F.covar_pop("phi", "partner_value"), 2)).alias("covariation"),
+        )
     )
     varies = F.col("variance") > _NO_VARIANCE
     total = F.sum(F.when(varies, F.col("n_rows") * F.col("variance")))
@@ -89,9 +90,8 @@ def interaction_ranking(explained: DataFrame, n_bins: int = 20) -> DataFrame:
     )
     strongest_first = Window.partitionBy("feature").orderBy(_largest_first(F.col("strength")), "partner")
     return (
-        bins.select("feature", "n_rows", "variance", F.inline("fits"))
-        .where("feature != partner")
-        .groupBy("feature", "partner")
+        bins.where("index != partner_index")
+        .groupBy(names[F.col("index")].alias("feature"), names[F.col("partner_index")].alias("partner"))
         .agg(F.coalesce(fitted / total, F.lit(0.0)).alias("strength"))
         .withColumn("partner_rank", F.row_number().over(strongest_first))
     )

@@ -97,11 +97,17 @@ def fit_linear(train: DataFrame, alphas: Sequence[float] = (0,)) -> LinearFits:
     def elementwise(template: str) -> Column:
         return F.expr(f"array({', '.join(template.format(f'terms[{index}]') for index in range(len(terms)))})")
 
-    rows = encoding.prepare(train).selectExpr(ZONE, f"array({', '.join(terms)}) AS terms")
-    zone_sums = materialize(rows.groupBy(ZONE).agg(elementwise("sum({})").alias("terms")), "zone_sums")
+    prepared = encoding.prepare(train)
+    vector = F.expr(f"array({', '.join(terms)})").alias("terms")
+    by_zone = prepared.select(ZONE, vector).groupBy(ZONE).agg(elementwise("sum({})").alias("terms"))
+    zone_sums = materialize(by_zone, "zone_sums")
     zone_weights = F.array(*(-1 / (F.col("terms")[0] + alpha) for alpha in alphas))
+    # The zones of one hour have the same shared inputs, and enter as one row with their number as its weight.
+    alike = prepared.groupBy(*SCALED_MEASURES, *CALENDAR_CATEGORIES, *FLAGS).agg(
+        F.avg("trip_count").alias("trip_count"), F.count("*").cast("double").alias("n_rows")
+    )
     cells = (
-        rows.select("terms", F.array_repeat(F.lit(1.0), len(alphas)).alias("weights"))
+        alike.select(vector, F.array_repeat("n_rows", len(alphas)).alias("weights"))
         .unionByName(zone_sums.select("terms", zone_weights.alias("weights")))
         .mapInArrow(batches.weighted_products, "sums array<double>")
         .select(F.posexplode("sums").alias("cell", "value"))

@@ -182,6 +182,7 @@ def backfill_forecasts(
 
     Only runs that the store lacks, or made from a response that has since been superseded, are computed.
     They are committed a few of the store's periods at a time, so a restart loses little and doubles nothing.
+    Stored runs are not checked against the forecaster, so another model needs another store.
     """
     before = store.snapshot()
     examined = forecaster.settings.examine(scan_weather_responses(store.spark, weather))
