@@ -5,7 +5,9 @@ import json
 
 import pytest
 
+from tests.support import at, rows, write_file
 from zonepulse import cli
+from zonepulse.schemas import HIRE_PICKUP, TAXI_PICKUP, ZONE
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
@@ -31,3 +33,13 @@ def test_from_trip_files_to_a_forecast(spark, city, tmp_path, capsys):
     assert published["baseline_source"] == "features"
     assert published["predictions"][1]["hour"] == "2023-11-04T16:00:00-04:00"
     assert "missing_rate_before" in capsys.readouterr().out
+
+
+def test_a_streamed_table_can_be_exported(spark, tmp_path):
+    hour = at("2024-01-05 10:00")
+    for feed, column in {"taxi": TAXI_PICKUP, "hire": HIRE_PICKUP}.items():
+        write_file(tmp_path / feed / "1.parquet", f"{column} timestamp_ntz, {ZONE} bigint", [(hour, 7)])
+    store = f"--store {tmp_path}/store"
+    cli.main(f"stream-counts {store} --taxi {tmp_path}/taxi --hire {tmp_path}/hire".split(), spark)
+    cli.main(f"export {store} --table counts --out {tmp_path}/counts.parquet".split(), spark)
+    assert rows(spark.read.parquet(f"{tmp_path}/counts.parquet")) == [(hour, 7, 2)]

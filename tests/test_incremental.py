@@ -49,6 +49,8 @@ def test_a_correction_replaces_the_whole_of_one_delivery(spark, store):
     corrected = table(spark, COUNTS, [(JANUARY, 1, 4), (JANUARY, 3, 1)])
     with stop_before_commit(2), pytest.raises(InterruptedError):
         deliveries.replace_delivery(store, "b", corrected)
+    with pytest.raises(ValueError, match="no delivery B to correct"):
+        deliveries.replace_delivery(store, "B", corrected)
     assert rows(store.read(deliveries.TOTALS)) == before
     for _ in range(2):
         deliveries.replace_delivery(store, "b", corrected)

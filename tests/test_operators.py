@@ -168,6 +168,11 @@ def test_a_document_with_a_wrong_clock_stays_live_for_years(spark):
     assert rows(live, "document_id", "age_seconds") == [*((1, 3600 * hour) for hour in range(hours)), (2, 0)]
 
 
+@pytest.mark.parametrize("stretch_length", [1, 2])
+def test_revisions_do_not_depend_on_where_the_archive_is_cut(city, stretch_length):
+    assert rows(monitoring.revisions(city.documents, stretch_length)) == rows(monitoring.revisions(city.documents))
+
+
 def test_the_score_log_survives_a_csv_file_and_is_ranked(spark, tmp_path):
     path = tmp_path / "scores.csv"
     write_model_scores(table(spark, schemas.MODEL_SCORES, MODEL_SCORES), str(path))

@@ -1,8 +1,11 @@
-"""Every query whose result SQL can state is compared with DuckDB, and its plan is checked on the way."""
+"""The named queries, each compared with DuckDB where SQL can state its result."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_same_table, data_folder, duckdb_over, plan_of
+from zonepulse.cli import QUERIES
 from zonepulse.queries import (
     backtests,
     backtests_sql,
@@ -82,15 +85,40 @@ STATEMENTS = {
     documents.forecast_revisions: documents_sql.REVISIONS,
 }
 
+# These take minutes together, and the jobs behind them have tests of their own.
+TRAINING = {
+    models.train_boosted_primary,
+    models.train_boosted_challenger,
+    models.tune_boosted_model,
+    models.feature_ablation,
+    models.explain_trained_model,
+    serving.retrain_and_forecast,
+}
+
+CASES = [(query, "awkward") for query in QUERIES.values() if query not in TRAINING]
+CASES += [(query, "sf0.001") for query in STATEMENTS]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, city):
+    """Run the selected cases a few at a time, since one query on so few rows leaves most cores idle."""
+
+    def run(query, tables):
+        folder = city.folder if tables == "awkward" else data_folder(tables)
+        result = query(spark, folder)
+        return folder, result, result.toArrow()
 
-@pytest.fixture(scope="module", params=["awkward", "sf0.001"])
-def folder(request, city) -> str:
-    return city.folder if request.param == "awkward" else data_folder(request.param)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_statement(spark, folder, query):
-    result = query(spark, folder)
-    assert_same_table(result.toArrow(), duckdb_over(folder), STATEMENTS[query])
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_query_has_a_scalable_plan_and_agrees_with_its_statement(outcomes, case):
+    folder, result, collected = outcomes[case].result()
+    assert collected.num_rows > 0
     plan = plan_of(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
+    if statement := STATEMENTS.get(case[0]):
+        assert_same_table(collected, duckdb_over(folder), statement)

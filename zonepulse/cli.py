@@ -250,7 +250,7 @@ OPTIONS = {
     "sampling_pcts": {"type": int, "nargs": "+"},
     "sample_size": {"type": int, "help": "explain only so many holdout rows"},
     "append": {"action": "store_true", "help": "add to the counts already at --out"},
-    "correction": {"action": "store_true", "help": "accept the delivery even if no trip is left in it"},
+    "correction": {"action": "store_true", "help": "the name is stored already, and no trip need be left in it"},
     "with_profile": {"action": "store_true", "help": "must be given from the store's first batch on"},
     "fill_weather": {"action": "store_true", "help": "carry weather forward within each zone"},
     "holidays": {"action": "store_true", "help": "tell the model about holidays in the horizon"},

@@ -10,6 +10,7 @@ from zonepulse.models.ensemble import TreeModel
 from zonepulse.schemas import MODEL_TREES
 from zonepulse.sources import files
 
+# A run id is the time of saving, such as 20240401_060000.
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 LATEST = "latest"
 

@@ -25,6 +25,7 @@ def forward_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def feature_table(counts: DataFrame, weather: DataFrame, fill_weather: bool = False) -> DataFrame:
     """Give every row of the counts its hour's weather and calendar columns.
 
+    `weather` should have one row per hour; a repeated hour repeats that hour's counts.
     Filling follows the join, so a zone inherits weather only from hours in which it had trips.
     """
     rows = counts.join(weather, "hour", "left")

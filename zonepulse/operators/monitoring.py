@@ -1,5 +1,7 @@
 """Watching the forecast service: are its documents whole, fresh, steady and right, and its inputs sound?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from zonepulse.functions.metrics import bias, mae, scores
 from zonepulse.functions.parsing import parse_instant
 from zonepulse.operators.documents import dated_predictions, prediction_rows, with_entries
 from zonepulse.operators.frames import drop_incomplete, widen_small_scan
+from zonepulse.operators.ordering import with_position
 from zonepulse.schemas import CITY_TIMEZONE, MODEL_MEASURES, ZONE, ZONE_HOUR
 
 # The weather service gives wind in km/h, and stations in m/s.
@@ -42,16 +45,21 @@ def audit_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def _generations(documents: DataFrame) -> DataFrame:
+    """When each document was generated, if that can be read. Their predictions are not scanned."""
+    generated = documents.select("document_id", parse_instant("generated_at").alias("generated_utc"))
+    return drop_incomplete(generated, "generated_utc")
+
+
 def freshness(documents: DataFrame, refresh_seconds: int = 3600) -> DataFrame:
     """For every whole UTC hour, the document that was live, its age and the hours it still covered.
 
     Only the last document before each full hour can ever be live on the hour, so the timeline has at most
     one row per hour, however many documents there are.
     """
-    generated = documents.select("document_id", parse_instant("generated_at").alias("generated_utc"))
     next_takeover = F.lead("live_from").over(Window.orderBy("live_from"))
     timeline = (
-        drop_incomplete(generated, "generated_utc")
+        _generations(documents)
         .groupBy(ceil_hour("generated_utc").alias("live_from"))
         .agg(F.max_by("document_id", F.struct("generated_utc", "document_id")).alias("document_id"))
         .withColumn("last_offset", F.coalesce(hours_between("live_from", next_takeover) - 1, F.lit(0)))
@@ -100,28 +108,42 @@ def accuracy_by_lead(documents: DataFrame, counts: DataFrame, timezone: str = CI
     )
 
 
-def revisions(predictions: DataFrame) -> DataFrame:
-    """How the prediction for a zone and hour moved from one forecast to the next.
-
-    A zone-hour has one row per document that covers it, out of the thousands each document holds, so the
-    windows stay evenly sized even if one document was copied very often.
-    """
-    in_order = Window.partitionBy("hour_utc", ZONE).orderBy("generated_utc", "document_id")
-    value = F.col("prediction")
+def _join_stretches(stretches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge the summaries of successive stretches of forecasts, counting the steps from each to the next."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    first, last = F.col("first_prediction"), F.col("last_prediction")
     return (
-        dated_predictions(predictions)
-        .withColumns({"previous": F.lag(value).over(in_order), "following": F.lead(value).over(in_order)})
-        .groupBy("hour_utc", ZONE)
+        stretches.withColumns({"previous": F.lag(last).over(in_order), "following": F.lead(first).over(in_order)})
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_forecasts"),
-            F.max(F.when(F.isnull("previous"), value)).alias("first_prediction"),
-            F.max(F.when(F.isnull("following"), value)).alias("last_prediction"),
-            F.max(F.abs(value - F.col("previous"))).alias("largest_step"),
+            F.sum("n_forecasts").alias("n_forecasts"),
+            F.max(F.when(F.isnull("previous"), first)).alias("first_prediction"),
+            F.max(F.when(F.isnull("following"), last)).alias("last_prediction"),
+            F.max(F.greatest("largest_step", F.abs(first - F.col("previous")))).alias("largest_step"),
         )
-        .where("n_forecasts > 1")
     )
 
 
+def revisions(documents: DataFrame, stretch_length: int = 100_000) -> DataFrame:
+    """How the prediction for a zone and hour moved from one forecast to the next.
+
+    Any number of documents may cover one hour. A large archive is therefore cut, in order of generation, into
+    stretches of `stretch_length` documents, which are summarized apart and then joined.
+    """
+    keys, order = ("hour_utc", ZONE), ("generated_utc", "document_id")
+    of_one = {"n_forecasts": F.lit(1), "largest_step": F.lit(0.0)}
+    of_one |= dict.fromkeys(["first_prediction", "last_prediction"], F.col("prediction"))
+    if documents.count() <= stretch_length:
+        joined = _join_stretches(dated_predictions(prediction_rows(documents)).withColumns(of_one), keys, order)
+    else:
+        placed, _ = with_position(_generations(documents), order, "position")
+        stretches = placed.selectExpr("document_id", f"position div {stretch_length} AS stretch")
+        rows = dated_predictions(prediction_rows(documents.join(stretches, "document_id"), "stretch"))
+        summaries = _join_stretches(rows.withColumns(of_one), [*keys, "stretch"], order)
+        joined = _join_stretches(summaries, keys, ["stretch"])
+    return joined.where("n_forecasts > 1")
+
+
 def latest_predictions(predictions: DataFrame) -> DataFrame:
     """The newest value for every zone and hour. Ties go to the greatest document id."""
     newest_first = Window.partitionBy("hour_utc", ZONE).orderBy(F.desc("generated_utc"), F.desc("document_id"))

@@ -8,15 +8,16 @@ old file nor any other trips, and only the periods that the delivery touches are
 import hashlib
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.operators.summaries import delivery_growth, delivery_sketches
 from zonepulse.operators.trips import hourly_zone_counts, merge_counts
-from zonepulse.schemas import COUNTS
+from zonepulse.schemas import COUNTS, ZONE_HOUR
 from zonepulse.sources.scratch import materialize
-from zonepulse.sources.store import StoredTable, TableStore, Update
+from zonepulse.sources.store import Snapshot, StoredTable, TableStore, Update
 from zonepulse.sources.tables import EmptyResult
 
 log = logging.getLogger(__name__)
@@ -26,28 +27,40 @@ CONTRIBUTIONS = StoredTable("contributions", f"delivery string, {COUNTS}", "hour
 SKETCHES = StoredTable("sketches", "file_month date, n_trips bigint, sketch binary", group="file_month")
 
 
-def _partitions_of(deliveries: Sequence[str], stored: Sequence[str]) -> list[str]:
-    digests = tuple(hashlib.sha256(name.encode()).hexdigest() for name in deliveries)
-    return [partition for partition in stored if partition.startswith(digests)]
+class _Share(NamedTuple):
+    """A partition of `CONTRIBUTIONS`: what one delivery, known by the digest of its name, adds to one period."""
+
+    digest: str
+    period: str
+
+
+def _shares(partitions: Sequence[str]) -> dict[str, _Share]:
+    return {partition: _Share(*partition.split("_")) for partition in partitions}
+
+
+def _digest(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()
+
+
+def is_stored(snapshot: Snapshot, name: str) -> bool:
+    return any(share.digest == _digest(name) for share in _shares(snapshot.partitions(CONTRIBUTIONS)).values())
 
 
 def _exchange(update: Update, contributions: DataFrame, withdrawn: Sequence[str] = ()) -> bool:
-    """Put in contributions in place of their deliveries' earlier ones, and of the `withdrawn` deliveries'.
+    """Take out what these and the `withdrawn` deliveries contributed before, and put in `contributions`.
 
     Returns whether there was any row to put in.
     """
     before = update.store.snapshot(update.version)
-    stored = before.partitions(CONTRIBUTIONS)
-    new = update.overwrite(CONTRIBUTIONS, contributions)
-    resent = {partition.split("_")[0] for partition in new}
-    old = {partition for partition in stored if partition.split("_")[0] in resent}
-    old.update(_partitions_of(withdrawn, stored))
-    update.drop(CONTRIBUTIONS, old.difference(new))
+    new = _shares(update.overwrite(CONTRIBUTIONS, contributions))
+    replaced = {*(share.digest for share in new.values()), *map(_digest, withdrawn)}
+    old = {name: share for name, share in _shares(before.partitions(CONTRIBUTIONS)).items() if share.digest in replaced}
+    update.drop(CONTRIBUTIONS, old.keys() - new.keys())
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.drop("delivery").withColumns({"trip_count": sign * F.col("trip_count"), "n_batches": F.lit(sign)})
+        return rows.selectExpr(*ZONE_HOUR, f"{sign} * trip_count AS trip_count", f"{sign} AS n_batches")
 
-    periods = {partition.split("_")[1] for partition in old.union(new)}
+    periods = {share.period for share in (old | new).values()}
     totals = merge_counts(
         update.read(TOTALS, periods),
         signed(update.read(CONTRIBUTIONS, new), +1),
@@ -74,20 +87,25 @@ def append_delivery(store: TableStore, name: str, counts: DataFrame) -> None:
 
 
 def replace_delivery(store: TableStore, name: str, counts: DataFrame) -> None:
-    """Swap a stored delivery for its corrected counts. Zone-hours that are left without trips are deleted."""
+    """Swap a stored delivery for its corrected counts. Zone-hours that are left without trips are deleted.
+
+    Trips under a name that the store does not know are refused, since a misspelling would count them twice.
+    """
     with store.update() as update:
-        _exchange(update, counts.withColumn("delivery", F.lit(name)), withdrawn=[name])
+        known = is_stored(update, name)
+        if _exchange(update, counts.withColumn("delivery", F.lit(name)), withdrawn=[name]) and not known:
+            raise ValueError(f"There is no delivery {name} to correct")
 
 
 def append_file_months(store: TableStore, valid: DataFrame) -> None:
-    """Append each `file_month` of valid pickups that the store lacks, oldest first and one step each."""
+    """Append each `file_month` that has valid pickups and is not yet stored, oldest first and one step each."""
     counts = materialize(hourly_zone_counts(valid, by=["file_month"]), "monthly_counts")
-    stored = store.snapshot().partitions(CONTRIBUTIONS)
-    for (month,) in sorted(counts.select("file_month").distinct().collect()):
-        if _partitions_of([str(month)], stored):
+    before = store.snapshot()
+    for month in sorted(str(month) for (month,) in counts.select("file_month").distinct().collect()):
+        if is_stored(before, month):
             log.info("Delivery %s is stored already", month)
         else:
-            append_delivery(store, str(month), counts.where(F.col("file_month") == str(month)).drop("file_month"))
+            append_delivery(store, month, counts.where(F.col("file_month") == month).drop("file_month"))
 
 
 def summarize_file_months(store: TableStore, valid: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from zonepulse.sources.scratch import materialize
 from zonepulse.sources.tables import EmptyResult, TableReport, scan_parquet, write_checked, write_parquet
 from zonepulse.sources.weather import scan_station_files
 
+# What the names of derived tables end in.
 NORMALIZED_SUFFIX = "_normalized"
 BY_STATION_SUFFIX = "_by_station"
 

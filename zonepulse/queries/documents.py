@@ -51,4 +51,4 @@ def forecast_accuracy_by_lead(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How the prediction for each zone and hour changed across successive documents."""
-    return monitoring.revisions(Dataset(spark, folder).published_predictions)
+    return monitoring.revisions(Dataset(spark, folder).documents)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonepulse.operators import monitoring, responses, summaries, weather
 from zonepulse.plans import ingest
 from zonepulse.queries.dataset import Dataset
+from zonepulse.schemas import MEASURES
 
 
 def station_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +16,8 @@ def station_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
 def aggregate_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of citywide weather per hour."""
     data = Dataset(spark, folder)
-    return ingest.roll_up_weather(spark, data.stored(data.observations, "observations"), data.output("weather.parquet"))
+    observations = data.stored(data.observations.select("station_id", "datetime", *MEASURES), "observations")
+    return ingest.roll_up_weather(spark, observations, data.output("weather.parquet"))
 
 
 def station_outages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Column names, declared schemas and the defaults that several jobs share."""
 
+# The city's clocks, the length of the holdout and the length of a forecast.
 CITY_TIMEZONE = "America/New_York"
 HOLDOUT_DAYS = 28
 HORIZON_HOURS = 48
+
 HOURS_PER_WEEK = 168
 
 ZONE = "pulocationid"

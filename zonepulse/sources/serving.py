@@ -20,12 +20,17 @@ MAX_DOCUMENT_ENTRIES = 2_000_000
 
 
 def write_baseline(baseline: Baseline, profile_path: str, metadata_path: str) -> None:
-    """Publish the profile as CSV, and the global mean with the sorted zone ids as one JSON document."""
+    """Publish the profile as CSV, and the global mean with the sorted zone ids as one JSON document.
+
+    Neither replaces its predecessor until both are written.
+    """
+    spark = baseline.profile.sparkSession
     metadata = baseline.zones.agg(
         baseline.fallback.alias("baseline_global_mean"), F.sort_array(F.collect_list(ZONE)).alias("zone_ids")
     )
-    write_csv(baseline.profile.withColumnRenamed(ZONE, PUBLISHED_ZONE), profile_path)
-    write_single_file(metadata, metadata_path, "json")
+    with files.publishing(spark, metadata_path) as new_metadata, files.publishing(spark, profile_path) as new_profile:
+        write_csv(baseline.profile.withColumnRenamed(ZONE, PUBLISHED_ZONE), new_profile)
+        write_single_file(metadata, new_metadata, "json")
 
 
 def scan_baseline(spark: SparkSession, profile_path: str, metadata_path: str) -> Baseline:
