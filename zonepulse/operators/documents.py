@@ -78,6 +78,12 @@ def prediction_rows(documents: DataFrame, *header: str) -> DataFrame:
     return entries.select(*DOCUMENT_HOUR, ZONE, "prediction", "generated_utc", *header)
 
 
+def covered_hours() -> Column:
+    """The instants that a document has in `prediction_rows`, found without cleaning its entries."""
+    located = F.filter("predictions", lambda entry: entry[ZONE].isNotNull())
+    return F.array_distinct(F.array_compact(F.transform(F.array_distinct(located["hour"]), parse_instant)))
+
+
 def dated_predictions(predictions: DataFrame) -> DataFrame:
     """The prediction rows that have a value and a known time of generation."""
     return predictions.where("prediction IS NOT NULL AND generated_utc IS NOT NULL")

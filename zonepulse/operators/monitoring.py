@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.clock import add_hours, ceil_hour, floor_hour, hours_between, local_time, seconds_between
 from zonepulse.functions.metrics import bias, mae, scores
 from zonepulse.functions.parsing import parse_instant
-from zonepulse.operators.documents import dated_predictions, prediction_rows, with_entries
+from zonepulse.operators.documents import covered_hours, dated_predictions, prediction_rows, with_entries
 from zonepulse.operators.frames import drop_incomplete, widen_small_scan
 from zonepulse.operators.ordering import with_position
 from zonepulse.schemas import CITY_TIMEZONE, MODEL_MEASURES, ZONE, ZONE_HOUR
@@ -64,12 +64,12 @@ def freshness(documents: DataFrame, refresh_seconds: int = 3600) -> DataFrame:
         .agg(F.max_by("document_id", F.struct("generated_utc", "document_id")).alias("document_id"))
         .withColumn("last_offset", F.coalesce(hours_between("live_from", next_takeover) - 1, F.lit(0)))
     )
-    live = with_entries(widen_small_scan(documents, "document_id").join(timeline, "document_id"))
     # A document dated centuries wrong stays live for millions of hours, so they are listed a year at a time.
     years = F.sequence(F.lit(0), "last_offset", F.lit(_HOURS_PER_YEAR))
     offsets = F.sequence("year_offset", F.least(F.col("year_offset") + (_HOURS_PER_YEAR - 1), "last_offset"))
     hours = (
-        live.withColumn("covered", F.array_distinct("entries.hour_utc"))
+        documents.join(timeline, "document_id")
+        .withColumns({"generated_utc": parse_instant("generated_at"), "covered": covered_hours()})
         .withColumn("year_offset", F.explode(years))
         .withColumn("at_utc", F.explode(F.transform(offsets, lambda offset: add_hours("live_from", offset))))
     )
