@@ -78,6 +78,13 @@ def test_one_zone_in_one_month_can_be_fitted(trainer):
         TreeTrainer(trainer.holdout)
 
 
+def test_with_too_many_zones_all_rows_train_without_the_zone_as_a_category(trainer, monkeypatch):
+    monkeypatch.setattr("zonepulse.models.boosting.MAX_ZONE_LEVELS", 3)
+    (nodes,) = trees.nodes_of(TreeTrainer(trainer.train).fit(replace(SMALL, max_trees=1, max_depth=7, sampling=1)))
+    assert nodes[0]["row_count"] == trainer.n_train
+    assert ZONE not in {node["feature"] for node in nodes}
+
+
 def test_tuning_saves_the_setting_with_the_least_error(spark, city, tmp_path):
     trials = training.tune_model(spark, city.features_path, str(tmp_path), [20, 10**6], [100], max_trees=1)
     assert rows(trials, "min_leaf_rows", "is_best") == [(20, True), (10**6, False)]
