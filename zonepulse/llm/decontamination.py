@@ -9,17 +9,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.llm.tables import TEXT_KEY, Stage, keep, keyed_texts, with_findings, workspace
+from zonepulse.llm.bloom import BloomFilter
+from zonepulse.llm.tables import TEXT_KEY, Stage, keep, keyed_texts, with_findings, without_findings, workspace
 from zonepulse.llm.tasks import Columns, arrow_schema, map_texts, share, take, to_batch, transposed
 from zonepulse.llm.text import bounds_of, gram_hashes, lists, plain_words, ranges, run_starts
 
 # An aligned pair of equal words earns MATCH. A replaced, added or missing word costs PENALTY.
 MATCH, PENALTY = 2, 1
 
-# The Bloom filter has 2**20 words of 64 bits, and a value sets three bits of one word.
-_FILTER_BITS = 20
-_FILTER_SHIFTS = (20, 26, 32)
-
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -68,7 +65,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
     `contaminated` tells whether it copies an item, `leaks` lists the copies, and `similarity` is the highest, or 0.
     """
-    marked, leaks = _with_leaks(docs, benchmark, settings)
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "similarity", "start", "stop")))
+    findings = find_leaks(docs, benchmark, settings).groupBy(*TEXT_KEY).agg(listed.alias("leaks"))
+    marked, leaks = with_findings(docs, findings, "leaks")
     return marked.withColumns(
         {
             "contaminated": F.isnotnull(leaks),
@@ -80,8 +79,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing."""
-    marked, leaks = _with_leaks(docs, benchmark, settings)
-    return marked.where(F.isnull(leaks)).drop(leaks)
+    return without_findings(docs, find_leaks(docs, benchmark, settings))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -100,29 +98,9 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> tuple[DataFrame, str]:
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "similarity", "start", "stop")))
-    findings = find_leaks(docs, benchmark, settings).groupBy(*TEXT_KEY).agg(listed.alias("leaks"))
-    return with_findings(docs, findings, "leaks")
-
-
 def _bloom_filter(rows: DataFrame, column: str) -> Broadcast:
-    """A filter of 8 MiB for any number of hashes. It only spares work: a join decides what really matches."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    slot = F.col(column).bitwiseAND(2**_FILTER_BITS - 1).alias("slot")
-    filled = rows.groupBy(slot).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    table = np.zeros(2**_FILTER_BITS, np.int64)
-    table[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return share(rows.sparkSession, table)
-
-
-def _passing(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The positions of the hashes that a Bloom filter may hold."""
-    stored = table[hashes & 2**_FILTER_BITS - 1]
-    positions = np.flatnonzero(stored)
-    for shift in _FILTER_SHIFTS:
-        positions = positions[stored[positions] >> (hashes[positions] >> shift & 63) & 1 == 1]
-    return positions
+    """A filter sparse enough to be asked about every word of a corpus. A join decides what really matches."""
+    return share(rows.sparkSession, BloomFilter(rows.select(column), bits_per_hash=4096))
 
 
 def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -146,7 +124,7 @@ def _word_surprisals(texts: DataFrame, items: DataFrame, stage: Stage) -> DataFr
         hashes = plain_words(rows["text"]).hashes()
         hashes.sort()
         starts = run_starts(hashes)
-        chosen = _passing(wanted.value, hashes[starts])
+        chosen = wanted.value.passing(hashes[starts])
         words, counts = hashes[starts[chosen]], np.diff(starts, append=len(hashes))[chosen]
         return {"word": [*words.tolist(), None], "n": np.append(counts, len(hashes) - counts.sum())}
 
@@ -173,7 +151,7 @@ def _seeded_passages(rows: pa.RecordBatch, seeds: Broadcast, size: int, reach: i
     words = plain_words(rows["text"])
     hashes = words.hashes()
     grams = gram_hashes(hashes, size)
-    hits = _passing(seeds.value, grams)
+    hits = seeds.value.passing(grams)
     row = np.searchsorted(words.bounds, hits, "right") - 1
     inside = hits + size <= words.bounds[row + 1]
     hits, row = hits[inside], row[inside]

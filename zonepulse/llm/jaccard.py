@@ -32,7 +32,8 @@ from zonepulse.llm.tables import (
     keyed_texts,
     part_of,
     parts_for,
-    with_findings,
+    sift,
+    without_findings,
     workspace,
 )
 from zonepulse.llm.tasks import Columns, map_groups, map_texts, take, transposed
@@ -90,9 +91,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Rows without an id or without words all stay, and so do repeated rows of a document that stays.
     """
-    copies = near_duplicate_groups(docs, settings).where("component_id < doc_id").dropDuplicates(TEXT_KEY)
-    marked, original = with_findings(docs, copies, "component_id")
-    return marked.where(F.isnull(original)).drop(original)
+    return without_findings(docs, near_duplicate_groups(docs, settings).where("component_id < doc_id"))
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
@@ -120,11 +119,13 @@ class _Join:
         self._settings, self._stage = settings, stage
         texts = keyed_texts(docs)
         schema = "doc_id bigint, text_hash bigint, digest_high bigint, digest_low bigint, size bigint"
-        self.members = stage(map_texts(texts, partial(_summaries, settings=settings), f"{schema}, sample array<bigint>"))
+        summaries = map_texts(texts, partial(_summaries, settings=settings), f"{schema}, sample array<bigint>")
+        self.members = stage(summaries)
         first = F.min(F.struct(*TEXT_KEY, "size")).alias("first")
         distinct = self.members.where("doc_id IS NOT NULL AND size > 0").groupBy(*_DIGEST).agg(first)
         self.nodes = stage(distinct.select(*_DIGEST, "first.*", F.monotonically_increasing_id().alias("node")))
-        suspects = texts.join(stage(self._screened()), TEXT_KEY).dropDuplicates(TEXT_KEY)
+        screened = stage(self._screened())
+        suspects = sift(texts, screened)[0].join(screened, TEXT_KEY).dropDuplicates(TEXT_KEY)
         schema = "node bigint, size bigint, oddness double, shingles array<bigint>"
         self._sets = stage(map_texts(suspects, partial(_whole_sets, settings=settings), schema))
         self._chunked = stage(self._into_chunks(stage(self._block_entries())))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import ColumnOrName
+from zonepulse.llm.bloom import BloomFilter
 from zonepulse.sources import files
 from zonepulse.sources.scratch import scratch_path, shared_folder
 
@@ -66,11 +67,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: DataFrame, value: ColumnOrName) -> tuple[DataFrame, str]:
     """Give each document the `value` filed under its `TEXT_KEY`, or null. Also returns the new column's name."""
-    doc_id, text_hash, name = (free_name(docs, name) for name in ("found_id", "found_hash", "found"))
+    own_hash, doc_id, text_hash, name = (free_name(docs, name) for name in ("hash", "found_id", "found_hash", "found"))
     filed = findings.select(*TEXT_KEY, value).toDF(doc_id, text_hash, name)
-    own_id, own_hash = _text_key()
-    joined = docs.join(filed, own_id.eqNullSafe(F.col(doc_id)) & (own_hash == F.col(text_hash)), "left")
-    return joined.drop(doc_id, text_hash), name
+    own_id, hashed = _text_key()
+    is_same_text = own_id.eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
+    return docs.withColumn(own_hash, hashed).join(filed, is_same_text, "left").drop(own_hash, doc_id, text_hash), name
+
+
+def sift(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the documents that may have stored findings from the rest, whose texts then need no shuffle."""
+    return BloomFilter(findings.select(F.xxhash64(*TEXT_KEY))).split(docs, F.xxhash64(*_text_key()))
+
+
+def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents, with all their columns, under whose `TEXT_KEY` a stored table has nothing."""
+    suspects, cleared = sift(docs, findings)
+    marked, found = with_findings(suspects, findings.select(TEXT_KEY).distinct(), F.lit(True))
+    return cleared.union(marked.where(F.isnull(found)).drop(found))
 
 
 def parts_for(weight: Column, limit: int) -> Column:
