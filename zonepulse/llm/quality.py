@@ -105,8 +105,9 @@ def word_slots(texts: pa.Array, n_slots: int) -> tuple[Words, np.ndarray]:
 
 
 def fit_word_vectors(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> np.ndarray:
-    """Random indexing: a word's vector is the sum of its neighbours' signatures, scaled to unit length.
+    """Random indexing: a word's vector is the sum of its neighbours' signatures, in equal part with its own.
 
+    Its own signature keeps it apart from other words in like company. Vectors have unit length.
     Each task adds up a table of a fixed size. The sums are integers, so partitioning cannot change them.
     """
     names = [f"dimension_{index}" for index in range(settings.dimensions)]
@@ -129,26 +130,35 @@ def fit_word_vectors(docs: DataFrame, settings: QualitySettings = QualitySetting
 
     partial = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(add_up, schema)
     totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    vectors = np.zeros((settings.slots, settings.dimensions))
-    vectors[totals["slot"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names])
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+    context, own = np.zeros((2, settings.slots, settings.dimensions))
+    context[totals["slot"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names])
+    dimensions, signs = index_vectors(settings)
+    np.add.at(own, (np.arange(settings.slots), dimensions), signs)
+    return unit_length(unit_length(context) + unit_length(own)).astype(np.float32)
+
+
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
 def pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
-    """A row per text: the mean and spread of its word vectors, how far they move from word to word, and its size."""
+    """A row per text: the mean and spread of its word vectors, how far they move in two words, and its size.
+
+    Over two words, a text that stutters does not move, with or without punctuation in between.
+    """
     words, slots = word_slots(texts, len(word_vectors))
     sums, squares, moves = np.zeros((3, len(texts), word_vectors.shape[1]))
     for row, (start, stop) in enumerate(pairwise(words.bounds.tolist())):
         for first in range(start, stop, _POOLED_AT_ONCE):
-            with_next = word_vectors.take(slots[first : min(first + _POOLED_AT_ONCE + 1, stop)], axis=0)
-            vectors, steps = with_next[:_POOLED_AT_ONCE], with_next[1:] - with_next[:-1]
+            with_next = word_vectors.take(slots[first : min(first + _POOLED_AT_ONCE + 2, stop)], axis=0)
+            vectors, steps = with_next[:_POOLED_AT_ONCE], with_next[2:] - with_next[:-2]
             sums[row] += np.einsum("ij->j", vectors)
             squares[row] += np.einsum("ij,ij->j", vectors, vectors)
-            moves[row] += np.einsum("ij,ij->j", steps, steps)
+            moves[row] += np.einsum("ij->j", np.abs(steps))
     sizes = np.diff(words.bounds)[:, None]
     mean = sums / np.maximum(sizes, 1)
     spread = np.sqrt(np.maximum(squares / np.maximum(sizes, 1) - mean**2, 0))
-    return np.hstack([mean, spread, np.sqrt(moves / np.maximum(sizes - 1, 1)), np.log1p(sizes)])
+    return np.hstack([mean, spread, moves / np.maximum(sizes - 1, 1), np.log1p(sizes)])
 
 
 def _examples(
@@ -187,7 +197,7 @@ def _fit_network(features: np.ndarray, labels: np.ndarray, settings: QualitySett
     if not n_examples:
         return network
     # A Gaussian prior on the weights, which matters less the more examples there are.
-    decay = 3 / n_examples
+    decay = 0.5 / n_examples
 
     def gradients() -> list[np.ndarray]:
         batch = random.integers(n_examples, size=128)
