@@ -1,9 +1,9 @@
 """Helpers that tests share: building small tables, and comparing results with DuckDB's."""
 
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,10 +62,43 @@ def stop_before_commit(version: int):
     return patch.object(files, "write_text", failing)
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What `explain` prints, fetched directly so that threads do not mix their output."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable(result: DataFrame) -> None:
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
+
+
+@contextmanager
+def before_every_write(inspect) -> Iterator[None]:
+    """A context in which every frame is shown to `inspect` before it is written, by whichever thread."""
+
+    def inspecting(write):
+        def wrapped(writer, *arguments, **options):
+            inspect(writer._df)
+            return write(writer, *arguments, **options)
+
+        return wrapped
+
+    with ExitStack() as patches:
+        for name in ("parquet", "csv", "text", "save"):
+            patches.enter_context(patch.object(DataFrameWriter, name, inspecting(getattr(DataFrameWriter, name))))
+        yield
 
 
 def duckdb_over(folder: str):

@@ -55,6 +55,23 @@ def test_a_failed_write_leaves_the_previous_table_and_no_litter(spark, tmp_path)
     assert [path.name for path in tmp_path.iterdir()] == ["table.parquet"]
 
 
+def test_readers_and_writers_settle_what_a_killed_replacement_left(spark, tmp_path):
+    out, parked = tmp_path / "table.parquet", tmp_path / "_replacing.table.parquet"
+    write_parquet(spark.range(2), str(out))
+    out.rename(parked)
+    assert list(map(files.name_of, files.expand_inputs(spark, str(tmp_path), ".parquet"))) == [out.name]
+    spark.range(1).write.parquet(str(parked))
+    write_parquet(spark.range(3), str(out))
+    assert not parked.exists()
+    assert sorted(spark.read.parquet(str(kept)).count() for kept in (tmp_path / "_replaced").iterdir()) == [1, 2]
+
+
+def test_many_tasks_write_one_file_per_small_partition(spark, tmp_path):
+    with TableStore(spark, str(tmp_path)).update() as update:
+        update.overwrite(ITEMS, spark.range(320, numPartitions=16).selectExpr("int(id % 5) AS shelf", "'x' AS item"))
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 5
+
+
 def test_a_folder_that_is_no_earlier_output_is_not_replaced(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("precious")
     with pytest.raises(FileExistsError):

@@ -4,7 +4,7 @@ import posixpath
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,10 @@ Inputs = str | Sequence[str]
 
 _FINISHED_MARKER = "_SUCCESS"
 
+# While an output is being replaced, the older one lies beside it under its name with this prefix.
+_PARKED_PREFIX = "_replacing."
+_SWAP_ATTEMPTS = 3
+
 
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
@@ -43,11 +47,19 @@ def with_suffix(path: str, suffix: str) -> str:
     return stem + suffix + extension
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def _is_there(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists. If a stopped job left it half replaced, the older output is put back first."""
+    if not _is_there(spark, path) and _is_there(spark, _parked_as(path)):
+        with suppress(OSError):
+            move(spark, _parked_as(path), path)
+    return _is_there(spark, path)
+
+
 def require(spark: SparkSession, path: str) -> str:
     """The path itself, after making sure that it exists."""
     if not exists(spark, path):
@@ -55,11 +67,16 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, in order, without those that Spark treats as hidden."""
-    system, location = _locate(spark, pattern)
-    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
-    return sorted(path for path in paths if not name_of(path).startswith(("_", ".")))
+    for parked in _glob(spark, _parked_as(pattern)):
+        require(spark, join(parent_of(parked), name_of(parked).removeprefix(_PARKED_PREFIX)))
+    return [path for path in _glob(spark, pattern) if not name_of(path).startswith(("_", "."))]
 
 
 def expand_inputs(spark: SparkSession, inputs: Inputs, extension: str) -> list[str]:
@@ -130,7 +147,8 @@ class WorkFolder:
 def publishing(spark: SparkSession, target: str, replace: bool = True) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes `target` only if the block succeeds.
 
-    Readers therefore never see half an output, and a failed run leaves the previous one in place.
+    Readers therefore never see half an output, and a failed run leaves the previous one in place. The previous
+    one is parked under a known name during the swap, so even a kill at that moment is undone by the next access.
     """
     staging = WorkFolder(spark, parent_of(target), "_staging")
     try:
@@ -140,31 +158,38 @@ def publishing(spark: SparkSession, target: str, replace: bool = True) -> Iterat
         is_folder = system.isDirectory(location)
         if is_folder:
             system.createNewFile(location.suffix(f"/{_FINISHED_MARKER}"))
-        if not (replace and exists(spark, target)):
-            move(spark, staged, target)
-        elif is_folder:
-            _replace_folder(spark, staged, target)
+        if replace and exists(spark, target):
+            _retire_parked(spark, target)
+            (_replace_folder if is_folder else _replace_file)(spark, staged, target)
+            _retire_parked(spark, target)
+        elif exists(spark, target):
+            raise FileExistsError(f"Already exists: {target}")
         else:
-            _replace_file(spark, staged, target)
+            move(spark, staged, target)
     finally:
         staging.remove()
 
 
-def _kept_as(target: str) -> str:
-    """Where a replaced output is kept. Its owner decides when it expires."""
-    return join(parent_of(target), "_replaced", f"{name_of(target)}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+def _parked_as(target: str) -> str:
+    return join(parent_of(target), _PARKED_PREFIX + name_of(target))
+
+
+def _retire_parked(spark: SparkSession, target: str) -> None:
+    """Move an output whose successor is in place to `_replaced`. Its owner decides when it expires."""
+    if _is_there(spark, _parked_as(target)):
+        kept = join(parent_of(target), "_replaced", f"{name_of(target)}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        move(spark, _parked_as(target), kept)
 
 
 def _replace_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """A reader that comes between the two renames puts the older folder back, and the swap starts over."""
     if matches(spark, join(target, "*")) and not exists(spark, join(target, _FINISHED_MARKER)):
         raise FileExistsError(f"Refusing to replace {target}: it is not the output of an earlier run")
-    kept = _kept_as(target)
-    move(spark, target, kept)
-    try:
-        move(spark, staged, target)
-    except BaseException:
-        move(spark, kept, target)
-        raise
+    for _ in range(_SWAP_ATTEMPTS):
+        move(spark, target, _parked_as(target))
+        with suppress(FileExistsError):
+            return move(spark, staged, target)
+    raise OSError(f"Readers kept restoring {target} while it was being replaced")
 
 
 def _replace_file(spark: SparkSession, staged: str, target: str) -> None:
@@ -172,8 +197,8 @@ def _replace_file(spark: SparkSession, staged: str, target: str) -> None:
     system, destination = _locate(spark, target)
     if system.isDirectory(destination):
         raise FileExistsError(f"Refusing to replace the folder {target} by a file")
-    kept = _hadoop(spark, "Path")(_kept_as(target))
-    _hadoop(spark, "FileUtil").copy(system, destination, system, kept, False, system.getConf())
+    parked = _hadoop(spark, "Path")(_parked_as(target))
+    _hadoop(spark, "FileUtil").copy(system, destination, system, parked, False, system.getConf())
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
@@ -181,6 +206,23 @@ def _replace_file(spark: SparkSession, staged: str, target: str) -> None:
     context.rename(_hadoop(spark, "Path")(staged), destination, options)
 
 
+def concatenate(spark: SparkSession, path: str, head: str, parts: Sequence[str], tail: str, skip: int) -> None:
+    """Publish one file made of a head, the joined parts without the first `skip` bytes, and a tail.
+
+    The parts pass through a small buffer, so their size does not matter.
+    """
+    with publishing(spark, path) as staged:
+        system, location = _locate(spark, staged)
+        with closing(system.create(location)) as output:
+            output.write(head.encode())
+            for part in parts:
+                part_system, part_location = _locate(spark, part)
+                with closing(part_system.open(part_location)) as stream:
+                    skip -= len(stream.readNBytes(skip))
+                    stream.transferTo(output)
+            output.write(tail.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, require(spark, path))

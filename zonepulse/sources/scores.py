@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonepulse.sources.tables import scan_csv, write_single_file
+from zonepulse.sources.tables import scan_csv, write_single_csv
 
 _SCORE_FILE = "Model string, MAE double, sMAPE double"
 
@@ -13,4 +13,4 @@ def scan_model_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_model_scores(scores: DataFrame, path: str) -> None:
-    write_single_file(scores.selectExpr("model_name AS Model", "mae AS MAE", "smape AS sMAPE"), path, "csv")
+    write_single_csv(scores.selectExpr("model_name AS Model", "mae AS MAE", "smape AS sMAPE"), path)

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from zonepulse.operators.baselines import Baseline
 from zonepulse.schemas import BASELINE_MEAN, FORECAST_HEADER, ZONE
 from zonepulse.sources import files
-from zonepulse.sources.tables import scan_csv, write_csv, write_single_file
+from zonepulse.sources.tables import scan_csv, write_csv, write_json_document
 
 # The files spell the zone column as the map page does.
 PUBLISHED_ZONE = "PULocationID"
@@ -15,9 +14,6 @@ PUBLISHED_ZONE = "PULocationID"
 _PROFILE_FILE = f"{PUBLISHED_ZONE} bigint, week_hour int, {BASELINE_MEAN} double"
 _METADATA_FILE = "baseline_global_mean double, zone_ids array<bigint>"
 
-# One document is built in one task and loaded by one browser. Larger forecasts are published as tables.
-MAX_DOCUMENT_ENTRIES = 2_000_000
-
 
 def write_baseline(baseline: Baseline, profile_path: str, metadata_path: str) -> None:
     """Publish the profile as CSV, and the global mean with the sorted zone ids as one JSON document.
@@ -25,12 +21,10 @@ def write_baseline(baseline: Baseline, profile_path: str, metadata_path: str) ->
     Neither replaces its predecessor until both are written.
     """
     spark = baseline.profile.sparkSession
-    metadata = baseline.zones.agg(
-        baseline.fallback.alias("baseline_global_mean"), F.sort_array(F.collect_list(ZONE)).alias("zone_ids")
-    )
+    header, zones = {"baseline_global_mean": baseline.global_mean}, baseline.zones.orderBy(ZONE)
     with files.publishing(spark, metadata_path) as new_metadata, files.publishing(spark, profile_path) as new_profile:
         write_csv(baseline.profile.withColumnRenamed(ZONE, PUBLISHED_ZONE), new_profile)
-        write_single_file(metadata, new_metadata, "json")
+        write_json_document(header, "zone_ids", zones, F.col(ZONE).cast("string"), new_metadata)
 
 
 def scan_baseline(spark: SparkSession, profile_path: str, metadata_path: str) -> Baseline:
@@ -47,17 +41,9 @@ def scan_baseline(spark: SparkSession, profile_path: str, metadata_path: str) ->
 
 def write_forecast_document(predictions: DataFrame, header: dict, path: str) -> None:
     """Publish the JSON document of the map page: the header, then the entries by zone and instant."""
-    if header["prediction_count"] > MAX_DOCUMENT_ENTRIES:
-        raise ValueError(f"A document holds at most {MAX_DOCUMENT_ENTRIES:,} entries; publish a table instead")
-    ordered = F.sort_array(F.collect_list(F.struct(ZONE, "hour_utc", "hour", "prediction")))
-    entries = F.transform(
-        ordered,
-        lambda row: F.struct(
-            row["hour"].alias("hour"), row[ZONE].alias(PUBLISHED_ZONE), row["prediction"].alias("prediction")
-        ),
-    )
-    fields = (F.lit(header[name]).alias(name) for name in StructType.fromDDL(FORECAST_HEADER).names)
-    write_single_file(predictions.agg(*fields, entries.alias("predictions")), path, "json")
+    entry = F.struct("hour", F.col(ZONE).alias(PUBLISHED_ZONE), "prediction")
+    ordered = predictions.orderBy(ZONE, "hour_utc")
+    write_json_document(header, "predictions", ordered, F.to_json(entry, {"ignoreNullFields": "false"}), path)
 
 
 def scan_forecast_documents(spark: SparkSession, locations: files.Inputs, value_type: str = "double") -> DataFrame:

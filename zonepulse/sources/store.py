@@ -106,7 +106,9 @@ class Update(Snapshot):
         folder = files.join(self.store.new_folder(table), "rows")
         path = files.join(self.store.root, folder)
         columns = StructType.fromDDL(table.schema).names
-        rows.select(*columns, self.partition_of(table).alias("part")).write.parquet(path, partitionBy="part")
+        # Gathering each partition's rows first avoids a file per task and partition. Large ones are still split.
+        gathered = rows.select(*columns, self.partition_of(table).alias("part")).hint("rebalance", "part")
+        gathered.write.parquet(path, partitionBy="part")
         names = map(files.name_of, files.matches(self.store.spark, files.join(path, "part=*")))
         return {name.removeprefix("part="): files.join(folder, name) for name in names}
 

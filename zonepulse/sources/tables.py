@@ -1,12 +1,15 @@
-"""Reading and publishing whole Parquet and CSV tables."""
+"""Reading and publishing whole tables as Parquet, CSV and JSON."""
 
+import json
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonepulse.operators.frames import lowercase_columns, table_summary, union_tables
 from zonepulse.sources import files
+from zonepulse.sources.scratch import shared_folder
 
 # Standard CSV quoting, and no trimming: spaces around a name are part of it.
 _CSV_OPTIONS = {
@@ -82,12 +85,29 @@ def write_csv(rows: DataFrame, path: str) -> None:
         rows.write.csv(staged, **_CSV_OPTIONS)
 
 
-def write_single_file(rows: DataFrame, path: str, file_format: str) -> None:
-    """Publish a few rows as one plain CSV or JSON file, for readers other than Spark."""
+def write_single_csv(rows: DataFrame, path: str) -> None:
+    """Publish a few rows as one plain CSV file, for readers other than Spark."""
     spark = rows.sparkSession
-    options = _CSV_OPTIONS if file_format == "csv" else {"ignoreNullFields": False}
     with files.publishing(spark, path) as staged:
         parts = f"{staged}.parts"
-        rows.repartition(1).write.save(parts, file_format, compression="none", **options)
+        rows.repartition(1).write.csv(parts, compression="none", **_CSV_OPTIONS)
         (part,) = files.matches(spark, files.join(parts, "part-*"))
         files.move(spark, part, staged)
+
+
+def write_json_document(header: dict, member: str, ordered: DataFrame, item: Column, path: str) -> None:
+    """Publish one JSON object: the header, then an array `member` with the JSON text `item` of each sorted row.
+
+    Tasks render their ranges of the order into parts, which are then joined, so no process holds the array.
+    """
+    spark = ordered.sparkSession
+    folder = files.WorkFolder(spark, shared_folder(spark), "document")
+    try:
+        rendered = files.join(folder.path, "items")
+        ordered.select(F.concat(F.lit(","), item)).write.text(rendered, compression="none")
+        parts = files.matches(spark, files.join(rendered, "part-*"))
+        parts.sort(key=lambda part: (int(files.name_of(part).split("-")[1]), len(part)))
+        head = json.dumps(header | {member: []}).removesuffix("]}")
+        files.concatenate(spark, path, head, parts, "]}\n", skip=len(","))
+    finally:
+        folder.remove()
