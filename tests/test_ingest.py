@@ -1,6 +1,7 @@
 """The jobs that read raw files: what they write, report and refuse."""
 
 from datetime import UTC, date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from zonepulse.operators.trips import hourly_zone_counts, valid_pickups
 from zonepulse.plans import ingest
 from zonepulse.queries.dataset import PERIOD
 from zonepulse.schemas import COUNTS, MEASURES, ZONE
+from zonepulse.sources import files
 from zonepulse.sources.history import scan_pickups
 from zonepulse.sources.tables import EmptyResult
 
@@ -138,6 +140,22 @@ def test_a_station_list_chooses_rows_or_files(spark, station_folder, tmp_path, p
     assert ingest.ingest_stations(spark, f"{station_folder}/{pattern}", str(tmp_path), *JANUARY, ["A"]).n_rows == n_rows
 
 
+def test_quoted_station_names_pass_unchanged(spark, tmp_path):
+    names = ["North\nField", "Pier | 4", '"Old Pier', 'The "Narrows"', ""]
+    write_station_file(tmp_path / "A.psv", [{"Station_name": '"' + name.replace('"', '""') + '"'} for name in names])
+    report = ingest.ingest_stations(spark, str(tmp_path / "A.psv"), str(tmp_path), *JANUARY)
+    assert rows(report.rows, "station_name") == [(name,) for name in sorted(names)]
+
+
+# Deliberately broken lines, made up for the test: cut in two, with a field too many, and with stray quotes.
+@pytest.mark.parametrize("names", [["North\nField"], ["Pier | 4"], ['"Old Pier', "Quay"], ['"Old Pier'] * 2])
+def test_a_broken_station_record_is_reported(spark, tmp_path, names):
+    write_station_file(tmp_path / "A.psv", [{"Station_name": name} for name in ["Sound", *names]])
+    with pytest.raises(Exception, match="A.psv"):
+        ingest.ingest_stations(spark, str(tmp_path / "A.psv"), str(tmp_path / "out"), *JANUARY)
+    assert not list((tmp_path / "out").iterdir())
+
+
 def test_station_ingest_refuses_to_come_up_empty(spark, station_folder, tmp_path):
     with pytest.raises(ValueError, match="station list is empty"):
         ingest.ingest_stations(spark, station_folder, str(tmp_path), *JANUARY, [])
@@ -179,3 +197,25 @@ def test_zones_accept_any_id_name_and_missing_attributes(spark, tmp_path, out, i
     shapes = write_file(tmp_path / "shapes.parquet", f"{id_column}, zone string, area double", [(4, " Pier", 1.5)] * 2)
     zones = ingest.store_zones(spark, shapes, out)
     assert (zones.dtypes, rows(zones)) == ([(ZONE, "bigint"), ("zone_name", "string")], [(4, " Pier")] * 2)
+
+
+def test_an_append_killed_between_its_two_renames_loses_no_history(spark, taxi_file, out, monkeypatch):
+    stored = rows(ingest.ingest_trips(spark, taxi_file, out).rows)
+    move = files.move
+
+    def killed(*_):
+        raise SystemExit
+
+    def move_and_die(*arguments):
+        """After the first rename nothing more happens, not even in a handler."""
+        move(*arguments)
+        monkeypatch.setattr(files, "move", killed)
+        monkeypatch.setattr(files.WorkFolder, "remove", killed)
+
+    monkeypatch.setattr(files, "move", move_and_die)
+    with pytest.raises(SystemExit):
+        ingest.ingest_trips(spark, taxi_file, out, append=True)
+    monkeypatch.undo()
+    assert not Path(out).exists()
+    restarted = ingest.ingest_trips(spark, taxi_file, out, append=True)
+    assert rows(restarted.rows) == [(hour, zone, 2 * count) for hour, zone, count in stored]

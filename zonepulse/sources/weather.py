@@ -14,8 +14,20 @@ from zonepulse.sources import files
 
 STATION_PLACEHOLDER = "{station}"
 
+_BROKEN = "_broken_record"
+
 # With a null marker that never occurs, an empty field is null while a quoted empty one is empty text.
-_STATION_FORMAT = {"sep": "|", "header": True, "escape": '"', "nullValue": "\x01"}
+# A quoted field may span lines, so each file is read by one task; a file holds a single station.
+_STATION_FORMAT = {
+    "sep": "|",
+    "header": True,
+    "escape": '"',
+    "nullValue": "\x01",
+    "multiLine": True,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnNameOfCorruptRecord": _BROKEN,
+    "columnPruning": False,
+}
 
 
 def _station_header(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -32,6 +44,9 @@ def scan_station_files(
     Their lines may also come as `.parquet` tables with the schema `STATION_READINGS`.
     `station_ids` narrows the read. If the inputs contain `{station}`, it chooses the files, and all their rows
     stay. Otherwise it chooses the rows by their station id.
+
+    Quoted fields may hold pipes, line breaks and doubled quotes. A record with a stray quote or with the wrong
+    number of fields fails the read and is named in the error, so no reading is lost unseen.
     """
     if station_ids is not None and not station_ids:
         raise ValueError("The station list is empty")
@@ -53,14 +68,16 @@ def scan_station_files(
 
 def _scan_layout(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
     """Read files that share a header. They call the time fields `Year` to `Minute`, without a prefix."""
+    complaint = F.format_string("Broken record in %s: %.300s", "_metadata.file_path", _BROKEN)
     columns = []
     for field in StructType.fromDDL(STATION_READINGS):
         name = field.name if field.name in header else field.name.removeprefix("obs_")
         if name not in header:
             raise ValueError(f"{paths[0]}: Missing column {name}")
-        columns.append(f"try_cast(`{name}` AS {field.dataType.simpleString()}) AS {field.name}")
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.csv(paths, as_text, **_STATION_FORMAT).selectExpr(columns)
+        value = F.when(F.isnull(_BROKEN), F.col(name).try_cast(field.dataType)).otherwise(F.raise_error(complaint))
+        columns.append(value.alias(field.name))
+    as_text = StructType([StructField(name, StringType()) for name in (*header, _BROKEN)])
+    return spark.read.options(**_STATION_FORMAT).csv(paths, as_text).select(columns)
 
 
 def scan_weather_responses(spark: SparkSession, path: str, now: Moment | None = None) -> DataFrame:
