@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from zonepulse.functions.columns import let
 from zonepulse.functions.demand import demand_tier
 from zonepulse.functions.parsing import finite, parse_instant
-from zonepulse.operators.frames import widen_small_scan
 from zonepulse.operators.zones import label_zones, zone_label
 from zonepulse.schemas import ZONE
 
@@ -73,7 +72,7 @@ def with_entries(documents: DataFrame) -> DataFrame:
 
 def prediction_rows(documents: DataFrame, *header: str) -> DataFrame:
     """One row per entry of `with_entries`, with any further `header` columns of its document."""
-    dated = widen_small_scan(documents, "document_id").withColumn("generated_utc", parse_instant("generated_at"))
+    dated = documents.withColumn("generated_utc", parse_instant("generated_at"))
     entries = dated.select("document_id", "generated_utc", *header, F.inline(_entries()))
     return entries.select(*DOCUMENT_HOUR, ZONE, "prediction", "generated_utc", *header)
 
@@ -105,7 +104,7 @@ def forecast_at_hour(documents: DataFrame, hour_index: int = 0) -> DataFrame:
         chosen = F.get(F.sort_array(F.array_distinct(entries["hour_utc"])), hour_index)
         return let(chosen, lambda hour: F.filter(entries, lambda entry: entry["hour_utc"] == hour))
 
-    sliced = widen_small_scan(documents, "document_id").select("document_id", F.inline(let(_entries(), at_index)))
+    sliced = documents.select("document_id", F.inline(let(_entries(), at_index)))
     return sliced.select("document_id", ZONE, "hour_utc", "prediction")
 
 

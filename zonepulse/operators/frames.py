@@ -12,8 +12,6 @@ from zonepulse.functions.columns import ColumnOrName, constant
 from zonepulse.functions.parsing import finite, parse_number, parse_wall_clock, zone_id
 from zonepulse.schemas import CITY_TIMEZONE
 
-_SMALL_SCAN_BYTES = 16 * 2**20
-
 
 def small_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """A few records, or none, as a table that needs no Python worker to be read."""
@@ -115,14 +113,3 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], size: int = 5000, seed: in
 def over_all_cores(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Deal rows out by key ahead of work that costs far more per row than a shuffle does."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def widen_small_scan(scan: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """`over_all_cores` for an input of a few megabytes, which Spark would leave to a task or two.
-
-    Larger inputs have enough splits, and are never shuffled by this.
-    """
-    if scan.isStreaming:
-        return scan
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return over_all_cores(scan, *keys) if size <= _SMALL_SCAN_BYTES else scan

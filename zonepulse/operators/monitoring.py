@@ -9,7 +9,7 @@ from zonepulse.functions.clock import add_hours, ceil_hour, floor_hour, hours_be
 from zonepulse.functions.metrics import bias, mae, scores
 from zonepulse.functions.parsing import parse_instant
 from zonepulse.operators.documents import covered_hours, dated_predictions, prediction_rows, with_entries
-from zonepulse.operators.frames import drop_incomplete, widen_small_scan
+from zonepulse.operators.frames import drop_incomplete
 from zonepulse.operators.ordering import with_position
 from zonepulse.schemas import CITY_TIMEZONE, MODEL_MEASURES, ZONE, ZONE_HOUR
 
@@ -32,7 +32,7 @@ def audit_documents(documents: DataFrame) -> DataFrame:
         "n_hours": F.array_distinct(entries["hour_utc"]),
         "n_bad_values": F.filter(entries["prediction"], lambda value: value.isNull() | (value < 0)),
     }
-    sized = with_entries(widen_small_scan(documents, "document_id")).withColumns(
+    sized = with_entries(documents).withColumns(
         {name: F.coalesce(F.array_size(array), F.lit(0)).cast("bigint") for name, array in arrays.items()}
     )
     return sized.selectExpr(
@@ -124,24 +124,20 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str], order: Sequence[s
     )
 
 
-def revisions(documents: DataFrame, stretch_length: int = 100_000) -> DataFrame:
+def revisions(documents: DataFrame, stretch_length: int = 10_000) -> DataFrame:
     """How the prediction for a zone and hour moved from one forecast to the next.
 
-    Any number of documents may cover one hour. A large archive is therefore cut, in order of generation, into
+    Any number of documents may cover one hour. The archive is therefore cut, in order of generation, into
     stretches of `stretch_length` documents, which are summarized apart and then joined.
     """
     keys, order = ("hour_utc", ZONE), ("generated_utc", "document_id")
     of_one = {"n_forecasts": F.lit(1), "largest_step": F.lit(0.0)}
     of_one |= dict.fromkeys(["first_prediction", "last_prediction"], F.col("prediction"))
-    if documents.count() <= stretch_length:
-        joined = _join_stretches(dated_predictions(prediction_rows(documents)).withColumns(of_one), keys, order)
-    else:
-        placed, _ = with_position(_generations(documents), order, "position")
-        stretches = placed.selectExpr("document_id", f"position div {stretch_length} AS stretch")
-        rows = dated_predictions(prediction_rows(documents.join(stretches, "document_id"), "stretch"))
-        summaries = _join_stretches(rows.withColumns(of_one), [*keys, "stretch"], order)
-        joined = _join_stretches(summaries, keys, ["stretch"])
-    return joined.where("n_forecasts > 1")
+    placed, _ = with_position(_generations(documents), order, "position")
+    stretches = placed.selectExpr("document_id", f"position div {stretch_length} AS stretch")
+    rows = dated_predictions(prediction_rows(documents.join(stretches, "document_id"), "stretch"))
+    summaries = _join_stretches(rows.withColumns(of_one), [*keys, "stretch"], order)
+    return _join_stretches(summaries, keys, ["stretch"]).where("n_forecasts > 1")
 
 
 def latest_predictions(predictions: DataFrame) -> DataFrame:

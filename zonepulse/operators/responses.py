@@ -3,6 +3,8 @@
 A response is one row, and is validated, parsed and cut to its horizon within that row, without a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from zonepulse.functions.clock import (
 )
 from zonepulse.functions.columns import let
 from zonepulse.functions.parsing import parse_local_minute
-from zonepulse.operators.frames import small_table, widen_small_scan
+from zonepulse.operators.frames import small_table
 from zonepulse.schemas import CITY_TIMEZONE, HORIZON_HOURS, MODEL_MEASURES, fields
 
 # The members of a response's `hourly` object that hold each measure.
@@ -113,7 +115,7 @@ def examine_responses(
     asked_at = F.col("fetched_utc") if now is None else wall_clock(now)
     members = fields(("time", *SERVICE_NAMES.values()), "variant")
     rows = _computed_once(
-        widen_small_scan(responses.where(F.col("fetched_utc") <= asked_at), "response_id"),
+        responses.where(F.col("fetched_utc") <= asked_at),
         start_utc=horizon_start(asked_at, timezone),
         hourly=F.from_json("body", f"hourly struct<{members}>", _STRICT_JSON)["hourly"],
     )
@@ -167,9 +169,20 @@ def hourly_entries(examined: DataFrame) -> DataFrame:
     return entries.select("response_id", "entry_index", "local_hour", "hour_utc", *MODEL_MEASURES)
 
 
-def horizons(examined: DataFrame, timezone: str = CITY_TIMEZONE) -> DataFrame:
-    """One row per usable response and `step` of its horizon, counted from 1."""
-    steps = usable(examined).select("response_id", "start_utc", F.posexplode("horizon").alias("index", "entry"))
+def last_covered_start(horizon_hours: int) -> Column:
+    """The latest start from which a usable response still fills a horizon."""
+    return F.get(F.sort_array(F.array_distinct("entries.hour_utc"), asc=False), horizon_hours - 1)
+
+
+def restarted(examined: DataFrame, start: Column, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+    """Examined responses with their horizons moved to a start that is not after their `last_covered_start`."""
+    horizon = _horizon(F.col("entries"), F.col("start_utc"), horizon_hours)
+    return _computed_once(examined.drop("start_utc"), start_utc=start).withColumn("horizon", horizon)
+
+
+def horizons(examined: DataFrame, timezone: str = CITY_TIMEZONE, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per usable response and `step` of its horizon, counted from 1, with its columns in `keep`."""
+    steps = usable(examined).select("response_id", "start_utc", *keep, F.posexplode("horizon").alias("index", "entry"))
     return steps.select(
         "response_id",
         "start_utc",
@@ -178,4 +191,5 @@ def horizons(examined: DataFrame, timezone: str = CITY_TIMEZONE) -> DataFrame:
         local_time("entry.hour_utc", timezone).alias("local_hour"),
         iso_timestamp("entry.hour_utc", timezone).alias("hour_label"),
         *(f"entry.{measure}" for measure in MODEL_MEASURES),
+        *keep,
     )
