@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_city import document, reading, weather_body
-from tests.support import at, rows, stop_before_commit, table, write_file
+from tests.support import at, before_every_write, rows, stop_before_commit, table, write_file
 from zonepulse import schemas
 from zonepulse.plans import refresh
 from zonepulse.plans.forecasting import Forecaster
@@ -159,3 +159,13 @@ def test_an_alert_is_raised_once_and_its_count_kept_current(spark, landing):
     landing.deliver(start, taxi=[(JANUARY, zone) for zone in (1, 1, 2, 2, 3, 4, 4)])
     landing.deliver(start, stop_once=True, hire=[(JANUARY, 1), (JANUARY, 2)])
     assert rows(landing.store.read(forecasts.ALERTS), ZONE, "trip_count", "raised_in_version") == [(1, 3, 1), (2, 3, 2)]
+
+
+def test_a_batch_of_trips_reads_only_the_forecasts_of_its_periods(spark, landing):
+    entries = [("2024-01-07T02:00:00-05:00", 1, 0.1), ("2024-02-07T02:00:00-05:00", 1, 0.1)]
+    archive = table(spark, schemas.FORECAST_DOCUMENTS, [document(1, "2024-01-01T06:00:00Z", entries)])
+    read = []
+    with before_every_write(lambda written: read.extend(written.inputFiles())):
+        landing.deliver(lambda store: forecasts.stream_alerts(store, landing.trips, archive), taxi=[(JANUARY, 1)] * 2)
+    assert {path.split("/")[-2] for path in read if "/expected_trips/" in path} == {"part=2024-01-01"}
+    assert landing.store.read(forecasts.ALERTS).count() == 1

@@ -10,7 +10,7 @@ from zonepulse.operators.responses import newest_usable
 from zonepulse.plans import refresh
 from zonepulse.plans.forecasting import Forecaster
 from zonepulse.schemas import CITY_TIMEZONE, COUNTS, FORECAST_DOCUMENTS, WEATHER_RESPONSES, ZONE, ZONE_HOUR
-from zonepulse.sources.scratch import materialize
+from zonepulse.sources.scratch import scratch_path
 from zonepulse.sources.store import StoredTable, TableStore, Update
 from zonepulse.streaming.history import TripArrivals
 from zonepulse.streaming.runner import Arrivals, keep_current
@@ -27,6 +27,7 @@ LATEST = StoredTable(
 ALERTS = StoredTable("alerts", f"{COUNTS}, prediction double, document_id bigint, raised_in_version int", "hour")
 
 _RESPONSE_IN_USE = "response_in_use"
+_EXPECTED_COLUMNS = f"hour timestamp_ntz, {ZONE} bigint, prediction double, document_id bigint"
 
 
 def stream_forecasts(
@@ -84,9 +85,12 @@ def stream_alerts(
     """Maintain `ALERTS`: zone-hours with at least `min_trips` and over `factor` times their last forecast.
 
     A zone-hour is alerted once. Its count stays current while `raised_in_version` keeps the store version
-    that raised it, so a notifier can pick out the alerts it has not sent yet.
+    that raised it, so a notifier can pick out the alerts it has not sent yet. The forecasts are
+    partitioned like the counts, so a batch reads only those of the periods that it touches.
     """
-    expected = materialize(advance_predictions(prediction_rows(documents), timezone), "expected_trips")
+    expected = StoredTable("expected_trips", _EXPECTED_COLUMNS, "hour")
+    with TableStore(store.spark, scratch_path(store.spark, "forecasts"), store.snapshot().period).update() as archive:
+        archive.overwrite(expected, advance_predictions(prediction_rows(documents), timezone))
 
     def keep_first_alert(stored: DataFrame, current: DataFrame) -> DataFrame:
         return (
@@ -100,10 +104,10 @@ def stream_alerts(
         )
 
     def apply(update: Update, batch: DataFrame) -> None:
-        count = F.col("trip_count")
+        count, touched = F.col("trip_count"), refresh.add_trips(update, batch)
         exceeded = (
-            update.read(refresh.COUNTS, refresh.add_trips(update, batch))
-            .join(expected, list(ZONE_HOUR))
+            update.read(refresh.COUNTS, touched)
+            .join(archive.read(expected, touched), list(ZONE_HOUR))
             .where((count >= min_trips) & (count > factor * F.col("prediction")))
             .withColumn("raised_in_version", F.lit(update.version + 1))
         )
