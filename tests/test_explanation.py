@@ -121,3 +121,24 @@ def test_a_planted_interaction_is_found(spark):
     found = rows(attributions.dependence(explained), ZONE, "feature_value", "partner", "partner_value")
     assert found == [(row[ZONE], row["precipitation"], "wind_speed", row["wind_speed"]) for row in records]
     assert attributions.dependence(explained, "moon_phase").count() == 0
+
+
+def test_rain_that_matters_in_some_zones_is_found_however_they_are_numbered(spark):
+    rng = random.Random(0)
+    records = [{feature: float(rng.randrange(4)) for feature in TREE_FEATURES} for _ in range(2000)]
+
+    def partners_of_rain(zone_id) -> list[tuple]:
+        explained = []
+        for number, record in enumerate(records):
+            zone, inputs = number % 40, record | {ZONE: float(zone_id(number % 40))}
+            phi = inputs["precipitation"] * ((10 <= zone < 30) + 0.1 * inputs["temperature"])
+            explained.append([[(name, inputs[name], phi * (name == "precipitation")) for name in TREE_FEATURES]])
+        schema = "attributions array<struct<feature: string, feature_value: double, phi: double>>"
+        ranking = attributions.interaction_ranking(table(spark, schema, explained))
+        return rows(ranking.where("feature = 'precipitation'"), "partner_rank", "partner", "strength")
+
+    plain = partners_of_rain(lambda zone: zone)
+    assert [partner for _, partner, _ in plain[:2]] == [ZONE, "temperature"]
+    assert plain[0][2] > 0.9 and plain[2][2] < 0.02
+    renumbered = partners_of_rain(lambda zone: zone * 17 % 41)
+    assert renumbered == [(rank, partner, pytest.approx(strength)) for rank, partner, strength in plain]

@@ -61,50 +61,64 @@ def interaction_ranking(explained: DataFrame, n_bins: int = 20) -> DataFrame:
 
     A feature that acts alone gets the same attribution wherever it has the same value. So rows are binned
     by the feature's value, and `strength` is the share, from 0 to 1, of the attribution's variance within
-    those bins that a straight line in the partner explains. Categories get a bin per level. Other features
-    get `n_bins` equal steps on a scale that compresses long tails, such as that of precipitation.
+    those bins that the partner explains: a category by a mean for each level, any other by a straight line.
+    The share is corrected for the number of terms fitted, so neither the number of levels nor their ids matter.
+    Categories get a bin per level. Other features get `n_bins` equal steps on a scale that compresses long tails.
     """
     names = constant(list(TREE_FEATURES), "array<string>")
     rows = explained.selectExpr("attributions.feature_value AS inputs", "posexplode(attributions.phi) AS (index, phi)")
     rows = rows.withColumn("feature_value", F.expr("inputs[index]"))
     compressed = F.asinh("feature_value")
     ranges = rows.groupBy("index").agg(F.min(compressed).alias("low"), F.max(compressed).alias("high"))
-    is_category = F.col("index").isin(*map(TREE_FEATURES.index, TREE_CATEGORIES))
-    value_bin = F.when(is_category, F.col("feature_value")).otherwise(F.width_bucket(compressed, "low", "high", n_bins))
-    bins = (
+    categories = [TREE_FEATURES.index(name) for name in TREE_CATEGORIES]
+    steps = F.width_bucket(compressed, "low", "high", n_bins)
+    cells = (
         rows.join(F.broadcast(ranges), "index")
-        .withColumn("bin", value_bin)
+        .withColumn("bin", F.when(F.col("index").isin(categories), F.col("feature_value")).otherwise(steps))
         .select("index", "bin", "phi", F.posexplode("inputs").alias("partner_index", "partner_value"))
-        .groupBy("index", "bin", "partner_index")
+        .withColumn("level", F.when(F.col("partner_index").isin(categories), F.col("partner_value")))
+        .groupBy("index", "bin", "partner_index", "level")
         .agg(
             F.count("*").alias("n_rows"),
-            F.var_pop("phi").alias("variance"),
+            (F.count("*") * F.var_pop("phi")).alias("variation"),
             F.var_pop("partner_value").alias("partner_variance"),
             (F.count("partner_value") * F.pow(F.covar_pop("phi", "partner_value"), 2)).alias("covariation"),
         )
     )
-    varies = F.col("variance") > _NO_VARIANCE
-    total = F.sum(F.when(varies, F.col("n_rows") * F.col("variance")))
-    fitted = F.sum(
-        F.when(varies & (F.col("partner_variance") > _NO_VARIANCE), F.col("covariation") / F.col("partner_variance"))
+    by_slope = F.when(F.col("partner_variance") > _NO_VARIANCE, F.col("covariation") / F.col("partner_variance"))
+    bins = cells.groupBy("index", "bin", "partner_index").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.count("*") + F.count(by_slope)).alias("n_terms"),
+        F.sum("variation").alias("variation"),
+        F.sum(F.col("variation") - F.coalesce(by_slope, F.lit(0.0))).alias("unexplained"),
     )
+    # A partner that is no category has one cell per bin, which holds the bin's whole variation.
+    bins = bins.withColumn("variation", F.max("variation").over(Window.partitionBy("index", "bin")))
+    n_rows, n_terms, variation = F.col("n_rows"), F.col("n_terms"), F.col("variation")
+    varies = variation > n_rows * _NO_VARIANCE
+    total = F.sum(F.when(varies, variation))
+    unexplained = F.col("unexplained") * (n_rows - 1) / (n_rows - n_terms)
+    fitted = F.sum(F.when(varies & (n_rows > n_terms), variation - unexplained))
     strongest_first = Window.partitionBy("feature").orderBy(_largest_first(F.col("strength")), "partner")
     return (
         bins.where("index != partner_index")
         .groupBy(names[F.col("index")].alias("feature"), names[F.col("partner_index")].alias("partner"))
-        .agg(F.coalesce(fitted / total, F.lit(0.0)).alias("strength"))
+        .agg(F.least(F.greatest(fitted / total, F.lit(0.0)), F.lit(1.0)).alias("strength"))
         .withColumn("partner_rank", F.row_number().over(strongest_first))
     )
 
 
-def dependence(explained: DataFrame, feature: str = "precipitation") -> DataFrame:
-    """One feature's values and attributions, beside the values of its strongest interaction partner.
+def strongest_partners(explained: DataFrame) -> dict[str, str]:
+    """For each feature, the first of its `interaction_ranking`."""
+    return dict(interaction_ranking(explained).where("partner_rank = 1").select("feature", "partner").collect())
+
+
+def dependence(explained: DataFrame, feature: str = "precipitation", partner: str | None = None) -> DataFrame:
+    """One feature's values and attributions, beside the values of a partner, by default its strongest.
 
     A feature that the model lacks gives no rows.
     """
-    is_feature = F.col("feature") == feature
-    strongest = interaction_ranking(explained).where(is_feature & (F.col("partner_rank") == 1)).first()
-    partner = F.lit(strongest.partner if strongest else None).cast("string")
+    name = F.lit(partner or strongest_partners(explained).get(feature)).cast("string")
     inputs = F.map_from_arrays("attributions.feature", "attributions.feature_value")
-    beside = explained.withColumns({"partner": partner, "partner_value": F.try_element_at(inputs, partner)})
-    return attribution_rows(beside, "partner", "partner_value").where(is_feature).drop("feature")
+    beside = explained.withColumns({"partner": name, "partner_value": F.try_element_at(inputs, name)})
+    return attribution_rows(beside, "partner", "partner_value").where(F.col("feature") == feature).drop("feature")
