@@ -2,11 +2,12 @@
 
 import logging
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonepulse.functions.clock import wall_clock
 from zonepulse.models.ensemble import TreeModel
 from zonepulse.models.registry import load_model
 from zonepulse.operators import responses
@@ -29,6 +30,9 @@ PAST_RUNS = StoredTable(
     "start_utc",
 )
 
+# Responses are fetched hourly, so a usable one should be no older than this.
+FRESH_WEATHER = timedelta(hours=6)
+
 
 class NoUsableWeather(ValueError):
     """No weather response can drive a forecast."""
@@ -135,13 +139,26 @@ def resolve_baseline(
 def newest_weather(
     spark: SparkSession, weather: str, now: datetime | None = None, settings: ForecastSettings = ForecastSettings()
 ) -> tuple[DataFrame, datetime]:
-    """The newest usable response at a path, examined, and the time it was fetched. Having none is an error."""
-    examined = settings.examine(scan_weather_responses(spark, weather, now), now)
-    newest = responses.newest_usable(examined).toArrow()
-    if not newest.num_rows:
-        rejected = dict(examined.groupBy("status").count().collect())
-        raise NoUsableWeather(f"No response at {weather} covers {settings.horizon_hours} hours: {rejected}")
-    return spark.createDataFrame(newest, examined.schema), newest["fetched_utc"][0].as_py()
+    """The newest usable response at a path, examined, and the time it was fetched. Having none is an error.
+
+    The archive is searched backwards in ever longer spans, so usually only the last few bodies are read.
+    """
+    landed, fetched = scan_weather_responses(spark, weather, now), F.col("fetched_utc")
+    if now is not None:
+        landed = landed.where(fetched <= wall_clock(now))
+    earliest, latest = landed.agg(F.min(fetched), F.max(fetched)).first()
+    until, span = latest, FRESH_WEATHER
+    while until is not None:
+        since = until - min(span, until - earliest)
+        examined = settings.examine(landed.where(fetched.between(wall_clock(since), wall_clock(until))), now)
+        if (newest := responses.newest_usable(examined).toArrow()).num_rows:
+            fetched_utc = newest["fetched_utc"][0].as_py()
+            if (age := (now or latest) - fetched_utc) > FRESH_WEATHER:
+                log.warning("The newest usable weather is stale: it was fetched %s earlier, at %s", age, fetched_utc)
+            return spark.createDataFrame(newest, examined.schema), fetched_utc
+        until, span = since if since > earliest else None, 8 * span
+    rejected = dict(settings.examine(landed, now).groupBy("status").count().collect())
+    raise NoUsableWeather(f"No response at {weather} covers {settings.horizon_hours} hours: {rejected}")
 
 
 def publish_forecast(
