@@ -1,21 +1,23 @@
 """Training boosted trees, and keeping their runs."""
 
+import json
 import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests import trees
 from tests.awkward_city import NEW_ZONE
 from tests.support import rows, table
 from zonepulse.functions.metrics import mae
-from zonepulse.models.boosting import CHALLENGER, PRIMARY, TreeTrainer
+from zonepulse.models.boosting import CHALLENGER, PRIMARY, TreeTrainer, next_size
 from zonepulse.models.ensemble import TreeModel
-from zonepulse.models.registry import load_run, save_run
+from zonepulse.models.registry import load_run, model_in_service, save_run
 from zonepulse.operators.features import tree_features
-from zonepulse.plans import training
+from zonepulse.plans import promotion, training
 from zonepulse.schemas import BASELINE_MEAN, MODEL_TREES, ZONE, ZONE_HOUR
 
 SMALL = replace(CHALLENGER, max_trees=3, max_depth=4)
@@ -68,7 +70,33 @@ def test_early_stopping_grows_no_further_than_needed_and_keeps_the_best_size(spa
 
     monkeypatch.setattr(trainer, "_grow", overshooting_after_five)
     assert trainer.fit(replace(PRIMARY, patience=3)).n_trees == 5
-    assert grown == [6, 24]
+    assert grown == [5, 23]
+
+
+def test_a_real_fit_ends_by_patience_where_one_long_fit_would(trainer):
+    settings = replace(PRIMARY, max_depth=6, min_leaf_rows=1, learning_rate=1.0, patience=3)
+    model, errors = trainer.fit_until_stopped(settings)
+    assert len(errors) == model.n_trees + settings.patience < 20
+    assert np.argmin(errors) + 1 == model.n_trees
+    endless = trainer.fit(replace(settings, patience=None, max_trees=len(errors) + 2))
+    assert trees.nodes_of(endless)[: model.n_trees] == trees.nodes_of(model)
+
+
+def test_the_next_size_follows_the_error_curve():
+    turned = [abs(size - 60) for size in range(1, 128)]
+    assert 160 <= next_size(turned, PRIMARY) <= 200
+    flattening, falling = [0.97**size for size in range(127)], [-size for size in range(127)]
+    assert 227 < next_size(flattening, PRIMARY) < next_size(falling, PRIMARY) < 1000
+    assert next_size(falling, PRIMARY.with_budget(150)) == 150
+
+
+def test_the_number_of_cores_does_not_change_the_trees(city, monkeypatch):
+    monkeypatch.setattr("zonepulse.models.boosting._ROWS_WORTH_A_TASK", 1000)
+    fitted = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted.append(trees.nodes_of(TreeTrainer(tree_features(city.split_features)).fit(SMALL.with_budget(2))))
+    assert fitted[0] == fitted[1]
 
 
 def test_one_zone_in_one_month_can_be_fitted(trainer):
@@ -78,11 +106,24 @@ def test_one_zone_in_one_month_can_be_fitted(trainer):
         TreeTrainer(trainer.holdout)
 
 
-def test_with_too_many_zones_all_rows_train_without_the_zone_as_a_category(trainer, monkeypatch):
-    monkeypatch.setattr("zonepulse.models.boosting.MAX_ZONE_LEVELS", 3)
-    (nodes,) = trees.nodes_of(TreeTrainer(trainer.train).fit(replace(SMALL, max_trees=1, max_depth=7, sampling=1)))
-    assert nodes[0]["row_count"] == trainer.n_train
-    assert ZONE not in {node["feature"] for node in nodes}
+def test_the_zone_is_a_category_however_many_there_are(spark, trainer):
+    one_row = {name: F.lit(value) for name, value in trainer.train.dropna().first().asDict().items()}
+    every_third_is_busy = {ZONE: F.col("id"), "log_count": (F.col("id") % 3 == 0).cast("double")}
+    many = TreeTrainer(spark.range(25_000).withColumns(one_row | every_third_is_busy))
+    ((root, *_),) = trees.nodes_of(many.fit(replace(SMALL, max_trees=1, max_depth=1, sampling=1)))
+    assert (root["feature"], root["row_count"]) == (ZONE, 25_000)
+    assert list(root["categories"]) == list(range(0, 25_000, 3))
+
+
+def test_a_candidate_that_only_ties_is_saved_but_not_served(spark, city, tmp_path):
+    arguments = spark, city.features_path, str(tmp_path), city.path("model_trees"), 1
+    first, second = (promotion.train_and_promote(*arguments, run_id=f"2024040{day}_060000") for day in (1, 2))
+    assert (first["promoted"], first["incumbent"]) == (True, city.path("model_trees"))
+    assert not second["promoted"] and second["serving_mae"] == second["candidate_mae"]
+    assert model_in_service(spark, str(tmp_path / promotion.SERVING)) == first["candidate"]
+    assert load_run(spark, second["candidate"]).settings["max_trees"] == 1
+    recorded = json.loads((tmp_path / "decisions" / "20240402_060000.json").read_text())
+    assert len(recorded["holdout_log_errors"]) == recorded["n_rounds"] == 1
 
 
 def test_tuning_saves_the_setting_with_the_least_error(spark, city, tmp_path):

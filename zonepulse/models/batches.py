@@ -1,10 +1,11 @@
-"""The NumPy arithmetic that tasks run on Arrow batches. It is the only Python that executors run.
+"""The NumPy arithmetic that tasks run on Arrow batches.
 
 Trees are restated leaf by leaf. For each feature a leaf *admits* the values that pass all of its path's
 splits on that feature, and keeps the *share* of training rows that those splits let through. A row reaches
 the leaves that admit all its values, and its Shapley values follow from the same two facts.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import iand
@@ -15,6 +16,9 @@ from pyspark import cloudpickle
 
 Batches = Iterable[pa.RecordBatch]
 
+# Unpacking a model and tabulating its leaves costs the same for any number of rows, so batches are gathered first.
+_ROWS_AT_ONCE = 100_000
+
 
 class _Axis:
     """The values of one feature, in bins that no split tells apart: categories, ranges, and missing."""
@@ -115,28 +119,43 @@ def _leaf_shapley(shares: np.ndarray, nodes: np.ndarray, weights: np.ndarray) ->
 
 
 def restate_trees(features: Sequence[str], group_size: int, batches: Batches) -> Batches:
-    """For batches of trees in order: each group of them as pickled `Leaves`. A list of those is a `model`."""
+    """For batches of trees in order: each group of them as packed `Leaves`. A list of those is a `model`."""
     for batch in batches:
         for start in range(0, batch.num_rows, group_size):
             group = batch.slice(start, group_size).to_pydict()
             leaves = Leaves(group["nodes"], features)
             summary = {"first_tree": group["tree_id"][0], "mean": leaves.expected_output()}
-            yield pa.RecordBatch.from_pylist([summary | {"leaves": cloudpickle.dumps(leaves)}])
+            yield pa.RecordBatch.from_pylist([summary | {"leaves": zlib.compress(cloudpickle.dumps(leaves), 1)}])
 
 
 def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 
-def model_outputs(model: Sequence[bytes], columns: Sequence[pa.Array]) -> pa.Array:
-    inputs = _matrix(columns)
-    return pa.array(sum(leaves.outputs(inputs) for leaves in map(cloudpickle.loads, model)))
+def _unpacked(model: Sequence[bytes]) -> Iterator[Leaves]:
+    return (cloudpickle.loads(zlib.decompress(group)) for group in model)
+
+
+def _gathered(batches: Iterable[Sequence[pa.Array]]) -> Iterator[np.ndarray]:
+    waiting = []
+    for columns in batches:
+        waiting.append(_matrix(columns))
+        if sum(inputs.shape[1] for inputs in waiting) >= _ROWS_AT_ONCE:
+            yield np.hstack(waiting)
+            waiting = []
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def model_outputs(model: Sequence[bytes], batches: Iterable[Sequence[pa.Array]]) -> Iterator[pa.Array]:
+    for inputs in _gathered(batches):
+        yield pa.array(sum(leaves.outputs(inputs) for leaves in _unpacked(model)))
 
 
-def model_attributions(model: Sequence[bytes], columns: Sequence[pa.Array]) -> pa.Array:
-    inputs = _matrix(columns)
-    phi = sum(leaves.attributions(inputs) for leaves in map(cloudpickle.loads, model))
-    return pa.ListArray.from_arrays(np.arange(0, phi.size + 1, len(phi), dtype=np.int32), phi.T.ravel())
+def model_attributions(model: Sequence[bytes], batches: Iterable[Sequence[pa.Array]]) -> Iterator[pa.Array]:
+    for inputs in _gathered(batches):
+        phi = sum(leaves.attributions(inputs) for leaves in _unpacked(model))
+        yield pa.ListArray.from_arrays(np.arange(0, phi.size + 1, len(phi), dtype=np.int32), phi.T.ravel())
 
 
 def staged_errors(model: Sequence[bytes], batches: Batches) -> Batches:
@@ -144,7 +163,7 @@ def staged_errors(model: Sequence[bytes], batches: Batches) -> Batches:
     for batch in batches:
         columns = _matrix(batch.columns)
         errors, sums = -columns[0][:, None], []
-        for leaves in map(cloudpickle.loads, model):
+        for leaves in _unpacked(model):
             errors = errors[:, -1:] + leaves.tree_outputs(columns[1:]).cumsum(axis=1)
             sums.extend(np.abs(errors).sum(axis=0))
         yield pa.record_batch({"n_rows": [batch.num_rows], "sums": [sums]})

@@ -1,8 +1,10 @@
 """Applying a tree model to tables of any size."""
 
+from collections.abc import Iterator
 from functools import cached_property, partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,7 +70,11 @@ class TreeModel:
 
     def _evaluate(self, arithmetic, result_type: str) -> Column:
         leaves = self._prepared.leaves
-        return F.arrow_udf(lambda *columns: arithmetic(leaves.value, columns), result_type)(*TREE_FEATURES)
+
+        def evaluate(inputs: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            return arithmetic(leaves.value, inputs)
+
+        return F.arrow_udf(evaluate, result_type)(*TREE_FEATURES)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's output, `log_prediction`, and the unrounded `prediction` in trips."""

@@ -54,11 +54,22 @@ def _write(run: ModelRun, path: str, replace: bool) -> None:
 
 def load_run(spark: SparkSession, path: str) -> ModelRun:
     """Load the run in a folder; a missing one is an error."""
-    record = json.loads(files.read_text(spark, files.join(path, _RECORD)))
+    record = json.loads(files.read_text(spark, files.join(files.require(spark, path), _RECORD)))
     return ModelRun(path, **record, model=load_model(spark, path))
 
 
+def put_in_service(spark: SparkSession, pointer: str, model_path: str) -> None:
+    """Make a small `.json` file name the model that serving loads. It names the old or the new one at all times."""
+    files.write_text(spark, pointer, json.dumps({"model": files.require(spark, model_path)}))
+
+
+def model_in_service(spark: SparkSession, pointer: str) -> str:
+    return json.loads(files.read_text(spark, pointer))["model"]
+
+
 def load_model(spark: SparkSession, path: str) -> TreeModel:
-    """Load the model of a run folder, or a bare Parquet table of trees."""
+    """Load the model of a run folder, a bare Parquet table of trees, or the one that a `.json` pointer names."""
+    if path.endswith(".json"):
+        path = model_in_service(spark, path)
     in_run = files.join(files.require(spark, path), _TREES)
     return TreeModel(spark.read.schema(MODEL_TREES).parquet(in_run if files.exists(spark, in_run) else path))

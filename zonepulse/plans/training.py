@@ -39,7 +39,7 @@ class Backtest:
     run: ModelRun | None = None
 
 
-def _split(spark: SparkSession, features: files.Inputs, holdout_days: int) -> DataFrame:
+def split_features(spark: SparkSession, features: files.Inputs, holdout_days: int) -> DataFrame:
     return temporal_split(scan_hourly(spark, features), holdout_days)
 
 
@@ -52,7 +52,7 @@ def backtest_linear(
     spark: SparkSession, features: files.Inputs, alpha: float = 0, holdout_days: int = HOLDOUT_DAYS
 ) -> Backtest:
     """Fit the linear model, by ordinary least squares unless `alpha` penalizes it, and predict the holdout."""
-    split = _split(spark, features, holdout_days)
+    split = split_features(spark, features, holdout_days)
     predicted = fit_linear(training_rows(split), [alpha]).predict(holdout_rows(split))
     predictions = materialize(predicted.select(*ZONE_HOUR, "trip_count", "all_levels_seen", "prediction"), "linear")
     metrics = predictions.agg(*scores(), F.avg("trip_count").alias("mean_count"), relative_mae()).first()
@@ -73,7 +73,7 @@ def train_model(
     The predictions returned are those of the model as loaded back from the registry.
     """
     settings = PRESETS[preset].with_budget(max_trees)
-    trainer = TreeTrainer(tree_features(_split(spark, features, holdout_days)))
+    trainer = TreeTrainer(tree_features(split_features(spark, features, holdout_days)))
     model = trainer.fit(settings)
     metrics = holdout_metrics(model, trainer.holdout)
     run = save_run(model, metrics, files.join(registry, preset), run_id, asdict(settings))
@@ -103,7 +103,7 @@ def tune_model(
 
     The lowest holdout MAE wins. Ties go to the more regularized setting: larger leaves, then less sampling.
     """
-    trainer = TreeTrainer(tree_features(_split(spark, features, holdout_days)))
+    trainer = TreeTrainer(tree_features(split_features(spark, features, holdout_days)))
     grid = list(product(sorted(set(leaf_sizes), reverse=True), sorted(set(sampling_pcts))))
     base = PRIMARY.with_budget(max_trees)
     trials = [replace(base, min_leaf_rows=leaf_rows, sampling=pct / 100) for leaf_rows, pct in grid]
@@ -128,7 +128,7 @@ def ablate_features(
     holdout_days: int = HOLDOUT_DAYS,
 ) -> DataFrame:
     """Train the primary model in `full` and without each group of features, and compare the holdout errors."""
-    trainer = TreeTrainer(tree_features(_split(spark, features, holdout_days)))
+    trainer = TreeTrainer(tree_features(split_features(spark, features, holdout_days)))
     full = PRIMARY.with_budget(max_trees)
     trials = {"full": full} | {
         variant: replace(full, features=tuple(name for name in full.features if name not in dropped))
@@ -157,10 +157,11 @@ def explain_model(
     The table has one row per zone-hour, and is what the reports in `zonepulse.models.attributions` read.
     """
     loaded = load_model(spark, model)
-    rows = holdout_rows(tree_features(_split(spark, features, holdout_days)))
+    rows = holdout_rows(tree_features(split_features(spark, features, holdout_days)))
     if sample_size is not None:
         rows = sample_rows(rows, ZONE_HOUR, sample_size)
-    explained = loaded.score(loaded.attribute(rows))
+    output = F.aggregate("attributions.phi", "base_value", lambda total, phi: total + phi)
+    explained = loaded.attribute(rows).withColumn("log_prediction", output)
     return write_parquet(explained.select(*ZONE_HOUR, "base_value", "log_prediction", "attributions"), out)
 
 
@@ -169,7 +170,7 @@ def compare_model(
 ) -> DataFrame:
     """Benchmark a saved model against the baselines on the same holdout rows, and write the CSV score table."""
     loaded = load_model(spark, model)
-    split = _split(spark, features, holdout_days)
+    split = split_features(spark, features, holdout_days)
     compared = materialize(compare_forecasters(split, loaded.score(holdout_rows(tree_features(split)))), "scores")
     write_model_scores(compared, out)
     return compared
