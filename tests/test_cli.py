@@ -2,11 +2,13 @@
 
 import inspect
 import json
+from datetime import timedelta
 
 import pytest
 
 from tests.support import at, rows, write_file
 from zonepulse import cli
+from zonepulse.plans.forecasting import NoUsableWeather
 from zonepulse.schemas import HIRE_PICKUP, TAXI_PICKUP, ZONE
 
 
@@ -43,3 +45,40 @@ def test_a_streamed_table_can_be_exported(spark, tmp_path):
     cli.main(f"stream-counts {store} --taxi {tmp_path}/taxi --hire {tmp_path}/hire".split(), spark)
     cli.main(f"export {store} --table counts --out {tmp_path}/counts.parquet".split(), spark)
     assert rows(spark.read.parquet(f"{tmp_path}/counts.parquet")) == [(hour, 7, 2)]
+
+
+def test_trips_of_any_year_can_be_backtested(spark, tmp_path, caplog):
+    trips = [(at("2025-03-03 08:00") + timedelta(days=day), 7) for day in range(60)]
+    for feed, column in {"taxi": TAXI_PICKUP, "hire": HIRE_PICKUP}.items():
+        write_file(tmp_path / f"{feed}_trips.parquet", f"{column} timestamp_ntz, {ZONE} bigint", trips)
+    out, days = tmp_path / "out", "--first-day 2025-03-05 --last-day 2025-12-31"
+    commands = [
+        f"query --query backtest_calendar --folder {tmp_path} {days} --out {out}/calendar.parquet",
+        f"counts --inputs {tmp_path} --out {out}/counts.parquet",
+        f"backtest --history {out}/counts.parquet --out-folder {out} {days}",
+    ]
+    for command in commands:
+        cli.main(command.split(), spark)
+    calendar, scores, daily = (spark.read.parquet(f"{out}/{name}.parquet") for name in ("calendar", "scores", "daily"))
+    assert rows(calendar, "n_scored", "mae") == [(29, 0)]
+    assert rows(scores, "period_year", "model_name", "n_trips", "n_scored")[0] == (2025, "calendar", 116, 29)
+    assert rows(daily.groupBy("trips", "trips_28d").count()) == [(2, None, 27), (2, 2, 31)]
+    assert "4 trips lie outside" in caplog.text
+
+
+def test_old_weather_is_not_republished_as_if_it_were_current(spark, city, tmp_path):
+    command = f"""forecast --model {city.path("model_trees")} --weather {city.path("weather_responses")}
+        --history {city.counts_path} --out {tmp_path}/forecast.json"""
+    with pytest.raises(NoUsableWeather):
+        cli.main(command.split(), spark)
+
+
+def test_a_report_needs_nothing_but_stored_attributions(spark, city, tmp_path, caplog):
+    stored = tmp_path / "attributions.parquet"
+    cli.main(f"explain --features {city.features_path} --model {city.path('model_trees')} --out {stored}".split(), spark)
+    command = f"report --attributions {stored} --out-folder {tmp_path}/report --feature moon --zone 147"
+    cli.main(f"{command} --hour 2024-03-01T08:00".split(), spark)
+    assert {path.stem for path in (tmp_path / "report").iterdir()} == {"importance", "beeswarm", "waterfall"}
+    assert "no feature moon" in caplog.text
+    waterfall = spark.read.parquet(f"{tmp_path}/report/waterfall.parquet")
+    assert rows(waterfall, "hour", ZONE) == [(at("2024-03-01 08:00"), 147)] * 13

@@ -9,15 +9,16 @@ import pytest
 
 from tests import trees
 from tests.awkward_city import NEW_ZONE, ZONES, weather_body
-from tests.support import at, rows, stop_before_commit, write_file
+from tests.support import at, rows, sql_settings, stop_before_commit, write_file
 from zonepulse.models.registry import load_model
 from zonepulse.operators import responses, serving
 from zonepulse.operators.documents import prediction_rows
 from zonepulse.operators.monitoring import audit_documents
-from zonepulse.plans import forecasting, retrain
+from zonepulse.plans import forecasting, retrain, schedule
 from zonepulse.plans.forecasting import Forecaster, ForecastSettings, NoUsableWeather
 from zonepulse.queries.dataset import FIRST_DAY, LAST_DAY
 from zonepulse.schemas import BASELINE_MEAN, COUNTS, WEATHER_RESPONSES, ZONE
+from zonepulse.sources import files
 from zonepulse.sources import serving as serving_files
 from zonepulse.sources.store import TableStore
 from zonepulse.sources.tables import EmptyResult
@@ -102,10 +103,53 @@ def test_without_weather_every_hour_is_forecast_across_a_clock_change(spark, cit
     assert rows(forecast.rows.groupBy("hour").count()) == [(f"2023-11-05T01:00:00-0{lag}:00", 7) for lag in (4, 5)]
 
 
-def test_a_forecast_too_large_for_a_document_can_be_a_table(spark, publish, tmp_path, monkeypatch):
-    monkeypatch.setattr(serving_files, "MAX_DOCUMENT_ENTRIES", 100)
-    with pytest.raises(ValueError, match="publish a table"):
-        publish(tmp_path / "forecast.json")
+def test_a_document_is_assembled_in_order_from_many_parts(spark, tmp_path, monkeypatch):
+    grid = spark.range(30_000, numPartitions=7).selectExpr(
+        f"id * 7919 % 10000 AS {ZONE}", "2 - id div 10000 AS hour_utc", "string(hour_utc) AS hour", "id AS prediction"
+    )
+    joined, concatenate = [], files.concatenate
+    monkeypatch.setattr(files, "concatenate", lambda *given, skip: joined.extend(given[3]) or concatenate(*given, skip))
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        serving_files.write_forecast_document(grid, {"model_path": 'a "quoted" ]}'}, str(tmp_path / "forecast.json"))
+    document = json.loads((tmp_path / "forecast.json").read_text())
+    assert len(joined) > 1 and document["model_path"] == 'a "quoted" ]}'
+    entries = [(entry["PULocationID"], entry["hour"]) for entry in document["predictions"]]
+    assert entries == [(zone, hour) for zone in range(10_000) for hour in "012"]
+
+
+def test_the_search_for_weather_goes_back_only_as_far_as_it_must(spark, tmp_path, monkeypatch, caplog):
+    landed = [(1, at("2021-01-08 10:00"), weather_body("2024-01-08")), (2, at("2024-01-08 10:00"), "cut off")]
+    landed.append((3, at("2024-01-08 11:00"), weather_body("2024-01-08")))
+    path = write_file(tmp_path / "w.parquet", WEATHER_RESPONSES, landed)
+    read, examine = set(), responses.examine_responses
+
+    def noting(candidates, *options):
+        read.update(response_id for (response_id,) in rows(candidates, "response_id"))
+        return examine(candidates, *options)
+
+    monkeypatch.setattr(responses, "examine_responses", noting)
+    assert forecasting.newest_weather(spark, path)[1] == landed[2][1]
+    assert read == {2, 3} and "stale" not in caplog.text
+    assert forecasting.newest_weather(spark, path, now=at("2024-01-08 10:30"))[1] == landed[0][1]
+    assert "stale" in caplog.text
+
+
+def test_the_schedule_leaves_its_last_forecast_live(spark, city, publish, tmp_path):
+    landed = [(1, at("2024-01-09 03:20"), weather_body("2024-01-08")), (2, at("2024-01-09 06:15"), None)]
+    weather, out = write_file(tmp_path / "w.parquet", WEATHER_RESPONSES, landed), tmp_path / "forecast.json"
+    forecaster = Forecaster.load(city.path("model_trees"), city.baseline)
+    logged = schedule.run_schedule(forecaster, weather, str(out), str(tmp_path / "runs.parquet"))
+    live = at("2024-01-09 04:15")
+    assert [run[1:] for run in rows(logged, "run_utc", "status", "weather_age_seconds", "live_run_utc")] == [
+        ("published", 3300, live),
+        *[("no_weather", None, live)] * 2,
+    ]
+    single = publish(tmp_path / "single.json", weather, now=live)
+    document, expected = (json.loads(Path(path).read_text()) for path in (out, single.path))
+    assert (document["generated_at"], document["predictions"]) == (expected["generated_at"], expected["predictions"])
+
+
+def test_a_forecast_can_be_published_as_a_table(spark, publish, tmp_path):
     stored = spark.read.parquet(publish(tmp_path / "forecast.parquet").path)
     assert rows(stored.groupBy("baseline_source", "prediction_count").count()) == [("serving_baseline", 336, 336)]
 
@@ -173,7 +217,7 @@ def test_the_chain_resumes_after_a_stop_and_publishes_last(spark, city, tmp_path
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(serving_files, "write_single_file", stop)
+        patch.setattr(serving_files, "write_json_document", stop)
         run()
     assert not out.exists()
     finished = set(folder.glob("*.parquet/*.parquet")) | set(folder.glob("models/**/*.parquet"))

@@ -42,6 +42,12 @@ def test_a_stopped_append_resumes_without_loss_or_doubling(spark, store):
     assert store.latest_version() == 2
 
 
+def test_a_month_without_valid_trips_is_refused_and_reported(spark, store):
+    trips = [(JANUARY, None, date(2024, 1, 1)), (FEBRUARY, 2, date(2024, 2, 1))]
+    assert deliveries.append_file_months(store, table(spark, f"{PICKUPS}, file_month date", trips)) == ["2024-01-01"]
+    assert rows(store.read(deliveries.TOTALS)) == [(FEBRUARY, 2, 1, 1)]
+
+
 def test_a_correction_replaces_the_whole_of_one_delivery(spark, store):
     trips = [(JANUARY, 1, "a"), (JANUARY, 1, "b"), (JANUARY, 2, "b"), (FEBRUARY, 2, "b")]
     deliveries.store_deliveries(store, table(spark, f"{PICKUPS}, delivery string", trips))

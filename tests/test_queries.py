@@ -1,10 +1,11 @@
-"""The named queries, each compared with DuckDB where SQL can state its result."""
+"""The named queries whose result SQL can state, compared with DuckDB. The others are held to their laws."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, data_folder, duckdb_over, plan_of
+from tests.support import assert_same_table, assert_scalable, before_every_write, data_folder, duckdb_over
+from tests.test_query_laws import HELD_TO_LAWS
 from zonepulse.cli import QUERIES
 from zonepulse.queries import (
     backtests,
@@ -64,6 +65,7 @@ STATEMENTS = {
     backtests.backtest_by_zone: backtests_sql.CALENDAR_SCORES_BY_ZONE,
     backtests.rolling_origin_backtest: backtests_sql.SCORES_BY_FOLD,
     backtests.smoothed_profile_backtest: backtests_sql.SMOOTHED_SCORES,
+    backtests.backtest_any_period: backtests_sql.SCORES_BY_YEAR,
     models.score_holdout: models_sql.HOLDOUT_PREDICTIONS,
     models.early_stopping_curve: models_sql.ERROR_CURVE,
     models.error_by_segment: models_sql.SEGMENT_ERRORS,
@@ -85,17 +87,12 @@ STATEMENTS = {
     documents.forecast_revisions: documents_sql.REVISIONS,
 }
 
-# These take minutes together, and the jobs behind them have tests of their own.
-TRAINING = {
-    models.train_boosted_primary,
-    models.train_boosted_challenger,
-    models.tune_boosted_model,
-    models.feature_ablation,
-    models.explain_trained_model,
-    serving.retrain_and_forecast,
+SMALL_CITY_STATEMENTS = {
+    serving.backtest_as_served: serving_sql.ERRORS_AS_SERVED,
+    serving.scheduled_forecast_runs: serving_sql.RUN_LOG,
 }
 
-CASES = [(query, "awkward") for query in QUERIES.values() if query not in TRAINING]
+CASES = [(query, "awkward") for query in STATEMENTS | SMALL_CITY_STATEMENTS]
 CASES += [(query, "sf0.001") for query in STATEMENTS]
 
 
@@ -108,17 +105,20 @@ def outcomes(request, spark, city):
         result = query(spark, folder)
         return folder, result, result.toArrow()
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with before_every_write(assert_scalable):
+        yield {case: pool.submit(run, *case) for case in (item.callspec.params["case"] for item in items)}
+        pool.shutdown(cancel_futures=True)
+
+
+def test_every_query_has_its_values_checked():
+    assert {query.__name__ for query, _ in CASES} | set(HELD_TO_LAWS) == QUERIES.keys()
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
-def test_query_has_a_scalable_plan_and_agrees_with_its_statement(outcomes, case):
+def test_query_has_scalable_plans_and_agrees_with_its_statement(outcomes, case):
     folder, result, collected = outcomes[case].result()
     assert collected.num_rows > 0
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
-    if statement := STATEMENTS.get(case[0]):
-        assert_same_table(collected, duckdb_over(folder), statement)
+    assert_scalable(result)
+    assert_same_table(collected, duckdb_over(folder), (STATEMENTS | SMALL_CITY_STATEMENTS)[case[0]])

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,21 @@ from zonepulse.operators.frames import table_summary
 from zonepulse.operators.serving import run_totals
 from zonepulse.operators.trips import hourly_zone_counts, valid_pickups
 from zonepulse.operators.weather import observations
-from zonepulse.plans import deliveries, forecasting, ingest, refresh, retrain, training
+from zonepulse.plans import (
+    deliveries,
+    explaining,
+    forecasting,
+    ingest,
+    periods,
+    promotion,
+    refresh,
+    retrain,
+    schedule,
+    training,
+)
 from zonepulse.queries import backtests, demand, documents, features, models, serving, trips, weather
-from zonepulse.schemas import CITY_TIMEZONE, FORECAST_DOCUMENTS, HORIZON_HOURS, ZONE
+from zonepulse.queries.dataset import FIRST_DAY, LAST_DAY, Study
+from zonepulse.schemas import CITY_TIMEZONE, FORECAST_DOCUMENTS, HOLDOUT_DAYS, HORIZON_HOURS, ZONE
 from zonepulse.session import start_session
 from zonepulse.sources.history import scan_pickups
 from zonepulse.sources.scores import scan_model_scores
@@ -36,6 +48,8 @@ from zonepulse.streaming.history import (
 )
 from zonepulse.streaming.runner import Arrivals
 
+log = logging.getLogger(__name__)
+
 
 def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions that the modules define, by name."""
@@ -57,9 +71,10 @@ STORED_TABLES = {
 }
 
 
-def _query(spark, query, folder, out=None):
+def _query(spark, query, folder, out=None, first_day=FIRST_DAY, last_day=LAST_DAY):
     """Run a named query on a folder of raw tables, and show or store its result."""
-    result = QUERIES[query](spark, folder)
+    log.info("The history is taken to run from %s to %s; see --first-day and --last-day", first_day, last_day)
+    result = QUERIES[query](spark, Study(folder, first_day, last_day))
     return write_parquet(result, out) if out else result
 
 
@@ -110,9 +125,22 @@ def _forecast(
 ):
     """Forecast every zone for the coming hours from the newest usable weather, and publish the result."""
     settings = forecasting.ForecastSettings(horizon_hours, timezone, holidays)
+    now = now or datetime.now(UTC)
     return forecasting.publish_forecast(spark, model, weather, out, profile, metadata, history, now, settings)
 
 
+def _schedule(spark, model, weather, out, run_log, profile=None, metadata=None, history=None):
+    """Play the hourly schedule over all landed weather, log every run and publish the last forecast."""
+    forecaster = forecasting.Forecaster.load(model, forecasting.resolve_baseline(spark, profile, metadata, history))
+    return schedule.run_schedule(forecaster, weather, out, run_log).groupBy("status").count()
+
+
+def _backtest(spark, history, out_folder, first_day=None, last_day=None, by_year=False, holdout_days=HOLDOUT_DAYS):
+    """Score the baselines and report daily demand on a count or feature table of any period."""
+    report = periods.evaluate_periods(spark, history, out_folder, first_day, last_day, by_year, holdout_days)
+    return report.scores.orderBy("period_year", "model_name")
+
+
 def _backfill(spark, store, model, weather, profile=None, metadata=None, history=None):
     """Store the forecast of every past hour that has usable weather, skipping runs already stored."""
     forecaster = forecasting.Forecaster.load(model, forecasting.resolve_baseline(spark, profile, metadata, history))
@@ -173,15 +201,19 @@ COMMANDS = {
     "refresh": _refresh,
     "export": _export,
     "zones": ingest.store_zones,
+    "backtest": _backtest,
     "linear": training.backtest_linear,
     "train": training.train_model,
+    "promote": promotion.train_and_promote,
     "tune": training.tune_model,
     "ablate": training.ablate_features,
     "explain": training.explain_model,
+    "report": explaining.write_report,
     "compare": training.compare_model,
     "leaderboard": _leaderboard,
     "baseline": forecasting.store_baseline,
     "forecast": _forecast,
+    "schedule": _schedule,
     "backfill": _backfill,
     "retrain": retrain.retrain_and_forecast,
     "stream-counts": _stream_counts,
@@ -207,7 +239,7 @@ OPTIONS = {
     "counts": _inputs("hourly counts"),
     "city_weather": _inputs("citywide weather"),
     "features": _inputs("features"),
-    "history": _inputs("counts or features to compute the baseline from"),
+    "history": _inputs("hourly counts or features"),
     "shapes": _inputs("records of the zone map"),
     "taxi": {"help": "the folder of street-hail trip files"},
     "hire": {"help": "the folder of for-hire trip files"},
@@ -226,7 +258,13 @@ OPTIONS = {
     "name": {"help": "the name by which this batch is recognized if it comes again"},
     "registry": {"help": "the folder of saved model runs"},
     "run_id": {"help": "YYYYMMDD_HHMMSS; by default the current UTC time"},
-    "model": {"help": "a saved run, or a Parquet table of trees"},
+    "model": {"help": "a saved run, a Parquet table of trees, or a registry's serving.json"},
+    "incumbent": {"help": "the model in service, if the registry names none yet"},
+    "attributions": {"help": "the table that the command explain wrote"},
+    "feature": {"help": "the feature of the dependence table"},
+    "hour": {"type": datetime.fromisoformat, "help": "the hour of the waterfall; by default the earliest"},
+    "zone": {"type": int, "help": "the zone of the waterfall; by default the lowest"},
+    "run_log": {"help": "the path of the table of runs"},
     "weather": {"help": "a Parquet table of weather responses, or their .json bodies"},
     "profile": {"help": "the baseline's CSV profile"},
     "metadata": {"help": "the baseline's JSON metadata"},
@@ -240,7 +278,7 @@ OPTIONS = {
     "end": {"type": datetime.fromisoformat, "help": "count pickups before this"},
     "first_day": {"type": date.fromisoformat},
     "last_day": {"type": date.fromisoformat, "help": "this day is included"},
-    "now": {"type": datetime.fromisoformat, "help": "UTC or with an offset; by default the weather's fetch time"},
+    "now": {"type": datetime.fromisoformat, "help": "UTC or with an offset; by default the present"},
     "timezone": {"help": f"by default {CITY_TIMEZONE}"},
     "horizon_hours": {"type": int},
     "holdout_days": {"type": int},
@@ -250,6 +288,7 @@ OPTIONS = {
     "sampling_pcts": {"type": int, "nargs": "+"},
     "sample_size": {"type": int, "help": "explain only so many holdout rows"},
     "append": {"action": "store_true", "help": "add to the counts already at --out"},
+    "by_year": {"action": "store_true", "help": "judge each calendar year on its own"},
     "correction": {"action": "store_true", "help": "the name is stored already, and no trip need be left in it"},
     "with_profile": {"action": "store_true", "help": "must be given from the store's first batch on"},
     "fill_weather": {"action": "store_true", "help": "carry weather forward within each zone"},

@@ -1,6 +1,6 @@
 """Backtests of the forecasts that need no model. `split` is the result of `temporal_split`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.calendar import week_hour
@@ -19,7 +19,7 @@ from zonepulse.operators.baselines import (
 from zonepulse.schemas import BASELINE_MEAN, HOLDOUT_DAYS, HOURS_PER_WEEK, ZONE
 
 
-def _coverage_and_error(predicted: DataFrame) -> DataFrame:
+def _coverage_and_error(predicted: DataFrame | GroupedData) -> DataFrame:
     n_scored, *errors = scores()
     return predicted.agg(n_scored, F.count_if(F.isnull("prediction")).alias("n_missing"), *errors)
 
@@ -58,6 +58,26 @@ def calendar_overall(split: DataFrame) -> DataFrame:
     )
 
 
+def baselines_by_period(counts: DataFrame, period: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Score `seasonal_naive`, `week_hour` and `calendar` within each value of the `period` column, in one pass."""
+    extents = counts.groupBy(period).agg(
+        F.sum("trip_count").alias("n_trips"), add_hours(F.max("hour"), -24 * holdout_days).alias("cutoff")
+    )
+    rows = counts.join(extents, period).withColumn("week_hour", week_hour("hour"))
+    trained = F.avg(F.when(F.col("hour") < F.col("cutoff"), F.col("trip_count")))
+    in_cell, in_zone = Window.partitionBy(period, *PROFILE_KEYS), Window.partitionBy(period, ZONE)
+    models = {
+        "seasonal_naive": F.lag("trip_count", HOURS_PER_WEEK).over(in_zone.orderBy("hour")).cast("double"),
+        "calendar": F.coalesce(trained.over(in_cell), trained.over(in_zone)),
+        "week_hour": trained.over(in_cell),
+    }
+    kept = [period, "n_trips", "cutoff", "hour", "trip_count"]
+    predicted = rows.repartition(period, ZONE).select(*kept, *(value.alias(name) for name, value in models.items()))
+    stacked = predicted.unpivot(kept, list(models), "model_name", "prediction")
+    judged = stacked.where("model_name = 'seasonal_naive' OR hour >= cutoff")
+    return _coverage_and_error(judged.groupBy(period, "model_name", "n_trips", "cutoff"))
+
+
 def calendar_by_zone(split: DataFrame) -> DataFrame:
     """Score `calendar_predictions` per zone, with the number of rows that needed the fallback."""
     return (

@@ -1,14 +1,17 @@
 """From a baseline and forecast weather to model inputs, and from model outputs to what is published."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.calendar import calendar_columns, week_hour
+from zonepulse.functions.clock import add_hours, wall_clock
 from zonepulse.functions.demand import at_least_zero, from_log_target, log_target, rain_flag, round_prediction
+from zonepulse.functions.metrics import bias, scores
+from zonepulse.operators import responses
 from zonepulse.operators.baselines import Baseline, add_baseline_feature
 from zonepulse.operators.frames import over_all_cores
 from zonepulse.operators.ordering import exact_quantiles
-from zonepulse.schemas import HOURS_PER_WEEK, ZONE
+from zonepulse.schemas import HOLDOUT_DAYS, HOURS_PER_WEEK, MODEL_MEASURES, ZONE, ZONE_HOUR
 from zonepulse.sources.scratch import materialize
 
 
@@ -74,3 +77,28 @@ def prediction_intervals(
         *(bound(index, name) for index, name in enumerate(bounds)),
         F.isnull("n_residuals").alias("pooled"),
     )
+
+
+def served_hours(examined: DataFrame, counts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """For each holdout hour that some forecast covered, the weather of the last response that did."""
+    latest = wall_clock(counts.agg(F.max("hour")).first()[0])
+    in_holdout = F.col("local_hour").between(add_hours(latest, -24 * holdout_days), latest)
+    covered = responses.horizons(examined, keep=["fetched_utc"]).where(in_holdout)
+    age = F.row_number().over(Window.partitionBy("local_hour").orderBy(F.desc("fetched_utc"), F.desc("response_id")))
+    newest = covered.withColumn("age", age).where("age = 1")
+    return materialize(newest.select("hour_utc", "local_hour", *MODEL_MEASURES), "served_hours")
+
+
+def served_and_observed_inputs(baseline: Baseline, hours: DataFrame, city_weather: DataFrame) -> DataFrame:
+    """The grid of zones and hours twice: with the `inputs` of `serving`, and with `observed` weather and holidays."""
+    measured = city_weather.selectExpr("hour AS local_hour", *MODEL_MEASURES, "is_rain AS rained")
+    observed = inference_frame(baseline, hours.drop(*MODEL_MEASURES).join(measured, "local_hour", "left"), holidays=True)
+    observed = observed.withColumns({"is_rain": F.col("rained"), "inputs": F.lit("observed")}).drop("rained")
+    return inference_frame(baseline, hours).withColumn("inputs", F.lit("serving")).unionByName(observed)
+
+
+def grid_errors(predicted: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score a full grid by its `inputs`, apart for zone-hours with and without trips. Backtests see only the former."""
+    matched = predicted.withColumnRenamed("local_hour", "hour").join(counts, list(ZONE_HOUR), "left")
+    has_trips = (F.col("trip_count") > 0).alias("has_trips")
+    return matched.fillna({"trip_count": 0}).groupBy("inputs", has_trips).agg(*scores(), bias())

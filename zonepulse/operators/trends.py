@@ -35,11 +35,11 @@ def daily_series(features: DataFrame) -> DataFrame:
     return every_day.join(daily, "day", "left").fillna({"trips": 0})
 
 
-def rolling_means(daily: DataFrame, column: str, sizes: Sequence[int]) -> DataFrame:
-    """Add trailing means such as `trips_7d`, null until their window is full. The input is a row a day."""
+def rolling_means(daily: DataFrame, column: str, sizes: Sequence[int], *by: str) -> DataFrame:
+    """Add trailing means such as `trips_7d`, null until their window is full. Each group has a row a day."""
     means = {}
     for size in sizes:
-        window = Window.orderBy("day").rowsBetween(1 - size, Window.currentRow)
+        window = Window.partitionBy(*by).orderBy("day").rowsBetween(1 - size, Window.currentRow)
         means[f"{column}_{size}d"] = F.when(F.count(column).over(window) == size, F.avg(column).over(window))
     return daily.withColumns(means)
 
@@ -52,6 +52,13 @@ def daily_trend(
     return smoothed.select("day", "trips", *(f"trips_{size}d" for size in sizes), *TREND_MEASURES)
 
 
+def daily_trips_by_period(counts: DataFrame, period: str, sizes: Sequence[int] = (7, 28)) -> DataFrame:
+    """Trips on every day from each period's first to its last, smoothed within that period."""
+    daily = counts.groupBy(period, F.to_date("hour").alias("day")).agg(F.sum("trip_count").alias("trips"))
+    every_day = daily.groupBy(period).agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    return rolling_means(every_day.join(daily, [period, "day"], "left").fillna({"trips": 0}), "trips", sizes, period)
+
+
 def borough_daily_demand(counts: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per day and borough, with the borough's share of the day and its busiest zone."""
     located = zone_daily_demand(counts).join(zone_attribute(zones, "borough"), ZONE, "left")

@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepulse.functions.clock import Moment
 from zonepulse.operators.summaries import delivery_growth, delivery_sketches
-from zonepulse.operators.trips import hourly_zone_counts, merge_counts
+from zonepulse.operators.trips import hourly_zone_counts, merge_counts, valid_pickups
 from zonepulse.schemas import COUNTS, ZONE_HOUR
 from zonepulse.sources.scratch import materialize
 from zonepulse.sources.store import Snapshot, StoredTable, TableStore, Update
@@ -97,15 +98,26 @@ def replace_delivery(store: TableStore, name: str, counts: DataFrame) -> None:
             raise ValueError(f"There is no delivery {name} to correct")
 
 
-def append_file_months(store: TableStore, valid: DataFrame) -> None:
-    """Append each `file_month` that has valid pickups and is not yet stored, oldest first and one step each."""
-    counts = materialize(hourly_zone_counts(valid, by=["file_month"]), "monthly_counts")
+def append_file_months(
+    store: TableStore, pickups: DataFrame, start: Moment | None = None, end: Moment | None = None
+) -> list[str]:
+    """Append each `file_month` that is not yet stored, oldest first and one step each.
+
+    A month without a valid trip from `start` to `end` is refused with a warning. Returns the refused months.
+    """
+    counts = materialize(hourly_zone_counts(valid_pickups(pickups, start, end), by=["file_month"]), "monthly_counts")
     before = store.snapshot()
-    for month in sorted(str(month) for (month,) in counts.select("file_month").distinct().collect()):
+    refused = []
+    for month in sorted(str(month) for (month,) in pickups.select("file_month").distinct().collect()):
         if is_stored(before, month):
             log.info("Delivery %s is stored already", month)
-        else:
+            continue
+        try:
             append_delivery(store, month, counts.where(F.col("file_month") == month).drop("file_month"))
+        except EmptyResult as refusal:
+            log.warning("%s", refusal)
+            refused.append(month)
+    return refused
 
 
 def summarize_file_months(store: TableStore, valid: DataFrame) -> DataFrame:

@@ -8,63 +8,71 @@ from pyspark.sql import functions as F
 from zonepulse.models import linear
 from zonepulse.operators import backtests
 from zonepulse.operators.frames import small_table
-from zonepulse.plans import training
-from zonepulse.queries.dataset import Dataset
+from zonepulse.operators.trips import hourly_zone_counts, valid_pickups
+from zonepulse.plans import periods, training
+from zonepulse.queries.dataset import Dataset, Folder
 
 log = logging.getLogger(__name__)
 
 RIDGE_PENALTIES = (1, 10, 100, 1000)
 
 
-def backtest_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_seasonal_naive(spark: SparkSession, folder: Folder) -> DataFrame:
     """The error of predicting each zone's count by that of 168 rows earlier, over the whole history."""
     return backtests.seasonal_naive(Dataset(spark, folder).counts_for_one_pass)
 
 
-def backtest_lag_by_time(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_lag_by_time(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per zone, the error of predicting the count of the same hour last week."""
     return backtests.lag_by_time(Dataset(spark, folder).counts_for_one_pass)
 
 
-def backtest_week_hour(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_week_hour(spark: SparkSession, folder: Folder) -> DataFrame:
     """The error of each zone's hour-of-week average on the last 28 days."""
     return backtests.week_hour_mean(Dataset(spark, folder).split_counts)
 
 
-def backtest_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_calendar(spark: SparkSession, folder: Folder) -> DataFrame:
     """The error of the hour-of-week average with the zone's mean as fallback, and how often each is missing."""
     return backtests.calendar_overall(Dataset(spark, folder).split_counts)
 
 
-def backtest_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_by_zone(spark: SparkSession, folder: Folder) -> DataFrame:
     """Zone by zone, how well the hour-of-week average with its fallback predicts the last 28 days."""
     return backtests.calendar_by_zone(Dataset(spark, folder).split_counts)
 
 
-def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_origin_backtest(spark: SparkSession, folder: Folder) -> DataFrame:
     """The calendar baseline on successive 28-day windows, each predicted from its own past."""
     return backtests.rolling_origin(Dataset(spark, folder).counts)
 
 
-def smoothed_profile_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def smoothed_profile_backtest(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per zone, the error of an hour-of-week baseline that favours recent weeks."""
     return backtests.smoothed_profile(Dataset(spark, folder).split_counts)
 
 
-def backtest_linear(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_linear(spark: SparkSession, folder: Folder) -> DataFrame:
     """The least-squares prediction of each zone-hour in the last 28 days."""
     backtest = training.backtest_linear(spark, Dataset(spark, folder).features_path)
     log.info("Linear model on the holdout: %s", backtest.metrics)
     return backtest.predictions
 
 
-def linear_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def linear_holdout_metrics(spark: SparkSession, folder: Folder) -> DataFrame:
     """One row with that model's MAE and sMAPE, the mean count, and the MAE as a percentage of it."""
     metrics = training.backtest_linear(spark, Dataset(spark, folder).features_path).metrics
     return small_table(spark, [metrics], "n_scored bigint, mae double, smape double, mean_count double, mae_pct double")
 
 
-def ridge_path(spark: SparkSession, folder: str) -> DataFrame:
+def ridge_path(spark: SparkSession, folder: Folder) -> DataFrame:
     """The linear model's coefficient size and holdout error at four penalties."""
     path = linear.ridge_path(Dataset(spark, folder).split_features, RIDGE_PENALTIES)
     return path.withColumn("alpha", F.col("alpha").cast("int"))
+
+
+def backtest_any_period(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The three baselines in every calendar year that has trips, each year judged by its own rows alone."""
+    data = Dataset(spark, folder)
+    counts = data.stored(hourly_zone_counts(valid_pickups(data.pickups)), "counts")
+    return periods.evaluate_periods(spark, counts, data.output("periods"), by_year=True).scores

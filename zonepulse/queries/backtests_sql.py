@@ -1,6 +1,6 @@
 """The results of `zonepulse.queries.backtests` in DuckDB's SQL."""
 
-from zonepulse.queries.dataset_sql import COUNTS, ERRORS
+from zonepulse.queries.dataset_sql import COUNTS, ERRORS, PICKUPS, week_hour
 
 _COVERAGE_AND_ERRORS = f"count(prediction) AS n_scored, count(*) - count(prediction) AS n_missing, {ERRORS}"
 
@@ -64,3 +64,27 @@ predicted AS (
 SELECT pulocationid, count(*) AS n_holdout, count(prediction) AS n_scored, {ERRORS}
 FROM (SELECT *, list_reduce(past, lambda level, trips: 0.3 * trips + 0.7 * level) AS prediction FROM predicted)
 WHERE is_holdout GROUP BY pulocationid"""
+
+SCORES_BY_YEAR = f"""
+WITH {PICKUPS},
+counts AS (
+    SELECT year(pickup)::INT AS period_year, date_trunc('hour', pickup) AS hour, pulocationid,
+        {week_hour("pickup")} AS week_hour, count(*) AS trip_count
+    FROM pickups WHERE pickup IS NOT NULL AND pulocationid IS NOT NULL GROUP BY ALL),
+dated AS (
+    FROM counts JOIN (
+        SELECT period_year, sum(trip_count)::BIGINT AS n_trips, max(hour) - INTERVAL 28 DAY AS cutoff
+        FROM counts GROUP BY ALL) USING (period_year)),
+holdout AS (
+    FROM (FROM dated WHERE hour >= cutoff)
+    NATURAL LEFT JOIN (
+        SELECT period_year, pulocationid, week_hour, avg(trip_count) AS cell_mean
+        FROM dated WHERE hour < cutoff GROUP BY ALL)
+    NATURAL LEFT JOIN (
+        SELECT period_year, pulocationid, avg(trip_count) AS zone_mean FROM dated WHERE hour < cutoff GROUP BY ALL)),
+predicted AS (
+    SELECT *, 'seasonal_naive' AS model_name,
+        lag(trip_count, 168) OVER (PARTITION BY period_year, pulocationid ORDER BY hour) AS prediction FROM dated
+    UNION ALL BY NAME SELECT *, 'week_hour' AS model_name, cell_mean AS prediction FROM holdout
+    UNION ALL BY NAME SELECT *, 'calendar' AS model_name, coalesce(cell_mean, zone_mean) AS prediction FROM holdout)
+SELECT period_year, model_name, n_trips, cutoff, {_COVERAGE_AND_ERRORS} FROM predicted GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """One folder of raw tables, and the tables that follow from them."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from zonepulse.operators.zones import zone_dimension
 from zonepulse.sources import files
 from zonepulse.sources.scratch import scratch_path
 
-# The period that queries study. Rows outside it come from wrong clocks.
+# The period that queries study unless they are given another. Rows outside it come from wrong clocks.
 FIRST_DAY = date(2023, 1, 1)
 LAST_DAY = date(2024, 12, 31)
 PERIOD = {"start": FIRST_DAY, "end": LAST_DAY + timedelta(days=1)}
@@ -36,6 +37,19 @@ _SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Study:
+    """A folder of raw tables, and the first and last day of the history in it."""
+
+    folder: str
+    first_day: date = FIRST_DAY
+    last_day: date = LAST_DAY
+
+
+# What a query runs on. A bare path stands for the default period.
+Folder = str | Study
+
+
 class Dataset:
     """The tables `<name>.parquet` in a folder.
 
@@ -43,9 +57,11 @@ class Dataset:
     however many passes it makes over the far smaller hourly tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: Folder):
+        study = folder if isinstance(folder, Study) else Study(folder)
         self.spark = spark
-        self.folder = str(folder)
+        self.folder, self.first_day, self.last_day = str(study.folder), study.first_day, study.last_day
+        self.period = {"start": study.first_day, "end": study.last_day + timedelta(days=1)}
 
     def path(self, table: str) -> str:
         return files.join(self.folder, f"{table}.parquet")
@@ -77,7 +93,7 @@ class Dataset:
 
     @property
     def valid_pickups(self) -> DataFrame:
-        return trips.valid_pickups(self.pickups, **PERIOD)
+        return trips.valid_pickups(self.pickups, **self.period)
 
     @cached_property
     def counts_path(self) -> str:
@@ -101,7 +117,7 @@ class Dataset:
 
     @property
     def observations(self) -> DataFrame:
-        return weather.observations(self.table("station_readings"), FIRST_DAY, LAST_DAY)
+        return weather.observations(self.table("station_readings"), self.first_day, self.last_day)
 
     @property
     def station_hours(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that describe past demand and the zones it arises in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.models import zones
@@ -7,63 +9,63 @@ from zonepulse.operators import patterns, summaries, trends
 from zonepulse.operators.baselines import training_rows
 from zonepulse.operators.features import tree_features
 from zonepulse.plans import ingest
-from zonepulse.queries.dataset import FIRST_DAY, Dataset
+from zonepulse.queries.dataset import Dataset, Folder
 
 
-def zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def zone_dimension(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored zone table, keyed like trips and forecasts."""
     data = Dataset(spark, folder)
     return ingest.store_zones(spark, data.path("taxi_zones"), data.output("zones.parquet"))
 
 
-def citywide_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+def citywide_hourly_demand(spark: SparkSession, folder: Folder) -> DataFrame:
     """Trips per hour over all zones."""
     return trends.citywide_hourly_demand(Dataset(spark, folder).counts_for_one_pass)
 
 
-def daily_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+def daily_trend_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """The first year's daily trips with 7-day and 28-day means, beside temperature and precipitation."""
-    features = Dataset(spark, folder).features_for_one_pass
-    return trends.daily_trend(features, FIRST_DAY, FIRST_DAY.replace(year=FIRST_DAY.year + 1))
+    data = Dataset(spark, folder)
+    return trends.daily_trend(data.features_for_one_pass, data.first_day, date(data.first_day.year + 1, 1, 1))
 
 
-def borough_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+def borough_daily_demand(spark: SparkSession, folder: Folder) -> DataFrame:
     """Trips per day and borough, with each borough's share and busiest zone."""
     data = Dataset(spark, folder)
     return trends.borough_daily_demand(data.counts_for_one_pass, data.zones)
 
 
-def rain_effect_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+def rain_effect_by_zone(spark: SparkSession, folder: Folder) -> DataFrame:
     """How much rain lifts each zone's demand over dry hours at the same time of week."""
     data = Dataset(spark, folder)
     return patterns.rain_effect(data.counts, data.city_weather)
 
 
-def holiday_effect(spark: SparkSession, folder: str) -> DataFrame:
+def holiday_effect(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each zone's demand on each holiday against the same weekday in nearby weeks."""
     return patterns.holiday_effect(Dataset(spark, folder).counts_for_one_pass)
 
 
-def demand_surges(spark: SparkSession, folder: str) -> DataFrame:
+def demand_surges(spark: SparkSession, folder: Folder) -> DataFrame:
     """Episodes in which a zone's demand ran at three times its usual level or more."""
     return patterns.demand_surges(Dataset(spark, folder).counts_for_one_pass)
 
 
-def zone_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
+def zone_autocorrelation(spark: SparkSession, folder: Folder) -> DataFrame:
     """How strongly each zone's demand repeats after an hour, a day and a week."""
     return patterns.autocorrelation(Dataset(spark, folder).counts)
 
 
-def approx_demand_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_demand_quantiles(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each zone's estimated median, 90th and 99th percentile of hourly demand."""
     return summaries.demand_quantiles(Dataset(spark, folder).counts_for_one_pass)
 
 
-def zone_weather_models(spark: SparkSession, folder: str) -> DataFrame:
+def zone_weather_models(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per zone, how temperature, rain and holidays move demand away from its profile."""
     return zones.weather_effects(training_rows(tree_features(Dataset(spark, folder).split_features)))
 
 
-def cluster_zone_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_zone_profiles(spark: SparkSession, folder: Folder) -> DataFrame:
     """The zones in four groups by the shape of their week."""
     return zones.cluster_profiles(Dataset(spark, folder).counts_for_one_pass)

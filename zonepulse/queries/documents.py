@@ -3,52 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.operators import documents, monitoring
-from zonepulse.queries.dataset import Dataset
+from zonepulse.queries.dataset import Dataset, Folder
 
 
-def read_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_forecast_documents(spark: SparkSession, folder: Folder) -> DataFrame:
     """One clean prediction per document, instant and zone."""
     return Dataset(spark, folder).published_predictions
 
 
-def forecast_hours(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_hours(spark: SparkSession, folder: Folder) -> DataFrame:
     """The numbered hours of each document, with each hour's peak."""
     return documents.forecast_hours(Dataset(spark, folder).published_predictions)
 
 
-def forecast_at_hour(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_at_hour(spark: SparkSession, folder: Folder) -> DataFrame:
     """The first hour of each document, which the map opens with."""
     return documents.forecast_at_hour(Dataset(spark, folder).documents)
 
 
-def forecast_map_values(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_map_values(spark: SparkSession, folder: Folder) -> DataFrame:
     """The label, value and tier of every map shape in every hour of each document."""
     data = Dataset(spark, folder)
     return documents.map_values(data.published_predictions, data.zones)
 
 
-def top_zones_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+def top_zones_per_hour(spark: SparkSession, folder: Folder) -> DataFrame:
     """The five zones with the highest predicted demand in every hour of each document."""
     data = Dataset(spark, folder)
     return documents.top_zones_per_hour(data.published_predictions, data.zones)
 
 
-def audit_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
+def audit_forecast_documents(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each document is a complete grid that agrees with its header."""
     return monitoring.audit_documents(Dataset(spark, folder).documents)
 
 
-def forecast_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_freshness(spark: SparkSession, folder: Folder) -> DataFrame:
     """For every hour, the document that was live, its age and what was left of its horizon."""
     return monitoring.freshness(Dataset(spark, folder).documents)
 
 
-def forecast_accuracy_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_accuracy_by_lead(spark: SparkSession, folder: Folder) -> DataFrame:
     """The error of published forecasts against the trips that then happened, by model and hours ahead."""
     data = Dataset(spark, folder)
     return monitoring.accuracy_by_lead(data.documents, data.counts)
 
 
-def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_revisions(spark: SparkSession, folder: Folder) -> DataFrame:
     """How the prediction for each zone and hour changed across successive documents."""
     return monitoring.revisions(Dataset(spark, folder).documents)

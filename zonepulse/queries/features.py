@@ -8,7 +8,7 @@ from zonepulse.operators import features, monitoring
 from zonepulse.operators.baselines import training_rows
 from zonepulse.operators.responses import horizons
 from zonepulse.plans import ingest
-from zonepulse.queries.dataset import Dataset
+from zonepulse.queries.dataset import Dataset, Folder
 from zonepulse.session import map_concurrently
 
 
@@ -18,47 +18,47 @@ def _stored_features(data: Dataset, fill_weather: bool) -> DataFrame:
     return ingest.store_features(data.spark, counts, weather, data.output("features.parquet"), fill_weather)
 
 
-def build_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_features(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored modelling table: hourly zone counts with citywide weather and calendar columns."""
     return _stored_features(Dataset(spark, folder), fill_weather=False)
 
 
-def build_features_filled(spark: SparkSession, folder: str) -> DataFrame:
+def build_features_filled(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored modelling table with missing weather carried forward within each zone."""
     return _stored_features(Dataset(spark, folder), fill_weather=True)
 
 
-def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_features(spark: SparkSession, folder: Folder) -> DataFrame:
     """Calendar columns and the holiday flag of every pickup hour, in whatever year."""
     return features.calendar_table(Dataset(spark, folder).pickups, "pickup_time")
 
 
-def feature_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def feature_weather_coverage(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per zone, how much weather is missing, how much filling repairs, and how stale that gets."""
     return features.weather_coverage(Dataset(spark, folder).features_for_one_pass)
 
 
-def tree_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+def tree_feature_table(spark: SparkSession, folder: Folder) -> DataFrame:
     """The tree models' training and holdout rows."""
     return features.tree_features(Dataset(spark, folder).split_features)
 
 
-def category_index(spark: SparkSession, folder: str) -> DataFrame:
+def category_index(spark: SparkSession, folder: Folder) -> DataFrame:
     """The code of each level of the tree models' categories, unseen levels included."""
     return encoding.category_index(Dataset(spark, folder).split_counts.withColumns(calendar_columns("hour")))
 
 
-def preprocessing_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def preprocessing_statistics(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fill values, centres, scales and level counts of the linear model's inputs."""
     return encoding.preprocessing_statistics(training_rows(Dataset(spark, folder).split_features)).drop("levels")
 
 
-def linear_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def linear_design_matrix(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every feature row as the linear model's sparse vector."""
     return encoding.design_matrix(Dataset(spark, folder).split_features)
 
 
-def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+def feature_drift(spark: SparkSession, folder: Folder) -> DataFrame:
     """The weather inputs of training, holdout and serving side by side."""
     data = Dataset(spark, folder)
     return monitoring.feature_drift(data.split_features, horizons(data.examined_responses))

@@ -1,22 +1,20 @@
-"""Queries that train, score and explain tree models."""
+"""Queries that train, score and explain tree models. A caller may lower the presets' sizes by `max_trees`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.models import attributions
+from zonepulse.models.registry import save_run
 from zonepulse.operators import evaluation
 from zonepulse.operators.baselines import holdout_rows
-from zonepulse.operators.frames import sample_rows
-from zonepulse.plans import training
-from zonepulse.queries.dataset import Dataset
+from zonepulse.operators.frames import sample_rows, small_table
+from zonepulse.plans import explaining, promotion, training
+from zonepulse.queries.dataset import Dataset, Folder
 from zonepulse.schemas import ZONE_HOUR
 
-# Queries answer in seconds, so they train few trees. The jobs they call default to the presets' full sizes.
-TREE_BUDGET = 10
 
-
-def _trained_predictions(data: Dataset, preset: str) -> DataFrame:
-    trained = training.train_model(data.spark, data.features_path, data.output("models"), preset, TREE_BUDGET)
+def _trained_predictions(data: Dataset, preset: str, max_trees: int | None) -> DataFrame:
+    trained = training.train_model(data.spark, data.features_path, data.output("models"), preset, max_trees)
     n_trees = F.lit(trained.metrics["n_trees"]).alias("n_trees")
     return trained.predictions.select(*ZONE_HOUR, "trip_count", "prediction", n_trees)
 
@@ -26,91 +24,107 @@ def _stored_attributions(data: Dataset, model: str | None = None) -> DataFrame:
     return training.explain_model(data.spark, data.features_path, model or data.path("model_trees"), out)
 
 
-def train_boosted_primary(spark: SparkSession, folder: str) -> DataFrame:
+def train_boosted_primary(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
     """The holdout predictions of a freshly trained and saved production model."""
-    return _trained_predictions(Dataset(spark, folder), "primary")
+    return _trained_predictions(Dataset(spark, folder), "primary", max_trees)
 
 
-def train_boosted_challenger(spark: SparkSession, folder: str) -> DataFrame:
+def train_boosted_challenger(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
     """The holdout predictions of a freshly trained and saved challenger model."""
-    return _trained_predictions(Dataset(spark, folder), "challenger")
+    return _trained_predictions(Dataset(spark, folder), "challenger", max_trees)
 
 
-def tune_boosted_model(spark: SparkSession, folder: str) -> DataFrame:
+def tune_boosted_model(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
     """The production model's holdout error with two leaf sizes and two sampling rates."""
     data = Dataset(spark, folder)
-    return training.tune_model(spark, data.features_path, data.output("models"), max_trees=TREE_BUDGET)
+    return training.tune_model(spark, data.features_path, data.output("models"), max_trees=max_trees)
 
 
-def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
     """What the baseline feature and the weather are each worth to the production model."""
-    return training.ablate_features(spark, Dataset(spark, folder).features_path, max_trees=TREE_BUDGET)
+    return training.ablate_features(spark, Dataset(spark, folder).features_path, max_trees=max_trees)
 
 
-def explain_trained_model(spark: SparkSession, folder: str) -> DataFrame:
+def explain_trained_model(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
     """The holdout attributions of a freshly trained production model, explained from its saved form."""
     data = Dataset(spark, folder)
-    trained = training.train_model(spark, data.features_path, data.output("models"), "primary", TREE_BUDGET)
+    trained = training.train_model(spark, data.features_path, data.output("models"), "primary", max_trees)
     return attributions.attribution_rows(_stored_attributions(data, trained.run.path), "base_value", "log_prediction")
 
 
-def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def score_holdout(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored model's prediction for every zone-hour of the last 28 days."""
     data = Dataset(spark, folder)
     return data.model.score(data.tree_holdout).select(*ZONE_HOUR, "trip_count", "log_prediction", "prediction")
 
 
-def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
+def early_stopping_curve(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored model's holdout error tree by tree, and where training should have stopped."""
     data = Dataset(spark, folder)
     return data.model.error_curve(data.tree_holdout)
 
 
-def error_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def error_by_segment(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored model's holdout error by time of day, weekday, rain, zone and demand tier."""
     data = Dataset(spark, folder)
     return evaluation.error_by_segment(data.model.score(data.tree_holdout))
 
 
-def compare_forecasters(spark: SparkSession, folder: str) -> DataFrame:
+def compare_forecasters(spark: SparkSession, folder: Folder) -> DataFrame:
     """The baselines and the stored model, scored on the same holdout rows."""
     data = Dataset(spark, folder)
     return training.compare_model(spark, data.features_path, data.path("model_trees"), data.output("scores.csv"))
 
 
-def sample_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
+def sample_holdout_rows(spark: SparkSession, folder: Folder) -> DataFrame:
     """A repeatable uniform sample of 5,000 holdout rows, few enough to draw in a chart."""
     holdout = holdout_rows(Dataset(spark, folder).split_counts)
     return sample_rows(holdout.select(*ZONE_HOUR, "trip_count"), ZONE_HOUR)
 
 
-def explain_model(spark: SparkSession, folder: str) -> DataFrame:
+def explain_model(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every holdout prediction of the stored model, attributed to its 13 features."""
     return attributions.attribution_rows(_stored_attributions(Dataset(spark, folder)), "base_value")
 
 
-def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
+def shap_importance(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored model's features by mean absolute attribution."""
     data = Dataset(spark, folder)
     return attributions.importance(data.model.attribute(data.tree_holdout))
 
 
-def top_contributions(spark: SparkSession, folder: str) -> DataFrame:
+def top_contributions(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ten features that move each holdout prediction most, as a waterfall."""
     data = Dataset(spark, folder)
     return attributions.top_contributions(data.model.attribute(data.tree_holdout))
 
 
-def shap_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def shap_distribution(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each feature's values and attributions across the holdout, with its importance rank."""
     return attributions.distribution(_stored_attributions(Dataset(spark, folder)))
 
 
-def shap_dependence(spark: SparkSession, folder: str) -> DataFrame:
+def shap_dependence(spark: SparkSession, folder: Folder) -> DataFrame:
     """The attribution to precipitation against its value, beside the feature it interacts with most."""
     return attributions.dependence(_stored_attributions(Dataset(spark, folder)))
 
 
-def shap_interaction_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def shap_interaction_ranking(spark: SparkSession, folder: Folder) -> DataFrame:
     """For each feature of the stored model, the others by how strongly they seem to interact with it."""
     return attributions.interaction_ranking(_stored_attributions(Dataset(spark, folder)))
+
+
+def explanation_report(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each feature's importance, partner and part in one prediction, from the stored attributions of a saved run."""
+    data = Dataset(spark, folder)
+    stored = data.output("attributions.parquet")
+    training.explain_model(spark, data.features_path, save_run(data.model, {}, data.output("models")).path, stored)
+    return explaining.write_report(spark, stored, data.output("report"))
+
+
+def promote_model(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
+    """Whether a freshly trained production model beats the stored one and the baseline, and so goes into service."""
+    data = Dataset(spark, folder)
+    incumbent = data.path("model_trees")
+    decision = promotion.train_and_promote(spark, data.features_path, data.output("models"), incumbent, max_trees)
+    return small_table(spark, [decision], promotion.DECISION)

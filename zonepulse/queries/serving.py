@@ -10,9 +10,8 @@ from zonepulse.functions.clock import localize
 from zonepulse.operators import serving
 from zonepulse.operators.baselines import Baseline, fit_baseline
 from zonepulse.operators.responses import horizons
-from zonepulse.plans import forecasting, retrain
-from zonepulse.queries.dataset import FIRST_DAY, LAST_DAY, Dataset
-from zonepulse.queries.models import TREE_BUDGET
+from zonepulse.plans import forecasting, retrain, schedule
+from zonepulse.queries.dataset import Dataset, Folder
 from zonepulse.schemas import BASELINE_MEAN, CITY_TIMEZONE, TREE_FEATURES, ZONE
 from zonepulse.sources.serving import scan_forecast_documents
 from zonepulse.sources.store import TableStore
@@ -39,14 +38,14 @@ def _published(data: Dataset, name: str, blind_from: datetime | None = None) ->
     return forecast
 
 
-def build_serving_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def build_serving_baseline(spark: SparkSession, folder: Folder) -> DataFrame:
     """The hour-of-week profile and global mean, as read back from the files saved for serving."""
     data = Dataset(spark, folder)
     saved = forecasting.store_baseline(spark, data.counts_path, *_baseline_paths(data))
     return saved.profile.withColumn("baseline_global_mean", saved.fallback)
 
 
-def resolve_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_baseline(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per zone, the baseline that a forecast gets with both saved files, and with one of them missing."""
     data = Dataset(spark, folder)
     profile, metadata = _baseline_paths(data)
@@ -56,39 +55,39 @@ def resolve_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return saved.summary().unionByName(recomputed.summary())
 
 
-def inference_frame(spark: SparkSession, folder: str) -> DataFrame:
+def inference_frame(spark: SparkSession, folder: Folder) -> DataFrame:
     """The model's inputs for every zone and each of the next 48 hours."""
     data = Dataset(spark, folder)
     inputs = (feature for feature in TREE_FEATURES if feature != ZONE)
     return _next_inputs(data, data.baseline).select(ZONE, "hour_utc", *inputs)
 
 
-def generate_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def generate_forecast(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored model's forecast for every zone and each of the next 48 hours."""
     return _published(Dataset(spark, folder), "forecast.parquet").rows.select(ZONE, "hour", "prediction")
 
 
-def publish_forecast_document(spark: SparkSession, folder: str) -> DataFrame:
+def publish_forecast_document(spark: SparkSession, folder: Folder) -> DataFrame:
     """That forecast as the JSON document for the map page, read back from its file."""
     document = _published(Dataset(spark, folder), "forecast.json").path
     return scan_forecast_documents(spark, document, value_type="bigint").drop("document_id")
 
 
-def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_intervals(spark: SparkSession, folder: Folder) -> DataFrame:
     """That forecast with an 80% range around each value."""
     data = Dataset(spark, folder)
     forecast = data.model.score(_next_inputs(data, fit_baseline(data.split_features)))
     return serving.prediction_intervals(forecast, data.model.score(data.tree_holdout))
 
 
-def forecast_without_weather(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_without_weather(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fallback for when the weather service is down: the 48 hours after the history, weather unknown."""
     data = Dataset(spark, folder)
     now = data.counts.agg(localize(F.max("hour"), CITY_TIMEZONE)).first()[0]
     return _published(data, "forecast.parquet", blind_from=now).rows.select(ZONE, "hour_utc", "prediction")
 
 
-def forecast_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_backfill(spark: SparkSession, folder: Folder) -> DataFrame:
     """The citywide total and peak of each hour in every forecast that past weather responses allow."""
     data = Dataset(spark, folder)
     forecaster = forecasting.Forecaster.load(data.path("model_trees"), data.baseline)
@@ -96,7 +95,7 @@ def forecast_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return serving.run_totals(forecasting.backfill_forecasts(store, forecaster, data.path("weather_responses")))
 
 
-def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def retrain_and_forecast(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
     """The forecast of a model trained from the raw tables in one resumable run."""
     data = Dataset(spark, folder)
     forecast = retrain.retrain_and_forecast(
@@ -106,8 +105,24 @@ def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
         weather=data.path("weather_responses"),
         run_folder=data.output("retraining"),
         out=data.output("forecast.json"),
-        first_day=FIRST_DAY,
-        last_day=LAST_DAY,
-        max_trees=TREE_BUDGET,
+        first_day=data.first_day,
+        last_day=data.last_day,
+        max_trees=max_trees,
     )
     return forecast.rows.select(ZONE, "hour_utc", BASELINE_MEAN, "prediction")
+
+
+def backtest_as_served(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The stored model's error on every zone-hour of the holdout, with the inputs of serving and with true ones."""
+    data = Dataset(spark, folder)
+    hours = serving.served_hours(data.examined_responses, data.counts)
+    inputs = serving.served_and_observed_inputs(data.baseline, hours, data.city_weather)
+    return serving.grid_errors(serving.whole_predictions(data.model.score(inputs)), data.counts)
+
+
+def scheduled_forecast_runs(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The log of an hourly schedule that publishes only while some weather response covers the horizon."""
+    data = Dataset(spark, folder)
+    forecaster = forecasting.Forecaster.load(data.path("model_trees"), data.baseline)
+    outputs = data.output("forecast.json"), data.output("runs.parquet")
+    return schedule.run_schedule(forecaster, data.path("weather_responses"), *outputs)

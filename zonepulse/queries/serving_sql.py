@@ -2,11 +2,16 @@
 
 from zonepulse.queries.dataset_sql import (
     COUNTS,
+    ERRORS,
     NEWEST_HORIZON,
     NEXT_FORECAST,
     NEXT_INPUTS,
+    RESPONSES,
     SCORED_HOLDOUT,
+    WEATHER,
     each,
+    is_holiday,
+    leaves_reached,
     new_york_time,
 )
 from zonepulse.schemas import MODEL_MEASURES
@@ -54,3 +59,58 @@ shifted AS (
 SELECT pulocationid, hour_utc, prediction, greatest(exp(output + shifts[1]) - 1, 0) AS lower_bound,
     greatest(exp(output + shifts[2]) - 1, 0) AS upper_bound, quantiles IS NULL AS pooled
 FROM shifted"""
+
+# The two statements below walk every zone and hour down every tree, which only a small city allows.
+ERRORS_AS_SERVED = f"""
+WITH RECURSIVE {COUNTS}, {WEATHER}, {RESPONSES},
+next_horizon AS (
+    FROM horizons JOIN statuses USING (response_id)
+    WHERE local_hour BETWEEN (SELECT max(hour) - INTERVAL 28 DAY FROM counts) AND (SELECT max(hour) FROM counts)
+    QUALIFY row_number() OVER (PARTITION BY local_hour ORDER BY fetched_utc DESC, response_id DESC) = 1),
+{NEXT_INPUTS},
+served AS (SELECT *, {new_york_time("hour_utc")} AS hour FROM next_inputs),
+both_inputs AS (
+    SELECT *, 'serving' AS inputs FROM served
+    UNION ALL BY NAME
+    SELECT 'observed' AS inputs, served.* REPLACE (
+        {each("seen.@ AS @", (*MODEL_MEASURES, "is_rain"))}, {is_holiday("hour")}::INT AS is_holiday)
+    FROM served LEFT JOIN city_weather seen USING (hour)),
+{leaves_reached("leaves", "both_inputs", "inputs, hour")},
+predicted AS (
+    SELECT inputs, hour, pulocationid, greatest(round_even(exp(sum(leaf_value)) - 1, 0), 0) AS prediction
+    FROM leaves GROUP BY ALL)
+SELECT inputs, trip_count > 0 AS has_trips, count(*) AS n_scored, {ERRORS}, avg(prediction - trip_count) AS bias
+FROM (SELECT inputs, prediction, coalesce(trip_count, 0) AS trip_count FROM predicted NATURAL LEFT JOIN counts)
+GROUP BY ALL"""
+
+RUN_LOG = f"""
+WITH RECURSIVE {COUNTS}, {RESPONSES},
+quarters_past AS (
+    SELECT unnest(generate_series(date_trunc('hour', min(fetched_utc)), max(fetched_utc) + INTERVAL 1 HOUR,
+        INTERVAL 1 HOUR)) + INTERVAL 15 MINUTE AS run_utc, min(fetched_utc) AS earliest, max(fetched_utc) AS latest
+    FROM weather_responses),
+runs AS (SELECT run_utc FROM quarters_past WHERE run_utc >= earliest AND run_utc < latest + INTERVAL 1 HOUR),
+ahead AS MATERIALIZED (
+    FROM response_entries JOIN statuses USING (response_id, start_utc)
+    JOIN runs ON fetched_utc <= run_utc AND hour_utc >= run_utc + INTERVAL 45 MINUTE
+    WHERE status IN ('ok', 'short')
+    QUALIFY row_number() OVER (PARTITION BY run_utc, response_id, hour_utc ORDER BY entry_index) = 1
+        AND dense_rank() OVER (PARTITION BY run_utc, response_id ORDER BY hour_utc) <= 48),
+chosen AS (
+    FROM (SELECT run_utc, response_id, fetched_utc FROM ahead GROUP BY ALL HAVING count(*) = 48)
+    QUALIFY row_number() OVER (PARTITION BY run_utc ORDER BY fetched_utc DESC, response_id DESC) = 1),
+used AS (FROM ahead NATURAL JOIN chosen),
+next_horizon AS (
+    SELECT DISTINCT * EXCLUDE (run_utc) REPLACE ({new_york_time("hour_utc")} AS local_hour), NULL AS hour_label
+    FROM used),
+{NEXT_INPUTS}, {leaves_reached("leaves", "next_inputs", "response_id, hour_utc")},
+totals AS (
+    SELECT run_utc, sum(prediction)::BIGINT AS total_prediction
+    FROM used NATURAL JOIN (
+        SELECT response_id, hour_utc, pulocationid, greatest(round_even(exp(sum(leaf_value)) - 1, 0), 0) AS prediction
+        FROM leaves GROUP BY ALL)
+    GROUP BY ALL)
+SELECT run_utc, if(response_id IS NULL, 'no_weather', 'published') AS status, response_id,
+    date_sub('second', fetched_utc, run_utc) AS weather_age_seconds, total_prediction,
+    max(if(response_id IS NULL, NULL, run_utc)) OVER (ORDER BY run_utc) AS live_run_utc
+FROM runs NATURAL LEFT JOIN chosen NATURAL LEFT JOIN totals"""

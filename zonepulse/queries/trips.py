@@ -6,44 +6,45 @@ from pyspark.sql import functions as F
 from zonepulse.operators import frames, summaries
 from zonepulse.operators.trips import stack_feeds
 from zonepulse.plans import deliveries, ingest
-from zonepulse.queries.dataset import PERIOD, Dataset
+from zonepulse.queries.dataset import Dataset, Folder
 from zonepulse.schemas import HIRE_PICKUP, TAXI_PICKUP, ZONE
 from zonepulse.sources.store import TableStore
 
 
-def ingest_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_trip_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored table of trips per hour and pickup zone, from both feeds."""
     data = Dataset(spark, folder)
-    return ingest.ingest_trips(spark, [*data.feed_paths.values()], data.output("counts.parquet"), **PERIOD).rows
+    inputs = [*data.feed_paths.values()]
+    return ingest.ingest_trips(spark, inputs, data.output("counts.parquet"), **data.period).rows
 
 
-def ingest_mixed_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_mixed_trip_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The same counts with the files added whose times and zones came as text."""
     data = Dataset(spark, folder)
     inputs = [*data.feed_paths.values(), data.path("text_trips")]
-    return ingest.ingest_trips(spark, inputs, data.output("counts.parquet"), **PERIOD).rows
+    return ingest.ingest_trips(spark, inputs, data.output("counts.parquet"), **data.period).rows
 
 
-def append_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+def append_trip_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The counts after appending one file month after another, with the number of batches behind each."""
     data = Dataset(spark, folder)
     store = TableStore(spark, data.output("counts_store"))
-    deliveries.append_file_months(store, data.valid_pickups)
+    deliveries.append_file_months(store, data.pickups, **data.period)
     return store.read(deliveries.TOTALS)
 
 
-def union_trip_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def union_trip_feeds(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every row and column of both feeds in one table."""
     return stack_feeds(Dataset(spark, folder).feeds)
 
 
-def audit_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+def audit_trip_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """What became of the rows of each monthly file. The dropped ones are quarantined."""
     data = Dataset(spark, folder)
-    return ingest.audit_trips(spark, data.feed_paths, data.output("quarantine.parquet"), **PERIOD)
+    return ingest.audit_trips(spark, data.feed_paths, data.output("quarantine.parquet"), **data.period)
 
 
-def table_summary(spark: SparkSession, folder: str) -> DataFrame:
+def table_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Size, time range and number of keys of the raw feeds, the counts and the observations."""
     data = Dataset(spark, folder)
     tables = {
@@ -57,12 +58,12 @@ def table_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+def approx_file_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Estimated zone-hours per file month and to date, from one stored sketch per month."""
     data = Dataset(spark, folder)
     return deliveries.summarize_file_months(TableStore(spark, data.output("sketch_store")), data.valid_pickups)
 
 
-def approx_busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
+def approx_busiest_slots(spark: SparkSession, folder: Folder) -> DataFrame:
     """The zone and hour-of-week slots with at least a thousandth of all trips."""
     return summaries.busiest_slots(Dataset(spark, folder).valid_pickups)

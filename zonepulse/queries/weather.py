@@ -4,48 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.operators import monitoring, responses, summaries, weather
 from zonepulse.plans import ingest
-from zonepulse.queries.dataset import Dataset
+from zonepulse.queries.dataset import Dataset, Folder
 from zonepulse.schemas import MEASURES
 
 
-def station_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
+def station_hourly_weather(spark: SparkSession, folder: Folder) -> DataFrame:
     """One row per station and hour, with mean measures and summed precipitation."""
     return Dataset(spark, folder).station_hours
 
 
-def aggregate_weather(spark: SparkSession, folder: str) -> DataFrame:
+def aggregate_weather(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored table of citywide weather per hour."""
     data = Dataset(spark, folder)
     observations = data.stored(data.observations.select("station_id", "datetime", *MEASURES), "observations")
     return ingest.roll_up_weather(spark, observations, data.output("weather.parquet"))
 
 
-def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+def station_outages(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stretches of hours in which a station sent nothing."""
     return weather.station_outages(Dataset(spark, folder).station_hours)
 
 
-def approx_weather_medians(spark: SparkSession, folder: str) -> DataFrame:
+def approx_weather_medians(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each station's estimated monthly median of every measure."""
     return summaries.weather_medians(Dataset(spark, folder).observations)
 
 
-def validate_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
+def validate_weather_responses(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each weather response can drive a forecast, and if not, why."""
     return Dataset(spark, folder).examined_responses.select("response_id", "start_utc", "status")
 
 
-def parse_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
+def parse_weather_responses(spark: SparkSession, folder: Folder) -> DataFrame:
     """The hourly entries of all readable responses, with local time and instant."""
     return responses.hourly_entries(Dataset(spark, folder).examined_responses)
 
 
-def weather_horizons(spark: SparkSession, folder: str) -> DataFrame:
+def weather_horizons(spark: SparkSession, folder: Folder) -> DataFrame:
     """The 48 hours that a forecast would cover at each usable response's fetch time."""
     return responses.horizons(Dataset(spark, folder).examined_responses).drop("start_utc")
 
 
-def weather_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+def weather_forecast_error(spark: SparkSession, folder: Folder) -> DataFrame:
     """How far forecast weather was from what the stations then observed, by hours ahead."""
     data = Dataset(spark, folder)
     return monitoring.weather_forecast_error(responses.horizons(data.examined_responses), data.city_weather)
