@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import constant, let
 from zonepulse.llm.mixture import Mixture
-from zonepulse.llm.tables import keep, part_of, with_prefix_sum, workspace
+from zonepulse.llm.tables import keep, part_of, with_prefix_sum
 from zonepulse.llm.tasks import (
     SLICE_ROWS,
     Columns,
@@ -32,7 +32,6 @@ from zonepulse.llm.tokenizing import TextEncoder
 _DOCUMENT = "doc_id bigint, source string, doc_tokens bigint"
 _PIECE = f"{_DOCUMENT}, start bigint, length bigint, offset bigint"
 
-# The more text is encoded at once, the fewer of its words are new.
 _ENCODED_AT_ONCE = 4 * 2**20
 
 
@@ -76,11 +75,9 @@ def pack_sequences(
     id_type = np.min_scalar_type(max(encoder.n_ids - 1, settings.end_id))
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "string(text) AS text")
     queued, sources = _into_queues(rows, settings)
-    with workspace(docs.sparkSession) as stage:
-        tokenized = stage(_tokenized(queued, encoder, settings.end_id, id_type))
-        sizes = dict(tokenized.groupBy("queue").agg(F.sum("doc_tokens")).collect())
-        placed = with_prefix_sum(tokenized, "queue", ["lot", "doc_id"], F.col("doc_tokens"))
-        placed = keep(placed.select("doc_id", "source", "doc_tokens", "queue", "position", "ids"))
+    tokenized = _tokenized(queued, encoder, settings.end_id, id_type)
+    placed = with_prefix_sum(tokenized, "queue", ["lot", "doc_id"], F.col("doc_tokens"))
+    sizes = dict(placed.select("queue", "group_total").distinct().collect())
     mixture = Mixture(sizes, _whole_weights(settings.weights, sources) if settings.weights else sizes, settings.window)
     fragments = _fragments(placed, mixture, settings.block_windows, id_type)
     schema = f"sequence_id bigint, n_tokens int, token_ids binary, pieces array<struct<{_PIECE}>>"
@@ -88,7 +85,10 @@ def pack_sequences(
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece: `length` tokens from `start` in a document, at `offset` in a sequence, with its `token_ids`."""
+    """One row per piece: `length` tokens from `start` in a document, at `offset` in a sequence.
+
+    The piece's `token_ids` come with their checksum, `ids_crc32`.
+    """
 
     def with_ids(ids):
         return F.transform(
@@ -96,7 +96,9 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
             lambda piece: piece.withField("token_ids", F.substring(ids, 4 * piece["offset"] + 1, 4 * piece["length"])),
         )
 
-    return sequences.select("sequence_id", F.inline(let(F.col("token_ids"), with_ids)))
+    pieces = sequences.select("sequence_id", F.inline(let(F.col("token_ids"), with_ids)))
+    place = "doc_tokens", "sequence_id", "offset", "source"
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *place, "token_ids")
 
 
 def _into_queues(rows: DataFrame, settings: PackingSettings) -> tuple[DataFrame, list[str]]:

@@ -4,16 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.llm import decontamination, jaccard, language, licenses, lines, neighbours, packing, quality, substrings
-from zonepulse.sources import files
+from zonepulse.llm.tables import read_table
 
 # A document is dropped only if it is clearly more likely to be junk than not.
 QUALITY_THRESHOLD = 0.3
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(files.join(str(folder), f"{name}.parquet"))
-
-
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row's `doc_id` falls into one of several stable folds. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -45,14 +41,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the corpus lies in sequences of 2,048 that each mix the sources as the corpus does."""
-    return with_checksums(packing.pack_sequences(read_table(spark, folder, "documents"))).drop("token_ids")
-
-
-def with_checksums(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, each with the CRC-32 of its token ids."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    place = "doc_tokens", "sequence_id", "offset", "source", "token_ids"
-    return packing.sequence_pieces(sequences).select("doc_id", "start", "length", checksum, *place)
+    return packing.sequence_pieces(packing.pack_sequences(read_table(spark, folder, "documents"))).drop("token_ids")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,10 @@ Stage = Callable[[DataFrame], DataFrame]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(files.join(str(folder), f"{name}.parquet"))
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """Write rows and read them back. Spark drops the shuffle files behind them at once, since nothing needs them."""
     spark = rows.sparkSession
@@ -107,17 +111,18 @@ def with_prefix_sum(rows: DataFrame, group: str, order: Sequence[ColumnOrName],
     Rows are ordered by their `bucket` column and then by `order`. Each bucket is summed on its own and only bucket
     totals meet per group, so a huge group is spread over many tasks. Group and bucket must not be null.
     """
-    totals = rows.groupBy(group, "bucket").agg(F.sum(weight).alias("total"))
+    so_far = Window.partitionBy(group, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = keep(rows.withColumn("position", F.sum(weight).over(so_far) - weight))
+    totals = summed.groupBy(group, "bucket").agg(F.sum(weight).alias("total"))
     whole_group = Window.partitionBy(group)
     bases = totals.select(
         group,
         "bucket",
-        (F.sum("total").over(whole_group.orderBy("bucket")) - F.col("total")).alias("position"),
+        (F.sum("total").over(whole_group.orderBy("bucket")) - F.col("total")).alias("base"),
         F.sum("total").over(whole_group).alias("group_total"),
     )
-    so_far = Window.partitionBy(group, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("position") + F.sum(weight).over(so_far) - weight
-    return rows.join(keep(bases), [group, "bucket"]).withColumn("position", position)
+    joined = summed.join(keep(bases), [group, "bucket"])
+    return joined.withColumn("position", F.col("base") + F.col("position")).drop("base")
 
 
 def sparing_columns(rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -125,7 +130,6 @@ def sparing_columns(rows: DataFrame, used: Sequence[str], step: Callable[[DataFr
 
     The other columns travel in a struct, where nothing that the step adds can replace them.
     """
-    quoted = {name: "`" + name.replace("`", "``") + "`" for name in rows.columns}
-    others = [quoted[name] for name in rows.columns if name not in used]
+    others = ["`" + name.replace("`", "``") + "`" for name in rows.columns if name not in used]
     stepped = step(rows.select(*used, F.struct(*others).alias("spared")))
-    return stepped.select(*(F.col(name) if name in used else F.col("spared")[name].alias(name) for name in rows.columns))
+    return stepped.select(*(name if name in used else F.col("spared")[name].alias(name) for name in rows.columns))

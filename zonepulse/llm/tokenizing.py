@@ -2,19 +2,27 @@
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from zonepulse.llm.text import bounds_of, ranges, utf8
+from zonepulse.llm.text import Words, bounds_of, ranges, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SPACE = ord(" ")
 _WORDS_PER_CALL = 256
 
+# A process remembers the ids of so many bytes of distinct words, and then starts afresh.
+_MEMO_BYTES = 24 * 2**20
+_MEMO_SLOTS = 2**23
+
+# What a byte tells about its character. In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
+_IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
+_IS_VISIBLE = bytes(byte > ord(" ") and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+
 
 class TextEncoder:
     """A tokenizer that adds no special tokens, and reads their spellings in a text as ordinary text.
@@ -28,7 +36,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         vocabulary = self._tokenizer.get_vocab()
         self.n_ids = max(vocabulary.values()) + 1
-        self._token_bytes = None
+        self._token_bytes = self._memo = None
         if _is_plain_byte_level(json.loads(self._tokenizer.to_str())):
             self._token_bytes = np.zeros(self.n_ids, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -36,43 +44,64 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the bounds between texts. A null text is empty.
 
-        A byte-level tokenizer starts afresh at the space before a word, so each distinct word is encoded only once.
+        A byte-level tokenizer starts afresh with every word, so it is only shown the words that are new.
         """
         if self._token_bytes is None:
-            return self._encode_each(texts.fill_null("").to_pylist())
+            return self._encode_each([[text] for text in texts.fill_null("").to_pylist()])
         data, text_bounds = utf8(texts)
         cuts = _word_cuts(data, text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, bounds = self._encode_words(words.dictionary)
-        word = words.indices.to_numpy()
-        sizes = np.diff(bounds)[word]
-        return ids[ranges(bounds[word], sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self._memo is None or self._memo.words.nbytes > _MEMO_BYTES:
+            self._memo = _Memo()
+        entries, word = self._memo.look_up(words.dictionary, self._encode_words), words.indices.to_numpy()
+        starts = self._memo.bounds[entries]
+        sizes = (self._memo.bounds[entries + 1] - starts)[word]
+        return self._memo.ids[ranges(starts[word], sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+
+    def _encode_each(self, calls: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each list of strings, which are encoded apart from each other."""
         # A task has one core. The other setting is lost when a tokenizer is pickled.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer.encode_special_tokens = True
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
-        ids = [np.array(encoding.ids, np.int32) for encoding in chain.from_iterable(encodings)]
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        ids = [np.array(self._tokenizer.encode_batch_fast([call], **options)[0].ids, np.int32) for call in calls]
         return np.concatenate([np.empty(0, np.int32), *ids]), bounds_of(list(map(len, ids)))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call wherever that cannot join them, and part their ids again by length in bytes."""
+        """Encode many words per call, and part their ids again by length in bytes."""
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        ids, _ = self._encode_each(list(map(list, batched(spelled, _WORDS_PER_CALL))))
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(words)))
+
+
+class _Memo:
+    """Words with their ids. A hash leads to the last word that had it, and the spelling decides."""
+
+    def __init__(self):
+        self.words, self.ids, self.bounds = pa.array([""], pa.large_string()), np.empty(0, np.int32), bounds_of([0])
+        self._entries = np.zeros(_MEMO_SLOTS, np.int32)
+
+    def look_up(self, words: pa.Array, encode) -> np.ndarray:
+        """The entry of each word, after encoding and adding those that are missing."""
         data, bounds = utf8(words)
-        stands_apart = np.isin(bounds, _word_cuts(data, bounds[[0, -1]]), assume_unique=True, kind="table")
-        stands_apart[:-1] &= np.diff(bounds) > 1
-        stands_apart[::_WORDS_PER_CALL] = stands_apart[-1] = False
-        calls = pairwise(bounds[~stands_apart].tolist())
-        ids, _ = self._encode_each([data[start:stop].decode() for start, stop in calls])
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        slots = Words(data, bounds[:-1], bounds[1:], bounds_of([len(words)])).hashes() & _MEMO_SLOTS - 1
+        entries = self._entries[slots]
+        missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
+        entries[missing] = self._entries[slots[missing]] = len(self.words) + np.arange(len(missing))
+        new_words = words.take(missing)
+        ids, id_bounds = encode(new_words)
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.bounds = np.append(self.bounds, len(self.ids) + id_bounds[1:])
+        self.ids = np.append(self.ids, ids)
+        return entries
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether tokens spell out a text's bytes, within the words of the usual byte-level pattern."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and settings["normalizer"] is None
         and all(token["special"] for token in settings["added_tokens"])
         and model["type"] == "BPE"
@@ -81,12 +110,16 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _word_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space followed by a character that is surely not white space."""
+    """Places where the byte-level pattern starts a word, whatever lies further off.
+
+    These are the bounds of texts, the ASCII character that ends a run of letters or digits, a space before a visible
+    character, and both sides of a line break before one.
+    """
     codes = np.frombuffer(data, np.uint8)
-    following = codes[1:]
-    # In UTF-8, white space beyond ASCII starts with the byte C2, E1, E2 or E3.
-    is_visible = (following > _SPACE) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))
+    alphanumeric, visible = (np.frombuffer(data.translate(table), bool) for table in (_IS_ALPHANUMERIC, _IS_VISIBLE))
+    is_break = (codes[:-1] == ord("\n")) & visible[1:]
     is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[: len(following)] = (codes[:-1] == _SPACE) & is_visible
+    is_cut[1:-1] = is_break | (alphanumeric[:-1] & ~alphanumeric[1:] & (codes[1:] < 128))
+    is_cut[:-2] |= is_break | ((codes[:-1] == ord(" ")) & visible[1:])
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
