@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that each store their result."""
+"""From raw documents to packed training sequences, in five stages that each store their result.
+
+All stages but the last return their input's columns, further ones included and whatever their names. They read texts
+of any length whole, treat repeated rows alike, and pass an empty table on as an empty table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +11,8 @@ from zonepulse.llm.decontamination import drop_contaminated
 from zonepulse.llm.jaccard import drop_near_duplicates
 from zonepulse.llm.language import fit_profiles
 from zonepulse.llm.lines import drop_repeated_lines
-from zonepulse.llm.packing import pack_sequences
-from zonepulse.llm.queries import read_table, with_checksums
-from zonepulse.llm.tables import keep, sparing_columns
+from zonepulse.llm.packing import pack_sequences, sequence_pieces
+from zonepulse.llm.tables import keep, read_table, sparing_columns
 
 # Below this score, hardly any of a text's frequent letter sequences belongs to a known language.
 MIN_LANGUAGE_SCORE = 0.05
@@ -31,9 +34,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts and update `n_chars`. Every row stays, even if nothing is left of it."""
-    return sparing_columns(docs, ["doc_id", "text"], drop_repeated_lines).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    cleaned = sparing_columns(docs, ["doc_id", "text"], drop_repeated_lines)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, blank ones too, into sequences of 2,048 tokens: one row per piece, with its token ids."""
-    return with_checksums(pack_sequences(docs))
+    return sequence_pieces(pack_sequences(docs))
 
 
 STAGES = [
