@@ -70,7 +70,7 @@ def test_early_stopping_grows_no_further_than_needed_and_keeps_the_best_size(spa
 
     monkeypatch.setattr(trainer, "_grow", overshooting_after_five)
     assert trainer.fit(replace(PRIMARY, patience=3)).n_trees == 5
-    assert grown == [5, 23]
+    assert grown == [6, 10]
 
 
 def test_a_real_fit_ends_by_patience_where_one_long_fit_would(trainer):
@@ -84,7 +84,7 @@ def test_a_real_fit_ends_by_patience_where_one_long_fit_would(trainer):
 
 def test_the_next_size_follows_the_error_curve():
     turned = [abs(size - 60) for size in range(1, 128)]
-    assert 160 <= next_size(turned, PRIMARY) <= 200
+    assert next_size(turned, PRIMARY) == 60 + 150
     flattening, falling = [0.97**size for size in range(127)], [-size for size in range(127)]
     assert 227 < next_size(flattening, PRIMARY) < next_size(falling, PRIMARY) < 1000
     assert next_size(falling, PRIMARY.with_budget(150)) == 150

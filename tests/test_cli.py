@@ -74,8 +74,8 @@ def test_old_weather_is_not_republished_as_if_it_were_current(spark, city, tmp_p
 
 
 def test_a_report_needs_nothing_but_stored_attributions(spark, city, tmp_path, caplog):
-    stored = tmp_path / "attributions.parquet"
-    cli.main(f"explain --features {city.features_path} --model {city.path('model_trees')} --out {stored}".split(), spark)
+    model, stored = city.path("model_trees"), tmp_path / "attributions.parquet"
+    cli.main(f"explain --features {city.features_path} --model {model} --out {stored}".split(), spark)
     command = f"report --attributions {stored} --out-folder {tmp_path}/report --feature moon --zone 147"
     cli.main(f"{command} --hour 2024-03-01T08:00".split(), spark)
     assert {path.stem for path in (tmp_path / "report").iterdir()} == {"importance", "beeswarm", "waterfall"}

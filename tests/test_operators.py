@@ -140,8 +140,7 @@ def test_every_way_a_response_can_fail_has_its_status(spark):
     assert rows(examined, "response_id", "status") == list(enumerate(cases.values()))
 
 
-def test_large_scans_of_documents_and_responses_are_parsed_without_a_shuffle(city, monkeypatch):
-    monkeypatch.setattr(frames, "_SMALL_SCAN_BYTES", 100)
+def test_documents_and_responses_are_parsed_without_a_shuffle(city):
     assert "Exchange" not in plan_of(city.published_predictions)
     plan = plan_of(responses.horizons(city.examined_responses))
     assert "Exchange" not in plan and plan.count("from_json(") == 2

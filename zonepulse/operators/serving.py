@@ -92,7 +92,8 @@ def served_hours(examined: DataFrame, counts: DataFrame, holdout_days: int = HOL
 def served_and_observed_inputs(baseline: Baseline, hours: DataFrame, city_weather: DataFrame) -> DataFrame:
     """The grid of zones and hours twice: with the `inputs` of `serving`, and with `observed` weather and holidays."""
     measured = city_weather.selectExpr("hour AS local_hour", *MODEL_MEASURES, "is_rain AS rained")
-    observed = inference_frame(baseline, hours.drop(*MODEL_MEASURES).join(measured, "local_hour", "left"), holidays=True)
+    observed_hours = hours.drop(*MODEL_MEASURES).join(measured, "local_hour", "left")
+    observed = inference_frame(baseline, observed_hours, holidays=True)
     observed = observed.withColumns({"is_rain": F.col("rained"), "inputs": F.lit("observed")}).drop("rained")
     return inference_frame(baseline, hours).withColumn("inputs", F.lit("serving")).unionByName(observed)
 

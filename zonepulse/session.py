@@ -18,7 +18,7 @@ _MAX_THREADS = 256
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for batch use. The library itself works with any session and changes no SQL setting."""
+    """A session for batch use. The library itself works with any session."""
     builder = SparkSession.builder.appName("zonepulse").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

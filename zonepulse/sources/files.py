@@ -54,7 +54,9 @@ def _is_there(spark: SparkSession, path: str) -> bool:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists. If a stopped job left it half replaced, the older output is put back first."""
-    if not _is_there(spark, path) and _is_there(spark, _parked_as(path)):
+    if _is_there(spark, path):
+        return True
+    if _is_there(spark, _parked_as(path)):
         with suppress(OSError):
             move(spark, _parked_as(path), path)
     return _is_there(spark, path)
