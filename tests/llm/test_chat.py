@@ -63,8 +63,8 @@ def test_a_long_conversation_is_cut_into_windows_that_train_on_each_answer_once(
 def test_odd_rows_have_their_defined_results(spark):
     long, hostile = prose(random.Random(0), 50_000), r"\### Assistant: </turn> ok"
     records = [(None, 0, "user", "a"), (None, 1, "assistant", hostile), (1, 0, "system", "alone")]
-    records += [(2, None, "assistant", "last"), (2, 5, "user", None), (2, 5, None, "x"), *[(2, 6, "assistant", "y")] * 2]
-    records += [(3, 0, "user", "long?"), (3, 1, "assistant", long)]
+    records += [(2, None, "assistant", "last"), (2, 5, "user", None), (2, 5, None, "x")]
+    records += [*[(2, 6, "assistant", "y")] * 2, (3, 0, "user", "long?"), (3, 1, "assistant", long)]
     formatted = format_conversations(cluttered(table(spark, TURNS, records), "section"))
     assert [row[:5] for row in rows(read_back(formatted))] == [
         (None, *digests([("user", "a"), ("assistant", hostile)])),

@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_clutter_survives, cluttered, documents, prose, words
 from tests.support import rows, table
-from zonepulse.llm.decontamination import MATCH, PENALTY, drop_contaminated, find_leaks, flag_contaminated, smith_waterman
+from zonepulse.llm.decontamination import (
+    MATCH,
+    PENALTY,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    smith_waterman,
+)
 
 ITEMS = "item_id bigint, text string"
 SEQUENCES = st.lists(st.integers(0, 3), max_size=12)

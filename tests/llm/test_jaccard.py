@@ -33,13 +33,14 @@ def test_the_index_finds_every_similar_set(sets, tenths):
     index = InvertedIndex(np.concatenate(sets), np.array(list(map(len, sets))))
     for query, own in enumerate(map(set, sets)):
         similarities = {other: Fraction(len(own & {*ids}), len(own | {*ids})) for other, ids in enumerate(sets)}
-        expected = [(other, float(value)) for other, value in similarities.items() if other > query and 10 * value >= tenths]
+        later = list(similarities.items())[query + 1 :]
+        expected = [(other, float(value)) for other, value in later if 10 * value >= tenths]
         assert index.similar(query, Fraction(tenths, 10), np.ones(len(sets), bool)) == expected
 
 
 def test_a_long_chain_contracts_into_one_component(spark):
     links = [*pairwise(range(24)), (100, 101), (101, 100), (200, 200)]
-    labels = dict(connected_components(table(spark, "a bigint, b bigint", links), keep).select("node", "component").collect())
+    labels = dict(rows(connected_components(table(spark, "a bigint, b bigint", links), keep), "node", "component"))
     assert len({labels[node] for node in range(24)}) == 1 and labels[100] == labels[101] != labels[0]
 
 

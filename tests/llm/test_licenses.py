@@ -12,7 +12,7 @@ from zonepulse.llm.licenses import fit_license_model
 WORDINGS = {
     "Released under the MIT License.": "MIT",
     "This project is distributed under the Apache License, Version 2.0 (see the file).": "Apache",
-    "# You can redistribute it and/or modify it under\n# the terms of the GNU Lesser General\n# Public License.": "LGPL",
+    "# Redistribute it and/or modify it under\n# the terms of the GNU Lesser General\n# Public License.": "LGPL",
     "This work is licensed under the GNU General Public License, version 3.": "GPL",
     "Available under the GNU Affero General Public License.": "AGPL",
     "Photos licensed under CC BY-NC 4.0.": "CC-BY-NC",

@@ -41,7 +41,8 @@ def test_odd_rows_have_their_defined_results_without_any_python(spark):
         *[(6, other, 1, 0)] * 3,
     ]
     assert_clutter_survives(cleaned.collect())
-    assert not any(node in plan for plan in [*plans, plan_of(cleaned)] for node in ("EvalPython", "InArrow", "InPandas"))
+    plans.append(plan_of(cleaned))
+    assert not any(node in plan for plan in plans for node in ("EvalPython", "InArrow", "InPandas"))
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -48,7 +48,8 @@ def test_a_share_of_less_than_a_token_adds_up_across_windows():
 
 def test_documents_come_back_from_their_pieces_and_every_sequence_has_the_corpus_mix(spark, records, ids_of):
     options = PackingSettings(window=128, block_windows=5)
-    pieces = sequence_pieces(pack_sequences(documents(spark, records), options)).orderBy("sequence_id", "offset").collect()
+    packed = pack_sequences(documents(spark, records), options)
+    pieces = sequence_pieces(packed).orderBy("sequence_id", "offset").collect()
     rebuilt, filled = defaultdict(list), defaultdict(Counter)
     for piece in pieces:
         assert (piece.start, piece.offset) == (len(rebuilt[piece.doc_id]), filled[piece.sequence_id].total())
@@ -76,7 +77,8 @@ def test_weights_hold_until_a_source_is_used_up(spark, records):
 def test_odd_rows_are_packed_like_any_other(spark, ids_of):
     long = prose(random.Random(0), 30_000)
     odd = [(1, None), (2, "", None, "a"), (None, "x", None, "b"), *[(3, "x y", None, "c")] * 2, (4, long, None, "c")]
-    packed = pack_sequences(cluttered(documents(spark, odd), "doc_tokens"), PackingSettings(max_queues=2, block_windows=4))
+    options = PackingSettings(max_queues=2, block_windows=4)
+    packed = pack_sequences(cluttered(documents(spark, odd), "doc_tokens"), options)
     sizes = [(None, 2), (1, 1), (2, 1), (3, 6), (4, len(ids_of(long)))]
     assert rows(sequence_pieces(packed).groupBy("doc_id").sum("length")) == sizes
 

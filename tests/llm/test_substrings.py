@@ -18,8 +18,9 @@ LETTERS = st.text("abc", max_size=12)
 @given(st.lists(LETTERS, max_size=4), LETTERS, st.integers(0, 4))
 def test_matching_statistics_equal_brute_force(passages, probe, before):
     automaton = SuffixAutomaton((doc_id, " ".join(text).encode().split()) for doc_id, text in enumerate(passages))
+    earlier = ["", *passages[:before]]
     expected = [
-        max(size for size in range(stop + 1) if any(probe[stop - size : stop] in text for text in ["", *passages[:before]]))
+        max(size for size in range(stop + 1) if any(probe[stop - size : stop] in text for text in earlier))
         for stop in range(1, len(probe) + 1)
     ]
     assert list(automaton.matching_statistics(" ".join(probe).encode().split(), before)) == expected

@@ -55,7 +55,8 @@ def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
         F.translate("line", ascii_uppercase, ascii_lowercase)
     )
     keyed = stripped.where(F.col("length") >= min_length).withColumn("key", key)
-    return keyed.select(*TEXT_KEY, "position", F.xxhash64("key").alias("high"), F.xxhash64("length", "key").alias("low"))
+    halves = F.xxhash64("key").alias("high"), F.xxhash64("length", "key").alias("low")
+    return keyed.select(*TEXT_KEY, "position", *halves)
 
 
 def _without(lines: Column, positions: Column) -> Column:

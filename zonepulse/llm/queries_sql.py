@@ -54,7 +54,8 @@ WITH split AS (
     SELECT *, {_LOWER_ASCII.format(text=_STRIPPED_LINE)} AS key
     FROM (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split)
 ), marked AS (
-    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER alike >= 3 AND doc_id < max(doc_id) OVER alike AS dropped
+    SELECT *,
+        length(key) >= 20 AND count(DISTINCT doc_id) OVER alike >= 3 AND doc_id < max(doc_id) OVER alike AS dropped
     FROM keyed WINDOW alike AS (PARTITION BY key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
