@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -51,9 +51,19 @@ def test_ids_equal_those_of_the_tokenizer_itself(name):
 
     @settings(deadline=None, max_examples=400)
     @given(TEXTS)
+    @example(["ends with a blank line\n\n", "next"])
     def compare(texts):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
 
     compare()
+
+
+def test_ids_stay_the_same_when_the_memory_of_words_starts_afresh(monkeypatch):
+    texts = [pa.array([f"word{number} and the rest.\n" * number + "x" * number**2]) for number in range(30)]
+    roomy, cramped = TextEncoder(), TextEncoder()
+    expected = [roomy.encode(text)[0].tolist() for text in texts]
+    monkeypatch.setattr("zonepulse.llm.tokenizing._MEMO_BYTES", 200)
+    monkeypatch.setattr("zonepulse.llm.tokenizing._MEMO_SLOTS", 4)
+    assert [cramped.encode(text)[0].tolist() for text in texts] == expected

@@ -32,7 +32,7 @@ _WINDOW = """conv_id bigint, first_turn bigint, n_repeated_turns int, text strin
 _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint, n_windows bigint"""
 
-_ENCODED_AT_ONCE = 2 * 2**20
+_ENCODED_AT_ONCE = 2**20
 _ROWS_AT_ONCE = 256
 
 

@@ -26,13 +26,13 @@ from zonepulse.llm.tasks import (
     to_batch,
     transposed,
 )
-from zonepulse.llm.text import bounds_of, lists, ranges
+from zonepulse.llm.text import binaries, bounds_of, lists, utf8
 from zonepulse.llm.tokenizing import TextEncoder
 
 _DOCUMENT = "doc_id bigint, source string, doc_tokens bigint"
 _PIECE = f"{_DOCUMENT}, start bigint, length bigint, offset bigint"
 
-_ENCODED_AT_ONCE = 4 * 2**20
+_ENCODED_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def pack_sequences(
     packed like any other. Other columns are ignored, and an empty table gives no sequence.
     """
     encoder = TextEncoder(tokenizer_path)
-    id_type = np.min_scalar_type(max(encoder.n_ids - 1, settings.end_id))
+    id_type = np.promote_types(encoder.id_type, np.min_scalar_type(settings.end_id))
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "string(text) AS text")
     queued, sources = _into_queues(rows, settings)
     tokenized = _tokenized(queued, encoder, settings.end_id, id_type)
@@ -124,19 +124,13 @@ def _whole_weights(weights: Mapping[str, float], sources: list[str]) -> dict[int
     return {queue: int(weight * scale) for queue, weight in enumerate(exact)}
 
 
-def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Cut an array into consecutive strings of its raw bytes."""
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 def _tokenized(queued: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> DataFrame:
     shared = share(queued.sparkSession, encoder)
 
     def encode(rows: pa.RecordBatch) -> Columns:
         ids, bounds = shared.value.encode(rows["text"])
-        ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
-        return dict(zip(rows.column_names, rows.columns), doc_tokens=np.diff(bounds), ids=_binaries(ids, bounds))
+        ids, bounds = np.insert(ids.astype(id_type, copy=False), bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return dict(zip(rows.column_names, rows.columns), doc_tokens=np.diff(bounds), ids=binaries(ids, bounds))
 
     return map_texts(queued, encode, f"{_DOCUMENT}, queue int, bucket bigint, lot bigint, ids binary", _ENCODED_AT_ONCE)
 
@@ -175,10 +169,10 @@ def _fill(fragments: pa.RecordBatch, mixture: Mixture, settings: PackingSettings
     fragments = fragments.sort_by([("turn", "ascending"), ("position", "ascending")])
     first = fragments["block"][0].as_py() * settings.block_windows
     taken = np.array(list(mixture.fill(first, first + settings.block_windows)))
-    stored = fragments["ids"].to_pylist()
+    stored, byte_bounds = utf8(fragments["ids"])
 
     # With the queues laid end to end, a piece starts wherever a fragment or a queue's turn does.
-    fragment_bounds = bounds_of(list(map(len, stored))) // id_type.itemsize
+    fragment_bounds = byte_bounds // id_type.itemsize
     turn_bounds = bounds_of(taken.T.ravel())
     cuts = np.union1d(fragment_bounds, turn_bounds)
     turn = np.searchsorted(turn_bounds, cuts[:-1], "right") - 1
@@ -196,10 +190,11 @@ def _fill(fragments: pa.RecordBatch, mixture: Mixture, settings: PackingSettings
     sizes = taken.sum(axis=1)
     padded = np.where(np.bitwise_count(sizes) == 1, sizes, settings.window)
     ids = np.full(padded.sum(), settings.pad_id, "<u4")
-    ids[: sizes.sum()] = np.frombuffer(b"".join(stored), id_type)[ranges(origins, lengths)]
+    in_order, _ = utf8(binaries(np.frombuffer(stored, id_type), cuts).take(order))
+    ids[: sizes.sum()] = np.frombuffer(in_order, id_type)
     return {
         "sequence_id": first + np.arange(len(taken)),
         "n_tokens": sizes,
-        "token_ids": _binaries(ids, bounds_of(padded)),
+        "token_ids": binaries(ids, bounds_of(padded)),
         "pieces": lists(pa.record_batch(pieces).to_struct_array(), np.searchsorted(targets, bounds_of(sizes))),
     }

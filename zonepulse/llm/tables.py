@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,11 @@ TEXT_KEY = ["doc_id", "text_hash"]
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written: drop the shuffle files behind it as soon as it is done, and hand Python small batches.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,14 +29,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows and read them back. Spark drops the shuffle files behind them at once, since nothing needs them."""
+    """Write rows and read them back. The session's settings are afterwards as they were."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    with ExitStack() as restore:
+        for name, value in _WRITE_SETTINGS.items():
+            if (before := spark.conf.get(name)) != value:
+                restore.callback(spark.conf.set, name, before)
+                spark.conf.set(name, value)
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

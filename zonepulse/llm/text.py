@@ -78,6 +78,12 @@ def lists(values, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Cut an array into consecutive strings of its raw bytes, without copying it."""
+    buffers = [None, pa.py_buffer(bounds if values.itemsize == 1 else bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 class Words(NamedTuple):
     """Word `i` is `data[starts[i]:stops[i]]`, and text `t` holds the words from `bounds[t]` to `bounds[t + 1]`."""
 

@@ -1,28 +1,35 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
+import codecs
 import json
+import mmap
 import os
-from itertools import batched
+from collections.abc import Callable
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from zonepulse.llm.text import Words, bounds_of, ranges, utf8
+from zonepulse.llm.text import Words, binaries, bounds_of, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_WORDS_PER_CALL = 256
-
 # A process remembers the ids of so many bytes of distinct words, and then starts afresh.
-_MEMO_BYTES = 24 * 2**20
+_MEMO_BYTES = 2**25
 _MEMO_SLOTS = 2**23
 
 # What a byte tells about its character. In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
 _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 _IS_VISIBLE = bytes(byte > ord(" ") and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
+# A byte-level vocabulary spells a byte as itself if that is printable, and the others as the characters from 256 on.
+_STAND_INS = map(chr, count(256))
+_BYTE_SPELLINGS = "".join(
+    letter if letter.isprintable() and letter != " " else next(_STAND_INS) for letter in map(chr, range(256))
+)
+
 
 class TextEncoder:
     """A tokenizer that adds no special tokens, and reads their spellings in a text as ordinary text.
@@ -34,67 +41,93 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        vocabulary = self._tokenizer.get_vocab()
-        self.n_ids = max(vocabulary.values()) + 1
-        self._token_bytes = self._memo = None
-        if _is_plain_byte_level(json.loads(self._tokenizer.to_str())):
-            self._token_bytes = np.zeros(self.n_ids, np.int64)
-            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._is_by_word = _is_plain_byte_level(json.loads(self._tokenizer.to_str()))
+        self._memo = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the bounds between texts. A null text is empty.
 
         A byte-level tokenizer starts afresh with every word, so it is only shown the words that are new.
         """
-        if self._token_bytes is None:
-            return self._encode_each([[text] for text in texts.fill_null("").to_pylist()])
         data, text_bounds = utf8(texts)
-        cuts = _word_cuts(data, text_bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        if self._memo is None or self._memo.words.nbytes > _MEMO_BYTES:
-            self._memo = _Memo()
-        entries, word = self._memo.look_up(words.dictionary, self._encode_words), words.indices.to_numpy()
-        starts = self._memo.bounds[entries]
-        sizes = (self._memo.bounds[entries + 1] - starts)[word]
-        return self._memo.ids[ranges(starts[word], sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-
-    def _encode_each(self, calls: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each list of strings, which are encoded apart from each other."""
-        # A task has one core. The other setting is lost when a tokenizer is pickled.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if self._is_by_word:
+            cuts = _word_cuts(data, text_bounds)
+            words = binaries(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
+            if self._memo is None or self._memo.room < words.dictionary.nbytes:
+                self._memo = _Memo(max(_MEMO_BYTES, words.dictionary.nbytes), self.id_type.itemsize)
+            ids, bounds = utf8(self._memo.look_up(words.dictionary, self._encode_words).take(words.indices))
+            bounds = bounds[np.searchsorted(cuts, text_bounds)]
+        else:
+            each = [self._ids_of(data[start:stop]) for start, stop in pairwise(text_bounds)]
+            ids, bounds = utf8(self._packed(each))
+        return np.frombuffer(ids, self.id_type), bounds // self.id_type.itemsize
+
+    def _ids_of(self, text: bytes) -> list[int]:
+        # This setting is lost when a tokenizer is pickled.
         self._tokenizer.encode_special_tokens = True
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        ids = [np.array(self._tokenizer.encode_batch_fast([call], **options)[0].ids, np.int32) for call in calls]
-        return np.concatenate([np.empty(0, np.int32), *ids]), bounds_of(list(map(len, ids)))
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    def _packed(self, each: list[list[int]]) -> pa.Array:
+        ids = pa.array(each, pa.large_list(pa.from_numpy_dtype(self.id_type)))
+        return binaries(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word of letters alone needs no splitting, and goes straight to the tokenizer's merges."""
+        data, bounds = utf8(words)
+        spelled, _ = codecs.charmap_decode(data, "strict", _BYTE_SPELLINGS)
+        are_plain = pc.match_substring_regex(words.cast(pa.large_string()), r"\A ?\pL+\z").to_numpy(False).tolist()
+        merge = self._tokenizer.model.tokenize
+        each = [
+            [token.id for token in merge(spelled[start:stop])] if is_plain else self._ids_of(data[start:stop])
+            for (start, stop), is_plain in zip(pairwise(bounds.tolist()), are_plain)
+        ]
+        return self._packed(each)
+
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call, and part their ids again by length in bytes."""
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        ids, _ = self._encode_each(list(map(list, batched(spelled, _WORDS_PER_CALL))))
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(words)))
+class _Shelf:
+    """Byte strings that are only ever added to, after an empty one. Only the filled part takes memory."""
+
+    def __init__(self, n_strings: int, n_bytes: int):
+        self._data, self._bounds, self._size = _untouched(n_bytes, np.uint8), _untouched(n_strings + 2, np.int64), 1
+
+    @property
+    def strings(self) -> pa.Array:
+        return binaries(self._data, self._bounds[: self._size + 1])
+
+    def extend(self, strings: pa.Array) -> None:
+        data, bounds = utf8(strings)
+        end = self._bounds[self._size]
+        self._data[end : end + len(data)] = np.frombuffer(data, np.uint8)
+        self._bounds[self._size : self._size + len(bounds)] = end + bounds
+        self._size += len(strings)
 
 
 class _Memo:
     """Words with their ids. A hash leads to the last word that had it, and the spelling decides."""
 
-    def __init__(self):
-        self.words, self.ids, self.bounds = pa.array([""], pa.large_string()), np.empty(0, np.int32), bounds_of([0])
-        self._entries = np.zeros(_MEMO_SLOTS, np.int32)
+    def __init__(self, n_bytes: int, id_bytes: int):
+        self.room = n_bytes
+        self._words, self._ids = _Shelf(n_bytes, n_bytes), _Shelf(n_bytes, n_bytes * id_bytes)
+        self._entries = _untouched(_MEMO_SLOTS, np.int32)
 
-    def look_up(self, words: pa.Array, encode) -> np.ndarray:
-        """The entry of each word, after encoding and adding those that are missing."""
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word as raw bytes, after encoding and adding the words that are missing."""
         data, bounds = utf8(words)
-        slots = Words(data, bounds[:-1], bounds[1:], bounds_of([len(words)])).hashes() & _MEMO_SLOTS - 1
-        entries = self._entries[slots]
-        missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
-        entries[missing] = self._entries[slots[missing]] = len(self.words) + np.arange(len(missing))
+        slots = Words(data, bounds[:-1], bounds[1:], bounds_of([len(words)])).hashes() & len(self._entries) - 1
+        entries, known = self._entries[slots], self._words.strings
+        missing = np.flatnonzero(pc.not_equal(known.take(entries), words))
+        entries[missing] = self._entries[slots[missing]] = len(known) + np.arange(len(missing))
         new_words = words.take(missing)
-        ids, id_bounds = encode(new_words)
-        self.words = pa.concat_arrays([self.words, new_words])
-        self.bounds = np.append(self.bounds, len(self.ids) + id_bounds[1:])
-        self.ids = np.append(self.ids, ids)
-        return entries
+        self._words.extend(new_words)
+        self._ids.extend(encode(new_words))
+        self.room -= np.diff(bounds)[missing].sum()
+        return self._ids.strings.take(entries)
+
+
+def _untouched(size: int, data_type: type) -> np.ndarray:
+    """Zeros that are given memory page by page as they are used. NumPy would ask for huge pages."""
+    return np.frombuffer(mmap.mmap(-1, size * np.dtype(data_type).itemsize, access=mmap.ACCESS_COPY), data_type)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -113,10 +146,12 @@ def _word_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern starts a word, whatever lies further off.
 
     These are the bounds of texts, the ASCII character that ends a run of letters or digits, a space before a visible
-    character, and both sides of a line break before one.
+    character of the same text, and both sides of a line break before one.
     """
     codes = np.frombuffer(data, np.uint8)
-    alphanumeric, visible = (np.frombuffer(data.translate(table), bool) for table in (_IS_ALPHANUMERIC, _IS_VISIBLE))
+    alphanumeric = np.frombuffer(data.translate(_IS_ALPHANUMERIC), bool)
+    visible = np.frombuffer(data.translate(_IS_VISIBLE), bool).copy()
+    visible[text_bounds[text_bounds < len(codes)]] = False
     is_break = (codes[:-1] == ord("\n")) & visible[1:]
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[1:-1] = is_break | (alphanumeric[:-1] & ~alphanumeric[1:] & (codes[1:] < 128))
