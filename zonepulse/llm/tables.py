@@ -76,7 +76,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, value: ColumnOrName) -> tuple[DataFrame, str]:
     """Give each document the `value` filed under its `TEXT_KEY`, or null. Also returns the new column's name."""
     own_hash, doc_id, text_hash, name = (free_name(docs, name) for name in ("hash", "found_id", "found_hash", "found"))
-    filed = findings.select(*TEXT_KEY, value).toDF(doc_id, text_hash, name)
+    # Findings grow with the corpus, and compress so well that their files are no guide to a broadcast. Hashing them
+    # partition by partition also saves sorting the texts.
+    filed = findings.select(*TEXT_KEY, value).toDF(doc_id, text_hash, name).hint("shuffle_hash")
     own_id, hashed = _text_key()
     is_same_text = own_id.eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
     return docs.withColumn(own_hash, hashed).join(filed, is_same_text, "left").drop(own_hash, doc_id, text_hash), name
