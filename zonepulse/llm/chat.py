@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tables import with_prefix_sum
-from zonepulse.llm.tasks import arrow_schema, share, text_slices
+from zonepulse.llm.tasks import arrow_schema, share, text_slices, use_small_batches
 from zonepulse.llm.tokenizing import TextEncoder
 
 # A turn is written as `<turn>role\ntext</turn>\n`. Inside roles and texts, control strings are spelled otherwise.
@@ -90,6 +90,7 @@ def format_conversations(
     Turns without a number come last, equal numbers are ordered by role and text, and a repeated row is a further
     turn. Rows without an id form one conversation. Other columns are ignored, and an empty table gives no window.
     """
+    use_small_batches(turns.sparkSession)
     encoder = share(turns.sparkSession, TextEncoder(tokenizer_path))
     result = arrow_schema(_WINDOW)
 
@@ -185,7 +186,7 @@ def _window(turns: list[_Turn], first_new: int, budget: int) -> dict:
         "n_repeated_turns": sum(turn.position < first_new for turn in turns),
         "text": "".join(parts),
         "loss_spans": [(bounds[index], bounds[index + 1]) for index, chosen in enumerate(in_loss) if chosen],
-        "token_ids": np.concatenate(ids),
+        "token_ids": np.concatenate(ids).astype(np.int32),
         "loss_mask": np.repeat(in_loss, list(map(len, ids))),
         "over_budget": sum(map(len, ids)) > budget,
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.llm.learning import cross_entropy_gradient, descend, fit_temperature, softmax
 from zonepulse.llm.tables import keyed_texts
-from zonepulse.llm.tasks import annotate, arrow_schema, share, text_slices, to_batch
+from zonepulse.llm.tasks import annotate, arrow_schema, share, text_slices, to_batch, use_small_batches
 from zonepulse.llm.text import WORDS_AND_SYMBOLS, Words, lists, split_words
 from zonepulse.operators.frames import sample_rows
 
@@ -128,6 +128,7 @@ def fit_word_vectors(docs: DataFrame, settings: QualitySettings = QualitySetting
         used = np.flatnonzero(sums.any(axis=1))
         yield to_batch({"slot": used} | dict(zip(names, sums[used].T)), result)
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(add_up, schema)
     totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     context, own = np.zeros((2, settings.slots, settings.dimensions))

@@ -17,11 +17,7 @@ TEXT_KEY = ["doc_id", "text_hash"]
 
 Stage = Callable[[DataFrame], DataFrame]
 
-# While a table is written: drop the shuffle files behind it as soon as it is done, and hand Python small batches.
-_WRITE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,13 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows and read them back. The session's settings are afterwards as they were."""
+    """Write rows and read them back. Spark drops the shuffle files behind them at once, since nothing needs them."""
     spark = rows.sparkSession
     with ExitStack() as restore:
-        for name, value in _WRITE_SETTINGS.items():
-            if (before := spark.conf.get(name)) != value:
-                restore.callback(spark.conf.set, name, before)
-                spark.conf.set(name, value)
+        if spark.conf.get(_RELEASE_SHUFFLES) != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+            restore.callback(spark.conf.set, _RELEASE_SHUFFLES, "false")
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

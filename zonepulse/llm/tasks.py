@@ -20,6 +20,18 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 2**19
 SLICE_ROWS = 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 2 MiB at a time, unless the session has its own limit.
+
+    The default of 64 MiB is copied several times outside the heap, which would take most of an executor's overhead.
+    Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -64,6 +76,7 @@ def map_texts(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Replace each slice of a table with a `text` column by any number of rows."""
+    use_small_batches(rows.sparkSession)
     result = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +99,7 @@ def map_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.RecordBatc
 
 def annotate(docs: DataFrame, kernel: Callable[..., Columns], schema: str, *others: str) -> DataFrame:
     """Add the columns that `kernel(texts, *others)` computes row by row, in place of any with the same names."""
+    use_small_batches(docs.sparkSession)
     result = arrow_schema(schema)
 
     def run(*columns: pa.Array) -> pa.Array:
