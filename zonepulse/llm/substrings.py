@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from zonepulse.llm.automaton import SuffixAutomaton
@@ -23,6 +23,7 @@ from zonepulse.llm.tables import (
     keyed_texts,
     part_of,
     parts_for,
+    sift,
     with_findings,
     workspace,
 )
@@ -47,7 +48,7 @@ def remove_repeated_spans(
     min_words: int = 50,
     separator: str | None = None,
     shard_words: int = 50_000,
-    broadcast_bytes: int = 32 * 2**20,
+    broadcast_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """Remove every run of at least `min_words` words that also occurs in a document with a smaller `doc_id`.
 
@@ -57,8 +58,8 @@ def remove_repeated_spans(
     `n_words` (before cleaning), `n_removed` and `removed_spans` (half-open word positions), which replace columns of
     those names.
 
-    Shards hold about `shard_words` words. Their automata are broadcast if together they are within
-    `broadcast_bytes`; otherwise each travels to the tasks that need it. The result is the same.
+    Shards hold about `shard_words` words. An automaton's size is linear in its text, so the automata are broadcast if
+    all shards hold at most `broadcast_bytes`. Beyond that, each shard goes only to the tasks that need it.
 
     A null text has no words and stays null. Rows that share a `doc_id` do not affect each other, and a row without
     an id is neither earlier nor later than any other. Texts of any length are read whole, and an empty table gives
@@ -96,7 +97,8 @@ def _routed_passages(texts: DataFrame, min_words: int, stage: Stage) -> DataFram
         F.collect_set(F.when(F.isnotnull("source"), route)).alias("routes"),
         F.collect_set(F.when(is_open, F.struct("start", "stop"))).alias("open_segments"),
     )
-    suspects = stage(texts.join(stage(listed), TEXT_KEY))
+    listed = stage(listed)
+    suspects = stage(sift(texts, listed)[0].join(listed, TEXT_KEY))
 
     undecided = suspects.where(F.size("open_segments") > 0).drop("routes")
     windows = stage(map_texts(undecided, partial(_windows, min_words=min_words), f"{_SPAN}, content bigint"))
@@ -170,43 +172,58 @@ def _matched_spans(
     """Build an automaton per shard of source passages, and stream the later passages through their shards."""
     is_source = F.col("doc_id") == F.col("source")
     n_words = F.sum(F.col("stop") - F.col("start"))
-    (n_shards,) = passages.where(is_source).agg(parts_for(n_words, shard_words)).first()
+    n_shards, n_bytes = passages.where(is_source).agg(parts_for(n_words, shard_words), F.sum(F.length("text"))).first()
     sharded = passages.withColumn("shard", part_of(F.lit(n_shards), "source"))
-    automata = stage(map_groups(sharded.where(is_source), ["shard"], _compile, "shard bigint, size int, states binary"))
-    probes = sharded.where(~is_source)
+    sources, probes = sharded.where(is_source), sharded.where(~is_source)
+    if (n_bytes or 0) <= broadcast_bytes:
+        return _match_everywhere(probes, _spread(sources, "shard"), min_words)
+    lanes = stage(probes.groupBy("shard").agg(parts_for(n_words, 4 * shard_words).alias("n_lanes")))
+    return _match_in_lanes(probes, sources, lanes, min_words)
 
-    if (automata.agg(F.sum("size")).first()[0] or 0) <= broadcast_bytes:
-        everywhere = passages.sparkSession.sparkContext.broadcast(dict(automata.select("shard", "states").collect()))
-        result = arrow_schema(_SPAN)
 
-        def stream(batches):
-            automaton_of = lru_cache(1)(lambda shard: cloudpickle.loads(everywhere.value[shard]))
-            return (to_batch(_match(batch, automaton_of, min_words), result) for batch in batches)
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle without merging small partitions, since an automaton costs far more per byte than Spark assumes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
-        return probes.sortWithinPartitions("shard").mapInArrow(stream, _SPAN)
 
-    lanes = stage(probes.groupBy("shard").agg(parts_for(n_words, 4 * shard_words).alias("n_lanes")))
-    return _match_in_lanes(probes, automata, lanes, min_words)
+def _match_everywhere(probes: DataFrame, sources: DataFrame, min_words: int) -> DataFrame:
+    """Have tasks build the automata, broadcast them, and stream the passages through them where they lie."""
+
+    def compiled(shard: pa.RecordBatch) -> Columns:
+        return {"shard": shard["shard"][:1], "states": [cloudpickle.dumps(_automaton(shard))]}
+
+    automata = dict(map_groups(sources, ["shard"], compiled, "shard bigint, states binary").collect())
+    everywhere = probes.sparkSession.sparkContext.broadcast(automata)
+    result = arrow_schema(_SPAN)
+
+    def stream(batches):
+        automaton_of = lru_cache(1)(lambda shard: cloudpickle.loads(everywhere.value[shard]))
+        return (to_batch(_match(batch, automaton_of, min_words), result) for batch in batches)
 
+    return probes.sortWithinPartitions("shard").mapInArrow(stream, _SPAN)
 
-def _match_in_lanes(probes: DataFrame, automata: DataFrame, lanes: DataFrame, min_words: int) -> DataFrame:
-    """Deal a shard's visitors into lanes of bounded size, each with its own copy of the automaton."""
+
+def _match_in_lanes(probes: DataFrame, sources: DataFrame, lanes: DataFrame, min_words: int) -> DataFrame:
+    """Deal a shard's visitors into lanes of bounded size, each with its own copy of the shard."""
     dealt = probes.join(lanes, "shard").withColumn("lane", part_of("n_lanes", "doc_id", "start"))
-    copies = automata.join(lanes, "shard").withColumn("lane", every_part(F.col("n_lanes")))
+    copies = sources.join(lanes, "shard").withColumn("lane", every_part(F.col("n_lanes")))
     result = arrow_schema(_SPAN)
 
+    def by_lane(rows: DataFrame) -> GroupedData:
+        # Both sides stem from one table, and fresh names keep Spark from confusing their columns.
+        own = rows.select(*(F.col(name).alias(name) for name in rows.columns))
+        return _spread(own, "shard", "lane").groupBy("shard", "lane")
+
     def stream(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-        automaton = cloudpickle.loads(shard["states"][0].as_py())
+        automaton = _automaton(single_batch(shard))
         return pa.Table.from_batches([to_batch(_match(single_batch(visitors), lambda _: automaton, min_words), result)])
 
-    by_lane = (side.drop("n_lanes").groupBy("shard", "lane") for side in (dealt, copies))
-    return next(by_lane).cogroup(next(by_lane)).applyInArrow(stream, _SPAN)
+    return by_lane(dealt).cogroup(by_lane(copies)).applyInArrow(stream, _SPAN)
 
 
-def _compile(sources: pa.RecordBatch) -> Columns:
-    passages = sorted(set(zip(sources["doc_id"].to_pylist(), sources["text"].to_pylist())))
-    states = cloudpickle.dumps(SuffixAutomaton((doc_id, text.split()) for doc_id, text in passages))
-    return {"shard": sources["shard"][:1], "size": [len(states)], "states": [states]}
+def _automaton(shard: pa.RecordBatch) -> SuffixAutomaton:
+    passages = sorted(set(zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist())))
+    return SuffixAutomaton((doc_id, text.split()) for doc_id, text in passages)
 
 
 def _match(probes: pa.RecordBatch, automaton_of, min_words: int) -> Columns:
