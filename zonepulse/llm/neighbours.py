@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with a permutation index (Amato and Savino, 2008)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tables import every_part, keep, part_of
-from zonepulse.llm.tasks import arrow_schema, share, single_batch, to_batch
-from zonepulse.llm.text import lists
+from zonepulse.llm.tasks import Columns, arrow_schema, share, single_batch, to_batch
+from zonepulse.llm.text import lists, run_starts
 from zonepulse.operators.frames import sample_rows
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -124,46 +124,55 @@ class InvertedFiles:
 
     def __init__(self, permutations: np.ndarray, n_pivots: int):
         self._n_vectors, self._depth = permutations.shape
-        self._leads = np.arange(self._depth, 0, -1, dtype=np.min_scalar_type(self._depth * (self._depth + 1)))
-        order = np.argsort(permutations.ravel(), stable=True)
-        vectors, leads = order // self._depth, self._leads[order % self._depth, None]
-        bounds = np.searchsorted(permutations.ravel()[order], np.arange(n_pivots + 1))
-        self._files = [(vectors[start:stop], leads[start:stop]) for start, stop in pairwise(bounds)]
+        self._lead_at = np.arange(self._depth, 0, -1, dtype=np.min_scalar_type(self._depth * (self._depth + 1)))
+        pivots = permutations.ravel().astype(np.min_scalar_type(n_pivots))
+        vectors, places = np.divmod(np.argsort(pivots, stable=True), self._depth)
+        self._sizes = np.bincount(pivots, minlength=n_pivots)
+        cuts = np.cumsum(self._sizes)
+        self._vectors = np.split(vectors.astype(np.min_scalar_type(self._n_vectors)), cuts)
+        self._leads = np.split(self._lead_at[places], cuts)
+
+    def footrule(self, permutation: list[int]) -> np.ndarray:
+        """For each vector, the sum of the differences to a query in the pivots' places. Unlisted pivots come last.
+
+        Two rankings start at the greatest distance, and every pivot in both takes off twice its smaller lead. So only
+        the files of the query's own pivots are read.
+        """
+        vectors = np.concatenate([self._vectors[pivot] for pivot in permutation], dtype=np.intp)
+        leads = np.concatenate([self._leads[pivot] for pivot in permutation])
+        common = np.zeros(self._n_vectors, leads.dtype)
+        np.add.at(common, vectors, np.minimum(leads, np.repeat(self._lead_at, self._sizes[permutation])))
+        return self._depth * (self._depth + 1) - 2 * common
 
-    def footrule(self, permutations: np.ndarray) -> np.ndarray:
-        """For each query and vector, the sum of the differences in the pivots' places. Unlisted pivots come last.
 
-        Two rankings start at the greatest distance, and every pivot in both takes off twice its smaller lead.
-        """
-        query_leads = np.zeros((len(self._files), len(permutations)), self._leads.dtype)
-        query_leads[permutations, np.arange(len(permutations))[:, None]] = self._leads
-        common = np.zeros((self._n_vectors, len(permutations)), self._leads.dtype)
-        for pivot in np.unique(permutations):
-            vectors, leads = self._files[pivot]
-            common[vectors] += np.minimum(leads, query_leads[pivot])
-        return self._depth * (self._depth + 1) - 2 * np.ascontiguousarray(common.T)
+def _among_least(values: np.ndarray, count: int) -> np.ndarray:
+    """Which values are among the `count` least, or tie with those."""
+    return values <= (np.partition(values, count - 1)[count - 1] if count < len(values) else np.inf)
 
 
-def _search_shard(shard: pa.RecordBatch, block: pa.RecordBatch, n_pivots: int, k: int, rerank_share: float):
+def _search_shard(
+    shard: pa.RecordBatch, block: pa.RecordBatch, n_pivots: int, k: int, rerank_share: float
+) -> Iterator[Columns]:
+    """The best `k` of a shard, which is sorted by id, for each query of a block."""
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], -1).astype(float)
     files, norms = InvertedFiles(_matrix(shard["permutation"], -1), n_pivots), _norms(vectors)
-    n_candidates = min(max(ceil(rerank_share * len(ids)), _MIN_CANDIDATES_PER_NEIGHBOUR * k), len(ids))
+    n_candidates = max(ceil(rerank_share * len(ids)), _MIN_CANDIDATES_PER_NEIGHBOUR * k)
 
-    def nearest(query_id: int, query: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(query_id: int, query: np.ndarray, permutation: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        distances = files.footrule(permutation)
         # The footrule tells of the angle alone, and a long vector is ahead of a short one at the same angle.
         remoteness = norms * (distances - np.median(distances))
-        cutoff = np.partition(remoteness, n_candidates - 1)[n_candidates - 1]
-        candidates = np.flatnonzero((remoteness <= cutoff) & (ids != query_id))
-        scores = (vectors[candidates] * query).sum(axis=1)
-        order = np.argsort(-scores, stable=True)
-        _, first_of_id = np.unique(ids[candidates[order]], return_index=True)
-        best = order[np.sort(first_of_id)[:k]]
-        return ids[candidates[best]], scores[best]
+        candidates = np.flatnonzero(_among_least(remoteness, n_candidates) & (ids != query_id))
+        distinct = run_starts(ids[candidates])
+        scores = np.maximum.reduceat(np.einsum("ij,j->i", vectors.take(candidates, axis=0), query), distinct)
+        best = np.flatnonzero(_among_least(-scores, k))
+        best = best[np.argsort(-scores[best], stable=True)[:k]]
+        return ids[candidates[distinct[best]]], scores[best]
 
     for start in range(0, block.num_rows, _ROWS_AT_ONCE):
         asked = block.slice(start, _ROWS_AT_ONCE)
         query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["embedding"], -1).astype(float)
-        found, scores = zip(*map(nearest, query_ids, queries, files.footrule(_matrix(asked["permutation"], -1))))
+        found, scores = zip(*map(nearest, query_ids, queries, _matrix(asked["permutation"], -1).tolist()))
         yield {
             "query_id": np.repeat(query_ids, list(map(len, found))),
             "vec_id": np.concatenate(found),
