@@ -18,6 +18,7 @@ from zonepulse.operators.frames import sample_rows
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _ROWS_AT_ONCE = 256
+_CALIBRATION_ROWS = 128
 _MIN_CANDIDATES_PER_NEIGHBOUR = 10
 
 
@@ -156,13 +157,16 @@ def _search_shard(
     """The best `k` of a shard, which is sorted by id, for each query of a block."""
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], -1).astype(float)
     files, norms = InvertedFiles(_matrix(shard["permutation"], -1), n_pivots), _norms(vectors)
+    stride = len(ids) // _CALIBRATION_ROWS + 1
+    some_directions = vectors[::stride] / norms[::stride, None]
     n_candidates = max(ceil(rerank_share * len(ids)), _MIN_CANDIDATES_PER_NEIGHBOUR * k)
 
     def nearest(query_id: int, query: np.ndarray, permutation: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        # The footrule orders by angle alone. Matched by rank to a few true cosines, it can be weighed by length.
         distances = files.footrule(permutation)
-        # The footrule tells of the angle alone, and a long vector is ahead of a short one at the same angle.
-        remoteness = norms * (distances - np.median(distances))
-        candidates = np.flatnonzero(_among_least(remoteness, n_candidates) & (ids != query_id))
+        scale = np.sort(distances[::stride]), np.sort(some_directions @ query)[::-1]
+        promise = norms * np.interp(np.arange(distances.max() + 1.0), *scale)[distances]
+        candidates = np.flatnonzero(_among_least(-promise, n_candidates) & (ids != query_id))
         distinct = run_starts(ids[candidates])
         scores = np.maximum.reduceat(np.einsum("ij,j->i", vectors.take(candidates, axis=0), query), distinct)
         best = np.flatnonzero(_among_least(-scores, k))
