@@ -1,6 +1,7 @@
 """Scanning for licences. The documents and their notices are made up for the tests."""
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,14 @@ def test_other_wordings_get_their_family_and_mere_mentions_none(spark, model):
     texts = [f"{prose(rng, 50)}.\n{wording}\n{prose(rng, 50)}." for wording in WORDINGS]
     scanned = model.scan(documents(spark, enumerate(texts)))
     assert rows(scanned, "doc_id", "license") == list(enumerate(WORDINGS.values()))
+    assert scanned.where("size(licenses) > 1").isEmpty()
+
+
+def test_a_paragraph_with_two_notices_gets_both_families(spark, model):
+    pairs = list(combinations([wording for wording, family in WORDINGS.items() if family != "unknown"], 2))
+    scanned = model.scan(documents(spark, enumerate(map(" ".join, pairs)))).orderBy("doc_id").collect()
+    assert [row.licenses for row in scanned] == [sorted(map(WORDINGS.get, pair)) for pair in pairs]
+    assert {notice.paragraph for row in scanned for notice in row.notices} == {0}
 
 
 def test_prose_is_unknown_with_confidence(model):

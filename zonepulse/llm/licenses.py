@@ -58,6 +58,9 @@ class _Features:
             frozenset(np.searchsorted(self._grams, gram_hashes(hashes[start:stop], min(stop - start, 2))).tolist())
             for start, stop in pairwise(words.bounds)
         ]
+        found, bounds = self.find(pa.array(notices))
+        self.in_notices = np.zeros((len(notices), self.size), bool)
+        self.in_notices[np.repeat(np.arange(len(notices)), np.diff(bounds)), found] = True
 
     def find(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of each paragraph, one paragraph after the other, and the bounds between them."""
@@ -94,14 +97,40 @@ class LicenseModel:
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """For each paragraph, the calibrated probability of each family."""
-        return softmax(_logits(*self.features.find(paragraphs), self.weights, self.bias) / self.temperature)
+        return self.classify(*self.features.find(paragraphs))
+
+    def classify(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return softmax(_logits(features, bounds, self.weights, self.bias) / self.temperature)
+
+    def claims(
+        self, features: np.ndarray, ranking: np.ndarray, min_overlap: float
+    ) -> Iterator[tuple[str, float, float]]:
+        """The families that claim a paragraph, each with its probability and its best overlap with a notice.
+
+        The first in the classifier's `ranking` always claims it. Another does if a notice of its own confirms it, with
+        a word pair that the families before it lack. Notices side by side would share one probability, so each claim
+        is classified without the features that belong to its rivals alone.
+        """
+        overlaps, present = self.features.overlaps(features), set(features.tolist())
+        explained, claimants = np.zeros(self.features.size, bool), []
+        for family in ranking:
+            own = self.notice_families == family
+            confirming = (self.features.templates[notice] for notice in np.flatnonzero(own & (overlaps >= min_overlap)))
+            if not claimants or any(not explained[pair] for template in confirming for pair in template & present):
+                vocabulary = self.features.in_notices[own].any(axis=0)
+                claimants.append((family, vocabulary, float(overlaps[own].max())))
+                explained |= vocabulary
+        for family, vocabulary, overlap in claimants:
+            unrivalled = features[(vocabulary | ~explained)[features]]
+            yield self.families[family], self.classify(unrivalled, bounds_of([len(unrivalled)]))[0, family], overlap
 
     def scan(self, docs: DataFrame, min_probability: float = 0.5, min_overlap: float = 0.6) -> DataFrame:
         """Classify every paragraph of every `text`, and add three columns in place of any with the same names.
 
         `notices` lists the paragraphs (from 0) that a family claims with `min_probability`. One is `confirmed` if it
-        has `min_overlap` of the word pairs of a notice of that family. `licenses` are the confirmed families by name,
-        and `license` is the most probable of them, the earliest on a tie, or else `unknown`.
+        has `min_overlap` of the word pairs of a notice of that family. A paragraph with the notices of several
+        families is listed for each. `licenses` are the confirmed families by name, and `license` is the most probable
+        of them, the earliest on a tie, or else `unknown`.
 
         Null and empty texts have no notices, and texts of any length are read whole. Repeated rows get equal
         answers, and an empty table stays empty.
@@ -212,16 +241,16 @@ def _scan(texts: pa.Array, model: LicenseModel, min_probability: float, min_over
     paragraphs = pc.split_pattern_regex(texts.fill_null(""), _PARAGRAPH_END)
     firsts = bounds_of(pc.list_value_length(paragraphs))
     features, bounds = model.features.find(paragraphs.flatten())
-    probabilities = softmax(_logits(features, bounds, model.weights, model.bias) / model.temperature)[:, :-1]
+    probabilities = model.classify(features, bounds)[:, :-1]
     notices = [[] for _ in range(len(texts))]
-    for index in np.flatnonzero(probabilities.max(axis=1) >= min_probability):
-        family, row = probabilities[index].argmax(), np.searchsorted(firsts, index, "right") - 1
-        overlaps = model.features.overlaps(features[bounds[index] : bounds[index + 1]])
-        overlap = float(overlaps[model.notice_families == family].max())
-        notice = _Notice(
-            index - firsts[row], model.families[family], probabilities[index, family], overlap, overlap >= min_overlap
-        )
-        notices[row].append(notice)
+    for index in np.flatnonzero(probabilities.sum(axis=1) >= min_probability):
+        row, ranking = np.searchsorted(firsts, index, "right") - 1, np.argsort(-probabilities[index], stable=True)
+        claims = model.claims(features[bounds[index] : bounds[index + 1]], ranking, min_overlap)
+        notices[row] += [
+            _Notice(index - firsts[row], family, probability, overlap, overlap >= min_overlap)
+            for family, probability, overlap in claims
+            if probability >= min_probability
+        ]
     confirmed = [[notice for notice in found if notice.confirmed] for found in notices]
     return {
         "license": [max(found, key=attrgetter("probability")).family if found else UNKNOWN for found in confirmed],
