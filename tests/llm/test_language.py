@@ -2,12 +2,17 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import SYLLABLES, assert_clutter_survives, cluttered, documents, prose
 from tests.support import rows
-from zonepulse.llm.language import fit_profiles
+from zonepulse.llm.language import _count_grams, fit_profiles
 
 SIZE = 60
 
@@ -35,6 +40,15 @@ def test_unseen_texts_get_their_language_by_the_out_of_place_distance(spark, lab
     assert rows(identified, "doc_id", "lang_pred", "score") == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aBİж 1.", max_size=20), min_size=1, max_size=4), st.integers(1, 9))
+def test_counting_in_stretches_changes_no_count(texts, stretch):
+    arguments = pa.array(texts, pa.string()), np.arange(len(texts)) % 2
+    at_once = _count_grams(*arguments)
+    with patch("zonepulse.llm.language._COUNTED_AT_ONCE", stretch):
+        np.testing.assert_array_equal(_count_grams(*arguments), at_once)
+
+
 def test_odd_rows_have_their_defined_results(spark, labelled):
     twins = [(doc_id, text, "zz") for doc_id, text, lang in labelled if lang == "aa"]
     profiles = fit_profiles(documents(spark, [*labelled, *twins, (1, None, "xx"), (2, "42", "xx"), (3, "語語", None)]))

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tasks import Columns, annotate, map_texts, share
-from zonepulse.llm.text import ranges, run_starts
+from zonepulse.llm.text import bounds_of, ranges, run_starts
 
 UNDETERMINED = "und"
 
@@ -19,9 +20,14 @@ _LETTER_BITS = 18
 _GRAM_BITS = 3 * _LETTER_BITS
 _SPACE = ord(" ")
 
+_COUNTED_AT_ONCE = 2**20
+
 # More labels than there are languages mean that the column holds something else.
 _MAX_LANGUAGES = 8192
 
+# Ascending n-grams and their counts.
+_Tally = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -64,23 +70,45 @@ def fit_profiles(docs: DataFrame, size: int = 400) -> LanguageProfiles:
 
 
 def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each group's distinct n-grams with their counts, sorted by group and n-gram."""
+    """Each group's distinct n-grams with their counts, sorted by group and n-gram.
+
+    Counting takes about a hundred bytes a character, so a very long text is added up stretch by stretch.
+    """
     padded = [f" {text.lower()} " for text in texts.fill_null("").to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.int64)
+    joined, bounds = "".join(padded), bounds_of(list(map(len, padded)))
+
+    def tally(start: int) -> _Tally:
+        stop = start + _COUNTED_AT_ONCE + 2
+        keys = _sorted_grams(joined[start:stop], np.repeat(groups.astype(np.uint64), np.diff(bounds.clip(start, stop))))
+        firsts = run_starts(keys)
+        return keys[firsts], np.diff(firsts, append=len(keys))
+
+    keys, counts = reduce(_added, map(tally, range(0, len(joined), _COUNTED_AT_ONCE)))
+    return (keys >> _GRAM_BITS).view(np.int64), (keys & 2**_GRAM_BITS - 1).view(np.int64), counts
+
+
+def _sorted_grams(stretch: str, groups: np.ndarray) -> np.ndarray:
+    """The n-grams that start within a stretch, each under its group. They may reach two characters into the next."""
+    points = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.int64)
     present = np.flatnonzero(np.bincount(points))
     as_letter = np.zeros(present[-1] + 1, np.uint64)
     as_letter[present] = [point if chr(point).isalpha() else _SPACE for point in present.tolist()]
     letters = as_letter[points]
     is_letter = letters != _SPACE
-    ones = np.repeat(groups.astype(np.uint64) << _GRAM_BITS, list(map(len, padded))) | letters << 2 * _LETTER_BITS
+    ones = groups << _GRAM_BITS | letters << 2 * _LETTER_BITS
     twos = ones[:-1] | letters[1:] << _LETTER_BITS
     threes = twos[:-1] | letters[2:]
-    keys = np.concatenate([ones[is_letter], twos[is_letter[:-1] | is_letter[1:]], threes[is_letter[1:-1]]])
+    kinds = (ones, is_letter), (twos, is_letter[:-1] | is_letter[1:]), (threes, is_letter[1:-1])
+    keys = np.concatenate([grams[:_COUNTED_AT_ONCE][in_word[:_COUNTED_AT_ONCE]] for grams, in_word in kinds])
     keys.sort()
-    starts = run_starts(keys)
-    distinct = keys[starts]
-    group, gram = distinct >> _GRAM_BITS, distinct & 2**_GRAM_BITS - 1
-    return group.view(np.int64), gram.view(np.int64), np.diff(starts, append=len(keys))
+    return keys
+
+
+def _added(left: _Tally, right: _Tally) -> _Tally:
+    keys, counts = map(np.concatenate, zip(left, right))
+    order = np.argsort(keys, stable=True)
+    firsts = run_starts(keys[order])
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _count_by_language(rows: pa.RecordBatch) -> Columns:
