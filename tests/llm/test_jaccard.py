@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import assert_clutter_survives, cluttered, documents, edited, prose, words
 from tests.support import rows, table
 from zonepulse.llm.components import connected_components
-from zonepulse.llm.jaccard import JoinSettings, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from zonepulse.llm.jaccard import JoinSettings, count_links, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from zonepulse.llm.occurrence import InvertedIndex, merge_skip
 from zonepulse.llm.tables import keep
 
@@ -84,7 +84,10 @@ def test_pairs_lose_no_link_between_different_sets(spark):
     pairs, members = similar_pairs(documents(spark, enumerate(map(" ".join, corpus))), options)
     representatives = list(map(sets.index, sets))
     assert rows(members) == list(enumerate(representatives))
-    assert rows(pairs) == [link for link in all_links(sets, options.ratio) if {*link[:2]} <= {*representatives}]
+    links = all_links(sets, options.ratio)
+    assert rows(pairs) == [link for link in links if {*link[:2]} <= {*representatives}]
+    degrees = Counter(end for link in links for end in link[:2])
+    assert rows(count_links(pairs, members), "doc_id", "n_links") == [(row, degrees[row]) for row in range(len(sets))]
 
 
 def test_odd_rows_have_their_defined_results(spark):

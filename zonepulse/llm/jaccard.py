@@ -112,6 +112,20 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
         return keep(pairs.select(*ends, "similarity")), keep(members.select("doc_id", "representative_id"))
 
 
+def count_links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `n_links` to the members of `similar_pairs`: how many other rows each is similar to, copies included.
+
+    Copies are counted by the size of their class and never paired. An id must stand for one text.
+    """
+    classes = keep(members.groupBy("representative_id").agg(F.count("*").alias("n_members")))
+    ends = "left_id", "right_id"
+    both_ways = pairs.select(*ends).union(pairs.select(*ends[::-1])).toDF("own_id", "representative_id")
+    partners = both_ways.join(classes, "representative_id").select("own_id", "n_members")
+    reached = classes.withColumn("n_members", F.col("n_members") - 1).union(partners)
+    totals = keep(reached.groupBy("representative_id").agg(F.sum("n_members").alias("n_links")))
+    return members.join(totals, "representative_id").select(*members.columns, "n_links")
+
+
 class _Join:
     """The stored steps of one join: `members` (rows), `nodes` (distinct sets) and the chunks of their blocks."""
 
