@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import assert_clutter_survives, cluttered, documents, prose, words
+from tests.llm.corpus import assert_clutter_survives, cluttered, documents, edited, prose, words
 from tests.support import rows, table
 from zonepulse.llm.decontamination import (
     MATCH,
     PENALTY,
+    LeakSettings,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
@@ -54,6 +55,31 @@ def test_edited_and_widespread_copies_are_found_and_clean_documents_are_not(spar
     assert leaks[0][2:] == leaks[1][2:] == (1, 50, 90) and 0.5 < leaks[2][2] < leaks[3][2] < 1
 
 
+def test_seeds_lose_few_of_the_copies_that_aligning_every_text_finds(spark):
+    rng = random.Random(1)
+    items = [words(rng, rng.randint(15, 60)) for _ in range(200)]
+    texts = [words(rng, 40) + edited(rng, item, int(len(item) * rng.random() / 2)) + words(rng, 40) for item in items]
+    expected = {
+        (index, index)
+        for index, (item, text) in enumerate(zip(items, texts))
+        if smith_waterman(np.array(item), np.array(text))[0] / MATCH >= LeakSettings().words_needed(len(item))
+    }
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = set(rows(find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark), "doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 180
+
+
+def test_an_excerpt_is_found_anywhere_in_a_very_long_item(spark):
+    rng = random.Random(2)
+    item = words(rng, 20_011)
+    starts = [0, 245, 500, 10_230, len(item) - 24]
+    excerpts = [item[start : start + 24] for start in starts] + [item, words(rng, 24)]
+    docs = documents(spark, enumerate(f"some other words {' '.join(excerpt)} and more" for excerpt in excerpts))
+    leaks = rows(find_leaks(docs, table(spark, ITEMS, [(7, " ".join(item))])).drop("text_hash"))
+    size = LeakSettings().part_words
+    assert leaks == [*((doc_id, 7, 24 / size, 3, 27) for doc_id in range(5)), (5, 7, 1, 3, 3 + size)]
+
+
 def test_odd_rows_have_their_defined_results(spark):
     rng = random.Random(0)
     item, nameless = prose(rng, 20), prose(rng, 20)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonepulse.llm.bloom import BloomFilter
 from zonepulse.llm.tables import TEXT_KEY, Stage, keep, keyed_texts, with_findings, without_findings, workspace
 from zonepulse.llm.tasks import Columns, arrow_schema, map_texts, share, take, to_batch, transposed
-from zonepulse.llm.text import bounds_of, gram_hashes, lists, plain_words, ranges, run_starts
+from zonepulse.llm.text import bounds_of, gram_hashes, lists, mix, plain_words, ranges, run_starts
 
 # An aligned pair of equal words earns MATCH. A replaced, added or missing word costs PENALTY.
 MATCH, PENALTY = 2, 1
@@ -23,7 +23,9 @@ class LeakSettings:
     """When a passage counts as a copy of an item, and which n-grams lead to it.
 
     An alignment is worth as many words as would earn its score by matching. It must be worth `min_words`, and either
-    `min_similarity` of the item or `sure_words`, which catches a part of a long item.
+    `min_similarity` of the item or `sure_words`, which catches an excerpt of a long item. An item of more than
+    `part_words` is covered by parts of that size that overlap by half, each of which is compared like an item. This
+    bounds the cost of an alignment and the passage that a seed brings along.
 
     An item's n-grams of `seed_words` are seeds if the corpus's word frequencies give them a chance below
     `2 ** -rare_bits`, and at most `template_items` items have them. Its rarest quarter always are. Rarity is not
@@ -36,19 +38,29 @@ class LeakSettings:
     seed_words: int = 3
     rare_bits: float = 28
     template_items: int = 16
+    part_words: int = 512
+
+    def __post_init__(self):
+        if self.seed_words < 1 or self.part_words < 2 * max(self.seed_words, self.min_words, self.sure_words):
+            raise ValueError("seed_words must be positive, and half of part_words must hold a seed and a sure match")
+
+    def words_needed(self, item_size: int) -> float:
+        """What an alignment with an item of this many words must be worth."""
+        return max(min(self.min_similarity * item_size, self.sure_words), self.min_words)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row for each document and item (`item_id`, `text`) that it copies, with their best local alignment.
 
     The columns are `doc_id`, `text_hash`, `item_id`, `similarity` (1 for a whole copy) and the word positions `start`
-    and `stop` in the document; the earliest wins a tie. Case and punctuation are ignored. Null and empty texts match
-    nothing, repeated rows are reported once, and null ids are passed on. Texts of any length are searched whole.
-    Other columns are ignored, and if either table is empty, so is the result.
+    and `stop` in the document; the earliest wins a tie, and a long item is reported by its best part. Case and
+    punctuation are ignored. Null and empty texts match nothing, repeated rows are reported once, and null ids are
+    passed on. Texts and items of any length are searched whole. Other columns are ignored, and if either table is
+    empty, so is the result.
     """
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession) as stage:
-        items = stage(_item_words(benchmark, settings.seed_words))
+        items = stage(_item_words(benchmark, settings))
         seeds = stage(_rare_seeds(items, _word_surprisals(texts, items, stage), settings))
         reach = 2 * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
         kernel = partial(_seeded_passages, seeds=_bloom_filter(seeds, "seed"), size=settings.seed_words, reach=reach)
@@ -103,12 +115,24 @@ def _bloom_filter(rows: DataFrame, column: str) -> Broadcast:
     return share(rows.sparkSession, BloomFilter(rows.select(column), bits_per_hash=4096))
 
 
-def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _item_words(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The hashed words and n-grams of each `item`, which is a distinct row of the benchmark or a part of a long one."""
+    stride = settings.part_words // 2
+
     def split(rows: pa.RecordBatch) -> Columns:
         words = plain_words(rows["text"])
-        hashes, (first, _) = words.hashes(), words.gram_starts(seed_words)
-        grams = lists(gram_hashes(hashes, seed_words)[first], np.searchsorted(first, words.bounds))
-        return dict(item=rows["item"], item_id=rows["item_id"], item_words=lists(hashes, words.bounds), grams=grams)
+        hashes, lengths = words.hashes(), np.diff(words.bounds)
+        excess = np.maximum(lengths - settings.part_words, 0)
+        n_parts = -(-excess // stride) + 1
+        row = np.repeat(np.arange(rows.num_rows), n_parts)
+        skipped = np.minimum(stride * ranges(np.zeros_like(n_parts), n_parts), excess[row])
+        start, sizes = words.bounds[row] + skipped, (lengths - excess)[row]
+        n_grams = np.maximum(sizes - settings.seed_words + 1, 0)
+        return take(rows, row, "item_id") | {
+            "item": mix(rows["item"].to_numpy()[row] + skipped),
+            "item_words": lists(hashes[ranges(start, sizes)], bounds_of(sizes)),
+            "grams": lists(gram_hashes(hashes, settings.seed_words)[ranges(start, n_grams)], bounds_of(n_grams)),
+        }
 
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
     schema = "item bigint, item_id bigint, item_words array<bigint>, grams array<bigint>"
@@ -189,8 +213,11 @@ def _aligned(candidates: DataFrame, settings: LeakSettings) -> DataFrame:
         copies = []
         for row, origin in enumerate(batch["origin"].to_pylist()):
             item, passage = (batch[name][row].values.to_numpy() for name in ("item_words", "words"))
+            needed = settings.words_needed(len(item))
+            if np.isin(item, passage).sum() < needed:
+                continue
             score, item_end, end = smith_waterman(item, passage)
-            if score / MATCH >= max(min(settings.min_similarity * len(item), settings.sure_words), settings.min_words):
+            if score / MATCH >= needed:
                 *_, length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
                 copies.append((row, score / MATCH / len(item), origin + end - length, origin + end))
         columns = transposed(copies, "row", "similarity", "start", "stop")
