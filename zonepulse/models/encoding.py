@@ -15,6 +15,8 @@ from zonepulse.schemas import FLAGS, LINEAR_CATEGORIES, MODEL_MEASURES, TREE_CAT
 CALENDAR_CATEGORIES = tuple(category for category in LINEAR_CATEGORIES if category != ZONE)
 SCALED_MEASURES = tuple(f"z_{measure}" for measure in MODEL_MEASURES)
 
+_LEVELLED = (*LINEAR_CATEGORIES, *FLAGS)
+
 # A column is constant if its standard deviation is no more than this share of its mean: rounding noise.
 _CONSTANT_BELOW = 1e-12
 
@@ -35,58 +37,61 @@ def category_index(split: DataFrame, categories: Sequence[str] = TREE_CATEGORIES
     )
 
 
-def _measure_statistics(train: DataFrame) -> DataFrame:
-    """Exact medians, and the mean and deviation that filling with them leads to, in one pass.
+def _value_counts(train: DataFrame) -> DataFrame:
+    """The `n_rows` with each `value` of a measure and each `level` of a category or flag, nulls included."""
+    entries = [
+        *(f"struct('{name}' AS feature, bigint(NULL) AS level, double({name}) AS value)" for name in MODEL_MEASURES),
+        *(f"struct('{name}' AS feature, bigint({name}) AS level, double(NULL) AS value)" for name in _LEVELLED),
+    ]
+    values = train.selectExpr(f"inline(array({', '.join(entries)}))")
+    counts = values.groupBy("feature", "level", "value").agg(F.count("*").alias("n_rows"))
+    # Without training rows there are no values, but every feature still gets its row.
+    unseen = [{"feature": name, "n_rows": 0} for name in (*MODEL_MEASURES, *_LEVELLED)]
+    listed = small_table(train.sparkSession, unseen, "feature string, n_rows bigint")
+    return counts.unionByName(listed, allowMissingColumns=True)
 
-    A median holds each distinct value once, and weather has no more distinct values than there are hours.
-    """
-    observed = ", ".join(
-        f"""struct('{measure}' AS feature, count({measure}) AS n_known, median({measure}) AS median,
-            avg({measure}) AS mean, var_pop({measure}) AS variance)"""
-        for measure in MODEL_MEASURES
-    )
-    summary = train.selectExpr("count(*) AS n_rows", f"array({observed}) AS measures")
-    known = F.coalesce(F.try_divide("n_known", "n_rows"), F.lit(0.0))
-    gap = F.col("mean") - F.col("median")
-    center = F.col("median") + known * gap
-    deviation = F.sqrt(known * (F.col("variance") + (1 - known) * gap * gap))
-    return (
-        summary.select("n_rows", F.inline("measures"))
-        .fillna(0.0)
-        .select(
-            "feature",
-            (F.col("n_rows") - F.col("n_known")).alias("n_missing"),
-            F.col("median").alias("fill_value"),
-            center.alias("center"),
-            F.when(deviation > _CONSTANT_BELOW * F.abs(center), deviation).otherwise(1.0).alias("scale"),
-        )
-    )
 
+def preprocessing_statistics(train: DataFrame) -> DataFrame:
+    """One row per input of the linear model, with its `fill_value` and its scaling or its levels, from one scan.
 
-def _level_statistics(train: DataFrame) -> DataFrame:
-    """Modes and level counts of categories and flags, and the levels of all but the zone."""
-    features = [*LINEAR_CATEGORIES, *FLAGS]
-    level, n_rows = F.col("level"), F.col("n_rows")
-    values = train.unpivot([], features, "feature", "level")
-    levels = values.groupBy("feature", "level").agg(F.count("*").alias("n_rows"))
-    # Without training rows there are no levels, but every feature still gets its row.
-    listed = small_table(train.sparkSession, [{"feature": name} for name in features], "feature string")
+    Measures are filled with their exact median and scaled after that; the others are filled with their mode. The
+    zone's levels are only counted. No other input has more distinct values than there are hours.
+    """
+    level, value, n_rows = F.col("level"), F.col("value"), F.col("n_rows")
     mode = F.min_by(level, F.when(level.isNotNull(), F.struct(-n_rows, level)))
-    return (
-        levels.unionByName(listed, allowMissingColumns=True)
+    summary = (
+        _value_counts(train)
         .groupBy("feature")
         .agg(
-            F.coalesce(F.sum(F.when(level.isNull(), n_rows)), F.lit(0)).alias("n_missing"),
-            F.coalesce(mode, F.lit(0)).cast("double").alias("fill_value"),
+            F.sum(n_rows).alias("n_train"),
+            F.sum(F.when(level.isNull() & value.isNull(), n_rows)).alias("n_missing"),
+            F.coalesce(F.percentile(value, 0.5, n_rows), mode.cast("double"), F.lit(0.0)).alias("fill_value"),
+            F.collect_list(F.when(value.isNotNull(), F.struct(value, n_rows))).alias("known"),
             F.count(level).alias("n_levels"),
-            F.sort_array(F.collect_list(F.when(F.col("feature") != ZONE, level))).alias("levels"),
+            F.collect_list(F.when(F.col("feature") != ZONE, level)).alias("levels"),
         )
     )
 
-
-def preprocessing_statistics(train: DataFrame) -> DataFrame:
-    """One row per input of the linear model, with its `fill_value` and its scaling or its levels."""
-    return _measure_statistics(train).unionByName(_level_statistics(train), allowMissingColumns=True)
+    def moment(power: int) -> Column:
+        """Taken about the median, where filled rows add nothing and no digits cancel."""
+
+        def add(total: Column, entry: Column) -> Column:
+            return total + entry["n_rows"] * (entry["value"] - F.col("fill_value")) ** power
+
+        return F.aggregate(F.sort_array("known"), F.lit(0.0), add) / F.greatest("n_train", F.lit(1))
+
+    is_measure = F.col("feature").isin(*MODEL_MEASURES)
+    center, deviation = F.col("fill_value") + moment(1), F.sqrt(moment(2) - moment(1) ** 2)
+    scale = F.when(deviation > _CONSTANT_BELOW * F.abs(center), deviation).otherwise(1.0)
+    return summary.select(
+        "feature",
+        "n_missing",
+        "fill_value",
+        F.when(is_measure, center).alias("center"),
+        F.when(is_measure, scale).alias("scale"),
+        F.when(~is_measure, F.col("n_levels")).alias("n_levels"),
+        F.when(~is_measure, F.sort_array("levels")).alias("levels"),
+    )
 
 
 @dataclass(frozen=True)

@@ -97,18 +97,17 @@ def fit_linear(train: DataFrame, alphas: Sequence[float] = (0,)) -> LinearFits:
     def elementwise(template: str) -> Column:
         return F.expr(f"array({', '.join(template.format(f'terms[{index}]') for index in range(len(terms)))})")
 
-    prepared = encoding.prepare(train)
-    vector = F.expr(f"array({', '.join(terms)})").alias("terms")
-    by_zone = prepared.select(ZONE, vector).groupBy(ZONE).agg(elementwise("sum({})").alias("terms"))
-    zone_sums = materialize(by_zone, "zone_sums")
-    zone_weights = F.array(*(-1 / (F.col("terms")[0] + alpha) for alpha in alphas))
-    # The zones of one hour have the same shared inputs, and enter as one row with their number as its weight.
-    alike = prepared.groupBy(*SCALED_MEASURES, *CALENDAR_CATEGORIES, *FLAGS).agg(
-        F.avg("trip_count").alias("trip_count"), F.count("*").cast("double").alias("n_rows")
+    # One scan sums the terms by zone, and over the rows with equal shared inputs, such as the zones of one hour.
+    shared = [*SCALED_MEASURES, *CALENDAR_CATEGORIES, *FLAGS]
+    vectors = encoding.prepare(train).select(ZONE, *shared, F.expr(f"array({', '.join(terms)})").alias("terms"))
+    groups = vectors.groupingSets([[ZONE], shared], ZONE, *shared).agg(
+        (F.grouping(ZONE) == 0).alias("is_zone"), elementwise("sum({})").alias("terms")
     )
+    sums = materialize(groups.select("is_zone", ZONE, "terms"), "term_sums")
+    zone_sums, n_rows = sums.where("is_zone").drop("is_zone"), F.col("terms")[0]
+    weights = (F.when(F.col("is_zone"), -1 / (n_rows + alpha)).otherwise(1 / n_rows) for alpha in alphas)
     cells = (
-        alike.select(vector, F.array_repeat("n_rows", len(alphas)).alias("weights"))
-        .unionByName(zone_sums.select("terms", zone_weights.alias("weights")))
+        sums.select("terms", F.array(*weights).alias("weights"))
         .mapInArrow(batches.weighted_products, "sums array<double>")
         .select(F.posexplode("sums").alias("cell", "value"))
         .groupBy("cell")
