@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.llm.chat import format_conversations
 from zonepulse.llm.decontamination import drop_contaminated, find_leaks
-from zonepulse.llm.jaccard import drop_near_duplicates
+from zonepulse.llm.jaccard import count_links, drop_near_duplicates, similar_pairs
 from zonepulse.llm.language import fit_profiles
 from zonepulse.llm.licenses import fit_license_model
 from zonepulse.llm.lines import drop_repeated_lines
@@ -35,6 +35,11 @@ def _scan_licenses(docs: DataFrame) -> DataFrame:
     return fit_license_model(docs).scan(docs)
 
 
+def _count_links(docs: DataFrame) -> DataFrame:
+    """Count the copies and near copies of every document that has an id and words."""
+    return count_links(*similar_pairs(docs))
+
+
 def _find_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """Find the vectors with the largest inner product for every query."""
     return build_index(vectors).search(queries)
@@ -47,6 +52,7 @@ COMMANDS = {
     "lines": drop_repeated_lines,
     "spans": remove_repeated_spans,
     "near-duplicates": drop_near_duplicates,
+    "links": _count_links,
     "leaks": find_leaks,
     "decontaminate": drop_contaminated,
     "neighbours": _find_neighbours,
