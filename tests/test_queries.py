@@ -69,6 +69,8 @@ STATEMENTS = {
     models.score_holdout: models_sql.HOLDOUT_PREDICTIONS,
     models.early_stopping_curve: models_sql.ERROR_CURVE,
     models.error_by_segment: models_sql.SEGMENT_ERRORS,
+    models.interval_coverage: models_sql.RANGE_COVERAGE,
+    models.recent_error_correction: models_sql.CORRECTED_ERRORS,
     models.compare_forecasters: models_sql.FORECASTER_SCORES,
     serving.build_serving_baseline: serving_sql.SERVING_BASELINE,
     serving.resolve_baseline: serving_sql.BASELINES_BY_SOURCE,

@@ -48,10 +48,10 @@ def run_totals(predictions: DataFrame) -> DataFrame:
     )
 
 
-def prediction_intervals(
-    forecast: DataFrame, scored_holdout: DataFrame, low: float = 0.1, high: float = 0.9, min_residuals: int = 30
+def with_bounds(
+    scored: DataFrame, scored_holdout: DataFrame, low: float = 0.1, high: float = 0.9, min_residuals: int = 30
 ) -> DataFrame:
-    """Bound each scored forecast row by the `low` and `high` quantiles of its zone's holdout errors.
+    """Add `lower_bound` and `upper_bound` from the `low` and `high` quantiles of each zone's holdout errors.
 
     Errors are taken in log space, so the range widens with demand. A zone with fewer than `min_residuals`
     errors borrows those of all zones and is marked `pooled`. A zone has one error per holdout hour at most.
@@ -70,15 +70,20 @@ def prediction_intervals(
         shift = F.coalesce(F.get("quantiles", index), F.lit(pooled[name]))
         return at_least_zero(from_log_target(F.col("log_prediction") + shift)).alias(name)
 
-    return forecast.join(own, ZONE, "left").select(
-        ZONE,
-        "hour_utc",
-        round_prediction("prediction").alias("prediction"),
+    return scored.join(own, ZONE, "left").select(
+        *scored.columns,
         *(bound(index, name) for index, name in enumerate(bounds)),
         F.isnull("n_residuals").alias("pooled"),
     )
 
 
+def prediction_intervals(forecast: DataFrame, scored_holdout: DataFrame, **options) -> DataFrame:
+    """Each value of a scored forecast as it is published, with the range that `with_bounds` and its options give."""
+    published = round_prediction("prediction").alias("prediction")
+    bounded = with_bounds(forecast, scored_holdout, **options)
+    return bounded.select(ZONE, "hour_utc", published, "lower_bound", "upper_bound", "pooled")
+
+
 def served_hours(examined: DataFrame, counts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """For each holdout hour that some forecast covered, the weather of the last response that did."""
     latest = wall_clock(counts.agg(F.max("hour")).first()[0])

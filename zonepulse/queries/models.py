@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.models import attributions
 from zonepulse.models.registry import save_run
-from zonepulse.operators import evaluation
+from zonepulse.operators import calibration, evaluation
 from zonepulse.operators.baselines import holdout_rows
 from zonepulse.operators.frames import sample_rows, small_table
 from zonepulse.plans import explaining, promotion, training
@@ -70,6 +70,18 @@ def error_by_segment(spark: SparkSession, folder: Folder) -> DataFrame:
     return evaluation.error_by_segment(data.model.score(data.tree_holdout))
 
 
+def interval_coverage(spark: SparkSession, folder: Folder) -> DataFrame:
+    """How often each zone's last 14 days lie in the 80% ranges that the stored model's earlier holdout errors give."""
+    data = Dataset(spark, folder)
+    return calibration.interval_coverage(data.model.score(data.tree_holdout))
+
+
+def recent_error_correction(spark: SparkSession, folder: Folder) -> DataFrame:
+    """What each zone would gain if forecasts two days ahead were shifted by the stored model's last week of errors."""
+    data = Dataset(spark, folder)
+    return calibration.recent_error_correction(data.model.score(data.tree_holdout))
+
+
 def compare_forecasters(spark: SparkSession, folder: Folder) -> DataFrame:
     """The baselines and the stored model, scored on the same holdout rows."""
     data = Dataset(spark, folder)

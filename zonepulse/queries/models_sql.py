@@ -26,6 +26,38 @@ FROM (SELECT *, hour(hour) AS hour_of_day, isodow(hour) - 1 AS day_of_week, {tie
 UNPIVOT INCLUDE NULLS (level FOR dimension IN (hour_of_day, day_of_week, is_rain, pulocationid, tier))
 GROUP BY ALL"""
 
+RANGE_COVERAGE = f"""
+WITH RECURSIVE {SCORED_HOLDOUT},
+cut AS MATERIALIZED (
+    SELECT pulocationid, trip_count, log_prediction, log_count - log_prediction AS residual,
+        hour >= max(hour) OVER () - INTERVAL 14 DAY AS is_checked
+    FROM scored),
+own AS (
+    SELECT pulocationid, quantile_cont(residual, [0.1, 0.9]) AS quantiles
+    FROM cut WHERE NOT is_checked GROUP BY ALL HAVING count(*) >= 30),
+shifted AS (
+    SELECT *, coalesce(quantiles, (SELECT quantile_cont(residual, [0.1, 0.9]) FROM cut WHERE NOT is_checked)) AS shifts
+    FROM cut LEFT JOIN own USING (pulocationid) WHERE is_checked),
+bounded AS (
+    SELECT *, greatest(exp(log_prediction + shifts[1]) - 1, 0) AS low,
+        greatest(exp(log_prediction + shifts[2]) - 1, 0) AS high
+    FROM shifted)
+SELECT pulocationid, quantiles IS NULL AS pooled, count(*) AS n_scored,
+    count(*) FILTER (trip_count < low - 1e-9) AS n_below, count(*) FILTER (trip_count > high + 1e-9) AS n_above,
+    avg((trip_count BETWEEN low - 1e-9 AND high + 1e-9)::INT) AS coverage, avg(high - low) AS mean_width
+FROM bounded GROUP BY ALL"""
+
+CORRECTED_ERRORS = f"""
+WITH RECURSIVE {SCORED_HOLDOUT},
+shifted AS (
+    SELECT *, avg(log_count - log_prediction) OVER known AS shift FROM scored
+    WINDOW known AS (
+        PARTITION BY pulocationid ORDER BY hour
+        RANGE BETWEEN INTERVAL 216 HOUR PRECEDING AND INTERVAL 49 HOUR PRECEDING))
+SELECT pulocationid, count(*) AS n_scored, count(shift) AS n_corrected, avg(abs(trip_count - prediction)) AS mae,
+    avg(abs(trip_count + 1 - exp(log_prediction + coalesce(shift, 0)))) AS corrected_mae
+FROM shifted GROUP BY ALL"""
+
 FORECASTER_SCORES = f"""
 WITH RECURSIVE {SCORED_HOLDOUT},
 lagged AS (
