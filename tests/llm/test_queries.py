@@ -34,6 +34,12 @@ def test_report_has_scalable_plans_and_agrees_with_its_statement(spark, folder,
     assert_same_table(result.toArrow(), duckdb_over(folder), STATEMENTS[query])
 
 
+def test_the_mix_has_the_targets_of_its_statement(spark, folder):
+    targets = queries.source_mix(spark, folder).select("doc_id", "size", "source_size", "target")
+    assert_scalable(targets)
+    assert_same_table(targets.toArrow(), duckdb_over(folder), queries_sql.SOURCE_TARGETS)
+
+
 def test_held_out_quality_labels_are_predicted(beside):
     held_out = beside(queries.quality_scores, "labels").query("held_out")
     assert (held_out["predicted"] == held_out["quality"]).groupby(held_out["quality"]).mean().min() >= 0.9

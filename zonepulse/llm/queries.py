@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.llm import decontamination, jaccard, language, licenses, lines, neighbours, packing, quality, substrings
+from zonepulse.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    substrings,
+)
 from zonepulse.llm.tables import read_table
 
 # A document is dropped only if it is clearly more likely to be junk than not.
@@ -74,3 +85,10 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families that every document declares, and the paragraphs that declare them."""
     docs = read_table(spark, folder, "documents")
     return licenses.fit_license_model(docs).scan(docs).select("doc_id", "license", "licenses", "notices")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken from every document by a mix of the corpus's size, whose sources weigh 1, 2, 3, 1 and so on."""
+    docs = read_table(spark, folder, "documents")
+    plan = mixing.plan_mix(docs, mixing.cycling_weights(docs, [1, 2, 3]))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "inclusion")

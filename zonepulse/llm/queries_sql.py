@@ -62,3 +62,19 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
 FROM marked GROUP BY doc_id
 """
+
+SOURCE_TARGETS = f"""
+WITH sized AS (
+    SELECT doc_id, source, len({_WORDS.format(text="text")}) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER scarcer - source_size))
+        / (sum(weight) OVER () - sum(weight) OVER scarcer + weight) AS level
+    FROM sources WINDOW scarcer AS (ORDER BY source_size / weight ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size, least(weight * (SELECT max(level) FROM levels), 3 * source_size) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
