@@ -12,10 +12,13 @@ from zonepulse.llm.jaccard import count_links, drop_near_duplicates, similar_pai
 from zonepulse.llm.language import fit_profiles
 from zonepulse.llm.licenses import fit_license_model
 from zonepulse.llm.lines import drop_repeated_lines
+from zonepulse.llm.mixing import mix_sources
 from zonepulse.llm.neighbours import build_index
 from zonepulse.llm.packing import pack_sequences
 from zonepulse.llm.quality import fit_quality_model
+from zonepulse.llm.repair import repair_conversations
 from zonepulse.llm.substrings import remove_repeated_spans
+from zonepulse.llm.whitening import fit_whitener
 from zonepulse.session import start_session
 from zonepulse.sources.tables import scan_parquet, write_parquet
 
@@ -45,6 +48,16 @@ def _find_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     return build_index(vectors).search(queries)
 
 
+def _repair_chats(turns: DataFrame) -> DataFrame:
+    """Make every conversation alternate between user and assistant, by the cheapest edits."""
+    return repair_conversations(turns).turns()
+
+
+def _whiten(vectors: DataFrame) -> DataFrame:
+    """Add every vector's leading principal components, scaled to unit variance."""
+    return fit_whitener(vectors).transform(vectors)
+
+
 COMMANDS = {
     "quality": _score_quality,
     "languages": _identify_languages,
@@ -56,7 +69,10 @@ COMMANDS = {
     "leaks": find_leaks,
     "decontaminate": drop_contaminated,
     "neighbours": _find_neighbours,
+    "whiten": _whiten,
+    "repair-chats": _repair_chats,
     "chats": format_conversations,
+    "mix": mix_sources,
     "pack": pack_sequences,
 }
 
