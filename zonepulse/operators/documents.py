@@ -77,6 +77,16 @@ def prediction_rows(documents: DataFrame, *header: str) -> DataFrame:
     return entries.select(*DOCUMENT_HOUR, ZONE, "prediction", "generated_utc", *header)
 
 
+def clean_entries(entries: DataFrame) -> DataFrame:
+    """`prediction_rows` for documents that come with a row per entry, as those must that are too large for one row."""
+    hour_utc, generated_utc = parse_instant("hour").alias("hour_utc"), parse_instant("generated_at")
+    latest = entries.groupBy("document_id", hour_utc, ZONE, "generated_at").agg(
+        F.max_by(finite("prediction"), "place").alias("prediction")
+    )
+    readable = latest.where(F.isnotnull("hour_utc") & F.isnotnull(ZONE))
+    return readable.select(*DOCUMENT_HOUR, ZONE, "prediction", generated_utc.alias("generated_utc"))
+
+
 def covered_hours() -> Column:
     """The instants that a document has in `prediction_rows`, found without cleaning its entries."""
     located = F.filter("predictions", lambda entry: entry[ZONE].isNotNull())

@@ -2,15 +2,12 @@
 
 import posixpath
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager, suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from zonepulse.session import map_concurrently
-
 Inputs = str | Sequence[str]
 
 _FINISHED_MARKER = "_SUCCESS"
@@ -47,6 +44,14 @@ def with_suffix(path: str, suffix: str) -> str:
     return stem + suffix + extension
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, so that it means the same on every machine."""
+    if ":/" in path:
+        return path
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def _is_there(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -103,14 +108,6 @@ def expand_inputs(spark: SparkSession, inputs: Inputs, extension: str) -> list[s
     return found
 
 
-def group_by_layout(spark: SparkSession, paths: Sequence[str], layout_of: Callable[[str], Hashable]) -> dict:
-    """Sort files by what `layout_of` finds in their header, so that each group can be one scan."""
-    groups = defaultdict(list)
-    for path, layout in zip(paths, map_concurrently(spark, layout_of, paths)):
-        groups[layout].append(path)
-    return groups
-
-
 @contextmanager
 def blaming(path: str) -> Iterator[None]:
     """Name the file in any complaint that the block raises about its content."""
@@ -233,8 +230,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    write_bytes(spark, path, text.encode(), replace)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
     """Publish a small file."""
     with publishing(spark, path, replace) as staged:
         system, location = _locate(spark, staged)
         with closing(system.create(location)) as stream:
-            stream.write(text.encode())
+            stream.write(content)

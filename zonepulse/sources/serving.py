@@ -1,12 +1,16 @@
 """The files that serving reads and writes: the saved baseline and the forecast document."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.operators.baselines import Baseline
+from zonepulse.operators.frames import small_table
 from zonepulse.schemas import BASELINE_MEAN, FORECAST_HEADER, ZONE
 from zonepulse.sources import files
-from zonepulse.sources.tables import scan_csv, write_csv, write_json_document
+from zonepulse.sources.scratch import materialize
+from zonepulse.sources.tables import scan_csv, split_json_documents, write_csv, write_json_document
 
 # The files spell the zone column as the map page does.
 PUBLISHED_ZONE = "PULocationID"
@@ -14,6 +18,13 @@ PUBLISHED_ZONE = "PULocationID"
 _PROFILE_FILE = f"{PUBLISHED_ZONE} bigint, week_hour int, {BASELINE_MEAN} double"
 _METADATA_FILE = "baseline_global_mean double, zone_ids array<bigint>"
 
+# A zone id between two commas.
+_LISTED_ZONE = r"\A\s*(-?\d+)\s*\z"
+
+# From the end of one entry of a forecast up to the closing brace of the next, which nests nothing.
+_LISTED_ENTRY = rf"""(?x) \A \s* , (?: \s* null \s* , )*+ \s*
+    ( \{{ \s* "(?: hour | {PUBLISHED_ZONE} | prediction )" \s* : (?: [^{{\["]++ | "(?: [^"\\]++ | \\. )*+" )*+ ) \z"""
+
 
 def write_baseline(baseline: Baseline, profile_path: str, metadata_path: str) -> None:
     """Publish the profile as CSV, and the global mean with the sorted zone ids as one JSON document.
@@ -30,11 +41,15 @@ def write_baseline(baseline: Baseline, profile_path: str, metadata_path: str) ->
 def scan_baseline(spark: SparkSession, profile_path: str, metadata_path: str) -> Baseline:
     """Read what `write_baseline` wrote. A damaged file is an error, not a quiet loss of rows."""
     profile = scan_csv(spark, profile_path, _PROFILE_FILE, mode="FAILFAST")
-    metadata = spark.read.json(files.require(spark, metadata_path), _METADATA_FILE, multiLine=True, mode="FAILFAST")
+    listed, outlines = split_json_documents(
+        spark, [files.require(spark, metadata_path)], _METADATA_FILE, ",", _LISTED_ZONE
+    )
+    global_mean, outer_zones = outlines.first().outline
+    others = small_table(spark, [{ZONE: zone} for zone in outer_zones or ()], f"{ZONE} bigint")
     return Baseline(
         profile=profile.withColumnRenamed(PUBLISHED_ZONE, ZONE),
-        global_mean=metadata.select("baseline_global_mean").first()[0],
-        zones=metadata.select(F.explode("zone_ids").alias(ZONE)),
+        global_mean=global_mean,
+        zones=listed.select(F.col("item").cast("bigint").alias(ZONE)).union(others),
         source="serving_baseline",
     )
 
@@ -46,22 +61,42 @@ def write_forecast_document(predictions: DataFrame, header: dict, path: str) ->
     write_json_document(header, "predictions", ordered, F.to_json(entry, {"ignoreNullFields": "false"}), path)
 
 
+def _entry(zone: str, value_type: str = "double") -> str:
+    return f"struct<hour: string, {zone}: bigint, prediction: {value_type}>"
+
+
+def _first_available(spark: SparkSession, locations: files.Inputs) -> list[str]:
+    for location in [locations] if isinstance(locations, str) else locations:
+        with suppress(FileNotFoundError, ValueError):
+            return files.expand_inputs(spark, location, ".json")
+    raise FileNotFoundError(f"No forecast document at {locations!r}")
+
+
 def scan_forecast_documents(spark: SparkSession, locations: files.Inputs, value_type: str = "double") -> DataFrame:
     """Read the JSON documents at the first of the locations that has any: a file, folder or pattern.
 
-    Each file is one document, with an id derived from its path. Older documents lack most of the header and
+    Each file is one row, with an id derived from its path. Older documents lack most of the header and
     have fractional predictions, so only current ones can be read with a `value_type` of `bigint`.
     """
+    schema = f"{FORECAST_HEADER}, predictions array<{_entry(PUBLISHED_ZONE, value_type)}>"
+    documents = spark.read.json(_first_available(spark, locations), schema, multiLine=True)
+    identified = documents.select(F.xxhash64("_metadata.file_path").alias("document_id"), "*")
+    return identified.withColumn("predictions", F.col("predictions").cast(f"array<{_entry(ZONE, value_type)}>"))
 
-    def entries(zone: str) -> str:
-        return f"array<struct<hour: string, {zone}: bigint, prediction: {value_type}>>"
 
-    for location in [locations] if isinstance(locations, str) else locations:
-        try:
-            paths = files.expand_inputs(spark, location, ".json")
-        except (FileNotFoundError, ValueError):
-            continue
-        documents = spark.read.json(paths, f"{FORECAST_HEADER}, predictions {entries(PUBLISHED_ZONE)}", multiLine=True)
-        identified = documents.select(F.xxhash64("_metadata.file_path").alias("document_id"), "*")
-        return identified.withColumn("predictions", F.col("predictions").cast(entries(ZONE)))
-    raise FileNotFoundError(f"No forecast document at {locations!r}")
+def scan_forecast_entries(spark: SparkSession, locations: files.Inputs) -> DataFrame:
+    """Like `scan_forecast_documents`, but with a row per entry, so that many tasks share a document of any size.
+
+    An entry comes with its document's id and header, and with a `place` by which the list can be ordered. One that
+    nests further objects counts as listed first. A damaged document is an error.
+    """
+    schema = f"{FORECAST_HEADER}, predictions array<{_entry(PUBLISHED_ZONE)}>"
+    listed, outlines = split_json_documents(spark, _first_available(spark, locations), schema, "}", _LISTED_ENTRY)
+    outlines = materialize(outlines, "outlines").select("file", "outline.*")
+    ahead = F.struct(F.lit(-1), "pos").cast(listed.schema["place"].dataType)
+    leading = outlines.select("file", F.posexplode("predictions")).select("file", ahead, "col")
+    parsed = F.from_json(F.concat("item", F.lit("}")), _entry(PUBLISHED_ZONE))
+    entries = listed.withColumn("item", parsed).union(leading)
+    joined = outlines.drop("predictions").join(entries.select("file", "place", "item.*"), "file")
+    identified = joined.withColumn("file", F.xxhash64("file"))
+    return identified.withColumnsRenamed({"file": "document_id", PUBLISHED_ZONE: ZONE})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.operators.frames import lowercase_columns, table_summary, union_tables
 from zonepulse.sources import files
+from zonepulse.sources.footers import group_by_schema
 from zonepulse.sources.scratch import shared_folder
 
 # Standard CSV quoting, and no trimming: spaces around a name are part of it.
@@ -42,10 +43,8 @@ def scan_parquet(spark: SparkSession, inputs: files.Inputs, conform=lambda rows:
     Files with equal schemas share a scan. `conform` is applied to each scan before stacking, and can pick
     columns or settle types on which the files disagree.
     """
-    paths = files.expand_inputs(spark, inputs, ".parquet")
-    groups = files.group_by_layout(spark, paths, lambda path: spark.read.parquet(path).schema)
     scans = []
-    for schema, members in groups.items():
+    for schema, members in group_by_schema(spark, files.expand_inputs(spark, inputs, ".parquet")).items():
         with files.blaming(members[0]):
             scans.append(conform(lowercase_columns(spark.read.schema(schema).parquet(*members))))
     return union_tables(scans)
@@ -95,6 +94,29 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
         files.move(spark, part, staged)
 
 
+def scan_records(spark: SparkSession, paths: list[str], separator: str | None = None) -> DataFrame:
+    """The `value` of each line of text files, or of each stretch up to a separator, with its `file` and its `place`."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
+    records = spark.read.text(paths, lineSep=separator)
+    return records.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value")
+
+
+def split_json_documents(
+    spark: SparkSession, paths: list[str], schema: str, separator: str, item_pattern: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read JSON files that each hold one long list, in as many tasks as their size calls for and in any layout.
+
+    The text is cut at the separator. Stretches that match the pattern are items, returned with their `file`, their
+    `place` and the pattern's group as `item`. What is left of each file is still a document, with the header and
+    those few items that touch it. It is returned as the file's `outline`, and fails the read if it is damaged.
+    """
+    records = scan_records(spark, paths, separator).withColumn("item", F.regexp_extract("value", item_pattern, 1))
+    stretches = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    text = F.concat(F.array_join(stretches, separator), F.lit(separator))
+    outline = F.from_json(text, schema, {"mode": "FAILFAST"}).alias("outline")
+    return records.where("item != ''").drop("value"), records.where("item = ''").groupBy("file").agg(outline)
+
+
 def write_json_document(header: dict, member: str, ordered: DataFrame, item: Column, path: str) -> None:
     """Publish one JSON object: the header, then an array `member` with the JSON text `item` of each sorted row.
 

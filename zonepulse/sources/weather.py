@@ -1,7 +1,10 @@
 """Readers of landed weather station files and weather service responses."""
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +14,48 @@ from zonepulse.functions.clock import Moment, utc_instant, wall_clock
 from zonepulse.operators.frames import union_tables
 from zonepulse.schemas import STATION_READINGS, WEATHER_RESPONSES
 from zonepulse.sources import files
+from zonepulse.sources.tables import scan_records
 
 STATION_PLACEHOLDER = "{station}"
 
 _BROKEN = "_broken_record"
 
 # With a null marker that never occurs, an empty field is null while a quoted empty one is empty text.
-# A quoted field may span lines, so each file is read by one task; a file holds a single station.
 _STATION_FORMAT = {
     "sep": "|",
     "header": True,
     "escape": '"',
     "nullValue": "\x01",
-    "multiLine": True,
     "unescapedQuoteHandling": "RAISE_ERROR",
     "columnNameOfCorruptRecord": _BROKEN,
     "columnPruning": False,
 }
 
 
-def _station_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The lower-case column names of a station file; none if it is empty."""
-    lines = [row.value for row in spark.read.text(path).where("_metadata.file_block_start = 0").head(1)]
-    return tuple(name.strip().lower() for names in csv.reader(lines, delimiter="|") for name in names)
+class _Layout(NamedTuple):
+    """A station file's lower-case column names, and whether a quoted field in it runs on to another line."""
+
+    header: tuple[str, ...]
+    spans_lines: bool
+
+
+def _files_by_layout(spark: SparkSession, paths: list[str]) -> dict[_Layout, list[str]]:
+    """Sort the files that are not empty, in one scan. A field can span lines only after an odd number of quotes."""
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # Only lines that could be a header are told apart, so the first aggregate is small and needs no sort.
+    heading = F.when(line.ilike("%station_id%"), line).otherwise("").alias("heading")
+    stretches = (
+        scan_records(spark, paths)
+        .groupBy("file", "place.file_block_start", heading)
+        .agg(F.min("place.serial").alias("serial"), F.bool_or(n_quotes % 2 == 1).alias("is_open"))
+    )
+    first_line = F.min_by("heading", F.struct("file_block_start", "serial"))
+    groups = defaultdict(list)
+    for path, header, spans_lines in sorted(stretches.groupBy("file").agg(first_line, F.bool_or("is_open")).collect()):
+        (names,) = csv.reader([header], delimiter="|")
+        groups[_Layout(tuple(name.strip().lower() for name in names), spans_lines)].append(unquote(path))
+    return groups
 
 
 def scan_station_files(
@@ -46,7 +68,8 @@ def scan_station_files(
     stay. Otherwise it chooses the rows by their station id.
 
     Quoted fields may hold pipes, line breaks and doubled quotes. A record with a stray quote or with the wrong
-    number of fields fails the read and is named in the error, so no reading is lost unseen.
+    number of fields fails the read and is named in the error, so no reading is lost unseen. Large files are split
+    between tasks, except those that do have a line break in a field.
     """
     if station_ids is not None and not station_ids:
         raise ValueError("The station list is empty")
@@ -58,16 +81,16 @@ def scan_station_files(
     if all(path.endswith(".parquet") for path in paths):
         readings = spark.read.schema(STATION_READINGS).parquet(*paths)
     else:
-        groups = files.group_by_layout(spark, paths, lambda path: _station_header(spark, path))
-        groups.pop((), None)
+        groups = _files_by_layout(spark, paths)
         if not groups:
             raise ValueError(f"All station files are empty: {inputs!r}")
-        readings = union_tables([_scan_layout(spark, header, members) for header, members in groups.items()])
+        readings = union_tables([_scan_layout(spark, layout, members) for layout, members in groups.items()])
     return readings if by_file or station_ids is None else readings.where(F.col("station_id").isin(*station_ids))
 
 
-def _scan_layout(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
-    """Read files that share a header. They call the time fields `Year` to `Minute`, without a prefix."""
+def _scan_layout(spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
+    """Read files that share a layout. They call the time fields `Year` to `Minute`, without a prefix."""
+    header = layout.header
     complaint = F.format_string("Broken record in %s: %.300s", "_metadata.file_path", _BROKEN)
     columns = []
     for field in StructType.fromDDL(STATION_READINGS):
@@ -77,7 +100,7 @@ def _scan_layout(spark: SparkSession, header: tuple[str, ...], paths: list[str])
         value = F.when(F.isnull(_BROKEN), F.col(name).try_cast(field.dataType)).otherwise(F.raise_error(complaint))
         columns.append(value.alias(field.name))
     as_text = StructType([StructField(name, StringType()) for name in (*header, _BROKEN)])
-    return spark.read.options(**_STATION_FORMAT).csv(paths, as_text).select(columns)
+    return spark.read.options(**_STATION_FORMAT).csv(paths, as_text, multiLine=layout.spans_lines).select(columns)
 
 
 def scan_weather_responses(spark: SparkSession, path: str, now: Moment | None = None) -> DataFrame:
