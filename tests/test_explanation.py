@@ -14,6 +14,7 @@ from zonepulse.models.batches import Leaves
 from zonepulse.models.ensemble import TreeModel
 from zonepulse.plans import training
 from zonepulse.schemas import MODEL_TREES, TREE_FEATURES, ZONE, ZONE_HOUR, fields
+from zonepulse.sources.scratch import materialize
 
 INPUT_VALUES = [None, 0.5, 1000, *trees.VALUES]
 
@@ -56,11 +57,28 @@ def test_the_curve_ends_when_patience_runs_out_and_ties_keep_the_smaller_model(s
     assert rows(model.error_curve(holdout, patience=3))[-1] == (5, 0, 5)
 
 
-def test_empty_and_oversized_models_are_refused(city, monkeypatch):
-    monkeypatch.setattr(ensemble, "MAX_NODES", 10)
-    for model_trees in (city.model.trees, city.model.trees.limit(0)):
-        with pytest.raises(ValueError, match="must have 1 to 10 nodes"):
-            TreeModel(model_trees).score(city.tree_holdout)
+def test_a_model_beyond_the_size_of_a_broadcast_gives_the_same_results_in_shards(spark, city, monkeypatch):
+    monkeypatch.setattr(ensemble, "_NODES_PER_GROUP", 1)
+    whole, holdout = TreeModel(city.model.trees), materialize(city.tree_holdout, "holdout")
+    (only_shard,) = whole._prepared.shards
+    limit, sent, broadcast = only_shard.n_bytes // 2, [], spark.sparkContext.broadcast
+
+    def results(model: TreeModel) -> tuple[list, ...]:
+        phi = [row[-1] for row in rows(model.attribute(holdout), *ZONE_HOUR, "attributions.phi")]
+        return rows(model.score(holdout)), phi, rows(model.error_curve(holdout))
+
+    predictions, *expected = results(whole)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda groups: sent.append(groups) or broadcast(groups))
+    sharded_predictions, *found = results(TreeModel(city.model.trees, shard_bytes=limit))
+    assert sharded_predictions == predictions
+    for values, wanted in zip(found, expected):
+        np.testing.assert_allclose(values, wanted, atol=1e-12)
+    assert len(sent) > 3 and max(sum(map(len, groups)) for groups in sent) <= limit
+
+
+def test_an_empty_model_is_refused(city):
+    with pytest.raises(ValueError, match="at least one tree"):
+        TreeModel(city.model.trees.limit(0)).score(city.tree_holdout)
 
 
 @pytest.fixture(scope="module")

@@ -124,8 +124,9 @@ def restate_trees(features: Sequence[str], group_size: int, batches: Batches) ->
         for start in range(0, batch.num_rows, group_size):
             group = batch.slice(start, group_size).to_pydict()
             leaves = Leaves(group["nodes"], features)
-            summary = {"first_tree": group["tree_id"][0], "mean": leaves.expected_output()}
-            yield pa.RecordBatch.from_pylist([summary | {"leaves": zlib.compress(cloudpickle.dumps(leaves), 1)}])
+            packed = zlib.compress(cloudpickle.dumps(leaves), 1)
+            summary = {"first_tree": group["tree_id"][0], "n_trees": leaves.n_trees, "mean": leaves.expected_output()}
+            yield pa.RecordBatch.from_pylist([summary | {"n_bytes": len(packed), "leaves": packed}])
 
 
 def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
@@ -148,8 +149,9 @@ def _gathered(batches: Iterable[Sequence[pa.Array]]) -> Iterator[np.ndarray]:
 
 
 def model_outputs(model: Sequence[bytes], batches: Iterable[Sequence[pa.Array]]) -> Iterator[pa.Array]:
-    for inputs in _gathered(batches):
-        yield pa.array(sum(leaves.outputs(inputs) for leaves in _unpacked(model)))
+    """For batches of a running sum and the inputs: that sum with the model's output added."""
+    for columns in _gathered(batches):
+        yield pa.array(sum((leaves.outputs(columns[1:]) for leaves in _unpacked(model)), columns[0]))
 
 
 def model_attributions(model: Sequence[bytes], batches: Iterable[Sequence[pa.Array]]) -> Iterator[pa.Array]:

@@ -1,7 +1,8 @@
-"""Applying a tree model to tables of any size."""
+"""Applying a tree model of any size to tables of any size."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from math import isqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,22 +12,34 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.demand import from_log_target
 from zonepulse.models import batches
-from zonepulse.operators.frames import over_all_cores
+from zonepulse.operators.frames import over_all_cores, union_tables
 from zonepulse.schemas import TREE_FEATURES, ZONE_HOUR
+from zonepulse.sources.scratch import materialize
 
-# A model's size follows from its training settings, not from the data. The largest preset can reach
-# 3.1 million nodes; anything beyond this bound is refused before it is broadcast.
-MAX_NODES = 5_000_000
+# No more of a model than this is on the driver or in a broadcast at once.
+SHARD_BYTES = 2**26
 
-# Trees are evaluated in groups of about this many nodes, which bounds a task's working memory.
+# Trees are evaluated in groups, which bounds a task's working memory: a group has about this many nodes, and
+# at most about this many pairs of a node and a listed category.
 _NODES_PER_GROUP = 4096
+_PAIRS_PER_GROUP = 2**30
 _NODES_PER_TASK = 4 * _NODES_PER_GROUP
 
 
+class _Shard(NamedTuple):
+    """The groups that start at the tree ids from `first` to `last`, which have `n_before` trees ahead of them."""
+
+    first: int
+    last: int
+    n_before: int
+    n_bytes: int
+
+
 class _Prepared(NamedTuple):
     n_trees: int
     base_value: float
-    leaves: Broadcast
+    groups: DataFrame
+    shards: list[_Shard]
 
 
 class TreeModel:
@@ -35,25 +48,56 @@ class TreeModel:
     A tree is an array of nodes with the root first; a node without a `feature` is a leaf. At a split, a
     missing input follows `missing_left`. Any other goes left if it is among the `categories` or, where those
     are null, at most the `threshold`. Trained and stored models share this form.
+
+    The model is applied in shards of at most `shard_bytes`, or of one group of trees if that is larger. Between
+    shards the rows are stored with their running sums. The shards make no difference to a prediction.
     """
 
-    def __init__(self, trees: DataFrame):
-        self.trees = trees
+    def __init__(self, trees: DataFrame, shard_bytes: int = SHARD_BYTES):
+        self.trees, self.spark, self._shard_bytes = trees, trees.sparkSession, shard_bytes
 
     @cached_property
     def _prepared(self) -> _Prepared:
-        """Have tasks restate the trees for fast evaluation, and broadcast the result once."""
-        n_trees, n_nodes = self.trees.selectExpr("count(*)", "coalesce(sum(size(nodes)), 0)").first()
-        if not 0 < n_nodes <= MAX_NODES:
-            raise ValueError(f"A model must have 1 to {MAX_NODES:,} nodes, but this one has {n_nodes:,}")
+        """Have tasks restate the trees for fast evaluation and store them. Only the groups' sizes are collected."""
+        listed = "aggregate(nodes.categories, 1L, (n, levels) -> n + coalesce(array_size(levels), 0))"
+        n_trees, n_nodes, n_listed = self.trees.selectExpr("count(*)", "sum(size(nodes))", f"sum({listed})").first()
+        if not n_nodes:
+            raise ValueError("A model must have at least one tree")
+        limits = _NODES_PER_GROUP * n_trees // n_nodes, isqrt(_PAIRS_PER_GROUP * n_trees**2 // (n_nodes * n_listed))
         in_order = self.trees.repartitionByRange(n_nodes // _NODES_PER_TASK + 1, "tree_id")
         restated = in_order.sortWithinPartitions("tree_id").mapInArrow(
-            partial(batches.restate_trees, TREE_FEATURES, max(1, _NODES_PER_GROUP * n_trees // n_nodes)),
-            "first_tree bigint, mean double, leaves binary",
+            partial(batches.restate_trees, TREE_FEATURES, max(1, min(limits))),
+            "first_tree bigint, n_trees bigint, mean double, n_bytes bigint, leaves binary",
         )
-        groups = sorted(restated.collect())
-        leaves = self.trees.sparkSession.sparkContext.broadcast([group.leaves for group in groups])
-        return _Prepared(n_trees, sum(group.mean for group in groups), leaves)
+        groups, shards, n_before = materialize(restated, "tree_groups"), [], 0
+        sizes = sorted(groups.drop("leaves").collect())
+        for group in sizes:
+            if shards and (n_bytes := shards[-1].n_bytes + group.n_bytes) <= self._shard_bytes:
+                shards[-1] = shards[-1]._replace(last=group.first_tree, n_bytes=n_bytes)
+            else:
+                shards.append(_Shard(group.first_tree, group.first_tree, n_before, group.n_bytes))
+            n_before += group.n_trees
+        return _Prepared(n_trees, sum(group.mean for group in sizes), groups, shards)
+
+    def _broadcast(self, shard: _Shard) -> Broadcast:
+        groups = self._prepared.groups.where(F.col("first_tree").between(shard.first, shard.last))
+        return self.spark.sparkContext.broadcast([group.leaves for group in sorted(groups.collect())])
+
+    @cached_property
+    def _last_leaves(self) -> Broadcast:
+        return self._broadcast(self._prepared.shards[-1])
+
+    def _through_shards(self, rows: DataFrame, step: Callable[[DataFrame, _Shard, Broadcast], DataFrame]) -> DataFrame:
+        """Apply a step for each shard in turn. Only the last is left lazy, so the others can be released."""
+        *earlier, last = self._prepared.shards
+        for shard in earlier:
+            leaves = self._broadcast(shard)
+            rows = materialize(step(rows, shard, leaves), "partly_scored")
+            leaves.destroy()
+        return step(rows, last, self._last_leaves)
+
+    def save(self, path: str) -> None:
+        self.trees.write.parquet(path)
 
     @property
     def n_trees(self) -> int:
@@ -66,19 +110,11 @@ class TreeModel:
 
     def first_trees(self, n_trees: int) -> "TreeModel":
         """The model as it stood after so many trees."""
-        return TreeModel(self.trees.orderBy("tree_id").limit(n_trees))
-
-    def _evaluate(self, arithmetic, result_type: str) -> Column:
-        leaves = self._prepared.leaves
-
-        def evaluate(inputs: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            return arithmetic(leaves.value, inputs)
-
-        return F.arrow_udf(evaluate, result_type)(*TREE_FEATURES)
+        return TreeModel(self.trees.orderBy("tree_id").limit(n_trees), self._shard_bytes)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's output, `log_prediction`, and the unrounded `prediction` in trips."""
-        scored = rows.withColumn("log_prediction", self._evaluate(batches.model_outputs, "double"))
+        scored = self._through_shards(rows.withColumn("log_prediction", F.lit(0.0)), _add_outputs)
         return scored.withColumn("prediction", from_log_target("log_prediction"))
 
     def attribute(self, rows: DataFrame) -> DataFrame:
@@ -87,9 +123,7 @@ class TreeModel:
         `phi` is the exact Shapley value, in log space, when splits on unknown features average their
         branches by training row counts (Lundberg, Erion and Lee, 2018).
         """
-        explained = over_all_cores(rows, *ZONE_HOUR).withColumn(
-            "phi", self._evaluate(batches.model_attributions, "array<double>")
-        )
+        explained = self._through_shards(over_all_cores(rows, *ZONE_HOUR), _add_attributions)
         attributions = ", ".join(
             f"struct('{feature}' AS feature, double({feature}) AS feature_value, phi[{index}] AS phi)"
             for index, feature in enumerate(TREE_FEATURES)
@@ -103,15 +137,22 @@ class TreeModel:
 
         The curve ends once `patience` trees in a row have brought no gain. Ties go to the smaller model.
         """
-        leaves = self._prepared.leaves
-        partial_sums = rows.select("log_count", *TREE_FEATURES).mapInArrow(
-            lambda inputs: batches.staged_errors(leaves.value, inputs), "n_rows bigint, sums array<double>"
-        )
+        partial_sums = []
+
+        def sum_errors(scored: DataFrame, shard: _Shard, leaves: Broadcast) -> DataFrame:
+            sums = scored.select(F.col("log_count") - F.col("log_prediction"), *TREE_FEATURES).mapInArrow(
+                lambda inputs: batches.staged_errors(leaves.value, inputs), "n_rows bigint, sums array<double>"
+            )
+            partial_sums.append(materialize(sums, "error_sums").withColumn("n_before", F.lit(shard.n_before)))
+            return _add_outputs(scored, shard, leaves)
+
+        self._through_shards(rows.select("log_count", *TREE_FEATURES, F.lit(0.0).alias("log_prediction")), sum_errors)
         # Decimals add up alike in any order, so trees that change nothing tie exactly.
         total_error = F.sum(F.col("error").cast("decimal(38, 20)")).cast("double")
         errors = (
-            partial_sums.select("n_rows", F.posexplode("sums").alias("tree", "error"))
-            .groupBy((F.col("tree") + 1).alias("n_trees"))
+            union_tables(partial_sums)
+            .select("n_rows", "n_before", F.posexplode("sums").alias("tree", "error"))
+            .groupBy((F.col("n_before") + F.col("tree") + 1).alias("n_trees"))
             .agg((total_error / F.sum("n_rows")).alias("l1"))
         )
         # One row per tree is left.
@@ -120,3 +161,20 @@ class TreeModel:
         exhausted = F.col("n_trees") - F.col("best_round") >= patience
         stopped = F.count_if(exhausted).over(so_far.rowsBetween(Window.unboundedPreceding, -1)) > 0
         return curve.withColumn("stopped", stopped).where("NOT stopped").drop("stopped")
+
+
+def _evaluate(arithmetic: Callable, leaves: Broadcast, result_type: str, *columns: str) -> Column:
+    def evaluate(inputs: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return arithmetic(leaves.value, inputs)
+
+    return F.arrow_udf(evaluate, result_type)(*columns)
+
+
+def _add_outputs(rows: DataFrame, _: _Shard, leaves: Broadcast) -> DataFrame:
+    total = _evaluate(batches.model_outputs, leaves, "double", "log_prediction", *TREE_FEATURES)
+    return rows.withColumn("log_prediction", total)
+
+
+def _add_attributions(rows: DataFrame, shard: _Shard, leaves: Broadcast) -> DataFrame:
+    phi = _evaluate(batches.model_attributions, leaves, "array<double>", *TREE_FEATURES)
+    return rows.withColumn("phi", F.zip_with("phi", phi, lambda before, own: before + own) if shard.n_before else phi)
