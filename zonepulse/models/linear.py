@@ -73,18 +73,24 @@ class LinearFits:
         return self.zone_effects().groupBy("alpha").agg(F.sqrt(squares).alias("coefficient_norm"))
 
 
-def _solve(products: np.ndarray, zone_means: np.ndarray, alpha: float) -> list[float]:
-    """The shared coefficients, from the summed products of the terms and the count with zones taken out."""
+def _solve(products: np.ndarray, zone_products: np.ndarray, alpha: float) -> list[float]:
+    """The shared coefficients, from the summed products of the terms and the count with zones taken out.
+
+    Without a penalty many solutions fit alike. The one with the least sum of squared coefficients is taken, zones
+    included and intercept aside, for which the summed products of the zones' means are needed.
+    """
     gram, moments = products[:-1, :-1], products[:-1, -1]
+    counted = np.diag(np.arange(len(gram)) > 0)
     if alpha > 0:
-        return np.linalg.solve(gram + alpha * np.diag(np.arange(len(gram)) > 0), moments).tolist()
-    # Without a penalty many solutions fit alike. Take the shortest slopes, and the intercept that centres
-    # the zone effects, so that an unseen level is predicted like an average one.
+        return np.linalg.solve(gram + alpha * counted, moments).tolist()
     scale = np.sqrt(np.maximum(gram.diagonal()[1:], 1))
     strengths, directions = np.linalg.eigh(gram[1:, 1:] / np.outer(scale, scale))
-    kept = strengths > _SINGULAR_BELOW
-    slopes = directions[:, kept] @ (moments[1:] / scale @ directions[:, kept] / strengths[kept]) / scale
-    return [float(zone_means[-1] - zone_means[1:-1] @ slopes), *slopes.tolist()]
+    directions, kept = np.vstack([np.zeros(len(scale)), directions / scale[:, None]]), strengths > _SINGULAR_BELOW
+    fitting = directions[:, kept] @ (moments @ directions[:, kept] / strengths[kept])
+    free = np.column_stack([np.eye(len(gram), 1), directions[:, ~kept] / np.linalg.norm(directions[:, ~kept], axis=0)])
+    size = counted + zone_products[:-1, :-1]
+    shift = np.linalg.solve(free.T @ size @ free, free.T @ (zone_products[:-1, -1] - size @ fitting))
+    return (fitting + free @ shift).tolist()
 
 
 def fit_linear(train: DataFrame, alphas: Sequence[float] = (0,)) -> LinearFits:
@@ -93,19 +99,18 @@ def fit_linear(train: DataFrame, alphas: Sequence[float] = (0,)) -> LinearFits:
     if not encoding.statistics[ZONE].n_levels:
         raise ValueError("There are no training rows to fit a linear model to")
     terms = [*_shared_terms(encoding), "double(trip_count)"]
-
-    def elementwise(template: str) -> Column:
-        return F.expr(f"array({', '.join(template.format(f'terms[{index}]') for index in range(len(terms)))})")
+    summed = F.expr(f"array({', '.join(f'sum(terms[{index}])' for index in range(len(terms)))})")
 
     # One scan sums the terms by zone, and over the rows with equal shared inputs, such as the zones of one hour.
     shared = [*SCALED_MEASURES, *CALENDAR_CATEGORIES, *FLAGS]
     vectors = encoding.prepare(train).select(ZONE, *shared, F.expr(f"array({', '.join(terms)})").alias("terms"))
     groups = vectors.groupingSets([[ZONE], shared], ZONE, *shared).agg(
-        (F.grouping(ZONE) == 0).alias("is_zone"), elementwise("sum({})").alias("terms")
+        (F.grouping(ZONE) == 0).alias("is_zone"), summed.alias("terms")
     )
     sums = materialize(groups.select("is_zone", ZONE, "terms"), "term_sums")
     zone_sums, n_rows = sums.where("is_zone").drop("is_zone"), F.col("terms")[0]
-    weights = (F.when(F.col("is_zone"), -1 / (n_rows + alpha)).otherwise(1 / n_rows) for alpha in alphas)
+    weights = [F.when(F.col("is_zone"), -1 / (n_rows + alpha)).otherwise(1 / n_rows) for alpha in alphas]
+    weights.append(F.when(F.col("is_zone"), 1 / n_rows**2).otherwise(0.0))
     cells = (
         sums.select("terms", F.array(*weights).alias("weights"))
         .mapInArrow(batches.weighted_products, "sums array<double>")
@@ -113,9 +118,8 @@ def fit_linear(train: DataFrame, alphas: Sequence[float] = (0,)) -> LinearFits:
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))
     )
-    products = cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(len(alphas), len(terms), len(terms))
-    zone_means = np.array(zone_sums.agg(elementwise("avg({} / terms[0])")).first()[0]) if 0 in alphas else None
-    solutions = {alpha: _solve(system, zone_means, alpha) for alpha, system in zip(alphas, products)}
+    *products, zone_products = cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(-1, len(terms), len(terms))
+    solutions = {alpha: _solve(system, zone_products, alpha) for alpha, system in zip(alphas, products)}
     return LinearFits(encoding, zone_sums, solutions)
 
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from zonepulse.models.ensemble import TreeModel
+from zonepulse.models.pipeline import LinearModel
 from zonepulse.schemas import MODEL_TREES
 from zonepulse.sources import files
 
@@ -14,7 +15,9 @@ from zonepulse.sources import files
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 LATEST = "latest"
 
-_TREES = "trees.parquet"
+Model = TreeModel | LinearModel
+
+_TREES, _PIPELINE = "trees.parquet", "pipeline"
 _RECORD = "run.json"
 
 
@@ -26,29 +29,28 @@ class ModelRun:
     run_id: str
     metrics: dict
     settings: dict
-    model: TreeModel = field(repr=False)
+    model: Model = field(repr=False)
 
 
 def save_run(
-    model: TreeModel, metrics: dict, registry: str, run_id: str | None = None, settings: dict | None = None
+    model: Model, metrics: dict, registry: str, run_id: str | None = None, settings: dict | None = None
 ) -> ModelRun:
     """Save a run, by default under the current UTC time, and make it `latest`. A run id is never reused."""
-    spark = model.trees.sparkSession
     run_id = run_id or datetime.now(UTC).strftime(RUN_ID_FORMAT)
     if datetime.strptime(run_id, RUN_ID_FORMAT).strftime(RUN_ID_FORMAT) != run_id:
         raise ValueError(f"A run id has the form YYYYMMDD_HHMMSS, unlike {run_id!r}")
     run = ModelRun(files.join(registry, run_id), run_id, metrics, settings or {}, model)
     _write(run, run.path, replace=False)
-    saved = load_run(spark, run.path)
+    saved = load_run(model.spark, run.path)
     _write(saved, files.join(registry, LATEST), replace=True)
     return saved
 
 
 def _write(run: ModelRun, path: str, replace: bool) -> None:
-    spark = run.model.trees.sparkSession
+    spark = run.model.spark
     record = {"run_id": run.run_id, "metrics": run.metrics, "settings": run.settings}
     with files.publishing(spark, path, replace) as staged:
-        run.model.trees.write.parquet(files.join(staged, _TREES))
+        run.model.save(files.join(staged, _TREES if isinstance(run.model, TreeModel) else _PIPELINE))
         files.write_text(spark, files.join(staged, _RECORD), json.dumps(record, indent=2))
 
 
@@ -67,9 +69,11 @@ def model_in_service(spark: SparkSession, pointer: str) -> str:
     return json.loads(files.read_text(spark, pointer))["model"]
 
 
-def load_model(spark: SparkSession, path: str) -> TreeModel:
+def load_model(spark: SparkSession, path: str) -> Model:
     """Load the model of a run folder, a bare Parquet table of trees, or the one that a `.json` pointer names."""
     if path.endswith(".json"):
         path = model_in_service(spark, path)
+    if files.exists(spark, files.join(path, _PIPELINE)):
+        return LinearModel.load(spark, files.join(path, _PIPELINE))
     in_run = files.join(files.require(spark, path), _TREES)
     return TreeModel(spark.read.schema(MODEL_TREES).parquet(in_run if files.exists(spark, in_run) else path))
