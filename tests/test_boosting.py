@@ -7,18 +7,23 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import trees
 from tests.awkward_city import NEW_ZONE
 from tests.support import rows, table
 from zonepulse.functions.metrics import mae
-from zonepulse.models.boosting import CHALLENGER, PRIMARY, TreeTrainer, next_size
-from zonepulse.models.ensemble import TreeModel
+from zonepulse.models import boosting, splits
+from zonepulse.models.boosting import CHALLENGER, PRIMARY, TreeTrainer, stopping_point
+from zonepulse.models.journal import Journal
 from zonepulse.models.registry import load_run, model_in_service, save_run
+from zonepulse.models.residuals import RoundError
+from zonepulse.models.rounds import BinnedColumn
 from zonepulse.operators.features import tree_features
 from zonepulse.plans import promotion, training
-from zonepulse.schemas import BASELINE_MEAN, MODEL_TREES, ZONE, ZONE_HOUR
+from zonepulse.schemas import BASELINE_MEAN, ZONE, ZONE_HOUR
 
 SMALL = replace(CHALLENGER, max_trees=3, max_depth=4)
 
@@ -43,65 +48,143 @@ def test_the_primary_model_beats_its_baseline_and_reloads(spark, city, trainer,
     assert all(node["row_count"] >= 150 for nodes in trees.nodes_of(latest.model) for node in nodes)
 
 
-def test_restated_trees_predict_on_raw_inputs_what_mllib_does_on_encoded_ones(trainer, monkeypatch):
-    fitted, restate = [], trainer._restate
-    monkeypatch.setattr(trainer, "_restate", lambda model, features: fitted.append(model) or restate(model, features))
-    settings = replace(SMALL, max_depth=7)
-    model = trainer.fit(settings)
-    expected = rows(fitted[0].transform(trainer._vectors(settings.features)), "log_count", "prediction")
-    np.testing.assert_allclose(rows(model.score(trainer.train), "log_count", "log_prediction"), expected, atol=1e-12)
-
-    splits = [(nodes, node) for nodes in trees.nodes_of(model) for node in nodes if node["categories"] is not None]
-    assert splits and all(2 * nodes[node["right_child"]]["row_count"] >= node["row_count"] for nodes, node in splits)
+def test_shapes_part_the_rows_exactly_as_mllibs_trees_do(spark, monkeypatch):
+    rng, forests, fit = np.random.default_rng(0), [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *arguments: forests.append(fit(*arguments)) or forests[0])
+    columns = [BinnedColumn(name, name == ZONE, np.arange(20), 0) for name in ("unused", ZONE, "temperature")]
+    bins = rng.integers(20, size=(300, 3))
+    sample = table(spark, "bins array<int>, error double", zip(bins.tolist(), rng.normal(size=300)))
+    shapes = splits.find_shapes(sample, 300, columns, [1, 2], numTrees=2, maxDepth=5, subsamplingRate=0.8)
+    for shape, tree in zip(shapes, forests[0].trees, strict=True):
+        expected = [tree.predictLeaf(Vectors.dense(row[1:])) for row in bins]
+        assert np.unique(shape.leaves(bins), return_inverse=True)[1].tolist() == expected
+
+
+def test_every_leaf_holds_the_rate_times_the_mean_error_that_all_earlier_trees_left(city, trainer, monkeypatch):
+    monkeypatch.setattr("zonepulse.models.residuals._NODES_PER_SCAN", 100)
+    settings = replace(PRIMARY, max_trees=7, max_depth=4, learning_rate=0.3, patience=None, trees_per_pass=5)
+    model = trees.nodes_of(trainer.fit(settings, city.model).model)
+    assert model[:9] == trees.nodes_of(city.model)
+    draws = [F.pmod(F.xxhash64(F.lit(f"0:{number}"), F.xxhash64(*ZONE_HOUR)), 2**30) / 2**30 for number in range(1, 8)]
+    train = [row.asDict() for row in trainer.train.withColumn("draws", F.array(*draws)).collect()]
+    errors = np.array([row["log_count"] - trees.output(model[:9], row) for row in train])
+    for nodes, sampled in zip(model[9:], np.array([row["draws"] for row in train]).T < 0.7, strict=True):
+        numbered = [node | {"leaf_value": position} for position, node in enumerate(nodes)]
+        reached = np.array([trees.worth(numbered, row) for row in train])
+        for leaf in np.unique(reached):
+            left = errors[sampled & (reached == leaf)]
+            assert nodes[leaf]["row_count"] == len(left) >= 150
+            assert nodes[leaf]["leaf_value"] == pytest.approx(0.3 * left.mean(), abs=1e-7)
+        errors -= [nodes[leaf]["leaf_value"] for leaf in reached]
+        by_category = [node for node in nodes if node["categories"] is not None]
+        assert all(2 * nodes[node["right_child"]]["row_count"] >= node["row_count"] for node in by_category)
+
+
+def test_each_tree_draws_ten_features_of_its_own(city, trainer, monkeypatch):
+    drawn = []
+
+    def recording(sample, n_rows, columns, positions, **parameters):
+        drawn.append(frozenset(columns[position].feature for position in positions))
+        return splits.find_shapes(sample, 0, columns, positions, **parameters)
+
+    monkeypatch.setattr(boosting, "find_shapes", recording)
+    trainer.fit(PRIMARY.with_budget(6), city.model)
+    assert [len(features) for features in set(drawn)] == [10] * 6
+
+
+def test_a_stopped_fit_resumes_with_the_same_trees_and_fits_no_stored_round_again(city, trainer, tmp_path, monkeypatch):
+    settings, rows_to_fit = replace(SMALL, max_trees=6, trees_per_pass=2, trees_per_draw=2), trainer._rows
+    unbroken, stored, append = trainer.fit(settings, city.model), [], Journal.append
+
+    def stopping_once(journal, new_trees, errors):
+        stored.append(len(journal.errors))
+        if stored == [0, 1, 3]:
+            raise InterruptedError
+        append(journal, new_trees, errors)
+
+    monkeypatch.setattr(Journal, "append", stopping_once)
+    with pytest.raises(InterruptedError):
+        TreeTrainer(rows_to_fit, str(tmp_path)).fit(settings, city.model)
+    restarted = TreeTrainer(rows_to_fit.repartition(3), str(tmp_path))
+    resumed = restarted.fit(settings, city.model)
+    assert (trees.nodes_of(resumed.model), resumed.errors) == (trees.nodes_of(unbroken.model), unbroken.errors)
+    assert restarted.fit(settings, city.model).errors == unbroken.errors and stored == [0, 1, 3, 3, 5]
+
+
+@pytest.mark.parametrize("busy, missing_left", [("temperature < 3", True), ("temperature > 3", False)])
+def test_missing_weather_joins_the_side_whose_demand_it_shares(trainer, busy, missing_left):
+    planted = trainer.train.withColumn("temperature", F.expr("nullif(hour(hour) % 8, 3)"))
+    planted = planted.withColumn("log_count", F.expr(f"double(coalesce({busy}, true))"))
+    model = TreeTrainer(planted).fit(replace(SMALL, max_trees=1, max_depth=1)).model
+    ((root, *_),) = trees.nodes_of(model)
+    assert (root["feature"], root["missing_left"]) == ("temperature", missing_left)
+    assert model.score(planted).where("log_prediction != log_count").isEmpty()
+
+
+def test_an_effect_of_outages_is_learned_and_told_apart_from_ordinary_weather(spark, city, tmp_path):
+    is_outage = F.isnull("is_rain") | (F.xxhash64("hour") % 5 == 0)
+    planted = {name: F.when(~is_outage, F.col(name)) for name in training.WEATHER_FEATURES}
+    planted["trip_count"] = F.col("trip_count") * F.when(is_outage, 3).otherwise(1)
+    features = city.stored(spark.read.parquet(city.features_path).withColumns(planted), "planted")
+    learned = training.learn_outage_effect(spark, features, str(tmp_path), max_trees=2).toPandas()
+    in_outages = learned.query("is_outage").sum(numeric_only=True)
+    assert in_outages["prediction"] == pytest.approx(in_outages["trip_count"], rel=0.35)
+    assert in_outages["prediction"] > 1.5 * in_outages["filled_prediction"]
+    complete = learned.merge(spark.read.parquet(features).dropna().select(*ZONE_HOUR).toPandas())
+    assert len(complete) and complete["prediction"].equals(complete["filled_prediction"])
+
+
+def test_a_continued_run_holds_the_starting_trees_and_the_added_ones(spark, city, tmp_path):
+    rounds = training.continue_training(spark, city.path("model_trees"), city.features_path, str(tmp_path), 2)
+    saved, added = load_run(spark, f"{tmp_path}/continued/latest"), rounds.toArrow().sort_by("n_added").to_pydict()
+    assert added["is_best"] == [False, False, True] and saved.metrics.keys() >= {"mae", "smape"}
+    assert trees.nodes_of(saved.model) == trees.nodes_of(city.model) + added["nodes"][1:]
 
 
 def test_a_longer_fit_starts_with_the_same_trees_whatever_the_holdout_and_layout(city, trainer):
     other_count = F.when(F.col("is_holdout"), 1000).otherwise(F.col("trip_count"))
     other = TreeTrainer(tree_features(city.split_features.withColumn("trip_count", other_count)).repartition(5))
-    assert trees.nodes_of(trainer.fit(SMALL))[:2] == trees.nodes_of(other.fit(SMALL.with_budget(2)))
-
-
-def test_early_stopping_grows_no_further_than_needed_and_keeps_the_best_size(spark, trainer, monkeypatch):
-    target, grown = trainer.holdout.agg(F.median("log_count")).first()[0], []
+    assert trees.nodes_of(trainer.fit(SMALL).model)[:2] == trees.nodes_of(other.fit(SMALL.with_budget(2)).model)
 
-    def overshooting_after_five(_, n_trees):
-        grown.append(n_trees)
-        return TreeModel(table(spark, MODEL_TREES, [(index, [trees.leaf(target / 5)]) for index in range(n_trees)]))
 
-    monkeypatch.setattr(trainer, "_grow", overshooting_after_five)
-    assert trainer.fit(replace(PRIMARY, patience=3)).n_trees == 5
-    assert grown == [6, 10]
+@pytest.mark.parametrize(
+    "holdout_errors, first, expected",
+    [
+        ([9, 5, 4, 4, 6], 1, None),
+        ([9, 5, 4, 4, 6, 5, 1], 1, (2, 5)),
+        ([1, 5, 4, 3, 2], 0, (0, 3)),
+        ([1, 9, 8, 7, 6, 5, 4, 5], 1, (6, 7)),
+    ],
+)
+def test_a_fit_ends_by_patience_or_budget_and_keeps_the_earliest_best_round(holdout_errors, first, expected):
+    errors = [RoundError(1.0, error) for error in holdout_errors]
+    assert stopping_point(errors, replace(PRIMARY, patience=3, max_trees=7), first) == expected
 
 
 def test_a_real_fit_ends_by_patience_where_one_long_fit_would(trainer):
-    settings = replace(PRIMARY, max_depth=6, min_leaf_rows=1, learning_rate=1.0, patience=3)
-    model, errors = trainer.fit_until_stopped(settings)
-    assert len(errors) == model.n_trees + settings.patience < 20
-    assert np.argmin(errors) + 1 == model.n_trees
-    endless = trainer.fit(replace(settings, patience=None, max_trees=len(errors) + 2))
-    assert trees.nodes_of(endless)[: model.n_trees] == trees.nodes_of(model)
-
-
-def test_the_next_size_follows_the_error_curve():
-    turned = [abs(size - 60) for size in range(1, 128)]
-    assert next_size(turned, PRIMARY) == 60 + 150
-    flattening, falling = [0.97**size for size in range(127)], [-size for size in range(127)]
-    assert 227 < next_size(flattening, PRIMARY) < next_size(falling, PRIMARY) < 1000
-    assert next_size(falling, PRIMARY.with_budget(150)) == 150
+    settings = replace(PRIMARY, max_depth=6, min_leaf_rows=1, learning_rate=1.0, patience=3, trees_per_pass=4)
+    fit = trainer.fit(settings)
+    errors = [error.holdout_l1 for error in fit.errors[1:]]
+    assert len(errors) == fit.model.n_trees + settings.patience < 20
+    assert np.argmin(errors) + 1 == fit.model.n_trees
+    endless = trainer.fit(replace(settings, patience=None, max_trees=len(errors) + 2)).model
+    assert trees.nodes_of(endless)[: fit.best_round] == trees.nodes_of(fit.model)
+    assert [l1 for _, l1, _ in rows(endless.error_curve(trainer.holdout, 3))] == pytest.approx(errors, abs=1e-8)
 
 
 def test_the_number_of_cores_does_not_change_the_trees(city, monkeypatch):
-    monkeypatch.setattr("zonepulse.models.boosting._ROWS_WORTH_A_TASK", 1000)
+    monkeypatch.setattr("zonepulse.models.boosting._ROWS_PER_TASK", 1000)
     fitted = []
     for cores in (1, 64):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        fitted.append(trees.nodes_of(TreeTrainer(tree_features(city.split_features)).fit(SMALL.with_budget(2))))
+        fitted.append(trees.nodes_of(TreeTrainer(tree_features(city.split_features)).fit(SMALL.with_budget(2)).model))
     assert fitted[0] == fitted[1]
 
 
 def test_one_zone_in_one_month_can_be_fitted(trainer):
     narrow = TreeTrainer(trainer.train.where(f"{ZONE} = 147 AND month = 1"))
-    assert narrow.fit(SMALL.with_budget(1)).n_trees == 1
+    assert narrow.fit(SMALL.with_budget(1)).model.n_trees == 1
+    assert TreeTrainer(trainer.train.limit(2)).fit(replace(SMALL, sampling=0.3, trees_per_draw=1)).model.n_trees == 3
     with pytest.raises(ValueError, match="no training rows"):
         TreeTrainer(trainer.holdout)
 
@@ -110,7 +193,7 @@ def test_the_zone_is_a_category_however_many_there_are(spark, trainer):
     one_row = {name: F.lit(value) for name, value in trainer.train.dropna().first().asDict().items()}
     every_third_is_busy = {ZONE: F.col("id"), "log_count": (F.col("id") % 3 == 0).cast("double")}
     many = TreeTrainer(spark.range(25_000).withColumns(one_row | every_third_is_busy))
-    ((root, *_),) = trees.nodes_of(many.fit(replace(SMALL, max_trees=1, max_depth=1, sampling=1)))
+    ((root, *_),) = trees.nodes_of(many.fit(replace(SMALL, max_trees=1, max_depth=1, sampling=1)).model)
     assert (root["feature"], root["row_count"]) == (ZONE, 25_000)
     assert list(root["categories"]) == list(range(0, 25_000, 3))
 

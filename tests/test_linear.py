@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tests.awkward_city import NEW_ZONE
-from tests.support import at, rows, table
+from tests.support import at, plan_of, rows, table
 from zonepulse.models import linear, zones
 from zonepulse.models.encoding import SCALED_MEASURES, LinearEncoding, design_matrix
+from zonepulse.models.pipeline import LinearModel
+from zonepulse.models.registry import load_run
 from zonepulse.operators.baselines import holdout_rows, training_rows
 from zonepulse.operators.features import tree_features
 from zonepulse.plans import training
@@ -39,6 +42,27 @@ def test_least_squares_predictions_are_exact_where_all_levels_were_seen(spark, c
     assert reported == pytest.approx([error, counts[holdout].mean(), 100 * error / counts[holdout].mean()])
 
 
+def test_a_reloaded_run_encodes_sparse_vectors_and_predicts_the_same_values(spark, city, dense, tmp_path):
+    matrix, counts, holdout = dense
+    trained = training.train_linear(spark, city.features_path, str(tmp_path))
+    latest, unseen = load_run(spark, f"{tmp_path}/linear/latest"), holdout_rows(city.split_features)
+    vectors = [row.features for row in latest.model.pipeline.transform(unseen).orderBy(*ZONE_HOUR).collect()]
+    assert all(isinstance(vector, SparseVector) for vector in vectors)
+    np.testing.assert_allclose([vector.toArray() for vector in vectors], matrix[holdout, :-1], atol=1e-12)
+
+    centred = matrix - matrix[~holdout].mean(axis=0)
+    shortest = np.linalg.lstsq(centred[~holdout], counts[~holdout], rcond=1e-9)[0]
+    expected = centred[holdout] @ shortest + counts[~holdout].mean()
+    reloaded = training.score_rows(spark, latest.path, city.stored(unseen, "unseen"), f"{tmp_path}/scored.parquet")
+    for predicted in (linear.fit_linear(training_rows(city.split_features)).predict(unseen), reloaded):
+        np.testing.assert_allclose(predicted.orderBy(*ZONE_HOUR).toPandas()["prediction"], expected, atol=1e-8)
+    assert latest.metrics == trained.metrics
+    assert latest.metrics["mae"] == pytest.approx(np.abs(expected - counts[holdout]).mean())
+    assert "Exchange" not in plan_of(latest.model.score(unseen))
+    with pytest.raises(FileNotFoundError):
+        training.score_rows(spark, f"{tmp_path}/linear/20200101_000000", city.features_path, f"{tmp_path}/none")
+
+
 def test_ridge_fits_equal_the_closed_form(city, dense):
     matrix, counts, holdout = dense
     train, penalized = matrix[~holdout], np.diag([1] * (matrix.shape[1] - 1) + [0])
@@ -65,8 +89,9 @@ def test_statistics_use_the_exact_median_and_the_population_deviation(spark):
 
 def test_one_training_row_is_fitted_and_none_is_refused(city):
     one_row = training_rows(city.split_features).orderBy(*ZONE_HOUR).limit(1).withColumn("trip_count", F.lit(7))
-    predicted = linear.fit_linear(one_row).predict(holdout_rows(city.split_features))
-    assert list(predicted.agg(F.min("prediction"), F.max("prediction")).first()) == pytest.approx([7, 7])
+    fits, holdout = linear.fit_linear(one_row), holdout_rows(city.split_features)
+    for predicted in (fits.predict(holdout), LinearModel.from_fit(fits).score(holdout)):
+        assert list(predicted.agg(F.min("prediction"), F.max("prediction")).first()) == pytest.approx([7, 7])
     with pytest.raises(ValueError, match="no training rows"):
         linear.fit_linear(one_row.limit(0))
 

@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from zonepulse.models import batches
+from zonepulse.models import batches, rounds
 
-# Tasks carry this one module with them, so executors do not need the package installed.
+# Tasks carry these modules with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(batches)
+cloudpickle.register_pickle_by_value(rounds)

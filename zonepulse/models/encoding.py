@@ -21,13 +21,18 @@ _LEVELLED = (*LINEAR_CATEGORIES, *FLAGS)
 _CONSTANT_BELOW = 1e-12
 
 
-def category_index(split: DataFrame, categories: Sequence[str] = TREE_CATEGORIES) -> DataFrame:
-    """Number each category's training levels from 0; levels that only the holdout has share the next code."""
-    levels = (
+def category_levels(split: DataFrame, categories: Sequence[str] = TREE_CATEGORIES) -> DataFrame:
+    """Each `level` of each category `feature`, with its numbers of training and holdout rows."""
+    return (
         split.unpivot("is_holdout", list(categories), "feature", "level")
         .groupBy("feature", F.col("level").cast("bigint"))
         .agg(F.count_if(~F.col("is_holdout")).alias("n_train"), F.count_if("is_holdout").alias("n_holdout"))
     )
+
+
+def category_index(split: DataFrame, categories: Sequence[str] = TREE_CATEGORIES) -> DataFrame:
+    """Number each category's training levels from 0; levels that only the holdout has share the next code."""
+    levels = category_levels(split, categories)
     trained = F.col("n_train") > 0
     placed, _ = with_position(levels, ["feature", "level"], "position", weight=trained.cast("int"))
     blocks = placed.groupBy("feature").agg(F.min("position").alias("start"), F.count_if(trained).alias("n_levels"))

@@ -6,10 +6,9 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from zonepulse.functions.metrics import mae
-from zonepulse.models.boosting import PRIMARY, TreeTrainer
+from zonepulse.models.boosting import PRIMARY
 from zonepulse.models.registry import load_model, model_in_service, put_in_service, save_run
-from zonepulse.operators.features import tree_features
-from zonepulse.plans.training import holdout_metrics, split_features
+from zonepulse.plans.training import holdout_metrics, split_features, tree_trainer
 from zonepulse.schemas import BASELINE_MEAN, HOLDOUT_DAYS
 from zonepulse.sources import files
 
@@ -41,8 +40,9 @@ def train_and_promote(
     incumbent = model_in_service(spark, pointer)
 
     settings = PRIMARY.with_budget(max_trees)
-    trainer = TreeTrainer(tree_features(split_features(spark, features, holdout_days)))
-    model, errors = trainer.fit_until_stopped(settings)
+    trainer = tree_trainer(split_features(spark, features, holdout_days), registry)
+    fit = trainer.fit(settings)
+    model, errors = fit.model, [error.holdout_l1 for error in fit.errors[1:]]
     metrics = holdout_metrics(model, trainer.holdout)
     run = save_run(model, metrics, files.join(registry, "primary"), run_id, asdict(settings))
 

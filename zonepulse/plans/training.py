@@ -7,10 +7,12 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonepulse.functions.demand import log_target
 from zonepulse.functions.metrics import relative_mae, scores
 from zonepulse.models.boosting import PRESETS, PRIMARY, BoostingSettings, TreeTrainer
 from zonepulse.models.ensemble import TreeModel
 from zonepulse.models.linear import fit_linear
+from zonepulse.models.pipeline import LinearModel
 from zonepulse.models.registry import ModelRun, load_model, save_run
 from zonepulse.operators.baselines import holdout_rows, temporal_split, training_rows
 from zonepulse.operators.evaluation import compare_forecasters
@@ -22,10 +24,12 @@ from zonepulse.sources import files
 from zonepulse.sources.history import scan_hourly
 from zonepulse.sources.scores import write_model_scores
 from zonepulse.sources.scratch import materialize
-from zonepulse.sources.tables import write_parquet
+from zonepulse.sources.tables import scan_parquet, write_parquet
+
+WEATHER_FEATURES = (*MODEL_MEASURES, "is_rain")
 
 # The features that each variant of the ablation study does without.
-ABLATIONS = {"no_baseline": (BASELINE_MEAN,), "no_weather": (*MODEL_MEASURES, "is_rain")}
+ABLATIONS = {"no_baseline": (BASELINE_MEAN,), "no_weather": WEATHER_FEATURES}
 
 _CONCURRENT_FITS = 4
 
@@ -43,6 +47,16 @@ def split_features(spark: SparkSession, features: files.Inputs, holdout_days: in
     return temporal_split(scan_hourly(spark, features), holdout_days)
 
 
+def tree_trainer(split: DataFrame, registry: str | None) -> TreeTrainer:
+    """A trainer that stores finished rounds in `<registry>/fits`, so that running a stopped job again resumes it.
+
+    The baseline feature is fitted unless the table brings its own.
+    """
+    table = split if BASELINE_MEAN in split.columns else tree_features(split)
+    folder = registry and files.join(registry, "fits")
+    return TreeTrainer(table.withColumn("log_count", log_target("trip_count")), folder)
+
+
 def holdout_metrics(model: TreeModel, holdout: DataFrame) -> dict:
     """`n_trees`, `n_scored`, `mae` and `smape` of a tree model."""
     return {"n_trees": model.n_trees} | model.score(holdout).agg(*scores()).first().asDict()
@@ -59,6 +73,27 @@ def backtest_linear(
     return Backtest(metrics.asDict(), predictions)
 
 
+def train_linear(
+    spark: SparkSession,
+    features: files.Inputs,
+    registry: str,
+    alpha: float = 0,
+    holdout_days: int = HOLDOUT_DAYS,
+    run_id: str | None = None,
+) -> Backtest:
+    """Fit the linear model, and save it with its preprocessing and metrics as one run in `<registry>/linear`."""
+    split = split_features(spark, features, holdout_days)
+    model, holdout = LinearModel.from_fit(fit_linear(training_rows(split), [alpha]), alpha), holdout_rows(split)
+    metrics = model.score(holdout).agg(*scores()).first().asDict()
+    run = save_run(model, metrics, files.join(registry, "linear"), run_id, {"alpha": alpha})
+    return Backtest(metrics, run.model.score(holdout), run)
+
+
+def score_rows(spark: SparkSession, model: str, inputs: files.Inputs, out: str) -> DataFrame:
+    """Store a saved model's predictions for any table of its inputs. No training rows are needed."""
+    return write_parquet(load_model(spark, model).score(scan_parquet(spark, inputs)), out)
+
+
 def train_model(
     spark: SparkSession,
     features: files.Inputs,
@@ -73,18 +108,60 @@ def train_model(
     The predictions returned are those of the model as loaded back from the registry.
     """
     settings = PRESETS[preset].with_budget(max_trees)
-    trainer = TreeTrainer(tree_features(split_features(spark, features, holdout_days)))
-    model = trainer.fit(settings)
+    trainer = tree_trainer(split_features(spark, features, holdout_days), registry)
+    model = trainer.fit(settings).model
     metrics = holdout_metrics(model, trainer.holdout)
     run = save_run(model, metrics, files.join(registry, preset), run_id, asdict(settings))
     return Backtest(metrics, run.model.score(trainer.holdout), run)
 
 
+def continue_training(
+    spark: SparkSession,
+    model: str,
+    features: files.Inputs,
+    registry: str,
+    max_trees: int | None = None,
+    holdout_days: int = HOLDOUT_DAYS,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Add trees to a saved model until early stopping, and save it as a new run in `<registry>/continued`.
+
+    The saved model stays as it is. Returns every round from 0, which is that model, with its tree and its errors.
+    The new run ends with the round that `is_best`, so it adds nothing if no tree helps on the holdout.
+    """
+    settings, start = PRIMARY.with_budget(max_trees), load_model(spark, model)
+    trainer = tree_trainer(split_features(spark, features, holdout_days), registry)
+    fit = trainer.fit(settings, start)
+    metrics = holdout_metrics(fit.model, trainer.holdout) | {"n_added": fit.best_round}
+    save_run(fit.model, metrics, files.join(registry, "continued"), run_id, asdict(settings) | {"started_from": model})
+    return fit.rounds.withColumn("is_best", F.col("n_added") == fit.best_round)
+
+
+def learn_outage_effect(
+    spark: SparkSession,
+    features: files.Inputs,
+    registry: str,
+    max_trees: int | None = None,
+    holdout_days: int = HOLDOUT_DAYS,
+) -> DataFrame:
+    """Train and save the primary model, and show what it makes of hours in which no station reported.
+
+    Beside each holdout `prediction` stands the `filled_prediction` for the same row in ordinary weather, with the
+    training median in place of whatever is missing. Weather has no more distinct values than there are hours.
+    """
+    trained = train_model(spark, features, registry, "primary", max_trees, holdout_days)
+    medians = training_rows(split_features(spark, features, holdout_days)).agg(*map(F.median, WEATHER_FEATURES)).first()
+    fills = {name: F.coalesce(name, F.lit(median or 0.0)) for name, median in zip(WEATHER_FEATURES, medians)}
+    filled = trained.predictions.withColumns({"is_outage": F.isnull("is_rain"), "as_is": F.col("prediction")} | fills)
+    both = F.col("as_is").alias("prediction"), F.col("prediction").alias("filled_prediction")
+    return trained.run.model.score(filled).select(*ZONE_HOUR, "is_outage", "trip_count", *both)
+
+
 def _fit_all(trainer: TreeTrainer, trials: Sequence[BoostingSettings]) -> list[tuple[TreeModel, dict]]:
     """One fit keeps a cluster busy only in bursts, so several run side by side."""
 
     def fit(settings: BoostingSettings) -> tuple[TreeModel, dict]:
-        model = trainer.fit(settings)
+        model = trainer.fit(settings).model
         return model, holdout_metrics(model, trainer.holdout)
 
     return map_concurrently(trainer.train.sparkSession, fit, trials, _CONCURRENT_FITS)
@@ -103,7 +180,7 @@ def tune_model(
 
     The lowest holdout MAE wins. Ties go to the more regularized setting: larger leaves, then less sampling.
     """
-    trainer = TreeTrainer(tree_features(split_features(spark, features, holdout_days)))
+    trainer = tree_trainer(split_features(spark, features, holdout_days), registry)
     grid = list(product(sorted(set(leaf_sizes), reverse=True), sorted(set(sampling_pcts))))
     base = PRIMARY.with_budget(max_trees)
     trials = [replace(base, min_leaf_rows=leaf_rows, sampling=pct / 100) for leaf_rows, pct in grid]
@@ -126,9 +203,13 @@ def ablate_features(
     ablations: Mapping[str, Sequence[str]] = ABLATIONS,
     max_trees: int | None = None,
     holdout_days: int = HOLDOUT_DAYS,
+    registry: str | None = None,
 ) -> DataFrame:
-    """Train the primary model in `full` and without each group of features, and compare the holdout errors."""
-    trainer = TreeTrainer(tree_features(split_features(spark, features, holdout_days)))
+    """Train the primary model in `full` and without each group of features, and compare the holdout errors.
+
+    No run is saved. A `registry` only lets the fits resume after a stop.
+    """
+    trainer = tree_trainer(split_features(spark, features, holdout_days), registry)
     full = PRIMARY.with_budget(max_trees)
     trials = {"full": full} | {
         variant: replace(full, features=tuple(name for name in full.features if name not in dropped))

@@ -76,11 +76,11 @@ FORECAST_DOCUMENTS = f"document_id bigint, {FORECAST_HEADER}, predictions {FOREC
 
 MODEL_SCORES = "model_name string, mae double, smape double"
 
-MODEL_TREES = """
-    tree_id bigint,
-    nodes array<struct<
-        feature: string, threshold: double, categories: array<bigint>, missing_left: boolean,
-        left_child: int, right_child: int, leaf_value: double, row_count: bigint>>"""
+TREE_NODES = """array<struct<
+    feature: string, threshold: double, categories: array<bigint>, missing_left: boolean,
+    left_child: int, right_child: int, leaf_value: double, row_count: bigint>>"""
+
+MODEL_TREES = f"tree_id bigint, nodes {TREE_NODES}"
 
 COUNTS = "hour timestamp_ntz, pulocationid bigint, trip_count bigint"
 
