@@ -76,6 +76,7 @@ STATEMENTS = {
     serving.resolve_baseline: serving_sql.BASELINES_BY_SOURCE,
     serving.inference_frame: serving_sql.MODEL_INPUTS,
     serving.generate_forecast: serving_sql.FORECAST,
+    serving.read_published_forecast: serving_sql.FORECAST_AS_READ,
     serving.forecast_without_weather: serving_sql.FORECAST_WITHOUT_WEATHER,
     serving.prediction_intervals: serving_sql.FORECAST_RANGES,
     documents.read_forecast_documents: documents_sql.PUBLISHED_PREDICTIONS,

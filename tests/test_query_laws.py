@@ -9,20 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import trees
-from tests.support import assert_scalable, before_every_write, duckdb_over
+from tests.support import arrow_table, assert_scalable, before_every_write, duckdb_over
 from zonepulse.cli import QUERIES
 from zonepulse.queries import dataset_sql, features_sql, models_sql, serving_sql
-from zonepulse.schemas import BASELINE_MEAN, MEASURES, TREE_FEATURES, ZONE
+from zonepulse.schemas import BASELINE_MEAN, FLAGS, MEASURES, MODEL_MEASURES, MODEL_TREES, TREE_FEATURES, ZONE
 
 KEY = ["hour", ZONE]
+NODES = arrow_table(MODEL_TREES, [])["nodes"].type
 
 # Each query with its arguments. The laws of a fit hold for any number of trees.
 TRAINING = """train_boosted_primary train_boosted_challenger tune_boosted_model feature_ablation explain_trained_model
-    retrain_and_forecast promote_model"""
+    retrain_and_forecast promote_model continue_boosted_training"""
 OTHERS = """explain_model publish_forecast_document forecast_backfill backtest_linear linear_holdout_metrics ridge_path
     cluster_zone_profiles approx_file_summary sample_holdout_rows approx_weather_medians approx_demand_quantiles
     zone_weather_models shap_importance top_contributions shap_distribution shap_dependence shap_interaction_ranking
-    explanation_report"""
+    explanation_report serve_linear_run"""
 HELD_TO_LAWS = dict.fromkeys(TRAINING.split(), {"max_trees": 2}) | dict.fromkeys(OTHERS.split(), {})
 
 
@@ -71,6 +72,19 @@ def test_trained_models_stay_near_the_baseline(run, holdout, baseline_mae, name,
     assert ratio <= limit and predicted["prediction"].nunique() > 1
 
 
+def test_the_errors_of_continued_training_are_those_of_walking_its_trees(run, city, tree_rows):
+    rounds = run("continue_boosted_training", "n_added")
+    stored = pq.read_table(city.path("model_trees"))["nodes"].to_pylist()
+    records, held = tree_rows.astype(object).where(tree_rows.notna(), None).to_dict("records"), tree_rows["is_holdout"]
+    errors = tree_rows["log_count"] - [trees.output(stored, row) for row in records]
+    assert list(rounds["n_added"]) == [0, 1, 2] and rounds["nodes"][0] is None
+    for nodes, reported in zip(pa.array(rounds["nodes"], NODES).to_pylist(), rounds.itertuples()):
+        errors -= [trees.worth(nodes, row) if nodes else 0 for row in records]
+        expected = np.sqrt(np.mean(errors[~held] ** 2)), errors[held].abs().mean()
+        assert (reported.train_rmse, reported.holdout_l1) == pytest.approx(expected, abs=1e-8)
+    assert list(rounds.query("is_best").index) == [rounds["holdout_l1"].argmin()]
+
+
 def test_tuning_marks_the_least_error(run, baseline_mae):
     trials = run("tune_boosted_model", "mae")
     assert list(trials["is_best"]) == [True, False, False, False] and trials["mae"][0] <= 1.2 * baseline_mae
@@ -140,6 +154,21 @@ def test_linear_fits_equal_numpys(run, sql, tree_rows):
         np.testing.assert_allclose([fit.coefficient_norm, fit.mae], expected, rtol=1e-9)
 
 
+def test_the_served_linear_run_is_the_shortest_least_squares_solution(run, sql, tree_rows):
+    train, future = tree_rows.query("not is_holdout"), sql(serving_sql.MODEL_INPUTS).sort_values([ZONE, "hour_utc"])
+    fitted = sql(features_sql.PREPROCESSING).set_index("feature")
+    both = pd.concat([train, future], ignore_index=True).fillna(fitted["fill_value"])
+    levels = both[["month", ZONE]].assign(hour=both["week_hour"] % 24, weekday=both["week_hour"] // 24)
+    indicators = pd.get_dummies(levels.astype(str)).pipe(lambda ones: ones.loc[:, ones[: len(train)].any()])
+    scaled = [(both[name] - fitted["center"][name]) / fitted["scale"][name] for name in MODEL_MEASURES]
+    matrix = np.column_stack([*scaled, indicators, both[list(FLAGS)]]).astype(float)
+    known, coming = np.split(matrix - matrix[: len(train)].mean(axis=0), [len(train)])
+    expected = coming @ np.linalg.lstsq(known, train["trip_count"], rcond=1e-9)[0] + train["trip_count"].mean()
+    served = run("serve_linear_run", ZONE, "hour_utc")
+    np.testing.assert_allclose(served["prediction"], expected, atol=1e-7)
+    assert list(served["all_levels_seen"]) == list(indicators[len(train) :].sum(axis=1) == 4)
+
+
 def test_clusters_are_stable(run, tree_rows):
     weeks = tree_rows.pivot_table("trip_count", ZONE, "week_hour", "sum", fill_value=0)
     clustered = run("cluster_zone_profiles", ZONE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.models.boosting import PRESETS
+from zonepulse.operators.documents import clean_entries
 from zonepulse.operators.evaluation import leaderboard
 from zonepulse.operators.frames import table_summary
 from zonepulse.operators.serving import run_totals
@@ -34,6 +35,7 @@ from zonepulse.schemas import CITY_TIMEZONE, FORECAST_DOCUMENTS, HOLDOUT_DAYS, H
 from zonepulse.session import start_session
 from zonepulse.sources.history import scan_pickups
 from zonepulse.sources.scores import scan_model_scores
+from zonepulse.sources.serving import scan_forecast_entries
 from zonepulse.sources.store import PERIODS, StoredTable, TableStore
 from zonepulse.sources.tables import scan_parquet, write_parquet
 from zonepulse.sources.weather import scan_station_files
@@ -129,6 +131,11 @@ def _forecast(
     return forecasting.publish_forecast(spark, model, weather, out, profile, metadata, history, now, settings)
 
 
+def _read_forecast(spark, inputs, out):
+    """Store the clean predictions of the JSON forecasts, of any size, at the first of the inputs that has some."""
+    return write_parquet(clean_entries(scan_forecast_entries(spark, inputs)), out)
+
+
 def _schedule(spark, model, weather, out, run_log, profile=None, metadata=None, history=None):
     """Play the hourly schedule over all landed weather, log every run and publish the last forecast."""
     forecaster = forecasting.Forecaster.load(model, forecasting.resolve_baseline(spark, profile, metadata, history))
@@ -203,16 +210,21 @@ COMMANDS = {
     "zones": ingest.store_zones,
     "backtest": _backtest,
     "linear": training.backtest_linear,
+    "train-linear": training.train_linear,
     "train": training.train_model,
+    "continue": training.continue_training,
+    "outages": training.learn_outage_effect,
     "promote": promotion.train_and_promote,
     "tune": training.tune_model,
     "ablate": training.ablate_features,
+    "score": training.score_rows,
     "explain": training.explain_model,
     "report": explaining.write_report,
     "compare": training.compare_model,
     "leaderboard": _leaderboard,
     "baseline": forecasting.store_baseline,
     "forecast": _forecast,
+    "read-forecast": _read_forecast,
     "schedule": _schedule,
     "backfill": _backfill,
     "retrain": retrain.retrain_and_forecast,
@@ -256,7 +268,7 @@ OPTIONS = {
     "run_folder": {"help": "the folder for the stages' outputs; give it again to resume"},
     "store": {"help": "the folder of the incrementally updated tables"},
     "name": {"help": "the name by which this batch is recognized if it comes again"},
-    "registry": {"help": "the folder of saved model runs"},
+    "registry": {"help": "the folder of saved model runs; a stopped fit resumes from it"},
     "run_id": {"help": "YYYYMMDD_HHMMSS; by default the current UTC time"},
     "model": {"help": "a saved run, a Parquet table of trees, or a registry's serving.json"},
     "incumbent": {"help": "the model in service, if the registry names none yet"},

@@ -34,6 +34,13 @@ def train_boosted_challenger(spark: SparkSession, folder: Folder, max_trees: int
     return _trained_predictions(Dataset(spark, folder), "challenger", max_trees)
 
 
+def continue_boosted_training(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
+    """The rounds by which the stored model is brought up to date with the current history."""
+    data = Dataset(spark, folder)
+    stored = data.path("model_trees")
+    return training.continue_training(spark, stored, data.features_path, data.output("models"), max_trees)
+
+
 def tune_boosted_model(spark: SparkSession, folder: Folder, max_trees: int | None = None) -> DataFrame:
     """The production model's holdout error with two leaf sizes and two sampling rates."""
     data = Dataset(spark, folder)

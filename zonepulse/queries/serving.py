@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.functions.clock import localize
+from zonepulse.models.registry import load_model
 from zonepulse.operators import serving
 from zonepulse.operators.baselines import Baseline, fit_baseline
+from zonepulse.operators.documents import clean_entries
 from zonepulse.operators.responses import horizons
-from zonepulse.plans import forecasting, retrain, schedule
+from zonepulse.plans import forecasting, retrain, schedule, training
 from zonepulse.queries.dataset import Dataset, Folder
 from zonepulse.schemas import BASELINE_MEAN, CITY_TIMEZONE, TREE_FEATURES, ZONE
-from zonepulse.sources.serving import scan_forecast_documents
+from zonepulse.sources.serving import scan_forecast_documents, scan_forecast_entries
 from zonepulse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -73,6 +75,20 @@ def publish_forecast_document(spark: SparkSession, folder: Folder) -> DataFrame:
     return scan_forecast_documents(spark, document, value_type="bigint").drop("document_id")
 
 
+def read_published_forecast(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The clean predictions of that document, read back in stretches as a document of any size can be."""
+    document = _published(Dataset(spark, folder), "forecast.json").path
+    return clean_entries(scan_forecast_entries(spark, document)).select(ZONE, "hour_utc", "prediction")
+
+
+def serve_linear_run(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The next 48 hours by the linear model, as reloaded from the run that it was saved in with its preprocessing."""
+    data = Dataset(spark, folder)
+    saved = training.train_linear(spark, data.features_path, data.output("models")).run.path
+    scored = load_model(spark, saved).score(_next_inputs(data, fit_baseline(data.split_features)))
+    return scored.select(ZONE, "hour_utc", "all_levels_seen", "prediction")
+
+
 def prediction_intervals(spark: SparkSession, folder: Folder) -> DataFrame:
     """That forecast with an 80% range around each value."""
     data = Dataset(spark, folder)

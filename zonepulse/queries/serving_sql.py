@@ -38,6 +38,10 @@ FORECAST = f"""
 WITH RECURSIVE {COUNTS}, {NEWEST_HORIZON}, {NEXT_FORECAST}
 SELECT pulocationid, hour_label AS hour, prediction FROM forecast"""
 
+FORECAST_AS_READ = f"""
+WITH RECURSIVE {COUNTS}, {NEWEST_HORIZON}, {NEXT_FORECAST}
+SELECT pulocationid, hour_utc, prediction::DOUBLE AS prediction FROM forecast"""
+
 FORECAST_WITHOUT_WEATHER = f"""
 WITH RECURSIVE {COUNTS},
 next_horizon AS (
