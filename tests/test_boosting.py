@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ def test_shapes_part_the_rows_exactly_as_mllibs_trees_do(spark, monkeypatch):
     columns = [BinnedColumn(name, name == ZONE, np.arange(20), 0) for name in ("unused", ZONE, "temperature")]
     bins = rng.integers(20, size=(300, 3))
     sample = table(spark, "bins array<int>, error double", zip(bins.tolist(), rng.normal(size=300)))
+    sample = sample.withColumn("bins", array_to_vector("bins"))
     shapes = splits.find_shapes(sample, 300, columns, [1, 2], numTrees=2, maxDepth=5, subsamplingRate=0.8)
     for shape, tree in zip(shapes, forests[0].trees, strict=True):
         expected = [tree.predictLeaf(Vectors.dense(row[1:])) for row in bins]
