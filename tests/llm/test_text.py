@@ -47,11 +47,11 @@ def test_slices_are_bounded_and_leave_texts_whole():
 def test_ids_equal_those_of_the_tokenizer_itself(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
 
     @settings(deadline=None, max_examples=400)
     @given(TEXTS)
     @example(["ends with a blank line\n\n", "next"])
+    @example(["a <|endoftext|> b", "<|endof", "text|>", "", "<|endoftext|>"])
     def compare(texts):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -60,6 +60,12 @@ def test_ids_equal_those_of_the_tokenizer_itself(name):
     compare()
 
 
+def test_a_special_token_can_be_read_as_ordinary_text():
+    text = pa.array(["a <|endoftext|> b"])
+    assert TextEncoder().encode(text)[0].tolist() == [64, 220, 50256, 275]
+    assert 50256 not in TextEncoder(plain_specials=True).encode(text)[0]
+
+
 def test_ids_stay_the_same_when_the_memory_of_words_starts_afresh(monkeypatch):
     texts = [pa.array([f"word{number} and the rest.\n" * number + "x" * number**2]) for number in range(30)]
     roomy, cramped = TextEncoder(), TextEncoder()

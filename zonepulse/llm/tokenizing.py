@@ -32,17 +32,19 @@ _BYTE_SPELLINGS = "".join(
 
 
 class TextEncoder:
-    """A tokenizer that adds no special tokens, and reads their spellings in a text as ordinary text.
+    """A tokenizer that adds no special tokens. With `plain_specials`, it reads their spellings as ordinary text.
 
     Without a `path`, it is the default file in the folder that the variable `TOKENIZER_DIR` names.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, plain_specials: bool = False):
         self._tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._is_by_word = _is_plain_byte_level(json.loads(self._tokenizer.to_str()))
+        self._plain_specials = plain_specials
+        self._specials = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._memo = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +55,8 @@ class TextEncoder:
         data, text_bounds = utf8(texts)
         if self._is_by_word:
             cuts = _word_cuts(data, text_bounds)
+            if not self._plain_specials and any(special in data for special in self._specials):
+                cuts = self._without_cuts_near_specials(cuts, data, text_bounds)
             words = binaries(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
             if self._memo is None or self._memo.room < words.dictionary.nbytes:
                 self._memo = _Memo(max(_MEMO_BYTES, words.dictionary.nbytes), self.id_type.itemsize)
@@ -63,9 +67,15 @@ class TextEncoder:
             ids, bounds = utf8(self._packed(each))
         return np.frombuffer(ids, self.id_type), bounds // self.id_type.itemsize
 
+    def _without_cuts_near_specials(self, cuts: np.ndarray, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        """A text that spells a special token goes to the tokenizer in one piece."""
+        texts = (data[start:stop] for start, stop in pairwise(text_bounds))
+        is_ordinary = np.array([not any(special in text for special in self._specials) for text in texts] + [True])
+        return np.union1d(cuts[is_ordinary[np.searchsorted(text_bounds, cuts, "right") - 1]], text_bounds)
+
     def _ids_of(self, text: bytes) -> list[int]:
         # This setting is lost when a tokenizer is pickled.
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = self._plain_specials
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
     def _packed(self, each: list[list[int]]) -> pa.Array:
