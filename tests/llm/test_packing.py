@@ -65,6 +65,16 @@ def test_documents_come_back_from_their_pieces_and_every_sequence_has_the_corpus
     assert again.orderBy("sequence_id", "offset").collect() == pieces
 
 
+def test_a_hundred_sources_each_keep_their_share_and_tiny_ones_keep_their_pace(spark):
+    large = [(None, " x" * 999, None, f"large {number % 100}") for number in range(200)]
+    tiny = [(None, " x" * 4, None, f"tiny {number % 30}") for number in range(300)]
+    pieces = sequence_pieces(pack_sequences(documents(spark, large + tiny))).drop("token_ids").toPandas()
+    shares = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    ahead = shares.cumsum() - np.outer(shares.sum(axis=1).cumsum(), shares.sum()) / pieces["length"].sum()
+    assert ahead.filter(like="large").abs().max(axis=None) < 4 and ahead.filter(like="tiny").abs().max(axis=None) < 7
+    assert shares.filter(like="large")[:-1].min(axis=None) >= 17
+
+
 def test_weights_hold_until_a_source_is_used_up(spark, records):
     options = PackingSettings(100, {"code": 0.5, "books": 0.25, "web": 0.25, "absent": 1})
     pieces = sequence_pieces(pack_sequences(documents(spark, records), options)).toPandas().fillna({"source": "other"})
@@ -77,7 +87,7 @@ def test_weights_hold_until_a_source_is_used_up(spark, records):
 def test_odd_rows_are_packed_like_any_other(spark, ids_of):
     long = prose(random.Random(0), 30_000)
     odd = [(1, None), (2, "", None, "a"), (None, "x", None, "b"), *[(3, "x y", None, "c")] * 2, (4, long, None, "c")]
-    options = PackingSettings(max_queues=2, block_windows=4)
+    options = PackingSettings(block_windows=4)
     packed = pack_sequences(cluttered(documents(spark, odd), "doc_tokens"), options)
     sizes = [(None, 2), (1, 1), (2, 1), (3, 6), (4, len(ids_of(long)))]
     assert rows(sequence_pieces(packed).groupBy("doc_id").sum("length")) == sizes

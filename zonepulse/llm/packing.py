@@ -40,8 +40,8 @@ class PackingSettings:
     """Sequences hold `window` tokens. Each document ends with `end_id`, and the last sequence is filled with `pad_id`.
 
     `weights` are the target token proportions by source. Once a source is used up, the others share its room, and
-    sources without a weight come last. By default every source has its share of the corpus; the `max_queues` with
-    most documents are then tracked one by one, and all others as one. A task fills `block_windows` at a time.
+    sources without a weight come last. By default every source has its share of the corpus. A task fills
+    `block_windows` at a time.
     """
 
     window: int = 2048
@@ -49,7 +49,6 @@ class PackingSettings:
     end_id: int = 1
     pad_id: int = 0
     seed: int = 0
-    max_queues: int = 64
     block_windows: int = 128
 
     def __post_init__(self):
@@ -67,17 +66,24 @@ def pack_sequences(
     `token_ids` are little-endian unsigned 32-bit integers, padded to the window unless their number is a power of
     two. The result does not depend on how the input is partitioned.
 
+    A source whose share is less than one token of a window cannot be in every window. Such sources are served in a
+    second level: they take turns in a common queue, a document at a time, each at the pace of its share.
+
     A null or empty text is its end token alone, and a long one runs through as many sequences as it needs. Rows
-    without a source join the sources that have no queue of their own. Repeated rows and rows without an id are
-    packed like any other. Other columns are ignored, and an empty table gives no sequence.
+    without a source form one source. Repeated rows and rows without an id are packed like any other. Other columns
+    are ignored, and an empty table gives no sequence.
     """
     encoder = TextEncoder(tokenizer_path)
     id_type = np.promote_types(encoder.id_type, np.min_scalar_type(settings.end_id))
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "string(text) AS text")
-    queued, sources = _into_queues(rows, settings)
-    tokenized = _tokenized(queued, encoder, settings.end_id, id_type)
-    placed = with_prefix_sum(tokenized, "queue", ["lot", "doc_id"], F.col("doc_tokens"))
-    sizes = dict(placed.select("queue", "group_total").distinct().collect())
+    # A source has no more buckets than a bucket has rows, so neither grows like a dominant source.
+    n_buckets = isqrt(rows.count()) + 1
+    drawn = rows.withColumn("lot", F.xxhash64(F.lit(settings.seed), "doc_id", "source", "text"))
+    tokenized = _tokenized(drawn, encoder, settings.end_id, id_type).withColumns(
+        {"origin": F.struct("source"), "bucket": part_of(F.lit(n_buckets), "lot")}
+    )
+    in_sources = with_prefix_sum(tokenized, "origin", ["lot", "doc_id"], F.col("doc_tokens"))
+    placed, sources, sizes = _into_queues(in_sources, n_buckets, settings)
     mixture = Mixture(sizes, _whole_weights(settings.weights, sources) if settings.weights else sizes, settings.window)
     fragments = _fragments(placed, mixture, settings.block_windows, id_type)
     schema = f"sequence_id bigint, n_tokens int, token_ids binary, pieces array<struct<{_PIECE}>>"
@@ -101,21 +107,29 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *place, "token_ids")
 
 
-def _into_queues(rows: DataFrame, settings: PackingSettings) -> tuple[DataFrame, list[str]]:
-    """Draw each row's `queue`, `bucket` and `lot`. Also returns the sources of queues 1 and up; 0 takes all others.
+def _into_queues(
+    in_sources: DataFrame, n_buckets: int, settings: PackingSettings
+) -> tuple[DataFrame, list[str | None], dict[int, int]]:
+    """Give each row its `queue` and its `position` there. Also returns the sources of queues 1 and up, and all sizes.
 
-    A queue has about as many buckets as a bucket has rows, so neither grows like a dominant source.
+    Queue 0 is the common one. There can be no more others than a window has tokens, or than there are weights.
     """
-    counts = keep(rows.groupBy("source").count())
-    tracked = F.col("source").isin(*settings.weights) if settings.weights else F.isnotnull("source")
-    n_tracked = len(settings.weights) if settings.weights else settings.max_queues
-    n_docs = dict(counts.where(tracked).orderBy(F.desc("count"), "source").take(n_tracked))
-    n_others = (counts.agg(F.sum("count")).first()[0] or 0) - sum(n_docs.values())
-    n_buckets = constant([isqrt(n) + 1 for n in (n_others, *n_docs.values())], "array<bigint>")
-    queue = F.coalesce(F.array_position(constant(list(n_docs), "array<string>"), F.col("source")), F.lit(0))
-    lot = F.xxhash64(F.lit(settings.seed), "doc_id", "source", "text")
-    drawn = rows.withColumns({"queue": queue.cast("int"), "lot": lot})
-    return drawn.withColumn("bucket", part_of(n_buckets[F.col("queue")], "lot")), list(n_docs)
+    totals = keep(in_sources.select("origin", "group_total").distinct())
+    n_tokens = totals.agg(F.sum("group_total")).first()[0] or 0
+    fills_a_token = F.col("group_total") * settings.window >= n_tokens
+    large = totals.where(F.col("origin.source").isin(*settings.weights) if settings.weights else fills_a_token)
+    own = dict(large.select("origin.source", "group_total").orderBy("source").collect())
+    origins = constant([{"source": source} for source in own], "array<struct<source: string>>")
+    queued = in_sources.withColumn("queue", F.array_position(origins, F.col("origin")))
+    sizes = dict(enumerate(own.values(), 1))
+    if n_common := n_tokens - sum(own.values()):
+        # A document is due when its source has been served that far. Each source starts at a phase of its own.
+        phase = part_of(F.lit(2**30), "origin") / 2**30
+        due = (F.col("position") + phase * F.col("doc_tokens")) / F.col("group_total")
+        small = queued.where("queue = 0").withColumns({"due": due, "bucket": F.floor(due * n_buckets)})
+        common = with_prefix_sum(small.drop("group_total"), "queue", ["due", "lot"], F.col("doc_tokens"))
+        queued, sizes[0] = queued.where("queue > 0").unionByName(common.drop("due")), n_common
+    return queued.select("doc_id", "source", "doc_tokens", "queue", "position", "ids"), list(own), sizes
 
 
 def _whole_weights(weights: Mapping[str, float], sources: list[str]) -> dict[int, int]:
@@ -124,15 +138,15 @@ def _whole_weights(weights: Mapping[str, float], sources: list[str]) -> dict[int
     return {queue: int(weight * scale) for queue, weight in enumerate(exact)}
 
 
-def _tokenized(queued: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> DataFrame:
-    shared = share(queued.sparkSession, encoder)
+def _tokenized(drawn: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> DataFrame:
+    shared = share(drawn.sparkSession, encoder)
 
     def encode(rows: pa.RecordBatch) -> Columns:
         ids, bounds = shared.value.encode(rows["text"])
         ids, bounds = np.insert(ids.astype(id_type, copy=False), bounds[1:], end_id), bounds + np.arange(len(bounds))
         return dict(zip(rows.column_names, rows.columns), doc_tokens=np.diff(bounds), ids=binaries(ids, bounds))
 
-    return map_texts(queued, encode, f"{_DOCUMENT}, queue int, bucket bigint, lot bigint, ids binary", _ENCODED_AT_ONCE)
+    return map_texts(drawn, encode, f"{_DOCUMENT}, lot bigint, ids binary", _ENCODED_AT_ONCE)
 
 
 def _fragments(placed: DataFrame, mixture: Mixture, block_windows: int, id_type: np.dtype) -> DataFrame:
@@ -143,7 +157,8 @@ def _fragments(placed: DataFrame, mixture: Mixture, block_windows: int, id_type:
     turns = {queue: turn for turn, queue in enumerate(mixture.queues)}
 
     def run(batches):
-        served_before = lru_cache(2**14)(lambda block: mixture.state_before(block * block_windows)[0])
+        remembering = lru_cache(2**20 // (len(turns) + 1))
+        served_before = remembering(lambda block: mixture.state_before(block * block_windows)[0])
 
         def cut(queue: int, position: int, ids: bytes):
             turn, start = turns[queue], 0
