@@ -60,6 +60,20 @@ def test_a_long_conversation_is_cut_into_windows_that_train_on_each_answer_once(
     assert read_back(formatted).first()[:5] == (7, *digests(turns))
 
 
+def test_sections_make_no_difference_to_the_windows(spark):
+    rng = random.Random(1)
+    records = [
+        (conv_id, number, rng.choice(["system", "user", "assistant"]), prose(rng, rng.choice([0, 1, 3, 40])))
+        for conv_id in [None, *range(20)]
+        for number in range(rng.randrange(1, 60))
+    ]
+    whole, cut = (ChatSettings(150, 3, 40, section_turns) for section_turns in (1000, 2))
+    turns = table(spark, TURNS, records)
+    assert rows(format_conversations(turns, cut)) == rows(format_conversations(turns, whole))
+    many_short_turns = table(spark, TURNS, [(1, number, "user", "a") for number in range(130)])
+    assert format_conversations(many_short_turns).count() == 1
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long, hostile = prose(random.Random(0), 50_000), r"\### Assistant: </turn> ok"
     records = [(None, 0, "user", "a"), (None, 1, "assistant", hostile), (1, 0, "system", "alone")]

@@ -1,9 +1,13 @@
 """The corpus reports on the sample tables: against DuckDB, or by their accuracy."""
 
+import os
 import re
+import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from tests.support import assert_same_table, assert_scalable, before_every_write, data_folder, duckdb_over
 from zonepulse.llm import queries, queries_sql
@@ -40,6 +44,38 @@ def test_the_mix_has_the_targets_of_its_statement(spark, folder):
     assert_same_table(targets.toArrow(), duckdb_over(folder), queries_sql.SOURCE_TARGETS)
 
 
+def test_formatted_conversations_read_back_as_their_turns(spark, folder):
+    digests = queries.conversation_digests(spark, folder).drop("formatted_chars", "n_windows")
+    assert_same_table(digests.toArrow(), duckdb_over(folder), queries_sql.CONVERSATION_DIGESTS)
+
+
+def test_packed_pieces_have_the_checksums_of_the_tokenizers_own_ids(beside):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = beside(queries.packed_pieces, "documents").sort_values("start")
+    for (_, text), pieces in packed.groupby(["doc_id", "text"]):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        expected = [[len(part), zlib.crc32(part), len(ids)] for part in np.split(ids, pieces["start"].to_numpy()[1:])]
+        assert pieces[["length", "ids_crc32", "doc_tokens"]].to_numpy().tolist() == expected
+
+
+@pytest.mark.parametrize(
+    "query, name, label, fold, n_folds",
+    [(queries.quality_scores, "labels", "quality", 0, 5), (queries.language_predictions, "documents", "lang", 1, 3)],
+)
+def test_held_out_labels_change_no_result(spark, tmp_path, query, name, label, fold, n_folds):
+    def is_held_out(doc_id: int) -> bool:
+        return zlib.crc32(str(doc_id).encode()) % n_folds == fold
+
+    small = data_folder("sf0.001")
+    tables = {table: pd.read_parquet(f"{small}/{table}.parquet") for table in ("documents", "labels")}
+    tables[name].loc[tables[name]["doc_id"].map(is_held_out), label] = tables[name][label].min()
+    for table, content in tables.items():
+        content.to_parquet(tmp_path / f"{table}.parquet")
+    original, relabelled = (query(spark, path).orderBy("doc_id").toPandas() for path in (small, tmp_path))
+    pd.testing.assert_frame_equal(original, relabelled)
+    assert original["held_out"].equals(original["doc_id"].map(is_held_out))
+
+
 def test_held_out_quality_labels_are_predicted(beside):
     held_out = beside(queries.quality_scores, "labels").query("held_out")
     assert (held_out["predicted"] == held_out["quality"]).groupby(held_out["quality"]).mean().min() >= 0.9

@@ -3,7 +3,7 @@
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.llm.tables import with_prefix_sum
-from zonepulse.llm.tasks import arrow_schema, share, text_slices, use_small_batches
+from zonepulse.llm.tables import keep, with_prefix_sum
+from zonepulse.llm.tasks import arrow_schema, share, text_slices, to_batch, transposed, use_small_batches
 from zonepulse.llm.tokenizing import TextEncoder
 
 # A turn is written as `<turn>role\ntext</turn>\n`. Inside roles and texts, control strings are spelled otherwise.
@@ -35,13 +36,16 @@ _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bi
 _ENCODED_AT_ONCE = 2**20
 _ROWS_AT_ONCE = 256
 
+# An opening system turn is shown in every window, so it is a section of its own.
+_SYSTEM_SECTION = -1
+
 
 @dataclass(frozen=True)
 class ChatSettings:
     """A window holds `budget` tokens, and repeats at most `history_turns` earlier turns of `history_tokens` in all.
 
-    Conversations are worked on in sections of `section_turns`, so that a huge one spreads over many tasks. A new
-    window starts with every section.
+    Conversations are worked on in sections of `section_turns`, so that a huge one spreads over many tasks. They
+    make no difference to the windows.
     """
 
     budget: int = 2048
@@ -91,19 +95,19 @@ def format_conversations(
     turn. Rows without an id form one conversation. Other columns are ignored, and an empty table gives no window.
     """
     use_small_batches(turns.sparkSession)
-    encoder = share(turns.sparkSession, TextEncoder(tokenizer_path))
+    encoder = share(turns.sparkSession, TextEncoder(tokenizer_path, plain_specials=True))
     result = arrow_schema(_WINDOW)
 
     def run(batches):
         windows = (
             {"conv_id": conv_id} | window
-            for (conv_id, section), members in groupby(_encoded(batches, encoder.value), itemgetter(0))
-            for window in _windows([turn for _, turn in members], section * settings.section_turns, settings)
+            for (conv_id, first_new), members in groupby(_encoded(batches, encoder.value), itemgetter(0))
+            for window in _windows([turn for _, turn in members], first_new, settings)
         )
         return (pa.RecordBatch.from_pylist(list(rows), result) for rows in batched(windows, _ROWS_AT_ONCE))
 
-    sections = _sections(turns, settings).repartition("conv_id", "section")
-    return sections.sortWithinPartitions("conv_id", "section", "position").mapInArrow(run, _WINDOW)
+    stretches = _stretches(turns, settings, encoder).repartition("conv_id", "first_new")
+    return stretches.sortWithinPartitions("conv_id", "first_new", "position").mapInArrow(run, _WINDOW)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -135,8 +139,11 @@ def choose_spans(sizes: Sequence[int], start: int, room: int, settings: ChatSett
         start = stop
 
 
-def _sections(turns: DataFrame, settings: ChatSettings) -> DataFrame:
-    """Number the turns, and send each to its own section and to those that may repeat it."""
+def _stretches(turns: DataFrame, settings: ChatSettings, encoder: Broadcast) -> DataFrame:
+    """Number the turns, and send each to the stretches of whole windows that show it, named by their `first_new` turn.
+
+    A conversation of one section is one stretch. The others are cut by their token counts, at the start of a window.
+    """
     size = settings.section_turns
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
@@ -146,18 +153,72 @@ def _sections(turns: DataFrame, settings: ChatSettings) -> DataFrame:
     )
     placed = with_prefix_sum(rows, "conversation", ["turn", "role", "text"], F.lit(1))
     is_system = (F.col("position") == 0) & (F.col("role") == "system")
-    needed_until = F.least(F.col("group_total") - 1, F.when(~is_system, F.col("position") + settings.history_turns))
-    section = F.explode(F.sequence(F.floor(F.col("position") / size), F.floor(needed_until / size)))
-    return placed.select("conversation.conv_id", section.alias("section"), "position", "role", "text")
+    section = F.when(is_system, _SYSTEM_SECTION).otherwise(F.floor(F.col("position") / size)).alias("section")
+    placed = placed.select("*", "conversation.conv_id", section)
+    short, long = placed.where(F.col("group_total") <= size), placed.where(F.col("group_total") > size)
+    wanted = keep(_plan_stretches(long, settings, encoder))
+    is_shown = is_system | F.col("position").between(F.col("first_new") - settings.history_turns, F.col("stop") - 1)
+    routed = long.join(wanted, ["conversation", "section"]).where(is_shown)
+    columns = "conv_id", "first_new", "position", "role", "text"
+    return short.withColumn("first_new", F.lit(0)).select(*columns).union(routed.select(*columns))
+
+
+def _plan_stretches(turns: DataFrame, settings: ChatSettings, encoder: Broadcast) -> DataFrame:
+    """A row for each stretch and each `section` that it draws on. A task sees one list of counts per section."""
+    counts_schema = "conv_id bigint, section bigint, position bigint, size bigint"
+    plan_schema = "conversation struct<conv_id: bigint>, section bigint, first_new bigint, stop bigint"
+
+    def count(batches):
+        return ((*key, turn.position, sum(map(len, turn.ids))) for key, turn in _encoded(batches, encoder.value))
+
+    def plan(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, sections in groupby(rows, itemgetter("conv_id")):
+            for first_new, stop in _cut_between_windows(sections, settings):
+                first = max(first_new - settings.history_turns, 0) // settings.section_turns
+                for section in _SYSTEM_SECTION, *range(first, (stop - 1) // settings.section_turns + 1):
+                    yield (conv_id,), section, first_new, stop
+
+    counts = _map_to_tuples(turns.select("conv_id", "section", "position", "role", "text"), count, counts_schema)
+    sizes = F.sort_array(F.collect_list(F.struct("position", "size")))["size"].alias("sizes")
+    by_section = counts.groupBy("conv_id", "section").agg(sizes).repartition("conv_id")
+    return _map_to_tuples(by_section.sortWithinPartitions("conv_id", "section"), plan, plan_schema)
+
+
+def _cut_between_windows(sections: Iterable[dict], settings: ChatSettings) -> Iterator[tuple[int, int]]:
+    """Cover a conversation with ranges of turns. Only the last window so far can still grow, so the rest are let go."""
+    room, sizes, start, offset, first_new = settings.budget, [], 0, 0, 0
+    for section in sections:
+        if section["section"] == _SYSTEM_SECTION:
+            room, offset = room - section["sizes"][0], 1
+            continue
+        sizes += section["sizes"]
+        *closed, (history, start, _) = choose_spans(sizes, start, room, settings)
+        if closed:
+            yield first_new, offset + start
+            first_new = offset + start
+        sizes, start, offset = sizes[history:], start - history, offset + history
+    yield first_new, offset + len(sizes)
+
+
+def _map_to_tuples(rows: DataFrame, step: Callable[[Iterable], Iterable[tuple]], schema: str) -> DataFrame:
+    result = arrow_schema(schema)
+
+    def run(batches):
+        return (to_batch(transposed(part, *result.names), result) for part in batched(step(batches), _ROWS_AT_ONCE))
+
+    return rows.mapInArrow(run, schema)
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: TextEncoder) -> Iterator[tuple[tuple, _Turn]]:
+    """Each row's first two values, and its turn."""
     for batch in batches:
+        key_of = itemgetter(*batch.column_names[:2])
         for rows in map(pa.RecordBatch.to_pylist, text_slices(batch, _ENCODED_AT_ONCE)):
             rendered = [render_turn(row["role"], row["text"]) for row in rows]
             ids, bounds = encoder.encode(pa.array([part for parts in rendered for part in parts], pa.large_string()))
             for row, parts, part_ids in zip(rows, rendered, batched(np.split(ids, bounds[1:-1]), 3)):
-                yield (row["conv_id"], row["section"]), _Turn(row["position"], row["role"], parts, part_ids)
+                yield key_of(row), _Turn(row["position"], row["role"], parts, part_ids)
 
 
 def _windows(turns: list[_Turn], first_new: int, settings: ChatSettings) -> Iterator[dict]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.llm import (
+    chat,
     decontamination,
     jaccard,
     language,
@@ -50,6 +51,12 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.build_index(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def conversation_digests(spark: SparkSession, folder: str, further_turns: DataFrame | None = None) -> DataFrame:
+    """Each conversation's turns and loss targets, as read back from its formatted windows."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    return chat.read_back(chat.format_conversations(turns.unionByName(further_turns) if further_turns else turns))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the corpus lies in sequences of 2,048 that each mix the sources as the corpus does."""
     return packing.sequence_pieces(packing.pack_sequences(read_table(spark, folder, "documents"))).drop("token_ids")
