@@ -76,8 +76,21 @@ def test_an_excerpt_is_found_anywhere_in_a_very_long_item(spark):
     excerpts = [item[start : start + 24] for start in starts] + [item, words(rng, 24)]
     docs = documents(spark, enumerate(f"some other words {' '.join(excerpt)} and more" for excerpt in excerpts))
     leaks = rows(find_leaks(docs, table(spark, ITEMS, [(7, " ".join(item))])).drop("text_hash"))
-    size = LeakSettings().part_words
-    assert leaks == [*((doc_id, 7, 24 / size, 3, 27) for doc_id in range(5)), (5, 7, 1, 3, 3 + size)]
+    assert leaks == [*((doc_id, 7, 24 / len(item), 3, 27) for doc_id in range(5)), (5, 7, 1, 3, 3 + len(item))]
+
+
+def test_short_unspaced_and_densely_edited_items_are_found_but_a_shared_instruction_is_no_leak(spark):
+    rng = random.Random(3)
+    instruction, questions, long = prose(rng, 26), [prose(rng, 14) for _ in range(10)], words(rng, 60)
+    items = [f"{instruction} {question}" for question in questions]
+    items += ["Who discovered penicillin first?", "Define entropy.", "世界上最高的山峰叫什么名字？", " ".join(long)]
+    copies = [(items[3], 3), (questions[4], 4), (items[10], 10), (items[11], 11), (f"他问{items[12][:-1]}呢", 12)]
+    for edit in "other", "", "added {}":
+        copies.append((" ".join(word if place % 3 else edit.format(word) for place, word in enumerate(long)), 13))
+    clean = [instruction, "Who discovered penicillin?", "Define the entropy.", "世界上有很多名字"]
+    texts = [f"{prose(rng, 30)} {middle} {prose(rng, 30)}" for middle in [*dict(copies), *clean]]
+    leaks = find_leaks(documents(spark, enumerate(texts)), table(spark, ITEMS, enumerate(items)))
+    assert rows(leaks, "doc_id", "item_id") == list(enumerate(dict(copies).values()))
 
 
 def test_odd_rows_have_their_defined_results(spark):
@@ -88,7 +101,7 @@ def test_odd_rows_have_their_defined_results(spark):
     records += [(5, f"{prose(rng, 100_000)} {item} {prose(rng, 500)} {item}"), (6, nameless)]
     docs = cluttered(documents(spark, records), "similarity")
     flagged = flag_contaminated(docs, cluttered(benchmark)).orderBy("doc_id", "text").collect()
-    assert [row.contaminated for row in flagged] == [True, False, False, False, True, True, False, True, True]
+    assert [row.contaminated for row in flagged] == [True, False, False, True, True, True, False, True, True]
     assert all(row.similarity == len(row.leaks) == row.contaminated for row in flagged)
     assert [tuple(row.leaks[0]) for row in flagged[-2:]] == [(1, 1, 100_000, 100_020), (None, 1, 0, 20)]
     assert_clutter_survives(flagged)

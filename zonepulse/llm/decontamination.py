@@ -1,10 +1,12 @@
 """Finding benchmark items in training documents: rare n-grams seed candidates, and local alignment scores them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,29 +14,39 @@ from pyspark.sql import functions as F
 from zonepulse.llm.bloom import BloomFilter
 from zonepulse.llm.tables import TEXT_KEY, Stage, keep, keyed_texts, with_findings, without_findings, workspace
 from zonepulse.llm.tasks import Columns, arrow_schema, map_texts, share, take, to_batch, transposed
-from zonepulse.llm.text import bounds_of, gram_hashes, lists, mix, plain_words, ranges, run_starts
+from zonepulse.llm.text import Words, bounds_of, gram_hashes, lists, mix, plain_words, ranges, run_starts
 
 # An aligned pair of equal words earns MATCH. A replaced, added or missing word costs PENALTY.
 MATCH, PENALTY = 2, 1
 
+# A character of the scripts that are written without spaces.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+# Which words, counted from the first, make up a seed.
+Pattern = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class LeakSettings:
     """When a passage counts as a copy of an item, and which n-grams lead to it.
 
     An alignment is worth as many words as would earn its score by matching. It must be worth `min_words`, and either
-    `min_similarity` of the item or `sure_words`, which catches an excerpt of a long item. An item of more than
-    `part_words` is covered by parts of that size that overlap by half, each of which is compared like an item. This
-    bounds the cost of an alignment and the passage that a seed brings along.
-
-    An item's n-grams of `seed_words` are seeds if the corpus's word frequencies give them a chance below
-    `2 ** -rare_bits`, and at most `template_items` items have them. Its rarest quarter always are. Rarity is not
-    counted on the n-grams themselves, since the worst leaks would then look common.
+    `min_similarity` of the item or `sure_words`, which catches an excerpt of a long item. A shorter item must occur
+    whole. Stretches of `instruction_words` that `instruction_items` different items share are no evidence for any of
+    them, so an item's other words must pass the same test. Items are aligned in parts of `part_words` that overlap
+    by half, which bounds the cost, and the parts' alignments are then chained.
+
+    Seeds are `seed_words` words, adjacent or with one skipped before the last, so they survive dense edits. An item
+    has those to which the corpus's word frequencies give a chance below `2 ** -rare_bits`, or below one occurrence in
+    all of it, if at most `template_items` items have them. It always has its rarest quarter. Rarity is not counted on
+    the n-grams themselves, since the worst leaks would then look common.
     """
 
     min_similarity: float = 0.5
     min_words: int = 5
     sure_words: int = 20
+    instruction_words: int = 8
+    instruction_items: int = 3
     seed_words: int = 3
     rare_bits: float = 28
     template_items: int = 16
@@ -46,29 +58,36 @@ class LeakSettings:
 
     def words_needed(self, item_size: int) -> float:
         """What an alignment with an item of this many words must be worth."""
-        return max(min(self.min_similarity * item_size, self.sure_words), self.min_words)
+        return min(max(min(self.min_similarity * item_size, self.sure_words), self.min_words), item_size)
+
+    def patterns(self, item_size: int) -> list[Pattern]:
+        """The kinds of seed that an item of this many words has."""
+        adjacent = tuple(range(min(self.seed_words, item_size)))
+        return [adjacent, (*adjacent[:-1], self.seed_words)] if item_size > self.seed_words > 1 else [adjacent]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row for each document and item (`item_id`, `text`) that it copies, with their best local alignment.
 
     The columns are `doc_id`, `text_hash`, `item_id`, `similarity` (1 for a whole copy) and the word positions `start`
-    and `stop` in the document; the earliest wins a tie, and a long item is reported by its best part. Case and
-    punctuation are ignored. Null and empty texts match nothing, repeated rows are reported once, and null ids are
-    passed on. Texts and items of any length are searched whole. Other columns are ignored, and if either table is
-    empty, so is the result.
+    and `stop` in the document; the earliest wins a tie. Case and punctuation are ignored, and in scripts without
+    spaces every character is a word. Null and empty texts match nothing, repeated rows are reported once, and null
+    ids are passed on. Texts and items of any length are searched whole. Other columns are ignored, and if either
+    table is empty, so is the result.
     """
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession) as stage:
         items = stage(_item_words(benchmark, settings))
-        seeds = stage(_rare_seeds(items, _word_surprisals(texts, items, stage), settings))
-        reach = 2 * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
-        kernel = partial(_seeded_passages, seeds=_bloom_filter(seeds, "seed"), size=settings.seed_words, reach=reach)
+        seeds = stage(_rare_seeds(items, *_word_surprisals(texts, items, stage), settings))
+        sizes = [size for (size,) in items.select(F.size("item_words")).distinct().collect()]
+        patterns = sorted({pattern for size in sizes or [1] for pattern in settings.patterns(size)})
+        reach = 2 * max(sizes, default=1)
+        kernel = partial(_seeded_passages, seeds=_bloom_filter(seeds, "seed"), patterns=patterns, reach=reach)
         schema = "doc_id bigint, text_hash bigint, origin int, words array<bigint>"
         passages = stage(map_texts(texts, kernel, f"{schema}, hits array<struct<seed: bigint, position: int>>"))
-        aligned = _aligned(_candidates(passages, seeds).join(items.drop("grams"), "item"), settings)
+        aligned = _aligned(_candidates(passages, seeds).join(_with_instructions(items, settings), "item"), settings)
         best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), "start", "stop")).alias("best")
-        leaks = aligned.groupBy(*TEXT_KEY, "item_id").agg(best)
+        leaks = _chained(aligned, settings).groupBy(*TEXT_KEY, "item_id").agg(best)
         return keep(leaks.select(*TEXT_KEY, "item_id", "best.similarity", "best.start", "best.stop"))
 
 
@@ -115,37 +134,59 @@ def _bloom_filter(rows: DataFrame, column: str) -> Broadcast:
     return share(rows.sparkSession, BloomFilter(rows.select(column), bits_per_hash=4096))
 
 
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+
+
+def _seed_hashes(hashes: np.ndarray, pattern: Pattern) -> np.ndarray:
+    """The seed that starts at each position. The gap is not hashed, so a seed also matches across an added word."""
+    count = max(len(hashes) - pattern[-1], 0)
+    return reduce(lambda left, right: mix(left) + right, (hashes[offset : offset + count] for offset in pattern))
+
+
 def _item_words(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The hashed words and n-grams of each `item`, which is a distinct row of the benchmark or a part of a long one."""
-    stride = settings.part_words // 2
+    """The hashed words, seeds and stretches of each `item`: the part of a `whole` row after some `skipped` words."""
+    schema = """whole struct<item_id: bigint, text_hash: bigint, size: int>, skipped int,
+        item_words array<bigint>, grams array<struct<seed: bigint, places: array<int>>>, stretches array<bigint>"""
+
+    def parts(item_id: int | None, text_hash: int, hashes: np.ndarray):
+        excess = max(len(hashes) - settings.part_words, 0)
+        for skipped in [*range(0, excess, settings.part_words // 2), excess]:
+            own = hashes[skipped : skipped + settings.part_words]
+            grams = [
+                (seed, [place + offset for offset in pattern])
+                for pattern in settings.patterns(len(own))
+                for place, seed in enumerate(_seed_hashes(own, pattern).tolist())
+            ]
+            yield (item_id, text_hash, len(hashes)), skipped, own, grams, gram_hashes(own, settings.instruction_words)
 
     def split(rows: pa.RecordBatch) -> Columns:
-        words = plain_words(rows["text"])
-        hashes, lengths = words.hashes(), np.diff(words.bounds)
-        excess = np.maximum(lengths - settings.part_words, 0)
-        n_parts = -(-excess // stride) + 1
-        row = np.repeat(np.arange(rows.num_rows), n_parts)
-        skipped = np.minimum(stride * ranges(np.zeros_like(n_parts), n_parts), excess[row])
-        start, sizes = words.bounds[row] + skipped, (lengths - excess)[row]
-        n_grams = np.maximum(sizes - settings.seed_words + 1, 0)
-        return take(rows, row, "item_id") | {
-            "item": mix(rows["item"].to_numpy()[row] + skipped),
-            "item_words": lists(hashes[ranges(start, sizes)], bounds_of(sizes)),
-            "grams": lists(gram_hashes(hashes, settings.seed_words)[ranges(start, n_grams)], bounds_of(n_grams)),
-        }
+        words = _words(rows["text"])
+        each = zip(rows["item_id"].to_pylist(), rows["hash"].to_pylist(), np.split(words.hashes(), words.bounds[1:-1]))
+        found = [part for *key, hashes in each if len(hashes) for part in parts(*key, hashes)]
+        return transposed(found, "whole", "skipped", "item_words", "grams", "stretches")
+
+    rows = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
+    items = map_texts(rows.withColumn("hash", F.xxhash64("text")), split, schema)
+    return items.withColumn("item", F.xxhash64("whole", "skipped"))
+
 
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
-    schema = "item bigint, item_id bigint, item_words array<bigint>, grams array<bigint>"
-    return map_texts(items.withColumn("item", F.xxhash64("item_id", "text")), split, schema)
+def _with_instructions(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Give each item the places, if any, at which `instructions` start: stretches that it shares with many others."""
+    placed = items.select("item", "whole.text_hash", F.posexplode("stretches").alias("place", "stretch"))
+    holders = placed.groupBy("stretch").agg(F.count_distinct("text_hash").alias("n"))
+    shared = placed.join(holders.where(F.col("n") >= settings.instruction_items), "stretch")
+    listed = shared.groupBy("item").agg(F.collect_list("place").alias("instructions"))
+    return items.drop("grams", "stretches").join(listed, "item", "left")
 
 
-def _word_surprisals(texts: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
-    """For each `item` and `place` in it, the `bits` by which its word surprises a reader of the whole corpus."""
+def _word_surprisals(texts: DataFrame, items: DataFrame, stage: Stage) -> tuple[DataFrame, int]:
+    """The `bits` by which the word at each `place` of each `item` surprises a reader of the corpus, and its size."""
     placed = items.select("item", F.posexplode("item_words").alias("place", "word"))
     wanted = _bloom_filter(placed, "word")
 
     def count(rows: pa.RecordBatch) -> Columns:
-        hashes = plain_words(rows["text"]).hashes()
+        hashes = _words(rows["text"]).hashes()
         hashes.sort()
         starts = run_starts(hashes)
         chosen = wanted.value.passing(hashes[starts])
@@ -156,38 +197,44 @@ def _word_surprisals(texts: DataFrame, items: DataFrame, stage: Stage) -> DataFr
     counts = counts.toDF("word", "n")
     n_words = counts.agg(F.sum("n")).first()[0] or 0
     bits = F.log2((n_words + 1) / (F.coalesce("n", F.lit(0)) + 1))
-    return placed.join(counts, "word", "left").select("item", "place", bits.alias("bits"))
+    return placed.join(counts, "word", "left").select("item", "place", bits.alias("bits")), n_words
 
 
-def _rare_seeds(items: DataFrame, surprisals: DataFrame, settings: LeakSettings) -> DataFrame:
-    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, settings.seed_words - 1)
-    grams = items.select("item", F.size("item_words").alias("item_size"), F.posexplode("grams").alias("place", "seed"))
-    spread = grams.groupBy("seed").agg((F.count_distinct("item") > settings.template_items).alias("is_template"))
-    rated = grams.join(spread, "seed").join(surprisals.withColumn("bits", F.sum("bits").over(ahead)), ["item", "place"])
+def _rare_seeds(items: DataFrame, surprisals: DataFrame, n_words: int, settings: LeakSettings) -> DataFrame:
+    by_place = surprisals.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("place", "bits"))).alias("word"))
+    bits = F.aggregate("places", F.lit(0.0), lambda total, place: total + F.col("word")[place]["bits"])
+    grams = (
+        items.join(by_place, "item")
+        .select("item", F.size("item_words").alias("item_size"), "word", F.inline("grams"))
+        .select("item", "item_size", "seed", F.col("places")[0].alias("place"), bits.alias("bits"))
+    )
+    holders = items.select("item", F.explode("grams.seed").alias("seed")).groupBy("seed")
+    rated = grams.join(holders.agg((F.count_distinct("item") > settings.template_items).alias("is_template")), "seed")
     standing = F.percent_rank().over(Window.partitionBy("item").orderBy("is_template", F.desc("bits")))
-    is_rare = ~F.col("is_template") & (F.col("bits") >= settings.rare_bits)
+    is_rare = ~F.col("is_template") & (F.col("bits") >= min(settings.rare_bits, n_words.bit_length()))
     chosen = rated.withColumn("standing", standing).where(is_rare | (F.col("standing") <= 0.25))
     return chosen.select("seed", "item", "item_size", "place")
 
 
-def _seeded_passages(rows: pa.RecordBatch, seeds: Broadcast, size: int, reach: int) -> Columns:
+def _seeded_passages(rows: pa.RecordBatch, seeds: Broadcast, patterns: Sequence[Pattern], reach: int) -> Columns:
     """The words within `reach` of possible seeds. Seeds in one stretch of `reach` words share a passage."""
-    words = plain_words(rows["text"])
-    hashes = words.hashes()
-    grams = gram_hashes(hashes, size)
-    hits = seeds.value.passing(grams)
-    row = np.searchsorted(words.bounds, hits, "right") - 1
-    inside = hits + size <= words.bounds[row + 1]
-    hits, row = hits[inside], row[inside]
+    words = _words(rows["text"])
+    hashes, found = words.hashes(), []
+    for pattern in patterns:
+        grams = _seed_hashes(hashes, pattern)
+        hits = seeds.value.passing(grams)
+        row = np.searchsorted(words.bounds, hits, "right") - 1
+        found.append(np.stack([hits, row, grams[hits]])[:, hits + pattern[-1] < words.bounds[row + 1]])
+    hits, row, grams = np.unique(np.hstack(found), axis=1)
     position = hits - words.bounds[row]
-    firsts = run_starts(row, position // max(reach, 1))
+    firsts = run_starts(row, position // reach)
     bounds, row = np.append(firsts, len(hits)), row[firsts]
     start = np.maximum(hits[firsts] - reach, words.bounds[row])
     sizes = np.minimum(hits[bounds[1:] - 1] + reach, words.bounds[row + 1]) - start
     return take(rows, row, *TEXT_KEY) | {
         "origin": start - words.bounds[row],
         "words": lists(hashes[ranges(start, sizes)], bounds_of(sizes)),
-        "hits": lists(pa.StructArray.from_arrays([grams[hits], position], ["seed", "position"]), bounds),
+        "hits": lists(pa.StructArray.from_arrays([grams, position], ["seed", "position"]), bounds),
     }
 
 
@@ -205,22 +252,59 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     return bands.join(named, "passage").select(*TEXT_KEY, "item", start.alias("origin"), words.alias("words"))
 
 
+def _copy_in(passage: np.ndarray, item: np.ndarray, is_own: np.ndarray, settings: LeakSettings) -> tuple | None:
+    """The worth of the best alignment and its spans in the item and in the passage, if it amounts to a copy."""
+    n_own = int(is_own.sum())
+    # A handful of own words prove little without the instruction around them.
+    needed = settings.words_needed(n_own if n_own >= 2 * settings.min_words else len(item))
+    if np.isin(item, passage).sum() < needed:
+        return None
+    score, item_stop, stop = smith_waterman(item, passage)
+    if score / MATCH < needed:
+        return None
+    # Even with every instruction word taken off, the alignment may suffice. If not, the own words are aligned alone.
+    own_needed = settings.words_needed(n_own)
+    is_in_doubt = score / MATCH - (len(item) - n_own) < own_needed
+    if is_in_doubt and smith_waterman(item[is_own], passage)[0] / MATCH < own_needed:
+        return None
+    _, item_length, length = smith_waterman(item[:item_stop][::-1], passage[:stop][::-1])
+    return score / MATCH, item_stop - item_length, item_stop, stop - length, stop
+
+
 def _aligned(candidates: DataFrame, settings: LeakSettings) -> DataFrame:
-    schema = "doc_id bigint, text_hash bigint, item_id bigint, similarity double, start int, stop int"
+    carried = [*TEXT_KEY, "whole", "skipped", "origin"]
+    spans = "worth double, item_start int, item_stop int, start int, stop int"
+    schema = ", ".join([*map(" ".join, candidates.select(carried).dtypes), spans])
     result = arrow_schema(schema)
 
     def align(batch: pa.RecordBatch) -> pa.RecordBatch:
         copies = []
-        for row, origin in enumerate(batch["origin"].to_pylist()):
+        for row, instructions in enumerate(batch["instructions"].to_pylist()):
             item, passage = (batch[name][row].values.to_numpy() for name in ("item_words", "words"))
-            needed = settings.words_needed(len(item))
-            if np.isin(item, passage).sum() < needed:
-                continue
-            score, item_end, end = smith_waterman(item, passage)
-            if score / MATCH >= needed:
-                *_, length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
-                copies.append((row, score / MATCH / len(item), origin + end - length, origin + end))
-        columns = transposed(copies, "row", "similarity", "start", "stop")
-        return to_batch(columns | take(batch, columns["row"], *TEXT_KEY, "item_id"), result)
-
-    return candidates.mapInArrow(lambda batches: map(align, batches), schema)
+            is_own = np.ones(len(item), bool)
+            for place in instructions or ():
+                is_own[place : place + settings.instruction_words] = False
+            if copy := _copy_in(passage, item, is_own, settings):
+                copies.append((row, *copy))
+        columns = transposed(copies, "row", *result.names[len(carried) :])
+        return to_batch(columns | take(batch, columns["row"], *carried), result)
+
+    origins = {"item_start": "skipped", "item_stop": "skipped", "start": "origin", "stop": "origin"}
+    aligned = candidates.mapInArrow(lambda batches: map(align, batches), schema)
+    return aligned.withColumns({name: F.col(name) + F.col(origin) for name, origin in origins.items()})
+
+
+def _chained(aligned: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Join the best alignments of an item's parts where they follow each other in the document. Overlaps count once."""
+    spans = "start", "stop", "item_start", "item_stop"
+    best = F.max(F.struct("worth", (-F.col("start")).alias("earliness"), *spans)).alias("best")
+    parts = aligned.repartition(*TEXT_KEY).groupBy(*TEXT_KEY, "whole", "skipped").agg(best).select("*", "best.*")
+    in_order = Window.partitionBy(*TEXT_KEY, "whole").orderBy("skipped")
+    start, stop, item_start, item_stop = map(F.col, spans)
+    follows = start.between(F.lag(start).over(in_order), F.lag(stop).over(in_order) + settings.part_words)
+    covered = F.greatest(item_start, F.when(follows, F.least(F.lag(item_stop).over(in_order), item_stop)))
+    gain = F.col("worth") * (item_stop - covered) / (item_stop - item_start)
+    linked = parts.withColumns({"gain": gain, "is_new": ~follows.eqNullSafe(True)})
+    chains = linked.withColumn("chain", F.count_if("is_new").over(in_order)).groupBy(*TEXT_KEY, "whole", "chain")
+    similarity = (F.sum("gain") / F.col("whole.size")).alias("similarity")
+    return chains.agg(similarity, F.min(start).alias("start"), F.max(stop).alias("stop")).select("*", "whole.item_id")
