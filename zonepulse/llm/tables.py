@@ -1,8 +1,10 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on executors."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,19 +20,30 @@ TEXT_KEY = ["doc_id", "text_hash"]
 Stage = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_setting, _own_values = Lock(), defaultdict(list)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(str(folder), f"{name}.parquet"))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on while any thread is in such a block, and then give the session its own value back."""
+    with _changing_setting:
+        _own_values[spark].append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _changing_setting:
+            spark.conf.set(_RELEASE_SHUFFLES, _own_values[spark].pop())
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """Write rows and read them back. Spark drops the shuffle files behind them at once, since nothing needs them."""
     spark = rows.sparkSession
-    with ExitStack() as restore:
-        if spark.conf.get(_RELEASE_SHUFFLES) != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, "true")
-            restore.callback(spark.conf.set, _RELEASE_SHUFFLES, "false")
+    with _releasing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
