@@ -4,6 +4,8 @@ All stages but the last return their input's columns, further ones included and
 of any length whole, treat repeated rows alike, and pass an empty table on as an empty table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from zonepulse.llm.lines import drop_repeated_lines
 from zonepulse.llm.packing import pack_sequences, sequence_pieces
 from zonepulse.llm.tables import keep, read_table, sparing_columns
 
+log = logging.getLogger(__name__)
+
 # Below this score, hardly any of a text's frequent letter sequences belongs to a known language.
 MIN_LANGUAGE_SCORE = 0.05
 
@@ -21,9 +25,13 @@ MIN_LANGUAGE_SCORE = 0.05
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the corpus's languages, and fill in `lang` where it is null.
 
-    Null texts, texts without letters and texts in an unknown script go. So does everything if no row has a `lang`.
+    Null texts, texts without letters and texts in an unknown script go. Of equally near languages, the first by name
+    is taken. If no text has a `lang`, no script is known to be wrong, and every text with a letter stays.
     """
     profiles = fit_profiles(docs)
+    if not profiles.grams:
+        log.warning("No text has a language to learn from, so only texts without letters are rejected")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
 
     def accepted(rows: DataFrame) -> DataFrame:
         known = profiles.identify(rows).where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -33,23 +41,41 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts and update `n_chars`. Every row stays, even if nothing is left of it."""
-    cleaned = sparing_columns(docs, ["doc_id", "text"], drop_repeated_lines)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Take boilerplate lines out of the texts, and update `n_chars` if there is one.
+
+    A document that this leaves blank goes; one that came blank stays. Rows that tie for a line's last id all keep it.
+    """
+
+    def not_emptied(rows: DataFrame) -> DataFrame:
+        # Unlike a filter, a generator is not pushed below the cleaning, which would then be done twice.
+        is_left = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+        return drop_repeated_lines(rows).select("*", F.explode(F.when(is_left, F.array(F.lit(0)))))
+
+    cleaned = sparing_columns(docs, ["doc_id", "text"], not_emptied)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80% of their five-word shingles. Blank texts all stay."""
+    """Keep the first of each group of documents linked by 80% of their five-word shingles.
+
+    Rows that tie for a group's first id all stay, and so do blank texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of an item in the folder's `benchmark` table. Blank texts hold none."""
+    """Drop the documents that hold a copy of an item in the folder's `benchmark` table.
+
+    An alignment exactly at the threshold is a copy, and blank texts hold none.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, blank ones too, into sequences of 2,048 tokens: one row per piece, with its token ids."""
+    """Pack every row, blank ones too, into sequences of 2,048 tokens: one row per piece, with its token ids.
+
+    Sources of equal size are served by name, and repeated rows one after the other.
+    """
     return sequence_pieces(pack_sequences(docs))
 
 
