@@ -28,7 +28,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, folder):
     clean += [(5, ORIGINAL, None), (6, prose(rng, 50_000, "bb"), "bb"), *[(7, "kalo", "aa")] * 2, (None, "mine", "aa")]
     planted = {
         "language_id": [(10, None), (11, ""), (12, "404 ###"), (13, "言語不明")],
-        "line_dedup": [],
+        "line_dedup": [(-1, f"{FOOTER}\n \n", "aa")],
         "near_duplicates": [(20, ORIGINAL, "aa"), (21, f"{ORIGINAL} kalo", "aa")],
         "decontamination": [(30, f"{prose(rng, 80)} {ITEM}", "aa")],
     }
@@ -50,6 +50,25 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, folder):
     assert packed.tolist() == [*TextEncoder().encode(pa.array([ORIGINAL]))[0], 1]
 
 
+def test_an_unlabelled_corpus_keeps_its_columns_and_every_text_with_letters(spark, folder):
+    docs = documents(spark, [(1, ORIGINAL), (2, "言語不明"), (3, "404"), (4, None)])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, folder)
+    assert rows(docs) == [(1, ORIGINAL, None, None), (2, "言語不明", None, None)]
+
+
+def test_ties_have_their_defined_results(spark, folder):
+    alike = documents(spark, [(1, ORIGINAL, "zz"), (1, ORIGINAL, "aa"), (2, ORIGINAL, None)])
+    assert rows(corpus_pipeline.identify_languages(spark, alike, folder), "doc_id", "lang")[-1] == (2, "aa")
+    assert rows(corpus_pipeline.remove_near_duplicates(spark, alike, folder), "lang") == [("aa",), ("zz",)]
+    footers = documents(spark, [(doc_id, FOOTER) for doc_id in (1, 2, 3, 3)])
+    assert rows(corpus_pipeline.remove_repeated_lines(spark, footers, folder), "doc_id") == [(3,), (3,)]
+    excerpts = documents(spark, [(size, " ".join(ITEM.split()[:size])) for size in (14, 15)])
+    assert rows(corpus_pipeline.remove_benchmark_leaks(spark, excerpts, folder), "doc_id") == [(14,)]
+    equal_sources = documents(spark, [(1, "", None, "b"), (2, "", None, "a")])
+    assert rows(corpus_pipeline.pack(spark, equal_sources, folder), "offset", "source") == [(0, "a"), (1, "b")]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder, tmp_path):
     write_file(tmp_path / "documents.parquet", f"{DOCUMENTS}, n_chars bigint", [])
     assert corpus_pipeline.run(spark, folder).collect() == []
