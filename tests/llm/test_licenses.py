@@ -2,13 +2,16 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_clutter_survives, cluttered, documents, prose
 from tests.support import rows
 from zonepulse.llm.licenses import fit_license_model
+from zonepulse.llm.notices import DENIALS, FAMILIES, GRANTS, MENTIONS, UNLISTED
 
 WORDINGS = {
     "Released under the MIT License.": "MIT",
@@ -22,6 +25,9 @@ WORDINGS = {
     "© 2020 Example Ltd — ALL RIGHTS RESERVED.": "proprietary",
     "She found the license under the seat, and all the tables were reserved.": "unknown",
     "The general public has rights, said a professor at MIT.": "unknown",
+    "This code is not licensed under the MIT License.": "unknown",
+    "It was never distributed under the GNU General Public License.": "unknown",
+    "Permission is granted under the terms of the GNU Free Documentation License, Version 1.3.": "unknown",
     "Licensed under the Harbour Masters Act.": "unknown",
 }
 
@@ -48,6 +54,61 @@ def test_a_paragraph_with_two_notices_gets_both_families(spark, model):
     assert {notice.paragraph for row in scanned for notice in row.notices} == {0}
 
 
+def test_whole_licence_texts_get_their_own_family_and_not_one_that_they_mention(spark, model):
+    families = {"Artistic": "unknown", "CC0": "public-domain", "GFDL": "unknown"}
+    paths = sorted(Path("/usr/share/common-licenses").glob("*"))
+    if not paths:
+        pytest.skip("This system keeps no licence texts")
+    scanned = model.scan(documents(spark, enumerate(map(Path.read_text, paths))))
+    stems = (path.name.split("-")[0] for path in paths)
+    assert rows(scanned, "doc_id", "license") == list(enumerate(families.get(stem, stem) for stem in stems))
+
+
+def test_usual_headers_name_just_their_licence(spark, model):
+    headers = {
+        "Copyright 2020 Example. All rights reserved.\n\nLicensed under the Apache License, Version 2.0": "Apache",
+        "Copyright Example.\nAll rights reserved.\n// Use of this code is governed by a BSD-style\n// license": "BSD",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License.": "CC-BY-NC",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL",
+    }
+    scanned = model.scan(documents(spark, enumerate(headers)))
+    assert rows(scanned, "doc_id", "licenses") == list(enumerate([family] for family in headers.values()))
+
+
+def test_the_scan_agrees_with_a_plain_search_for_grants(spark, model):
+    rng = random.Random(3)
+    named = {name: family for family, wording in FAMILIES.items() for name in wording.names}
+    grants = [grant for grant in GRANTS if "^" not in grant]
+    wordings, names = [*grants, *grants, *DENIALS, *MENTIONS], [*named, *UNLISTED]
+    texts = [f"{prose(rng, 20)} it {rng.choice(wordings).format(rng.choice(names))}, kalo mine" for _ in range(600)]
+    phrases = {f"it {grant.format(name)},": family for name, family in named.items() for grant in grants}
+    searched = [{family for phrase, family in phrases.items() if phrase in text} for text in texts]
+    scanned = rows(model.scan(documents(spark, enumerate(texts))), "doc_id", "licenses")
+    assert np.mean([set(found) == searched[doc_id] for doc_id, found in scanned]) >= 0.98
+
+
+def test_probabilities_are_calibrated_on_wordings_that_training_never_saw(model):
+    granting = ["offered under the {}", "comes under the terms of the {}", "is licensed to you under the {}"]
+    others = ["wasn't licensed under the {}", "an essay on the {}", "differs from the {}"]
+    cases = [
+        (wording.format(name), model.families.index(family if wording in granting else "unknown"))
+        for wording in granting + others
+        for family in FAMILIES
+        for name in FAMILIES[family].names
+    ]
+    texts, labels = zip(*cases)
+    probabilities = model.probabilities(pa.array(texts))
+    accuracy = np.mean(probabilities.argmax(axis=1) == labels)
+    assert accuracy > 0.8 and probabilities.max(axis=1).mean() == pytest.approx(accuracy, abs=0.15)
+
+
+def test_equal_evidence_goes_to_the_earlier_paragraph_and_then_to_the_first_name(spark, model):
+    mit, isc = "Released under the MIT License.", "Released under the ISC License."
+    texts = [f"{mit}\n\n{isc}", f"{mit} {isc}", f"{isc}\n\n{mit}\n\n{mit}"]
+    scanned = model.scan(documents(spark, enumerate(texts)))
+    assert rows(scanned, "doc_id", "license") == [(0, "MIT"), (1, "ISC"), (2, "MIT")]
+
+
 def test_prose_is_unknown_with_confidence(model):
     probabilities = model.probabilities(pa.array([prose(random.Random(2), 40), "", "Licensed under the MIT License"]))
     assert probabilities.sum(axis=1) == pytest.approx(1) and model.families[-1] == "unknown"
@@ -55,8 +116,8 @@ def test_prose_is_unknown_with_confidence(model):
 
 
 def test_a_prediction_that_no_template_confirms_names_no_licence(spark, model):
-    (row,) = model.scan(documents(spark, [(1, "Released under the MIT License.")]), min_overlap=0.9).collect()
-    assert [(notice.family, notice.overlap, notice.confirmed) for notice in row.notices] == [("MIT", 0.75, False)]
+    (row,) = model.scan(documents(spark, [(1, "Shipped under the MIT License.")]), min_overlap=0.9).collect()
+    assert [(notice.family, notice.overlap, notice.confirmed) for notice in row.notices] == [("MIT", 2 / 3, False)]
     assert (row.license, row.licenses) == ("unknown", [])
 
 

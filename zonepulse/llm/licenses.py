@@ -1,9 +1,10 @@
 """Finding licence notices: a paragraph classifier proposes a family, and that family's templates confirm it."""
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepulse.llm.decontamination import MATCH, smith_waterman
 from zonepulse.llm.learning import cross_entropy_gradient, descend, fit_temperature, softmax
-from zonepulse.llm.notices import LICENSE_NOTICES
-from zonepulse.llm.tasks import Columns, annotate, share
+from zonepulse.llm.notices import DENIALS, FAMILIES, GRANTS, MENTIONS, UNLISTED, Family
+from zonepulse.llm.tasks import Columns, annotate, share, transposed
 from zonepulse.llm.text import bounds_of, gram_hashes, plain_words, ranges, run_starts
 from zonepulse.operators.frames import sample_rows
 
@@ -27,14 +29,21 @@ _SCAN = """license string, licenses array<string>,
     notices array<struct<paragraph: int, family: string, probability: double, overlap: double, confirmed: boolean>>"""
 
 _MAX_EXAMPLE_BYTES = 4000
-_VARIANTS_PER_NOTICE = 60
+_EXAMPLES_PER_FAMILY = 500
+_VARIANTS_PER_SENTENCE = 60
+_STRAY_WORDS = 60
 _CALIBRATION_SHARE = 5
-_WEIGHT_DECAY = 1e-4
+_WEIGHT_DECAY = 1e-5
 _SIEVE_MASK = 2**18 - 1
 
+# A match is classified together with so many words ahead of it, which is where a denial would stand.
+_LEAD_WORDS = 3
+
 # Stands in training examples for any word that no notice has.
 _FOREIGN_WORD = "xxx"
 
+_RESERVATION = "all rights reserved"
+
 
 class _Notice(NamedTuple):
     paragraph: int
@@ -44,23 +53,75 @@ class _Notice(NamedTuple):
     confirmed: bool
 
 
+class _Match(NamedTuple):
+    """The share of a template that a paragraph has in order, how many words that is worth, and the words around."""
+
+    overlap: float
+    worth: float
+    stretch: str
+
+
+class _Example(NamedTuple):
+    text: str
+    label: int
+    wording: str
+
+
+def _plain(texts: Sequence[str]) -> list[str]:
+    """Each text as its lower-case words between single spaces."""
+    words = plain_words(pa.array(texts, pa.large_string()))
+    spelled = [words.data[start:stop].decode() for start, stop in zip(words.starts, words.stops)]
+    return [" ".join(spelled[start:stop]) for start, stop in pairwise(words.bounds)]
+
+
+class _Templates:
+    """Each family's sentences and grants as sequences of terms. A licence's name is one term, however it is spelled."""
+
+    def __init__(self, families: Sequence[Family]):
+        self._named = {name: f"<{index}>" for index, family in enumerate(families) for name in _plain(family.names)}
+        longest_first = sorted([*self._named, *_plain(UNLISTED)], key=len, reverse=True)
+        self._term = re.compile(rf"(?:{'|'.join(longest_first)})(?!\S)|\S+")
+        grants = [" ^ " * ("^" in grant) + " {} ".join(_plain(grant.split("{}"))) for grant in GRANTS]
+        self._templates = [
+            (index, template.format(f"<{index}>").split())
+            for index, family in enumerate(families)
+            for template in _plain(family.sentences) + grants * bool(family.names)
+        ]
+
+    def matches(self, paragraph: str) -> dict[int, _Match]:
+        """Each family's best match in a plain paragraph, by local alignment. A grant must take in the name."""
+        terms, best = ["^", *self._term.findall(paragraph)], {}
+        unified = [self._named.get(term, term) for term in terms]
+        present, coded = set(unified), np.array(list(map(hash, unified)))
+        for family, template in self._templates:
+            name = f"<{family}>"
+            if (name in template and name not in present) or 2 * len(present.intersection(template)) < len(template):
+                continue
+            wanted, stretches = np.array(list(map(hash, template))), [(0, len(terms))]
+            if name in template:
+                n_after = template[::-1].index(name)
+                places = np.flatnonzero(coded == hash(name))
+                stretches = [(max(place - len(template), 0), place + n_after + 1) for place in places]
+            for start, stop in stretches:
+                score, n_read, end = smith_waterman(wanted, coded[start:stop])
+                if name not in template[n_read:]:
+                    nearby = terms[max(start + end - n_read - _LEAD_WORDS, 1) : start + end]
+                    around = " ".join(term for term in nearby if self._named.get(term, name) == name)
+                    match = _Match((score / MATCH - 1) / (len(template) - 1), score / MATCH, around)
+                    best[family] = max(match, best.get(family, match))
+        return best
+
+
 class _Features:
-    """The words and word pairs of the notices, as sparse features that a paragraph has or lacks."""
+    """The words and word pairs of some wordings, as sparse features that a paragraph has or lacks."""
 
-    def __init__(self, notices: Sequence[str]):
-        words = plain_words(pa.array(notices))
+    def __init__(self, wordings: Sequence[str]):
+        words = plain_words(pa.array(wordings))
         hashes = words.hashes()
         self._grams = np.union1d(hashes, gram_hashes(hashes, 2)[words.gram_starts(2)[0]])
         self._sieve = np.zeros(_SIEVE_MASK + 1, bool)
         self._sieve[self._grams & _SIEVE_MASK] = True
         self.size = len(self._grams)
-        self.templates = [
-            frozenset(np.searchsorted(self._grams, gram_hashes(hashes[start:stop], min(stop - start, 2))).tolist())
-            for start, stop in pairwise(words.bounds)
-        ]
-        found, bounds = self.find(pa.array(notices))
-        self.in_notices = np.zeros((len(notices), self.size), bool)
-        self.in_notices[np.repeat(np.arange(len(notices)), np.diff(bounds)), found] = True
 
     def find(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of each paragraph, one paragraph after the other, and the bounds between them."""
@@ -78,18 +139,13 @@ class _Features:
         row, feature = np.divmod(cells[run_starts(cells)], self.size)
         return feature, np.searchsorted(row, np.arange(len(paragraphs) + 1))
 
-    def overlaps(self, features: np.ndarray) -> np.ndarray:
-        """For each notice, the share of its word pairs that a paragraph with these features has."""
-        present = set(features.tolist())
-        return np.array([len(present & template) / len(template) for template in self.templates])
-
 
 @dataclass(frozen=True)
 class LicenseModel:
     """Multinomial logistic regression over `families`, the last of which is `unknown`."""
 
     families: list[str]
-    notice_families: np.ndarray
+    templates: _Templates
     features: _Features
     weights: np.ndarray
     bias: np.ndarray
@@ -97,40 +153,27 @@ class LicenseModel:
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """For each paragraph, the calibrated probability of each family."""
-        return self.classify(*self.features.find(paragraphs))
-
-    def classify(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return softmax(_logits(features, bounds, self.weights, self.bias) / self.temperature)
+        return softmax(_logits(*self.features.find(paragraphs), self.weights, self.bias) / self.temperature)
 
-    def claims(
-        self, features: np.ndarray, ranking: np.ndarray, min_overlap: float
-    ) -> Iterator[tuple[str, float, float]]:
-        """The families that claim a paragraph, each with its probability and its best overlap with a notice.
+    def claims(self, paragraph: str, predicted: int, min_overlap: float) -> Iterator[tuple[str, float, _Match]]:
+        """The family `predicted` for a paragraph and any other that a template confirms, with probability and match.
 
-        The first in the classifier's `ranking` always claims it. Another does if a notice of its own confirms it, with
-        a word pair that the families before it lack. Notices side by side would share one probability, so each claim
-        is classified without the features that belong to its rivals alone.
+        Notices side by side would share one probability, so a confirmed one is classified again by its own words.
         """
-        overlaps, present = self.features.overlaps(features), set(features.tolist())
-        explained, claimants = np.zeros(self.features.size, bool), []
-        for family in ranking:
-            own = self.notice_families == family
-            confirming = (self.features.templates[notice] for notice in np.flatnonzero(own & (overlaps >= min_overlap)))
-            if not claimants or any(not explained[pair] for template in confirming for pair in template & present):
-                vocabulary = self.features.in_notices[own].any(axis=0)
-                claimants.append((family, vocabulary, float(overlaps[own].max())))
-                explained |= vocabulary
-        for family, vocabulary, overlap in claimants:
-            unrivalled = features[(vocabulary | ~explained)[features]]
-            yield self.families[family], self.classify(unrivalled, bounds_of([len(unrivalled)]))[0, family], overlap
+        matches = {predicted: _Match(0.0, 0.0, "")} | self.templates.matches(paragraph)
+        for family, match in sorted(matches.items()):
+            if family == predicted or match.overlap >= min_overlap:
+                judged = match.stretch if match.overlap >= min_overlap else paragraph
+                yield self.families[family], self.probabilities(pa.array([judged]))[0, family], match
 
     def scan(self, docs: DataFrame, min_probability: float = 0.5, min_overlap: float = 0.6) -> DataFrame:
         """Classify every paragraph of every `text`, and add three columns in place of any with the same names.
 
         `notices` lists the paragraphs (from 0) that a family claims with `min_probability`. One is `confirmed` if it
-        has `min_overlap` of the word pairs of a notice of that family. A paragraph with the notices of several
-        families is listed for each. `licenses` are the confirmed families by name, and `license` is the most probable
-        of them, the earliest on a tie, or else `unknown`.
+        has `min_overlap` of a template of that family, in order. A paragraph with the notices of several families is
+        listed for each. "All rights reserved" is no notice where it leads from a copyright line to an open licence.
+        `licenses` are the confirmed families by name. `license` is the one with most confirmed words in the whole
+        text, on a tie that of the earliest paragraph and then the first by name, or else `unknown`.
 
         Null and empty texts have no notices, and texts of any length are read whole. Repeated rows get equal
         answers, and an empty table stays empty.
@@ -140,74 +183,87 @@ class LicenseModel:
 
 
 def fit_license_model(
-    docs: DataFrame,
-    notices: Mapping[str, Sequence[str]] = LICENSE_NOTICES,
-    max_paragraphs: int = 4000,
-    seed: int = 0,
+    docs: DataFrame, families: Mapping[str, Family] = FAMILIES, max_paragraphs: int = 4000, seed: int = 0
 ) -> LicenseModel:
-    """Train on the notices of each family, and on a sample of at most `max_paragraphs` from the corpus as `unknown`.
+    """`train_classifier` with a sample of the corpus as prose: at most `max_paragraphs` of up to 4,000 bytes each.
+
+    An empty corpus still gives a model.
+    """
+    return train_classifier(_sampled_paragraphs(docs, max_paragraphs, seed), families, seed)
 
-    Notices are shown with words missing and amid sampled prose. Their words out of order, and passing mentions that
-    several families share, are further examples of `unknown`. Sampled paragraphs that resemble a notice are left out.
-    A fifth of all examples is set aside to calibrate the probabilities. An empty corpus still gives a model.
+
+def train_classifier(prose: Sequence[str], families: Mapping[str, Family] = FAMILIES, seed: int = 0) -> LicenseModel:
+    """Train on each family's sentences, with words missing, and on grants of its names, alone and amid prose.
+
+    Denials, mentions, grants of unlisted licences, scattered words and the prose itself, without what resembles a
+    notice, are `unknown`. The temperature is measured on a fifth of the wordings, with a model that has not seen them.
     """
-    families = sorted(notices)
-    texts = [notice for family in families for notice in notices[family]]
-    notice_families = np.repeat(np.arange(len(families)), [len(notices[family]) for family in families])
-    features = _Features(texts)
-    if not texts or not all(features.templates):
-        raise ValueError("There must be notices, and each must have a word")
-    random = np.random.default_rng(seed)
-    prose = _ordinary_prose(docs, features, max_paragraphs, seed)
-    examples = [*_variants(texts, notice_families, prose, random), *((text, len(families)) for text in prose)]
-    paragraphs, labels = zip(*(examples[index] for index in random.permutation(len(examples))))
-    labels, aside = np.array(labels), len(examples) // _CALIBRATION_SHARE
-
-    weights, bias = np.zeros((features.size, len(families) + 1)), np.zeros(len(families) + 1)
-    _fit(weights, bias, *features.find(pa.array(paragraphs[aside:])), labels[aside:], random)
-    temperature = fit_temperature(_logits(*features.find(pa.array(paragraphs[:aside])), weights, bias), labels[:aside])
-    return LicenseModel([*families, UNKNOWN], notice_families, features, weights, bias, temperature)
-
-
-def _ordinary_prose(docs: DataFrame, features: _Features, max_paragraphs: int, seed: int) -> list[str]:
-    """One paragraph each from a sample of documents, without those that resemble a notice, and an empty one."""
+    names, random = sorted(families), np.random.default_rng(seed)
+    listed = [families[name] for name in names]
+    if not listed or not all(" " in sentence for family in listed for sentence in _plain(family.sentences)):
+        raise ValueError("There must be families, and each of their sentences must have two words")
+    templates = _Templates(listed)
+    prose = [text for text in _plain([*prose, ""]) if all(m.overlap <= 0.5 for m in templates.matches(text).values())]
+    worded = list(_examples(listed, random))
+    features = _Features([example.text for example in worded if _FOREIGN_WORD not in example.text])
+    vocabulary = np.array(sorted(set(" ".join(_plain([example.text for example in worded])).split())), object)
+
+    def amid_prose(text: str) -> str:
+        """Legal prose is full of the notices' words and of mentions, so those must not count against a notice."""
+        stray = [*vocabulary[random.integers(len(vocabulary), size=random.integers(_STRAY_WORDS))]]
+        stray.append(MENTIONS[random.integers(len(MENTIONS))])
+        text = f" {_FOREIGN_WORD} ".join([text, *stray]) if random.random() < 0.6 else text
+        before, after = (prose[random.integers(len(prose))] if random.random() < 0.3 else "" for _ in range(2))
+        return f"{before} {text} {after}"
+
+    examples = [example._replace(text=amid_prose(example.text)) for example in worded]
+    # Most paragraphs of a corpus are prose, however little of it was sampled, and many have no feature at all.
+    ordinary = prose * (len(worded) // (2 * len(prose)) + 1) + [""] * (len(worded) // 2)
+    examples += [_Example(text, len(listed), "") for text in ordinary]
+    texts, labels, wordings = zip(*examples)
+    texts, labels = pa.array(texts, pa.large_string()), np.array(labels)
+    unseen = np.isin(wordings, [*GRANTS, *DENIALS, *MENTIONS][::_CALIBRATION_SHARE])
+
+    def fitted(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, bias = np.zeros((features.size, len(listed) + 1)), np.zeros(len(listed) + 1)
+        _fit(weights, bias, *features.find(texts.filter(chosen)), labels[chosen], random)
+        return weights, bias
+
+    temperature = fit_temperature(_logits(*features.find(texts.filter(unseen)), *fitted(~unseen)), labels[unseen])
+    return LicenseModel([*names, UNKNOWN], templates, features, *fitted(np.ones_like(unseen)), temperature)
+
+
+def _sampled_paragraphs(docs: DataFrame, max_paragraphs: int, seed: int) -> list[str]:
+    """One paragraph each from a sample of documents."""
     texts = docs.select(F.col("text").cast("string").alias("text")).withColumn("lot", F.xxhash64("text"))
     lots = sample_rows(texts.select("lot").distinct(), ["lot"], max_paragraphs, seed)
     fitting = F.filter(F.split("text", _PARAGRAPH_END), lambda part: F.octet_length(part) <= _MAX_EXAMPLE_BYTES)
     drawn = F.array_min(F.transform(fitting, lambda part: F.struct(F.xxhash64("lot", part), part.alias("paragraph"))))
     sample = texts.join(F.broadcast(lots), "lot").select(drawn["paragraph"]).distinct().collect()
-    paragraphs = sorted({paragraph or "" for (paragraph,) in sample} | {""})
-    found, bounds = features.find(pa.array(paragraphs))
-    resemblances = (features.overlaps(found[start:stop]).max() for start, stop in pairwise(bounds))
-    return [paragraph for paragraph, resemblance in zip(paragraphs, resemblances) if resemblance < 0.5]
-
-
-def _variants(
-    notices: Sequence[str], families: np.ndarray, prose: list[str], random: np.random.Generator
-) -> Iterator[tuple[str, int]]:
-    """Labelled paragraphs made from the notices. A stretch of a notice is `unknown` if other families have it too."""
-    split = plain_words(pa.array(notices))
-    spelled = [split.data[start:stop].decode() for start, stop in zip(split.starts, split.stops)]
-    worded = [spelled[start:stop] for start, stop in pairwise(split.bounds)]
-    unknown = families.max() + 1
-
-    def amid_prose(words: Sequence[str]) -> str:
-        before, after = (prose[random.integers(len(prose))] if random.random() < 0.3 else "" for _ in range(2))
-        return " ".join([before, *words, after])
+    return sorted({paragraph or "" for (paragraph,) in sample})
+
+
+def _examples(families: Sequence[Family], random: np.random.Generator) -> Iterator[_Example]:
+    unknown = len(families)
+
+    def naming(wordings: Sequence[str], names: Sequence[str], label: int, count: int) -> Iterator[_Example]:
+        for index in range(count if names else 0):
+            wording = wordings[index % len(wordings)]
+            yield _Example(wording.format(names[random.integers(len(names))]), label, wording)
 
-    for words, family in zip(worded, families):
-        elsewhere = {pair for other, kind in zip(worded, families) if kind != family for pair in pairwise(other)}
-        for _ in range(_VARIANTS_PER_NOTICE):
+    yield from naming(GRANTS, [*UNLISTED, _FOREIGN_WORD], unknown, _EXAMPLES_PER_FAMILY)
+    for label, family in enumerate(families):
+        yield from naming(GRANTS, family.names, label, _EXAMPLES_PER_FAMILY)
+        yield from naming([*DENIALS, *MENTIONS], family.names, unknown, _EXAMPLES_PER_FAMILY // 2)
+        for sentence in _plain(family.sentences) * _VARIANTS_PER_SENTENCE:
+            words = sentence.split()
             damaged = [word if random.random() > 0.1 else _FOREIGN_WORD for word in words]
-            intact = set(pairwise(damaged)) & set(pairwise(words))
-            is_recognizable = 2 * len(intact) >= len(words) and intact - elsewhere
-            yield amid_prose(damaged if is_recognizable else words), family
-            start = random.integers(len(words))
-            mention = words[start : start + random.integers(1, 6)]
-            if len(mention) < len(words) and (len(mention) == 1 or elsewhere.issuperset(pairwise(mention))):
-                yield amid_prose(mention), unknown
-            elif len(words) > 1:
-                yield amid_prose([f"{word} {_FOREIGN_WORD}" for word in words if random.random() < 0.5]), unknown
+            is_recognizable = 2 * len(set(pairwise(damaged)) & set(pairwise(words))) >= len(words)
+            yield _Example(" ".join(damaged) if is_recognizable else sentence, label, sentence)
+            scattered = (f"{word} {_FOREIGN_WORD}" for word in words if random.random() < 0.5)
+            denied = re.sub(r"\b(is|are)\b", r"\1 not", sentence, count=1)
+            is_denied = denied != sentence and random.random() < 0.3
+            yield _Example(denied if is_denied else " ".join(scattered), unknown, sentence)
 
 
 def _logits(features: np.ndarray, bounds: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -226,7 +282,7 @@ def _fit(
     random: np.random.Generator,
 ) -> None:
     def gradients() -> list[np.ndarray]:
-        batch = random.integers(len(labels), size=128)
+        batch = random.integers(len(labels), size=256)
         sizes = bounds[batch + 1] - bounds[batch]
         present = features[ranges(bounds[batch], sizes)]
         errors = cross_entropy_gradient(_logits(present, bounds_of(sizes), weights, bias), labels[batch])
@@ -234,26 +290,34 @@ def _fit(
         np.add.at(gradient, present, np.repeat(errors, sizes, axis=0))
         return [gradient, errors.sum(axis=0)]
 
-    descend([weights, bias], gradients, steps=800, rate=0.1)
+    descend([weights, bias], gradients, steps=1000, rate=0.1)
 
 
 def _scan(texts: pa.Array, model: LicenseModel, min_probability: float, min_overlap: float) -> Columns:
-    paragraphs = pc.split_pattern_regex(texts.fill_null(""), _PARAGRAPH_END)
-    firsts = bounds_of(pc.list_value_length(paragraphs))
-    features, bounds = model.features.find(paragraphs.flatten())
-    probabilities = model.classify(features, bounds)[:, :-1]
-    notices = [[] for _ in range(len(texts))]
-    for index in np.flatnonzero(probabilities.sum(axis=1) >= min_probability):
-        row, ranking = np.searchsorted(firsts, index, "right") - 1, np.argsort(-probabilities[index], stable=True)
-        claims = model.claims(features[bounds[index] : bounds[index + 1]], ranking, min_overlap)
-        notices[row] += [
-            _Notice(index - firsts[row], family, probability, overlap, overlap >= min_overlap)
-            for family, probability, overlap in claims
+    split = pc.split_pattern_regex(texts.fill_null(""), _PARAGRAPH_END)
+    firsts, probabilities = bounds_of(pc.list_value_length(split)), model.probabilities(split.flatten())[:, :-1]
+    suspects = np.flatnonzero(probabilities.sum(axis=1) >= min_probability)
+    claims = [[] for _ in range(len(texts))]
+    for index, paragraph in zip(suspects, _plain(split.flatten().take(suspects).to_pylist())):
+        row = np.searchsorted(firsts, index, "right") - 1
+        claims[row] += [
+            (_Notice(index - firsts[row], family, probability, match.overlap, match.overlap >= min_overlap), match)
+            for family, probability, match in model.claims(paragraph, probabilities[index].argmax(), min_overlap)
             if probability >= min_probability
         ]
-    confirmed = [[notice for notice in found if notice.confirmed] for found in notices]
-    return {
-        "license": [max(found, key=attrgetter("probability")).family if found else UNKNOWN for found in confirmed],
-        "licenses": [sorted({notice.family for notice in found}) for found in confirmed],
-        "notices": notices,
-    }
+    verdicts = [_verdict(found, split[row].values) if found else (UNKNOWN, [], []) for row, found in enumerate(claims)]
+    return transposed(verdicts, "license", "licenses", "notices")
+
+
+def _verdict(claims: list[tuple[_Notice, _Match]], paragraphs: pa.Array) -> tuple[str, list[str], list[_Notice]]:
+    granting = {notice.paragraph for notice, match in claims if notice.confirmed and notice.family != "proprietary"}
+    notices, evidence = [], Counter()
+    for notice, match in claims:
+        if match.stretch.endswith(_RESERVATION) and granting & {notice.paragraph, notice.paragraph + 1}:
+            leading = paragraphs[max(notice.paragraph - 1, 0) : notice.paragraph + 1]
+            if "copyright" in " ".join(leading.to_pylist()).lower():
+                continue
+        notices.append(notice)
+        if notice.confirmed:
+            evidence[notice.family] += match.worth
+    return max(evidence, key=evidence.get, default=UNKNOWN), sorted(evidence), notices

@@ -1,73 +1,125 @@
-"""Sentences by which public licences are commonly granted, by licence family."""
+"""The wording of public licences: their names, how they are granted or only spoken of, and their own sentences."""
 
-LICENSE_NOTICES = {
-    "AGPL": (
-        "Licensed under the GNU Affero General Public License",
-        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
-        "SPDX-License-Identifier: AGPL",
-    ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0",
-        "You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0",
-        "SPDX-License-Identifier: Apache",
-    ),
-    "BSD": (
-        "Licensed under the BSD License",
-        "Licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "SPDX-License-Identifier: BSD",
-    ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0",
-        "Licensed under CC BY-NC-SA 4.0",
-        "Licensed under CC BY-NC-ND 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND": (
-        "Licensed under CC BY-ND 4.0",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+
+class Family(NamedTuple):
+    """The names that a family's licences go by, and sentences that only their texts have."""
+
+    names: Sequence[str] = ()
+    sentences: Sequence[str] = ()
+
+
+def _gnu(*kinds: tuple[str, str]) -> list[str]:
+    long = [f"GNU {kind} General Public License" for kind, _ in kinds]
+    return long + [name for _, short in kinds for name in (f"GNU {short}", short, f"{short}v2", f"{short}v3")]
+
+
+def _commons(*variants: str) -> list[str]:
+    """Each variant, such as `BY-NC`, abbreviated and spelled out."""
+    terms = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    older = terms | {"NC": "Non Commercial", "ND": "NoDerivs", "SA": "Share Alike"}
+    spelled = [" ".join(map(words.get, variant.split("-"))) for variant in variants for words in (terms, older)]
+    return [f"CC {variant}" for variant in variants] + [f"Creative Commons {name}" for name in spelled]
+
+
+FAMILIES: Mapping[str, Family] = {
+    "AGPL": Family(
+        _gnu(("Affero", "AGPL")),
+        ["specifically designed to ensure cooperation with the community in the case of network server software"],
     ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "Apache": Family(
+        ["Apache License", "Apache Software License", "Apache"],
+        [
+            "You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0",
+            "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free",
+        ],
     ),
-    "GPL": (
-        "Licensed under the GNU General Public License",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "SPDX-License-Identifier: GPL",
+    "BSD": Family(
+        ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-style license", "BSD"],
+        ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     ),
-    "ISC": (
-        "Licensed under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
-        "SPDX-License-Identifier: ISC",
+    "CC-BY": Family(_commons("BY")),
+    "CC-BY-NC": Family(_commons("BY-NC", "BY-NC-SA", "BY-NC-ND")),
+    "CC-BY-ND": Family(_commons("BY-ND")),
+    "CC-BY-SA": Family(_commons("BY-SA")),
+    "GPL": Family(
+        _gnu(("", "GPL")),
+        ["General Public License does not permit incorporating your program into proprietary programs"],
     ),
-    "LGPL": (
-        "Licensed under the GNU Lesser General Public License",
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
-        "SPDX-License-Identifier: LGPL",
+    "ISC": Family(
+        ["ISC License", "ISC"],
+        ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
     ),
-    "MIT": (
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "SPDX-License-Identifier: MIT",
+    "LGPL": Family(
+        _gnu(("Lesser", "LGPL"), ("Library", "LGPL")),
+        ["You may place library facilities that are a work based on the Library side by side in a single library"],
     ),
-    "MPL": (
-        "Licensed under the Mozilla Public License",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "SPDX-License-Identifier: MPL",
+    "MIT": Family(
+        ["MIT License", "Expat License", "MIT"],
+        ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     ),
-    "proprietary": (
-        "All rights reserved",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited",
-        "No part of this publication may be reproduced without the prior written permission of the publisher",
+    "MPL": Family(["Mozilla Public License", "MPL"], ["You can obtain one at mozilla.org/MPL/2.0"]),
+    "proprietary": Family(
+        sentences=[
+            "All rights reserved",
+            "Unauthorized copying of this file, via any medium, is strictly prohibited",
+            "No part of this publication may be reproduced without the prior written permission of the publisher",
+        ]
     ),
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain",
-        "This work is dedicated to the public domain",
-        "Licensed under CC0 1.0",
+    "public-domain": Family(
+        ["CC0", "Creative Commons Zero", "Unlicense"],
+        [
+            "This is free and unencumbered software released into the public domain",
+            "This work is dedicated to the public domain",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons",
+        ],
     ),
 }
+
+# Licences that belong to none of the families.
+UNLISTED = (
+    "Artistic License",
+    "Boost Software License",
+    "Common Development and Distribution License",
+    "Eclipse Public License",
+    "European Union Public License",
+    "GNU Free Documentation License",
+    "Open Database License",
+    "SIL Open Font License",
+)
+
+# In the wordings below, `{}` stands for a licence's name and `^` for the start of a paragraph.
+_VERBS = "licensed", "released", "distributed", "published", "provided", "available"
+_NEGATIONS = "not", "is not", "never", "no longer", "isn't", "aren't"
+
+GRANTS = (
+    *(f"{verb} under {article} {{}}" for verb in _VERBS for article in ("the", "a", "")),
+    "under the terms of the {}",
+    "subject to the terms of the {}",
+    "are subject to the {}",
+    "is governed by a {}",
+    "SPDX-License-Identifier: {}",
+    "^ License: {}",
+    "^ {} Version",
+)
+
+DENIALS = (
+    *(f"{negation} {verb} under the {{}}" for verb in _VERBS for negation in _NEGATIONS),
+    "not under the terms of the {}",
+    "not subject to the terms of the {}",
+    "cannot be distributed under the {}",
+    "may not be released under a {}",
+)
+
+MENTIONS = (
+    "compatible with the {}",
+    "use the {} instead",
+    "such as the {}",
+    "unlike the {}",
+    "the history of the {}",
+    "it complements the {}",
+    "a talk about {}",
+    "what does the {} require",
+)
