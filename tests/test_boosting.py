@@ -115,7 +115,7 @@ def test_a_stopped_fit_resumes_with_the_same_trees_and_fits_no_stored_round_agai
 
 @pytest.mark.parametrize("busy, missing_left", [("temperature < 3", True), ("temperature > 3", False)])
 def test_missing_weather_joins_the_side_whose_demand_it_shares(trainer, busy, missing_left):
-    planted = trainer.train.withColumn("temperature", F.expr("nullif(hour(hour) % 8, 3)"))
+    planted = trainer.train.withColumn("temperature", F.expr("nullif(pmod(xxhash64(hour), 8), 3)"))
     planted = planted.withColumn("log_count", F.expr(f"double(coalesce({busy}, true))"))
     model = TreeTrainer(planted).fit(replace(SMALL, max_trees=1, max_depth=1)).model
     ((root, *_),) = trees.nodes_of(model)

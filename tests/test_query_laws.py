@@ -15,7 +15,6 @@ from zonepulse.queries import dataset_sql, features_sql, models_sql, serving_sql
 from zonepulse.schemas import BASELINE_MEAN, FLAGS, MEASURES, MODEL_MEASURES, MODEL_TREES, TREE_FEATURES, ZONE
 
 KEY = ["hour", ZONE]
-NODES = arrow_table(MODEL_TREES, [])["nodes"].type
 
 # Each query with its arguments. The laws of a fit hold for any number of trees.
 TRAINING = """train_boosted_primary train_boosted_challenger tune_boosted_model feature_ablation explain_trained_model
@@ -78,7 +77,8 @@ def test_the_errors_of_continued_training_are_those_of_walking_its_trees(run, ci
     records, held = tree_rows.astype(object).where(tree_rows.notna(), None).to_dict("records"), tree_rows["is_holdout"]
     errors = tree_rows["log_count"] - [trees.output(stored, row) for row in records]
     assert list(rounds["n_added"]) == [0, 1, 2] and rounds["nodes"][0] is None
-    for nodes, reported in zip(pa.array(rounds["nodes"], NODES).to_pylist(), rounds.itertuples()):
+    added = pa.array(rounds["nodes"], arrow_table(MODEL_TREES, [])["nodes"].type).to_pylist()
+    for nodes, reported in zip(added, rounds.itertuples()):
         errors -= [trees.worth(nodes, row) if nodes else 0 for row in records]
         expected = np.sqrt(np.mean(errors[~held] ** 2)), errors[held].abs().mean()
         assert (reported.train_rmse, reported.holdout_l1) == pytest.approx(expected, abs=1e-8)
