@@ -37,9 +37,9 @@ def brute_force(corpus: list[list[str]], size: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("size, broadcast_bytes", [(50, 2**25), (50, 0), (6, 0), (1, 2**25)])
-def test_removal_equals_brute_force_with_and_without_a_broadcast(spark, size, broadcast_bytes):
-    rng = random.Random(size + broadcast_bytes)
+@pytest.mark.parametrize("size, wave_bytes", [(50, 8000), (50, None), (6, None), (1, 2**25)])
+def test_removal_equals_brute_force_with_and_without_a_broadcast(spark, size, wave_bytes):
+    rng = random.Random(size + (wave_bytes or 0))
     common, bases = words(rng, size + 10), [words(rng, 300) for _ in range(5)]
     corpus = [edited(rng, rng.choice(bases), rng.randrange(6)) for _ in range(60)]
     corpus += [words(rng, rng.randrange(40)) + common + words(rng, rng.randrange(40)) for _ in range(60)]
@@ -48,7 +48,7 @@ def test_removal_equals_brute_force_with_and_without_a_broadcast(spark, size, br
     corpus += [bases[0][:100] + bases[1][100:200] + bases[0][70:140]]
     rng.shuffle(corpus)
     docs = documents(spark, enumerate(map(" ".join, corpus)))
-    cleaned = remove_repeated_spans(docs, size, " ", shard_words=500, broadcast_bytes=broadcast_bytes)
+    cleaned = remove_repeated_spans(docs, size, " ", shard_words=500, wave_bytes=wave_bytes)
     assert rows(cleaned, "doc_id", "text", "n_words", "n_removed") == brute_force(corpus, size)
 
 

@@ -5,13 +5,14 @@ first which passages belong in a shard, and which shard a later passage has to v
 remove nothing: the automata compare the words themselves.
 """
 
+import zlib
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from zonepulse.llm.automaton import SuffixAutomaton
@@ -39,6 +40,7 @@ from zonepulse.llm.tasks import (
     transposed,
 )
 from zonepulse.llm.text import gram_hashes, ranges, run_starts, slide, split_words
+from zonepulse.operators.frames import union_tables
 
 _SPAN = "doc_id bigint, text_hash bigint, start int, stop int"
 
@@ -48,7 +50,7 @@ def remove_repeated_spans(
     min_words: int = 50,
     separator: str | None = None,
     shard_words: int = 50_000,
-    broadcast_bytes: int = 4 * 2**20,
+    wave_bytes: int | None = 8 * 2**20,
 ) -> DataFrame:
     """Remove every run of at least `min_words` words that also occurs in a document with a smaller `doc_id`.
 
@@ -58,8 +60,9 @@ def remove_repeated_spans(
     `n_words` (before cleaning), `n_removed` and `removed_spans` (half-open word positions), which replace columns of
     those names.
 
-    Shards hold about `shard_words` words. An automaton's size is linear in its text, so the automata are broadcast if
-    all shards hold at most `broadcast_bytes`. Beyond that, each shard goes only to the tasks that need it.
+    Shards hold about `shard_words` words. An automaton's size is linear in its text, and the automata are broadcast
+    in waves that stand for about `wave_bytes` of text each, one wave after the other. With `None`, nothing is
+    broadcast: all shards are shuffled at once to the tasks that need them, which suits a corpus of very many waves.
 
     A null text has no words and stays null. Rows that share a `doc_id` do not affect each other, and a row without
     an id is neither earlier nor later than any other. Texts of any length are read whole, and an empty table gives
@@ -69,10 +72,12 @@ def remove_repeated_spans(
         raise ValueError("min_words must be positive")
     with workspace(docs.sparkSession) as stage:
         passages = stage(_routed_passages(keyed_texts(docs).where(F.isnotnull("doc_id")), min_words, stage))
-        spans = _matched_spans(passages, min_words, shard_words, broadcast_bytes, stage)
+        spans = _matched_spans(passages, min_words, shard_words, wave_bytes, stage)
         in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
         findings = keep(spans.groupBy(*TEXT_KEY).agg(in_order.alias("spans")))
-    marked, found = with_findings(docs, findings, "spans")
+    suspects, cleared = sift(docs, findings)
+    marked, found = with_findings(suspects, findings, "spans")
+    marked = marked.union(cleared.withColumn(found, F.lit(None)))
     schema = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
     return annotate(marked, partial(_cut_out, separator=separator), schema, found).drop(found)
 
@@ -167,40 +172,53 @@ def _passages(rows: pa.RecordBatch) -> Columns:
 
 
 def _matched_spans(
-    passages: DataFrame, min_words: int, shard_words: int, broadcast_bytes: int, stage: Stage
+    passages: DataFrame, min_words: int, shard_words: int, wave_bytes: int | None, stage: Stage
 ) -> DataFrame:
     """Build an automaton per shard of source passages, and stream the later passages through their shards."""
     is_source = F.col("doc_id") == F.col("source")
     n_words = F.sum(F.col("stop") - F.col("start"))
     n_shards, n_bytes = passages.where(is_source).agg(parts_for(n_words, shard_words), F.sum(F.length("text"))).first()
     sharded = passages.withColumn("shard", part_of(F.lit(n_shards), "source"))
-    sources, probes = sharded.where(is_source), sharded.where(~is_source)
-    if (n_bytes or 0) <= broadcast_bytes:
-        return _match_everywhere(probes, _spread(sources, "shard"), min_words)
-    lanes = stage(probes.groupBy("shard").agg(parts_for(n_words, 4 * shard_words).alias("n_lanes")))
-    return _match_in_lanes(probes, sources, lanes, min_words)
+    if wave_bytes is None:
+        sources, probes = sharded.where(is_source), sharded.where(~is_source)
+        lanes = stage(probes.groupBy("shard").agg(parts_for(n_words, 4 * shard_words).alias("n_lanes")))
+        return _match_in_lanes(probes, sources, lanes, min_words)
+    n_waves = min((n_bytes or 0) // wave_bytes + 1, n_shards)
+    # Ranges keep a shard's visitors together, yet part those of a passage that very many documents have.
+    n_ranges = max(n_shards, _shuffle_partitions(passages))
+    in_waves = sharded.withColumn("wave", F.col("shard") % n_waves)
+    stored = stage(in_waves.repartitionByRange(n_ranges, "wave", "shard", "doc_id"), partition_by="wave")
+    waves = (stored.where(F.col("wave") == wave) for wave in range(n_waves))
+    return union_tables([_match_everywhere(wave, is_source, min_words, stage) for wave in waves])
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle without merging small partitions, since an automaton costs far more per byte than Spark assumes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def _match_everywhere(probes: DataFrame, sources: DataFrame, min_words: int) -> DataFrame:
-    """Have tasks build the automata, broadcast them, and stream the passages through them where they lie."""
+def _match_everywhere(wave: DataFrame, is_source: Column, min_words: int, stage: Stage) -> DataFrame:
+    """Have tasks build a wave's automata, broadcast them, and stream the passages through them where they lie."""
+    sources, probes = _spread(wave.where(is_source), "shard"), wave.where(~is_source)
 
     def compiled(shard: pa.RecordBatch) -> Columns:
-        return {"shard": shard["shard"][:1], "states": [cloudpickle.dumps(_automaton(shard))]}
+        return {"shard": shard["shard"][:1], "states": [zlib.compress(cloudpickle.dumps(_automaton(shard)), 1)]}
 
     automata = dict(map_groups(sources, ["shard"], compiled, "shard bigint, states binary").collect())
     everywhere = probes.sparkSession.sparkContext.broadcast(automata)
     result = arrow_schema(_SPAN)
 
     def stream(batches):
-        automaton_of = lru_cache(1)(lambda shard: cloudpickle.loads(everywhere.value[shard]))
+        automaton_of = lru_cache(1)(lambda shard: cloudpickle.loads(zlib.decompress(everywhere.value[shard])))
         return (to_batch(_match(batch, automaton_of, min_words), result) for batch in batches)
 
-    return probes.sortWithinPartitions("shard").mapInArrow(stream, _SPAN)
+    spans = stage(probes.sortWithinPartitions("shard").mapInArrow(stream, _SPAN))
+    everywhere.destroy()
+    return spans
 
 
 def _match_in_lanes(probes: DataFrame, sources: DataFrame, lanes: DataFrame, min_words: int) -> DataFrame:

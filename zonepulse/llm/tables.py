@@ -17,7 +17,7 @@ from zonepulse.sources.scratch import scratch_path, shared_folder
 # What is found in a text is filed under these columns. The hash tells apart texts that share a `doc_id`.
 TEXT_KEY = ["doc_id", "text_hash"]
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_setting, _own_values = Lock(), defaultdict(list)
@@ -40,11 +40,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_RELEASE_SHUFFLES, _own_values[spark].pop())
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows and read them back. Spark drops the shuffle files behind them at once, since nothing needs them."""
     spark = rows.sparkSession
     with _releasing_shuffles(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,7 +58,7 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like `keep`, whose tables are removed when the block ends."""
     folder = files.WorkFolder(spark, shared_folder(spark), "workspace")
     try:
-        yield lambda rows: _written(rows, files.join(folder.path, uuid.uuid4().hex))
+        yield lambda rows, **layout: _written(rows, files.join(folder.path, uuid.uuid4().hex), **layout)
     finally:
         folder.remove()
 
