@@ -30,7 +30,9 @@ def forecast_map_values(spark: SparkSession, folder: Folder) -> DataFrame:
 def top_zones_per_hour(spark: SparkSession, folder: Folder) -> DataFrame:
     """The five zones with the highest predicted demand in every hour of each document."""
     data = Dataset(spark, folder)
-    return documents.top_zones_per_hour(data.published_predictions, data.zones)
+    # Dealing out whole documents spreads the parsing too, and the ranking then needs no shuffle of its own.
+    predictions = documents.prediction_rows(data.documents.repartition("document_id"))
+    return documents.top_zones_per_hour(predictions, data.zones)
 
 
 def audit_forecast_documents(spark: SparkSession, folder: Folder) -> DataFrame:
