@@ -17,7 +17,7 @@ from tests.awkward_city import NEW_ZONE
 from tests.support import rows, table
 from zonepulse.functions.metrics import mae
 from zonepulse.models import boosting, splits
-from zonepulse.models.boosting import CHALLENGER, PRIMARY, TreeTrainer, stopping_point
+from zonepulse.models.boosting import CHALLENGER, PRIMARY, UPDATE, TreeTrainer, stopping_point
 from zonepulse.models.journal import Journal
 from zonepulse.models.registry import load_run, model_in_service, save_run
 from zonepulse.models.residuals import RoundError
@@ -64,7 +64,7 @@ def test_shapes_part_the_rows_exactly_as_mllibs_trees_do(spark, monkeypatch):
 
 def test_every_leaf_holds_the_rate_times_the_mean_error_that_all_earlier_trees_left(city, trainer, monkeypatch):
     monkeypatch.setattr("zonepulse.models.residuals._NODES_PER_SCAN", 100)
-    settings = replace(PRIMARY, max_trees=7, max_depth=4, learning_rate=0.3, patience=None, trees_per_pass=5)
+    settings = replace(UPDATE, max_trees=7, max_depth=4, learning_rate=0.3, patience=None, trees_per_pass=5)
     model = trees.nodes_of(trainer.fit(settings, city.model).model)
     assert model[:9] == trees.nodes_of(city.model)
     draws = [F.pmod(F.xxhash64(F.lit(f"0:{number}"), F.xxhash64(*ZONE_HOUR)), 2**30) / 2**30 for number in range(1, 8)]
@@ -90,7 +90,7 @@ def test_each_tree_draws_ten_features_of_its_own(city, trainer, monkeypatch):
         return splits.find_shapes(sample, 0, columns, positions, **parameters)
 
     monkeypatch.setattr(boosting, "find_shapes", recording)
-    trainer.fit(PRIMARY.with_budget(6), city.model)
+    trainer.fit(UPDATE.with_budget(6), city.model)
     assert [len(features) for features in set(drawn)] == [10] * 6
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.demand import log_target
 from zonepulse.functions.metrics import relative_mae, scores
-from zonepulse.models.boosting import PRESETS, PRIMARY, BoostingSettings, TreeTrainer
+from zonepulse.models.boosting import PRESETS, PRIMARY, UPDATE, BoostingSettings, TreeTrainer
 from zonepulse.models.ensemble import TreeModel
 from zonepulse.models.linear import fit_linear
 from zonepulse.models.pipeline import LinearModel
@@ -129,7 +129,7 @@ def continue_training(
     The saved model stays as it is. Returns every round from 0, which is that model, with its tree and its errors.
     The new run ends with the round that `is_best`, so it adds nothing if no tree helps on the holdout.
     """
-    settings, start = PRIMARY.with_budget(max_trees), load_model(spark, model)
+    settings, start = UPDATE.with_budget(max_trees), load_model(spark, model)
     trainer = tree_trainer(split_features(spark, features, holdout_days), registry)
     fit = trainer.fit(settings, start)
     metrics = holdout_metrics(fit.model, trainer.holdout) | {"n_added": fit.best_round}
