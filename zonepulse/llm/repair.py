@@ -74,7 +74,8 @@ class Repair:
         number = F.col("turn.number")
         gaps = F.try_subtract(F.max(number), F.min(number)) - F.count_distinct(number) + 1
         numbering = self.distinct_turns.groupBy("conversation").agg(gaps.alias("gaps"))
-        lines = self.turns().select(_conversation(), "turn", F.concat_ws(":", "role", "text").cast("binary").alias("line"))
+        line = F.concat_ws(":", "role", "text").cast("binary")
+        lines = self.turns().select(_conversation(), "turn", line.alias("line"))
         in_order = lines.repartition("conversation").sortWithinPartitions("conversation", "turn")
         digests = _map_rows(in_order, _digests, "conversation struct<conv_id: bigint>, repaired_sha256 string")
         report = numbering.join(found, "conversation").join(digests, "conversation", "left")
@@ -206,7 +207,7 @@ def _apply_edits(sections: Iterable[dict]) -> Iterator[dict]:
                 member = next(members)
             if edit != "D":
                 role = member["content"]["role"] if edit == "K" else role_due(state)
-                yield member | {"conversation": section["conversation"], "position": position, "role": role, "edit": edit}
+                yield dict(member, conversation=section["conversation"], position=position, role=role, edit=edit)
                 state, position = state_after(state, role), position + 1
 
 
