@@ -5,6 +5,7 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import cluttered
 from tests.llm.dialogues import cheapest_repair, expected_report
@@ -75,6 +76,24 @@ def test_a_huge_conversation_is_planned_in_bounded_sections(spark):
     assert rows(repair.report(), "illegal", "cost", "audit") == [(30_000, 15_002, "D" + "KR" * 15_000)]
 
 
+def test_a_huge_conversation_without_turn_numbers_is_ordered_by_many_tasks(spark):
+    session, shares = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = session.range(8000).selectExpr("1 AS conv_id", "bigint(null) AS turn", "'user' AS role", "id")
+    turns = turns.withColumn("text", F.format_string("All open with the same words: %04d.", "id"))
+
+    def note_shares(written):
+        if "serial" in written.columns:
+            shares.extend(count for _, count in written.groupBy("range").count().collect())
+
+    with before_every_write(note_shares):
+        repair = repair_conversations(turns, section_turns=700)
+    assert sum(shares) == 8000 and max(shares) < 2000
+    repaired = rows(repair.turns(), "turn", "role", "text")
+    by_hash = sorted((row.text for row in turns.collect()), key=lambda text: hashlib.md5(text.encode()).digest())
+    assert repaired == list(zip(range(8000), ["user", "assistant"] * 4000, by_hash))
+
+
 def test_an_empty_table_reports_only_the_expected_conversations(spark):
     repair = repair_conversations(conversations(spark, []))
     expected = table(spark, "conv_id bigint", [(4,), (4,)])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.llm.edits import START, STATES, UNUSABLE, EditCosts, EditPlanner, role_due, state_after
-from zonepulse.llm.tables import keep, with_prefix_sum
+from zonepulse.llm.tables import keep, with_group_position
 from zonepulse.llm.tasks import arrow_schema, use_small_batches
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -100,8 +100,7 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), secti
     use_small_batches(turns.sparkSession)
     rows = _examined(turns)
     counted = rows.groupBy(*_TURN_KEY, "fault").agg(F.count("*").alias("copies"))
-    bucket = F.coalesce(F.shiftright("turn.number", section_turns.bit_length()), F.lit(-(2**63)))
-    placed = with_prefix_sum(counted.withColumn("bucket", bucket), "conversation", ["turn", "content"], F.lit(1))
+    placed = with_group_position(counted, "conversation", ["turn", "content"])
 
     def routes(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return map(partial(_section_routes, EditPlanner(costs), routes_type), batches)

@@ -139,6 +139,22 @@ def with_prefix_sum(rows: DataFrame, group: str, order: Sequence[ColumnOrName],
     return joined.withColumn("position", F.col("base") + F.col("position")).drop("base")
 
 
+def with_group_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add `position`, the number of rows ahead of each in its group, and the `group_total`.
+
+    The whole order is cut into even ranges, so a huge group is spread even if only the last of the `order` columns
+    tells its rows apart. No two rows may agree in all of them, and the group must not be null.
+    """
+    in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    numbered = keep(in_order.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    stretches = numbered.groupBy(group, "range").agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+    whole_group = Window.partitionBy(group)
+    shift = F.sum("n").over(whole_group.orderBy("range")) - 1 - F.col("last")
+    shifts = stretches.select(group, "range", shift.alias("shift"), F.sum("n").over(whole_group).alias("group_total"))
+    joined = numbered.join(keep(shifts), [group, "range"])
+    return joined.withColumn("position", F.col("serial") + F.col("shift")).drop("range", "serial", "shift")
+
+
 def sparing_columns(rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that filters rows or changes the `used` columns, and return the input's columns only.
 
