@@ -12,10 +12,13 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_clutter_survives, cluttered, documents, edited, prose, words
 from tests.support import rows, table
+from zonepulse.llm import jaccard
 from zonepulse.llm.components import connected_components
 from zonepulse.llm.jaccard import JoinSettings, count_links, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from zonepulse.llm.occurrence import InvertedIndex, merge_skip
+from zonepulse.llm.sketches import Sketches, parity_sketches
 from zonepulse.llm.tables import keep
+from zonepulse.llm.text import bounds_of
 
 SETS = st.lists(st.sets(st.integers(0, 14), min_size=1).map(sorted), min_size=1, max_size=12)
 
@@ -38,6 +41,15 @@ def test_the_index_finds_every_similar_set(sets, tenths):
         assert index.similar(query, Fraction(tenths, 10), np.ones(len(sets), bool)) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 90), max_size=80), min_size=1, max_size=8))
+def test_sketches_of_any_widths_never_overstate_a_difference(sets):
+    elements = np.array(list(chain.from_iterable(sets)), np.int64)
+    sketches = Sketches(parity_sketches(elements, bounds_of(list(map(len, sets)))))
+    for row, own in enumerate(sets):
+        assert (sketches.least_differences(row, np.arange(len(sets))) <= [len(own ^ other) for other in sets]).all()
+
+
 def test_a_long_chain_contracts_into_one_component(spark):
     links = [*pairwise(range(24)), (100, 101), (101, 100), (200, 200)]
     labels = dict(rows(connected_components(table(spark, "a bigint, b bigint", links), keep), "node", "component"))
@@ -68,7 +80,9 @@ def all_links(sets: list[frozenset], threshold: Fraction) -> list[tuple]:
     return [(a, b, float(similarity)) for a, b, similarity in pairs if similarity >= threshold]
 
 
-@pytest.mark.parametrize("options", [JoinSettings(4, 0.85, chunk_sets=6), JoinSettings()], ids=["chunked", "default"])
+@pytest.mark.parametrize(
+    "options", [JoinSettings(4, 0.85, chunk_sets=6, screen_chunks=3), JoinSettings()], ids=["chunked", "default"]
+)
 def test_groups_equal_brute_force(spark, options):
     corpus = families(options.shingle_words)
     sets, labels = shingled(corpus, options.shingle_words), np.arange(len(corpus))
@@ -78,8 +92,35 @@ def test_groups_equal_brute_force(spark, options):
     assert rows(groups, "doc_id", "n_shingles", "component_id") == list(zip(range(len(sets)), map(len, sets), labels))
 
 
+def form_letters(count: int) -> list[list[str]]:
+    """One template with three or four words changed in each copy: near the threshold, so that few pairs link."""
+    rng = random.Random(0)
+    template = words(rng, 200)
+    blanks = (rng.sample(range(200), rng.randint(3, 4)) for _ in range(count))
+    return [[f"x{rng.random()}" if at in own else word for at, word in enumerate(template)] for own in blanks]
+
+
+def test_the_sets_shuffled_for_a_template_family_grow_with_its_members_not_its_pairs(spark, monkeypatch):
+    search, shuffled = jaccard._Join._search, Counter()
+
+    def counting(join, tiles, *arguments):
+        shuffled[count] += tiles.count()
+        return search(join, tiles, *arguments)
+
+    monkeypatch.setattr(jaccard._Join, "_search", counting)
+    options = JoinSettings(chunk_sets=16)
+    for count in (300, 600):
+        corpus, labels = form_letters(count), np.arange(count)
+        for (a, x), (b, y) in combinations(enumerate(set(map(hash, own)) for own in shingled(corpus, 5)), 2):
+            if 9 * len(x & y) >= 4 * (len(x) + len(y)):
+                labels[np.isin(labels, labels[[a, b]])] = labels[[a, b]].min()
+        groups = near_duplicate_groups(documents(spark, enumerate(map(" ".join, corpus))), options)
+        assert rows(groups, "doc_id", "component_id") == list(enumerate(labels)) and 1 < len(set(labels)) < count
+    assert shuffled[600] < 2.5 * shuffled[300]
+
+
 def test_pairs_lose_no_link_between_different_sets(spark):
-    corpus, options = families(0), JoinSettings(chunk_sets=25)
+    corpus, options = families(0), JoinSettings(chunk_sets=25, screen_chunks=2)
     sets = shingled(corpus, options.shingle_words)
     pairs, members = similar_pairs(documents(spark, enumerate(map(" ".join, corpus))), options)
     representatives = list(map(sets.index, sets))

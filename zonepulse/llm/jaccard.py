@@ -6,7 +6,8 @@ Spark narrows the corpus to small tiles of sets that could be similar, by filter
 2. A node is dropped if too many of its shingles occur nowhere else.
 3. Two similar sets share one of their rarest shingles. Each such shingle leads to a block, named after its most
    typical holder, so a family of near copies meets in a few blocks rather than once per shingle.
-4. Large blocks are cut into chunks of bounded size.
+4. Large blocks are cut into chunks of bounded size. Across chunks, nodes first meet as sizes and short sketches, and
+   a set is fetched only for the tiles in which those leave it a possible partner.
 
 Within a tile, a T-occurrence search of the inverted lists finds the sets that reach the required overlap.
 """
@@ -23,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.components import connected_components, relabel
-from zonepulse.llm.occurrence import InvertedIndex
+from zonepulse.llm.occurrence import InvertedIndex, required_overlap
+from zonepulse.llm.sketches import Sketches, parity_sketches
 from zonepulse.llm.tables import (
     TEXT_KEY,
     Stage,
@@ -40,6 +42,7 @@ from zonepulse.llm.tasks import Columns, map_groups, map_texts, take, transposed
 from zonepulse.llm.text import bounds_of, gram_hashes, lists, mix, run_starts, split_words
 
 _DIGEST = ["digest_high", "digest_low"]
+_TILE = ["block", "chunk", "party"]
 
 
 @dataclass(frozen=True)
@@ -48,13 +51,15 @@ class JoinSettings:
 
     Words lie between ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit hashes. A
     shorter text has its whole word sequence as its only shingle. A chunk holds about `chunk_sets` sets or
-    `chunk_shingles` shingles at most, which bounds a task's memory and never changes the result.
+    `chunk_shingles` shingles at most, and the sketches of `screen_chunks` chunks are screened together. These three
+    bound a task's memory and never change the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     chunk_sets: int = 128
     chunk_shingles: int = 500_000
+    screen_chunks: int = 32
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.ratio <= 1:
@@ -140,7 +145,7 @@ class _Join:
         self.nodes = stage(distinct.select(*_DIGEST, "first.*", F.monotonically_increasing_id().alias("node")))
         screened = stage(self._screened())
         suspects = sift(texts, screened)[0].join(screened, TEXT_KEY).dropDuplicates(TEXT_KEY)
-        schema = "node bigint, size bigint, oddness double, shingles array<bigint>"
+        schema = "node bigint, size bigint, oddness double, shingles array<bigint>, sketch array<bigint>"
         self._sets = stage(map_texts(suspects, partial(_whole_sets, settings=settings), schema))
         self._chunked = stage(self._into_chunks(stage(self._block_entries())))
 
@@ -184,44 +189,60 @@ class _Join:
         needed = ratio.numerator * (F.col("size") + F.col("smallest"))
         sized = entries.join(self._stage(blocks.where("n > 1")), "block")
         hopeful = sized.where(F.col("reach") * (ratio.numerator + ratio.denominator) >= needed)
-        return hopeful.select("block", "node", "size", "n_chunks", part_of("n_chunks", "node").alias("chunk"))
+        return hopeful.select("block", "node", "size", "reach", "n_chunks", part_of("n_chunks", "node").alias("chunk"))
 
     def _search(self, tiles: DataFrame, keys: list[str], kernel, schema: str = "a bigint, b bigint") -> DataFrame:
         filled = tiles.select(*keys, "node", "label").join(self._sets.select("node", "shingles"), "node")
         return map_groups(filled, keys, partial(kernel, threshold=self._settings.ratio), schema)
 
-    def _across_chunks(self, hosts: DataFrame, visitors: DataFrame) -> DataFrame:
-        """Tiles in which every visitor meets every chunk of its block, in parties of bounded size."""
-        parties = self._stage(visitors.groupBy("block").agg(self._n_chunks().alias("n_parties")))
-        visited = hosts.join(parties, "block").withColumn("party", every_part(F.col("n_parties")))
-        visiting = visitors.join(parties, "block").withColumn("party", part_of("n_parties", "node"))
-        return visited.unionByName(visiting.withColumn("chunk", every_part(F.col("n_chunks"))))
+    def _across_chunks(self, hosts: DataFrame, only_spanning: bool = False) -> DataFrame:
+        """Tiles in which each node that `is_stray` meets all of its block that have another label and may be similar.
+
+        Strays travel in parties of bounded size. With `only_spanning`, they meet just enough nodes to connect the
+        same labels, provided that every meeting ends in a link.
+        """
+        per_screen = self._settings.screen_chunks
+        strays = hosts.where("is_stray")
+        parties = self._stage(strays.groupBy("block").agg(self._n_chunks().alias("n_parties")))
+        sketched = hosts.join(parties, "block").join(self._sets.select("node", "sketch"), "node")
+
+        def side(rows: DataFrame, part: Column, own: str, other: str, n_others: str) -> DataFrame:
+            placed = rows.withColumns({"part": part, own: F.floor(part / per_screen)})
+            return placed.withColumn(other, every_part(parts_for(F.col(n_others), per_screen)))
+
+        visited = side(sketched, F.col("chunk"), "chunks", "parties", "n_parties")
+        visiting = side(sketched.where("is_stray"), part_of("n_parties", "node"), "parties", "chunks", "n_chunks")
+        screens = visited.withColumn("visits", F.lit(False)).unionByName(visiting.withColumn("visits", F.lit(True)))
+        screen = partial(_screen, settings=self._settings, only_spanning=only_spanning)
+        schema = "block bigint, chunk bigint, party bigint, node bigint, label bigint"
+        return self._stage(map_groups(screens, ["block", "chunks", "parties"], screen, schema))
 
     def labellings(self) -> list[DataFrame]:
         """Labels that, applied in turn, give connected nodes the same name.
 
         Each chunk is first searched together with its block's namesake, which ties a family of copies together.
-        Only the nodes that this leaves unconnected to the namesake then visit the other chunks.
+        Only the nodes that this leaves unconnected to the namesake then look into the other chunks: first for the few
+        links that would connect most, and then for all that still join different labels.
         """
         chunked = self._chunked.withColumn("label", F.col("node"))
-        split = chunked.where("n_chunks > 1")
-        namesakes = split.selectExpr("block", "chunk", "block AS node", "block AS label").distinct()
+        hosts = chunked.where("n_chunks > 1").withColumn("centre", F.col("block"))
+        namesakes = hosts.selectExpr("block", "chunk", "block AS node", "block AS label").distinct()
         tiles = chunked.unionByName(namesakes, allowMissingColumns=True)
-        near = connected_components(self._search(tiles, ["block", "chunk"], _spanning_links), self._stage)
-        if split.isEmpty():
-            return [near]
-        hosts = self._stage(relabel(relabel(split.withColumn("centre", F.col("block")), "centre", near), "label", near))
-        strays = hosts.where("label != centre")
-        if strays.isEmpty():
-            return [near]
-        links = self._search(self._across_chunks(hosts, strays), ["block", "chunk", "party"], _spanning_links)
-        return [near, connected_components(links, self._stage)]
+        found = [connected_components(self._search(tiles, ["block", "chunk"], _spanning_links), self._stage)]
+        if hosts.isEmpty():
+            return found
+        for only_spanning in (True, False):
+            relabelled = relabel(relabel(hosts, "centre", found[-1]), "label", found[-1])
+            hosts = self._stage(relabelled.withColumn("is_stray", F.col("label") != F.col("centre")))
+            if hosts.where("is_stray").isEmpty() or (tiles := self._across_chunks(hosts, only_spanning)).isEmpty():
+                break
+            found.append(connected_components(self._search(tiles, _TILE, _spanning_links), self._stage))
+            hosts = hosts.join(tiles.select("block").distinct(), "block")
+        return found
 
     def all_links(self) -> DataFrame:
-        chunked = self._chunked.withColumn("label", F.col("node"))
-        tiles = self._across_chunks(chunked, chunked)
-        schema = "a bigint, b bigint, similarity double"
-        return self._search(tiles, ["block", "chunk", "party"], _all_links, schema).distinct()
+        tiles = self._across_chunks(self._chunked.withColumns({"label": F.col("node"), "is_stray": F.lit(True)}))
+        return self._search(tiles, _TILE, _all_links, "a bigint, b bigint, similarity double").distinct()
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -256,8 +277,39 @@ def _summaries(rows: pa.RecordBatch, settings: JoinSettings) -> Columns:
 
 
 def _whole_sets(rows: pa.RecordBatch, settings: JoinSettings) -> Columns:
-    shingles = lists(*shingle_sets(rows["text"], settings.shingle_words))
-    return {"node": rows["node"], "size": rows["size"], "oddness": rows["oddness"], "shingles": shingles}
+    sets = shingle_sets(rows["text"], settings.shingle_words)
+    passed_on = {name: rows[name] for name in ("node", "size", "oddness")}
+    return passed_on | {"shingles": lists(*sets), "sketch": parity_sketches(*sets)}
+
+
+def _screen(rows: pa.RecordBatch, settings: JoinSettings, only_spanning: bool) -> Columns:
+    """The tiles that each visitor and host has to join, as far as sizes, reaches and sketches can tell."""
+    node, size, reach, part, label, visits, is_stray = (
+        rows[name].to_numpy(zero_copy_only=False, writable=True)
+        for name in ("node", "size", "reach", "part", "label", "visits", "is_stray")
+    )
+    ratio, per_screen = settings.ratio, settings.screen_chunks
+    sketches, hosts = Sketches(rows["sketch"]), np.flatnonzero(~visits)
+    meets_part = np.zeros((rows.num_rows, per_screen), bool)
+    for visitor in np.flatnonzero(visits):
+        # Two strays visit each other, and one of the visits is enough.
+        others = hosts[(label[hosts] != label[visitor]) & (~is_stray[hosts] | (node[hosts] < node[visitor]))]
+        needed = required_overlap(size[others] + size[visitor], ratio)
+        in_reach = np.minimum(reach[others], reach[visitor]) >= needed
+        others, needed = others[in_reach], needed[in_reach]
+        slack = size[others] + size[visitor] - 2 * needed - sketches.least_differences(visitor, others)
+        others, slack = others[slack >= 0], slack[slack >= 0]
+        if only_spanning and len(others):
+            likeliest_first = others[np.lexsort((node[others], -slack))]
+            joined, firsts = np.unique(label[likeliest_first], return_index=True)
+            others = likeliest_first[firsts]
+            label[np.isin(label, joined)] = label[visitor]
+        meets_part[visitor, part[others] % per_screen] = meets_part[others, part[visitor] % per_screen] = True
+    member, met = np.nonzero(meets_part)
+    return take(rows, member, "block", "node", "label") | {
+        "chunk": np.where(visits[member], rows["chunks"][0].as_py() * per_screen + met, part[member]),
+        "party": np.where(visits[member], part[member], rows["parties"][0].as_py() * per_screen + met),
+    }
 
 
 def _indexed(tile: pa.RecordBatch) -> tuple[InvertedIndex, np.ndarray]:

@@ -14,6 +14,11 @@ from zonepulse.llm.text import bounds_of, run_starts
 _PROBE_COST = 0.0085
 
 
+def required_overlap(total_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many elements two sets with this sum of sizes must share to reach a Jaccard similarity."""
+    return -(-threshold.numerator * total_sizes // (threshold.numerator + threshold.denominator))
+
+
 def merge_skip(lists: Sequence[Sequence[int]], least: int) -> Iterator[tuple[int, int]]:
     """The ids that occur in at least `least` of the sorted lists, with their counts.
 
@@ -76,7 +81,7 @@ class InvertedIndex:
     def similar(self, query: int, threshold: Fraction, wanted: np.ndarray) -> list[tuple[int, float]]:
         """The `wanted` sets after `query` whose Jaccard similarity to it reaches the threshold, and that similarity."""
         total = self._sizes + self._sizes[query]
-        needed = -(-threshold.numerator * total // (threshold.numerator + threshold.denominator))
+        needed = required_overlap(total, threshold)
         possible = wanted & (np.minimum(self._n_shared, self._n_shared[query]) >= needed)
         possible[: query + 1] = False
         if not possible.any():
