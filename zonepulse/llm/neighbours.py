@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, with a permutation index (Amato and Savino, 2008)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from math import ceil
@@ -8,10 +8,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.llm.tables import every_part, keep, part_of
+from zonepulse.functions.columns import constant
+from zonepulse.llm.routing import Cells, in_chain_order
+from zonepulse.llm.tables import every_part, keep, part_of, parts_for
 from zonepulse.llm.tasks import Columns, arrow_schema, share, single_batch, to_batch
 from zonepulse.llm.text import lists, run_starts
 from zonepulse.operators.frames import sample_rows
@@ -24,31 +26,44 @@ _MIN_CANDIDATES_PER_NEIGHBOUR = 10
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Every vector with its `depth` nearest pivots in order. Vectors that rank the pivots alike are near each other."""
+    """Every vector with its `depth` nearest pivots in order. Vectors that rank the pivots alike are near each other.
+
+    A vector lies in one shard, in the cell of its nearest pivot.
+    """
 
     entries: DataFrame = field(repr=False)
     pivots: Broadcast = field(repr=False)
+    cells: Cells = field(repr=False)
     dimensions: int
     depth: int
-    n_shards: int
 
     def search(
-        self, queries: DataFrame, k: int = 20, rerank_share: float = 0.125, block_rows: int = 4096
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        rerank_share: float = 0.125,
+        block_rows: int = 32_768,
+        coverage: float = 0.99,
+        trial_queries: int = 256,
     ) -> DataFrame:
         """Each query's `k` best vectors found: `query_id`, `rank` from 1, `vec_id` and the inner product as `score`.
 
-        Blocks of about `block_rows` queries visit every shard. There, the pivots' inverted files give each vector's
-        footrule distance to each query, and the nearest `rerank_share` of the shard, but at least ten times `k`, are
-        scored exactly in double precision. A share of 1 is an exact search.
+        A query visits the cells of its nearest pivots only. How far it goes is measured first: far enough to cover
+        the share `coverage` of the true neighbours of a sample of `trial_queries`. In each shard visited, the pivots'
+        inverted files give every vector's footrule distance to the query, and the nearest `rerank_share` of the shard,
+        but at least ten times `k`, are scored exactly in double precision. With both shares at 1 the search is exact.
+        A shard is shuffled once, unless its visitors have to be split into blocks of about `block_rows`.
 
         Ties go to the smaller `vec_id`, and a query never finds its own id. Queries are filtered as in `build_index`.
         An id that repeats, among queries or vectors, appears once with its best score. If there are fewer than `k`
         candidates, all are returned.
         """
         asked = keep(_with_permutations(_usable(queries), self.pivots, self.dimensions, self.depth))
-        n_blocks, n_shards = F.lit(max(ceil(asked.count() / block_rows), 1)), F.lit(self.n_shards)
-        stored = self.entries.withColumn("shard", part_of(n_shards, "vec_id")).withColumn("block", every_part(n_blocks))
-        visiting = asked.withColumn("block", part_of(n_blocks, "vec_id")).withColumn("shard", every_part(n_shards))
+        routed = self._routed(asked, self._reach(asked, k, coverage, trial_queries))
+        blocks = keep(routed.groupBy("shard").agg(parts_for(F.count("*"), block_rows).alias("n_blocks")))
+        stored = self.entries.withColumn("shard", self._home_shard()).join(blocks, "shard")
+        stored = stored.withColumn("block", every_part(F.col("n_blocks"))).drop("n_blocks")
+        visiting = routed.join(blocks, "shard").withColumn("block", part_of("n_blocks", "vec_id")).drop("n_blocks")
         result = arrow_schema(_FOUND)
         search = partial(_search_shard, n_pivots=len(self.pivots.value), k=k, rerank_share=rerank_share)
 
@@ -61,10 +76,46 @@ class PermutationIndex:
         best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def _home_shard(self) -> Column:
+        cell = self.cells.of_pivots(np.arange(len(self.pivots.value)))
+        first, count = (
+            constant(by_cell[cell].tolist(), "array<bigint>")[F.col("permutation")[0]]
+            for by_cell in (self.cells.first_shards, self.cells.n_shards)
+        )
+        return first + part_of(count, "vec_id")
+
+    def _routed(self, asked: DataFrame, reach: int) -> DataFrame:
+        """A row for each query and `shard` that it visits."""
+        pivots, cells = self.pivots, self.cells
+
+        def shards(embeddings: pa.Array) -> pa.Array:
+            starts = range(0, len(embeddings), _ROWS_AT_ONCE)
+            parts = (_matrix(embeddings.slice(start, _ROWS_AT_ONCE), -1) for start in starts)
+            return pa.concat_arrays([lists(*cells.shards_within(part @ pivots.value.T, reach)) for part in parts])
+
+        return asked.withColumn("shard", F.explode(F.arrow_udf(shards, "array<bigint>")("embedding")))
+
+    def _reach(self, asked: DataFrame, k: int, coverage: float, trial_queries: int) -> int:
+        """How many vectors the cells that a query visits must hold. The trial scans the index where it lies."""
+        everything = int(self.cells.sizes.sum())
+        if coverage >= 1:
+            return everything
+        trial = single_batch(sample_rows(asked, ["vec_id", "embedding"], trial_queries).toArrow())
+        ids, queries = trial["vec_id"].to_numpy(), _matrix(trial["embedding"], self.dimensions).astype(float)
+        homes = self.entries.select("vec_id", "embedding", F.col("permutation")[0].alias("home"))
+        found = homes.mapInArrow(partial(_exact_homes, ids, queries, k), "query bigint, home bigint, score double")
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "home"))
+        truth = found.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
+        if not truth.num_rows:
+            return everything
+        ahead = self.cells.vectors_ahead(queries @ self.pivots.value.T)
+        passed = ahead[truth["query"].to_numpy(), self.cells.of_pivots(truth["home"].to_numpy())]
+        return max(int(np.quantile(passed, coverage, method="higher")) + 1, _MIN_CANDIDATES_PER_NEIGHBOUR * k)
+
     def recall(self, queries: DataFrame, k: int = 20, **options) -> float | None:
         """The share of the exact `k` nearest that `search` finds with these options; none if there are none."""
         found = self.search(queries, k, **options).select("query_id", "vec_id", F.lit(1.0).alias("hit"))
-        exact = self.search(queries, k, rerank_share=1).join(found, ["query_id", "vec_id"], "left")
+        exact = self.search(queries, k, rerank_share=1, coverage=1).join(found, ["query_id", "vec_id"], "left")
         return exact.agg(F.avg(F.coalesce("hit", F.lit(0.0)))).first()[0]
 
 
@@ -74,19 +125,21 @@ def build_index(
     """Index every row's `embedding` under its `vec_id`. The pivots are a sample of at most `n_pivots` distinct vectors.
 
     Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite number, or are not
-    of the most common length. Other columns are ignored, and an empty table gives an index that finds nothing. Shards
-    of about `shard_rows` are dealt by id, so they are even however many vectors are equal.
+    of the most common length. Other columns are ignored, and an empty table gives an index that finds nothing. A cell
+    with more than about `shard_rows` vectors is dealt into shards by id, however many of them are equal.
     """
     usable = _usable(vectors)
-    dimensions, n_rows = usable.agg(F.mode(F.size("embedding"), deterministic=True), F.count("*")).first()
-    dimensions = dimensions or 1
+    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     distinct = usable.where(F.size("embedding") == dimensions).select("embedding").distinct()
     sample = sample_rows(distinct, ["embedding"], n_pivots, seed).toArrow()["embedding"].combine_chunks()
     pivots = _matrix(sample, dimensions).astype(float)
-    pivots = share(vectors.sparkSession, pivots / _norms(pivots)[:, None])
+    pivots = share(vectors.sparkSession, in_chain_order(pivots / _norms(pivots)[:, None]))
     depth = min(depth, ceil(len(sample) / 2))
     entries = keep(_with_permutations(usable, pivots, dimensions, depth))
-    return PermutationIndex(entries, pivots, dimensions, depth, max(ceil(n_rows / shard_rows), 1))
+    list_sizes = np.zeros(len(sample), np.int64)
+    for pivot, size in entries.groupBy(F.col("permutation")[0]).count().collect():
+        list_sizes[pivot] = size
+    return PermutationIndex(entries, pivots, Cells.of_lists(list_sizes, shard_rows), dimensions, depth)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -120,6 +173,24 @@ def _with_permutations(vectors: DataFrame, pivots: Broadcast, dimensions: int, d
     return vectors.where(F.size("embedding") == dimensions).mapInArrow(run, schema)
 
 
+def _exact_homes(
+    query_ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each `query`, by its place, the `score` and the `home` pivot of a partition's `k` best vectors."""
+    scores, homes = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            rows = batch.slice(start, _ROWS_AT_ONCE)
+            products = queries @ _matrix(rows["embedding"], -1).T
+            products[query_ids[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+            scores = np.hstack([scores, products])
+            homes = np.hstack([homes, np.broadcast_to(rows["home"].to_numpy(), products.shape)])
+            best = np.argpartition(-scores, k)[:, :k]
+            scores, homes = np.take_along_axis(scores, best, axis=1), np.take_along_axis(homes, best, axis=1)
+    is_found = scores > -np.inf
+    yield pa.record_batch({"query": np.nonzero(is_found)[0], "home": homes[is_found], "score": scores[is_found]})
+
+
 class InvertedFiles:
     """For each pivot, the vectors that have it among their nearest, and how far ahead of the last place."""
 
