@@ -8,17 +8,20 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, groupby, repeat
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 from string import whitespace
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.llm.edits import START, STATES, UNUSABLE, EditCosts, EditPlanner, role_due, state_after
+from zonepulse.llm.edits import AFTER_USER, START, STATES, UNUSABLE, EditCosts, EditPlanner
 from zonepulse.llm.tables import keep, with_group_position
-from zonepulse.llm.tasks import arrow_schema, use_small_batches
+from zonepulse.llm.tasks import Columns, arrow_schema, take, to_batch, use_small_batches
+from zonepulse.llm.text import bounds_of, run_starts, utf8
 
 FAULTS = ("blank", "duplicate", "truncated")
 
@@ -41,7 +44,9 @@ class Repair:
         """The repaired `conv_id`, `turn` (from 0), `role` and `text`, with the `edit` and `original_turn` of each."""
         key_types = ", ".join(f"{name} {self.rows.schema[name].dataType.simpleString()}" for name in _TURN_KEY)
         planned = self.sections.select("conversation", "members", "audit", "entry", "first_position")
-        staying = _map_rows(planned, _apply_edits, f"{key_types}, position bigint, role string, edit string")
+        schema = f"{key_types}, position bigint, role string, edit string"
+        result = arrow_schema(schema)
+        staying = planned.mapInArrow(lambda batches: (to_batch(_apply_edits(part), result) for part in batches), schema)
         texts = self.rows.select(*_TURN_KEY, "text").dropDuplicates(_TURN_KEY)
         return staying.join(texts, _TURN_KEY, "left").select(
             "conversation.conv_id",
@@ -74,10 +79,10 @@ class Repair:
         number = F.col("turn.number")
         gaps = F.try_subtract(F.max(number), F.min(number)) - F.count_distinct(number) + 1
         numbering = self.distinct_turns.groupBy("conversation").agg(gaps.alias("gaps"))
-        line = F.concat_ws(":", "role", "text").cast("binary")
+        line = F.concat(F.when(F.col("turn") > 0, "\n").otherwise(""), "role", F.lit(":"), "text")
         lines = self.turns().select(_conversation(), "turn", line.alias("line"))
         in_order = lines.repartition("conversation").sortWithinPartitions("conversation", "turn")
-        digests = _map_rows(in_order, _digests, "conversation struct<conv_id: bigint>, repaired_sha256 string")
+        digests = _map_to_rows(in_order, _digests, "conversation struct<conv_id: bigint>, repaired_sha256 string")
         report = numbering.join(found, "conversation").join(digests, "conversation", "left")
         if expected is not None:
             report = report.join(expected.select(_conversation()).distinct(), "conversation", "full")
@@ -172,13 +177,14 @@ def _with_best_route(sections: DataFrame) -> DataFrame:
     parts = sections.where("section > 0 OR NOT is_last").select("conversation", "section", without_audits)
     backwards = parts.repartition("conversation").sortWithinPartitions("conversation", F.desc("section"))
     schema = "conversation struct<conv_id: bigint>, section bigint, choice int, first_position bigint"
-    choices = keep(_map_rows(backwards, _choose_routes, schema))
+    choices = keep(_map_to_rows(backwards, _choose_routes, schema))
     chosen = sections.join(choices, ["conversation", "section"], "left").fillna({"choice": 0, "first_position": 0})
     return chosen.withColumn("route", F.col("routes")[F.col("choice")]).select("*", "route.*")
 
 
-def _choose_routes(sections: Iterable[dict]) -> Iterator[dict]:
+def _choose_routes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Read each conversation's sections last to first for the best route from every state, then follow those."""
+    sections = (section for batch in batches for section in batch.to_pylist())
     for conversation, backwards in groupby(sections, itemgetter("conversation")):
         outlook, decisions = dict.fromkeys(STATES, 0), []
         for section in backwards:
@@ -196,34 +202,53 @@ def _choose_routes(sections: Iterable[dict]) -> Iterator[dict]:
             position += n_turns
 
 
-def _apply_edits(sections: Iterable[dict]) -> Iterator[dict]:
+def _apply_edits(sections: pa.RecordBatch) -> Columns:
     """A row for every turn that stays or is inserted. The latter borrow a neighbour's key, so that they spread too."""
-    for section in sections:
-        members = chain.from_iterable(repeat(member, member["copies"]) for member in section["members"])
-        state, position, member = section["entry"], section["first_position"], section["members"][0]
-        for edit in section["audit"]:
-            if edit != "I":
-                member = next(members)
-            if edit != "D":
-                role = member["content"]["role"] if edit == "K" else role_due(state)
-                yield dict(member, conversation=section["conversation"], position=position, role=role, edit=edit)
-                state, position = state_after(state, role), position + 1
-
-
-def _digests(lines: Iterable[dict]) -> Iterator[dict]:
-    for conversation, members in groupby(lines, itemgetter("conversation")):
-        digest = hashlib.sha256(next(members)["line"])
-        for member in members:
-            digest.update(b"\n" + member["line"])
+    members, (letters, bounds) = sections["members"].flatten(), utf8(sections["audit"])
+    edits = np.frombuffer(letters, "S1")
+    rows_ahead, turns_ahead = bounds_of(edits != b"I"), bounds_of(edits != b"D")
+    staying = np.flatnonzero(edits != b"D")
+    section = np.searchsorted(bounds, staying, "right") - 1
+    row = np.minimum(rows_ahead[staying], rows_ahead[bounds[section + 1]] - 1)
+    sources = members.take(np.searchsorted(bounds_of(members.field("copies")), row, "right") - 1)
+
+    # User and assistant alternate from the section's entry on, but for a system turn that is kept at its start.
+    is_kept, own_role = edits[staying] == b"K", sources.field("content").field("role")
+    place = turns_ahead[staying] - turns_ahead[bounds[section]]
+    lead = sections["entry"].to_numpy() == AFTER_USER
+    lead[section[is_kept & pc.starts_with(own_role, "s").to_numpy(zero_copy_only=False)]] = True
+    role_due = pa.array(["user", "assistant"], own_role.type).take((place + lead[section]) % 2)
+    return take(sections, section, "conversation") | {
+        "turn": sources.field("turn"),
+        "content": sources.field("content"),
+        "position": sections["first_position"].to_numpy()[section] + place,
+        "role": pc.if_else(is_kept, own_role, role_due),
+        "edit": pa.array(edits[staying], pa.binary()),
+    }
+
+
+def _stretches(lines: pa.RecordBatch) -> Iterator[tuple[dict, bytes]]:
+    """Each conversation of a sorted batch, with its lines there as one run of bytes."""
+    ids, (data, bounds) = lines["conversation"].field("conv_id"), utf8(lines["line"])
+    starts = run_starts(ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False))
+    runs = (data[start:stop] for start, stop in pairwise([*bounds[starts].tolist(), len(data)]))
+    return zip(lines["conversation"].take(starts).to_pylist(), runs)
+
+
+def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    stretches = (stretch for batch in batches for stretch in _stretches(batch))
+    for conversation, own in groupby(stretches, itemgetter(0)):
+        digest = hashlib.sha256()
+        for _, lines in own:
+            digest.update(lines)
         yield {"conversation": conversation, "repaired_sha256": digest.hexdigest()}
 
 
-def _map_rows(rows: DataFrame, step: Callable[[Iterable[dict]], Iterable[dict]], schema: str) -> DataFrame:
-    """Stream each partition's rows through a step, holding one Arrow batch at a time."""
+def _map_to_rows(rows: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition through a step that yields rows, holding one Arrow batch at a time."""
     result = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stepped = step(row for batch in batches for row in batch.to_pylist())
-        return (pa.RecordBatch.from_pylist(list(part), result) for part in batched(stepped, _ROWS_AT_ONCE))
+        return (pa.RecordBatch.from_pylist(list(part), result) for part in batched(step(batches), _ROWS_AT_ONCE))
 
     return rows.mapInArrow(run, schema)
