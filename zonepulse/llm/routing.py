@@ -1,6 +1,7 @@
 """Which shards of a permutation index hold a vector, and which ones a query has to visit."""
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -29,8 +30,9 @@ class Cells:
 
     @classmethod
     def of_lists(cls, list_sizes: np.ndarray, shard_rows: int) -> "Cells":
-        """Group the pivots, given how many vectors each is nearest to."""
-        first_pivots = run_starts(bounds_of(list_sizes)[:-1] // shard_rows)
+        """Group the pivots as evenly as their lists allow, given how many vectors each is nearest to."""
+        total = max(list_sizes.sum(), 1)
+        first_pivots = run_starts(bounds_of(list_sizes)[:-1] // ceil(total / ceil(total / shard_rows)))
         sizes = np.add.reduceat(list_sizes, first_pivots)
         return cls(first_pivots, sizes, np.maximum(np.rint(sizes / shard_rows), 1).astype(np.int64))
 
