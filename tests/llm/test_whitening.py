@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import assert_clutter_survives, cluttered
 from tests.support import table
 from zonepulse.llm.eigen import count_below, leading_eigenpairs, tridiagonalize
-from zonepulse.llm.whitening import fit_whitener, whitening_report
+from zonepulse.llm.whitening import Whitener, fit_whitener, whitening_report
 
 
 def with_spectrum(values, seed: int = 0) -> np.ndarray:
@@ -62,6 +62,22 @@ def test_the_report_equals_a_direct_computation_far_from_the_origin(spark):
     assert set(report["n"]) == {300} and report["identity_error"].max() < 1e-12
 
 
+def test_a_fit_that_is_saved_and_updated_delivery_by_delivery_equals_one_fit_to_all(spark, tmp_path):
+    rng, path = np.random.default_rng(2), str(tmp_path / "whitener.json")
+    deliveries = [rng.normal(10**6 + shift, range(1, 11), (size, 10)) for shift, size in [(0, 40), (0, 0), (3, 90)]]
+    whitener = fit_whitener(vectors(spark, []))
+    for points in deliveries:
+        whitener.save(spark, path)
+        loaded = Whitener.load(spark, path)
+        np.testing.assert_array_equal(loaded.components, whitener.components, strict=True)
+        whitener = loaded.updated(vectors(spark, enumerate(points.tolist())))
+    values, components = np.linalg.eigh(np.cov(np.vstack(deliveries).T, bias=True))
+    np.testing.assert_allclose(whitener.variances, values[:-9:-1], rtol=1e-8)
+    np.testing.assert_allclose(np.abs(whitener.components.T @ components[:, :-9:-1]), np.eye(8), atol=1e-7)
+    with pytest.raises(ValueError, match="cannot join"):
+        whitener.updated(vectors(spark, [(1, [1.0, 2.0])]))
+
+
 def test_odd_rows_have_their_defined_results(spark):
     tied = [(1, [1, 0, 7]), (None, [-1, 0, 7]), (2, [0, 1, 7]), (2, [0, -1, 7])] * 2
     unusable = [None, [], [1, None, 1], [1, np.nan, 1], [np.inf, 1, 1], [1, 2], [0] * 50_000]

@@ -1,5 +1,6 @@
 """Whitening embeddings: projecting them on their leading principal components, each scaled to unit variance."""
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import constant
@@ -16,6 +17,7 @@ from zonepulse.llm.eigen import leading_eigenpairs
 from zonepulse.llm.tables import keep
 from zonepulse.llm.tasks import share, use_small_batches
 from zonepulse.llm.text import bounds_of
+from zonepulse.sources import files
 
 # A direction with less than this share of the total variance holds only rounding noise.
 _NO_VARIANCE = 1e-13
@@ -32,6 +34,16 @@ class Moments(NamedTuple):
     def mean(self) -> np.ndarray:
         return self.sums / max(self.n, 1)
 
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both lists of vectors, still from centred products (Chan, Golub and LeVeque, 1979)."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        if len(self.sums) != len(other.sums):
+            raise ValueError(f"Vectors of {len(other.sums)} entries cannot join those of {len(self.sums)}")
+        n, gap = self.n + other.n, self.mean - other.mean
+        within = (self.n * self.covariance + other.n * other.covariance) / n
+        return Moments(n, self.sums + other.sums, within + np.outer(gap, gap) * (self.n * other.n / n**2))
+
 
 @dataclass(frozen=True)
 class Whitener:
@@ -41,6 +53,28 @@ class Whitener:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def from_moments(cls, moments: Moments, n_components: int) -> "Whitener":
+        variances, components = leading_eigenpairs(moments.covariance, n_components)
+        noise = _NO_VARIANCE * (moments.covariance.trace() + _NO_VARIANCE * moments.mean @ moments.mean)
+        return cls(moments, variances[variances > noise], components[:, variances > noise])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitener":
+        saved = {name: np.array(value) for name, value in json.loads(files.read_text(spark, path)).items()}
+        length, variances = len(saved["sums"]), saved["variances"]
+        moments = Moments(int(saved["n"]), saved["sums"], saved["covariance"].reshape(length, length))
+        return cls(moments, variances, saved["components"].reshape(length, len(variances)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the fit as one JSON file with all its digits, so that later vectors land in the same space."""
+        parts = self.moments._asdict() | {"variances": self.variances, "components": self.components}
+        files.write_text(spark, path, json.dumps(parts, default=np.ndarray.tolist))
+
+    def updated(self, vectors: DataFrame, n_components: int = 8, column: str = "embedding") -> "Whitener":
+        """The fit to the earlier vectors and these together, for which only these are read."""
+        return self.from_moments(self.moments.merged(centred_moments(vectors, column)), n_components)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -70,10 +104,7 @@ def fit_whitener(vectors: DataFrame, n_components: int = 8, column: str = "embed
     Directions without variance cannot be scaled, so few or equal vectors give fewer components, and an empty table
     gives none. Equal variances get orthogonal components, in no particular orientation.
     """
-    moments = centred_moments(vectors, column)
-    variances, components = leading_eigenpairs(moments.covariance, n_components)
-    noise = _NO_VARIANCE * (moments.covariance.trace() + _NO_VARIANCE * moments.mean @ moments.mean)
-    return Whitener(moments, variances[variances > noise], components[:, variances > noise])
+    return Whitener.from_moments(centred_moments(vectors, column), n_components)
 
 
 def centred_moments(vectors: DataFrame, column: str = "embedding") -> Moments:
