@@ -94,6 +94,20 @@ def test_each_tree_draws_ten_features_of_its_own(city, trainer, monkeypatch):
     assert [len(features) for features in set(drawn)] == [10] * 6
 
 
+def test_without_sampling_a_pass_searches_for_splits_once_and_still_fits_every_tree(city, trainer, monkeypatch):
+    searched = []
+
+    def recording(*arguments, **parameters):
+        searched.append(parameters["numTrees"])
+        return splits.find_shapes(*arguments, **parameters)
+
+    monkeypatch.setattr(boosting, "find_shapes", recording)
+    added = trees.nodes_of(trainer.fit(replace(SMALL, max_trees=6, sampling=1), city.model).model)[9:]
+    values = np.array([[node["leaf_value"] for node in nodes if node["feature"] is None] for nodes in added])
+    assert searched == [1]
+    np.testing.assert_allclose(values, np.outer((1 - SMALL.learning_rate) ** np.arange(6), values[0]), atol=1e-6)
+
+
 def test_a_stopped_fit_resumes_with_the_same_trees_and_fits_no_stored_round_again(city, trainer, tmp_path, monkeypatch):
     settings, rows_to_fit = replace(SMALL, max_trees=6, trees_per_pass=2, trees_per_draw=2), trainer._rows
     unbroken, stored, append = trainer.fit(settings, city.model), [], Journal.append
