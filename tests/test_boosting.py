@@ -2,9 +2,11 @@
 
 import json
 import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
@@ -21,7 +23,7 @@ from zonepulse.models.boosting import CHALLENGER, PRIMARY, UPDATE, TreeTrainer,
 from zonepulse.models.journal import Journal
 from zonepulse.models.registry import load_run, model_in_service, save_run
 from zonepulse.models.residuals import RoundError
-from zonepulse.models.rounds import BinnedColumn
+from zonepulse.models.rounds import UNIT, BinnedColumn, LeafSums, Shape, leaf_sums, merge_sums
 from zonepulse.operators.features import tree_features
 from zonepulse.plans import promotion, training
 from zonepulse.schemas import BASELINE_MEAN, ZONE, ZONE_HOUR
@@ -82,6 +84,30 @@ def test_every_leaf_holds_the_rate_times_the_mean_error_that_all_earlier_trees_l
         assert all(2 * nodes[node["right_child"]]["row_count"] >= node["row_count"] for node in by_category)
 
 
+@pytest.mark.parametrize("n_stumps", [1, 3, 4, 61])
+def test_leaf_sums_equal_a_plain_count_however_the_rows_are_dealt_to_tasks(n_stumps):
+    rng, n_nodes = np.random.default_rng(0), 3 * n_stumps
+    bins, errors = rng.integers(2, size=(60, n_stumps)), rng.integers(-99, 99, 60)
+    sampled = rng.random(bins.shape) < 0.7
+    layout = np.array([[1, 2], [1, 1], [2, 2]]), np.array([0, 2, 2, 2]), np.array([True, False])
+    stumps = [Shape(np.array([column, 0, 0]), *layout) for column in range(n_stumps)]
+    inputs = {"bins": bins.tolist(), "sampled": sampled.tolist(), "target": errors * UNIT, "fitted": np.zeros(60)}
+    batch = pa.record_batch(inputs)
+
+    totals, shared_rows = [0] * n_nodes, Counter()
+    for leaves, error, drawn in zip(3 * np.arange(n_stumps) + 1 + bins, errors, sampled):
+        for stump in np.flatnonzero(drawn):
+            totals[leaves[stump]] += error
+            shared_rows.update(leaves[stump] * n_nodes + leaves[: stump + 1])
+
+    for tasks in ([[batch]], [[batch[:1], batch[1:25]], [], [batch[25:]]]):
+        shuffled = [sums for batches in tasks for sums in leaf_sums([], stumps, batches)]
+        assert len(shuffled) == len(tasks) and all(sums.num_rows <= 2 * n_stumps for sums in shuffled)
+        summed = LeafSums.total(n_nodes, merge_sums(n_nodes, shuffled))
+        assert summed.totals.tolist() == totals
+        assert list(zip(summed.pairs, summed.shared_rows)) == sorted(shared_rows.items())
+
+
 def test_each_tree_draws_ten_features_of_its_own(city, trainer, monkeypatch):
     drawn = []
 
