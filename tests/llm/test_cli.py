@@ -1,11 +1,23 @@
 """The command line of the corpus operators."""
 
+from collections import Counter
+
 import pytest
 
 from tests.support import rows, write_file
 from zonepulse.llm import cli
 
 
+@pytest.fixture
+def published(spark, tmp_path):
+    def run(command: str, options: str):
+        out = f"{tmp_path}/{command}.parquet"
+        cli.main([command, *options.split(), "--out", out], spark)
+        return spark.read.parquet(out)
+
+    return run
+
+
 @pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_command_has_help_and_asks_for_a_table(name, capsys):
     with pytest.raises(SystemExit):
@@ -18,3 +30,22 @@ def test_a_command_reads_its_tables_and_publishes_the_result(spark, tmp_path):
     docs = write_file(tmp_path / "docs.parquet", "text string", [("ражи",)])
     cli.main(f"languages --docs {docs} --examples {examples} --out {tmp_path}/out.parquet".split(), spark)
     assert rows(spark.read.parquet(f"{tmp_path}/out.parquet"), "lang_pred") == [("cc",)]
+
+
+def test_the_published_mix_holds_the_copies_that_its_plan_announced(published, tmp_path):
+    records = [(index, "two words", "web" if index < 16 else "books") for index in range(20)]
+    docs = write_file(tmp_path / "docs.parquet", "doc_id bigint, text string, source string", records)
+    weights = write_file(tmp_path / "weights.parquet", "source string, weight double", [("web", 1.0), ("books", 1.0)])
+    plan, mix = (published(command, f"--docs {docs} --weights {weights}").collect() for command in ("plan-mix", "mix"))
+    assert Counter(row.doc_id for row in mix) == {row.doc_id: row.copies for row in plan if row.copies}
+    assert Counter(row.source for row in mix) == {"web": 10, "books": 10}
+
+
+def test_an_audit_finds_nothing_left_to_edit_in_a_repaired_chat(published, tmp_path):
+    # These turns are made up for the test.
+    records = [(1, 0, "user", "Hello."), (1, 1, "user", "Hello."), (1, 3, "user", "Good day!")]
+    turns = write_file(tmp_path / "turns.parquet", "conv_id bigint, turn int, role string, text string", records)
+    figures = "gaps", "duplicate", "illegal", "cost", "audit"
+    assert rows(published("audit-chats", f"--turns {turns}"), *figures) == [(1, 1, 2, 3, "KDR")]
+    assert rows(published("repair-chats", f"--turns {turns}"), "turn", "role") == [(0, "user"), (1, "assistant")]
+    assert rows(published("audit-chats", f"--turns {tmp_path}/repair-chats.parquet"), *figures) == [(0, 0, 0, 0, "KK")]

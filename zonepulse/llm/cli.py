@@ -12,7 +12,7 @@ from zonepulse.llm.jaccard import count_links, drop_near_duplicates, similar_pai
 from zonepulse.llm.language import fit_profiles
 from zonepulse.llm.licenses import fit_license_model
 from zonepulse.llm.lines import drop_repeated_lines
-from zonepulse.llm.mixing import mix_sources
+from zonepulse.llm.mixing import mix_sources, plan_mix
 from zonepulse.llm.neighbours import build_index
 from zonepulse.llm.packing import pack_sequences
 from zonepulse.llm.quality import fit_quality_model
@@ -53,6 +53,11 @@ def _repair_chats(turns: DataFrame) -> DataFrame:
     return repair_conversations(turns).turns()
 
 
+def _audit_chats(turns: DataFrame) -> DataFrame:
+    """List every conversation's faults, with the cost and the edits of its cheapest repair."""
+    return repair_conversations(turns).report()
+
+
 def _whiten(vectors: DataFrame) -> DataFrame:
     """Add every vector's leading principal components, scaled to unit variance."""
     return fit_whitener(vectors).transform(vectors)
@@ -70,8 +75,10 @@ COMMANDS = {
     "decontaminate": drop_contaminated,
     "neighbours": _find_neighbours,
     "whiten": _whiten,
+    "audit-chats": _audit_chats,
     "repair-chats": _repair_chats,
     "chats": format_conversations,
+    "plan-mix": plan_mix,
     "mix": mix_sources,
     "pack": pack_sequences,
 }
