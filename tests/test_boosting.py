@@ -18,7 +18,7 @@ from tests import trees
 from tests.awkward_city import NEW_ZONE
 from tests.support import rows, table
 from zonepulse.functions.metrics import mae
-from zonepulse.models import boosting, splits
+from zonepulse.models import boosting, growth, splits
 from zonepulse.models.boosting import CHALLENGER, PRIMARY, UPDATE, TreeTrainer, stopping_point
 from zonepulse.models.journal import Journal
 from zonepulse.models.registry import load_run, model_in_service, save_run
@@ -134,6 +134,21 @@ def test_without_sampling_a_pass_searches_for_splits_once_and_still_fits_every_t
     np.testing.assert_allclose(values, np.outer((1 - SMALL.learning_rate) ** np.arange(6), values[0]), atol=1e-6)
 
 
+@pytest.mark.parametrize("settings", [replace(CHALLENGER, max_trees=6), replace(UPDATE, max_trees=3, patience=None)])
+def test_shared_scans_find_the_trees_of_mllib_without_a_forest_for_each_draw(trainer, tmp_path, monkeypatch, settings):
+    def fitted(name: str) -> list[list[dict]]:
+        monkeypatch.setattr(trainer, "_folder", str(tmp_path / name))
+        return trees.nodes_of(trainer.fit(settings).model)
+
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", trainer.n_train // 2 + 1)
+    expected = fitted("forests")
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("A draw scanned the rows by itself"))
+    monkeypatch.setattr(growth, "_MIN_ROWS_PER_BIN", 0)
+    assert fitted("from_rows") == expected
+    monkeypatch.setattr(growth, "_ROWS_PER_BRANCH", trainer.n_train // 4)
+    assert fitted("from_histograms_first") == expected
+
+
 def test_a_stopped_fit_resumes_with_the_same_trees_and_fits_no_stored_round_again(city, trainer, tmp_path, monkeypatch):
     settings, rows_to_fit = replace(SMALL, max_trees=6, trees_per_pass=2, trees_per_draw=2), trainer._rows
     unbroken, stored, append = trainer.fit(settings, city.model), [], Journal.append

@@ -2,8 +2,9 @@
 
 from pyspark import cloudpickle
 
-from zonepulse.models import batches, rounds
+from zonepulse.models import batches, histograms, rounds
 
 # Tasks carry these modules with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(batches)
+cloudpickle.register_pickle_by_value(histograms)
 cloudpickle.register_pickle_by_value(rounds)
