@@ -6,11 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_city import reading
 from tests.support import at, plan_of, rows, write_file
 from zonepulse.operators.trips import hourly_zone_counts, valid_pickups
 from zonepulse.plans import ingest
 from zonepulse.queries.dataset import PERIOD
-from zonepulse.schemas import COUNTS, MEASURES, ZONE
+from zonepulse.schemas import COUNTS, MEASURES, STATION_READINGS, ZONE
 from zonepulse.sources import files
 from zonepulse.sources.history import scan_pickups
 from zonepulse.sources.tables import EmptyResult
@@ -140,6 +141,15 @@ def test_a_station_list_chooses_rows_or_files(spark, station_folder, tmp_path, p
     assert ingest.ingest_stations(spark, f"{station_folder}/{pattern}", str(tmp_path), *JANUARY, ["A"]).n_rows == n_rows
 
 
+@pytest.mark.parametrize("ending", ["", "/"])
+def test_readings_may_be_a_folder_of_parquet_parts_that_spark_did_not_write(spark, tmp_path, ending):
+    folder = tmp_path / "readings.parquet"
+    for station in "AB":
+        write_file(folder / f"part-{station}.parquet", STATION_READINGS, [reading(station, TEN, temperature="2")])
+    report = ingest.ingest_stations(spark, f"{folder}{ending}", str(tmp_path), *JANUARY)
+    assert rows(report.rows, "station_id", "temperature") == [("A", 2), ("B", 2)]
+
+
 def test_quoted_station_names_pass_unchanged(spark, tmp_path):
     names = ["North\nField", "Pier | 4", '"Old Pier', 'The "Narrows"', ""]
     write_station_file(tmp_path / "A.psv", [{"Station_name": '"' + name.replace('"', '""') + '"'} for name in names])

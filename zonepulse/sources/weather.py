@@ -77,8 +77,8 @@ def scan_station_files(
     by_file = all(STATION_PLACEHOLDER in entry for entry in entries)
     names = station_ids if by_file and station_ids else ["*"]
     chosen = [entry.replace(STATION_PLACEHOLDER, name) for entry in entries for name in names]
-    paths = files.expand_inputs(spark, chosen, ".psv")
-    if all(path.endswith(".parquet") for path in paths):
+    paths = files.expand_inputs(spark, chosen, ".psv", ".parquet")
+    if all(path.rstrip("/").endswith(".parquet") for path in paths):
         readings = spark.read.schema(STATION_READINGS).parquet(*paths)
     else:
         groups = _files_by_layout(spark, paths)
