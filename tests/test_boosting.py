@@ -108,6 +108,16 @@ def test_leaf_sums_equal_a_plain_count_however_the_rows_are_dealt_to_tasks(n_stu
         assert list(zip(summed.pairs, summed.shared_rows)) == sorted(shared_rows.items())
 
 
+def test_a_task_sends_one_row_of_sums_for_each_tree_and_large_counts_stay_exact():
+    layout = np.array([[1, 2], [1, 1], [2, 2]]), np.array([0, 2, 2, 2]), np.array([True, False])
+    stumps, n_rows = [Shape(np.zeros(3, int), *layout)] * 2, 2**15 - 1
+    inputs = {"bins": [[0]], "sampled": [[True, True]], "target": [UNIT], "fitted": [0.0]}
+    (sums,) = leaf_sums([], stumps, [pa.record_batch({name: values * n_rows for name, values in inputs.items()})])
+    summed = LeafSums.total(6, merge_sums(6, [sums] * 3))
+    assert sums["tree"].to_pylist() == [0, 1]
+    assert (summed.pairs.tolist(), summed.shared_rows.tolist()) == ([7, 25, 28], [3 * n_rows] * 3)
+
+
 def test_each_tree_draws_ten_features_of_its_own(city, trainer, monkeypatch):
     drawn = []
 
