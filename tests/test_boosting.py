@@ -289,6 +289,13 @@ def test_ablation_shows_the_planted_worth_of_weather(spark, city):
     assert variants["full"].mae_change == 0 < variants["no_weather"].mae_change
 
 
+def test_fits_side_by_side_free_their_shuffle_files_and_leave_the_session_as_it_was(spark, trainer, monkeypatch):
+    name, seen, append = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", set(), Journal.append
+    monkeypatch.setattr(Journal, "append", lambda *arguments: seen.add(spark.conf.get(name)) or append(*arguments))
+    training._fit_all(trainer, [replace(SMALL, max_trees=n_trees, max_depth=1) for n_trees in (1, 2)])
+    assert (seen, spark.conf.get(name)) == ({"true"}, "false")
+
+
 def test_runs_are_kept_apart_and_latest_follows_the_last(spark, city, tmp_path):
     registry = str(tmp_path)
     save_run(city.model.first_trees(4), {"mae": 2.0}, registry, "20240401_060000")
