@@ -1,6 +1,7 @@
 """Readers that spread very many files, or one very large file, over tasks."""
 
 import json
+import re
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -8,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, at, rows, sql_settings, table
+from tests.support import arrow_table, at, plan_of, rows, sql_settings, table
 from tests.test_ingest import write_station_file
 from zonepulse.operators.baselines import Baseline
 from zonepulse.operators.documents import clean_entries, prediction_rows
+from zonepulse.operators.trips import audit_files
 from zonepulse.schemas import BASELINE_MEAN, ZONE
 from zonepulse.sources import serving
 from zonepulse.sources.footers import group_by_schema
@@ -123,3 +125,20 @@ def test_a_list_of_zones_is_read_in_stretches(spark, tmp_path, n_zones):
         read = serving.scan_baseline(spark, *paths)
         assert (read.global_mean, rows(read.zones)) == (2.5, [(zone,) for zone in range(n_zones)])
         assert tasks_with_rows(read.zones) >= n_zones // 4000
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_an_audit_deals_whole_rows_to_enough_tasks_before_it_groups_them(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr("zonepulse.operators.frames._ROWS_PER_TASK", 10)
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    in_pairs = spark.range(10 * n_tasks, numPartitions=1).selectExpr(
+        "'taxi' AS feed",
+        "DATE '2024-01-01' AS file_month",
+        "TIMESTAMP_NTZ '2024-01-05 10:00:00' AS tpep_pickup_datetime",
+        f"nullif(id DIV 2, 0) AS {ZONE}",
+        "double(if(id % 2 = 0, '0.0', '-0.0')) AS fare",
+    )
+    audit = audit_files(in_pairs, None, None)
+    plan = plan_of(audit)
+    assert re.search(rf"hashpartitioning\(_row_hash#\d+, {n_tasks}\)", plan).start() < plan.index(") HashAggregate")
+    assert rows(audit, "n_rows", "n_no_zone", "n_repeats") == [(10 * n_tasks, 2, 5 * n_tasks)]
