@@ -1,12 +1,13 @@
 """Streams must reach the batch result whatever the order of arrival, and across a stop in mid-batch."""
 
 import json
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_city import document, reading, weather_body
-from tests.support import at, before_every_write, rows, stop_before_commit, table, write_file
+from tests.support import at, before_every_write, plan_of, rows, stop_before_commit, table, write_file
 from zonepulse import schemas
 from zonepulse.plans import refresh
 from zonepulse.plans.forecasting import Forecaster
@@ -147,6 +148,19 @@ def test_an_older_document_that_arrives_late_overwrites_nothing(landing):
     assert latest == [(1, 10, 5), (2, 21, 6), (3, 30, 5), (4, 40, 9)]
 
 
+def test_the_entries_of_one_file_of_documents_are_sorted_by_enough_tasks(spark, landing, monkeypatch):
+    monkeypatch.setattr("zonepulse.operators.frames._ROWS_PER_TASK", 10)
+    n_documents, plans = 2 * spark.sparkContext.defaultParallelism, []
+    entries = [("2024-01-02T00:00:00Z", zone, 1) for zone in range(10)]
+    archive = [document(number, "2024-01-01T12:00:00Z", entries) for number in range(n_documents)]
+    write_file(landing.folder / "documents" / "all.parquet", SCHEMAS["documents"], [*archive, document(-1, None, None)])
+    with before_every_write(lambda written: plans.append(plan_of(written))):
+        forecasts.stream_latest_predictions(landing.store, landing.arrivals["documents"]).awaitTermination()
+    assert re.search(rf"rangepartitioning\(generated_at.*, {n_documents}\)", plans[0])
+    latest = rows(landing.store.read(forecasts.LATEST), ZONE, "document_id")
+    assert latest == [(zone, n_documents - 1) for zone in range(10)]
+
+
 def test_an_alert_is_raised_once_and_its_count_kept_current(spark, landing):
     hour = "2024-01-07T02:00:00-05:00"
     in_advance = document(1, "2024-01-07T06:00:00Z", [(hour, 1, 0.1), (hour, 2, 1), (hour, 3, 0.1)])

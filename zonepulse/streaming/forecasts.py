@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonepulse.operators.documents import prediction_rows
+from zonepulse.operators.documents import by_generation, prediction_rows
 from zonepulse.operators.monitoring import advance_predictions, latest_predictions
 from zonepulse.operators.responses import newest_usable
 from zonepulse.plans import refresh
@@ -67,7 +67,7 @@ def stream_latest_predictions(store: TableStore, documents: Arrivals, every: str
     """Maintain `LATEST`, the most recently generated value of every zone and hour."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        arrived = latest_predictions(prediction_rows(batch))
+        arrived = latest_predictions(prediction_rows(by_generation(batch)))
         update.merge(LATEST, arrived, lambda stored, new: latest_predictions(stored.unionByName(new)))
 
     return keep_current(store, documents.stream(store.spark, FORECAST_DOCUMENTS), apply, every)
@@ -90,7 +90,7 @@ def stream_alerts(
     """
     expected = StoredTable("expected_trips", _EXPECTED_COLUMNS, "hour")
     with TableStore(store.spark, scratch_path(store.spark, "forecasts"), store.snapshot().period).update() as archive:
-        archive.overwrite(expected, advance_predictions(prediction_rows(documents), timezone))
+        archive.overwrite(expected, advance_predictions(prediction_rows(by_generation(documents)), timezone))
 
     def keep_first_alert(stored: DataFrame, current: DataFrame) -> DataFrame:
         return (
