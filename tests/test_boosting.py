@@ -18,7 +18,7 @@ from tests import trees
 from tests.awkward_city import NEW_ZONE
 from tests.support import rows, table
 from zonepulse.functions.metrics import mae
-from zonepulse.models import boosting, growth, splits
+from zonepulse.models import blocks, boosting, growth, splits
 from zonepulse.models.boosting import CHALLENGER, PRIMARY, UPDATE, TreeTrainer, stopping_point
 from zonepulse.models.journal import Journal
 from zonepulse.models.registry import load_run, model_in_service, save_run
@@ -159,6 +159,24 @@ def test_shared_scans_find_the_trees_of_mllib_without_a_forest_for_each_draw(tra
     assert fitted("from_histograms_first") == expected
 
 
+def test_passes_store_and_scan_whole_blocks_instead_of_single_rows(spark, trainer, tmp_path):
+    with trainer._residuals(None, Journal(spark, str(tmp_path))) as residuals:
+        (error,) = residuals.add([])
+        assert spark.read.parquet(f"{residuals._folders[-1].path}/rows").count() == 2
+        expected = trainer.train.select(F.xxhash64(*ZONE_HOUR), F.rint(F.col("log_count") * 4096))
+        assert rows(residuals.training_errors(), "row", "error") == rows(expected)
+    assert error.holdout_l1 == pytest.approx(trainer.holdout.agg(F.avg("log_count")).first()[0])
+
+
+def test_rows_with_one_key_take_their_sampling_flags_in_the_order_of_their_errors():
+    inputs = {"part": [0] * 3, "is_holdout": [False] * 3, "row": [4, 7, 7], "bins": [[1], [300], [2]]}
+    (block,) = blocks.pack([pa.record_batch(inputs | {"target": [5.0, 1.0, 2.0], "fitted": [0.0, 0.0, 3.0]})])
+    block = block.append_column("samples", pa.array([[[True, False, True, True, False, False], None]]))
+    (unpacked,) = blocks.on_samples(list, [block])
+    assert unpacked["bins"].to_pylist() == inputs["bins"]
+    assert unpacked["sampled"].to_pylist() == [[1, 0, 1], [0, 0, 1], [1, 1, 1]]
+
+
 def test_a_stopped_fit_resumes_with_the_same_trees_and_fits_no_stored_round_again(city, trainer, tmp_path, monkeypatch):
     settings, rows_to_fit = replace(SMALL, max_trees=6, trees_per_pass=2, trees_per_draw=2), trainer._rows
     unbroken, stored, append = trainer.fit(settings, city.model), [], Journal.append
