@@ -18,7 +18,7 @@ from tests import trees
 from tests.awkward_city import NEW_ZONE
 from tests.support import rows, table
 from zonepulse.functions.metrics import mae
-from zonepulse.models import blocks, boosting, growth, splits
+from zonepulse.models import blocks, boosting, growth, histograms, splits
 from zonepulse.models.boosting import CHALLENGER, PRIMARY, UPDATE, TreeTrainer, stopping_point
 from zonepulse.models.journal import Journal
 from zonepulse.models.registry import load_run, model_in_service, save_run
@@ -177,6 +177,27 @@ def test_rows_with_one_key_take_their_sampling_flags_in_the_order_of_their_error
     assert unpacked["sampled"].to_pylist() == [[1, 0, 1], [0, 0, 1], [1, 1, 1]]
 
 
+def test_trees_that_one_task_grows_share_one_copy_of_their_rows_and_keep_their_splits():
+    rng, n_rows, n_trees = np.random.default_rng(0), 2000, 6
+    columns = [BinnedColumn(f"measure {number}", False, np.arange(8), 0) for number in range(12)]
+    searches = [histograms.Search(list(range(12)), columns, 3, 20)] * n_trees
+    bins = pa.array(rng.integers(9, size=(n_rows, 12)).tolist(), pa.list_(pa.uint8()))
+    sampled, errors = rng.random((n_rows, n_trees)) < 0.7, rng.integers(-99, 99, n_rows)
+    batch = pa.record_batch({"bins": bins, "sampled": sampled.tolist(), "error": errors})
+    roots, shapes = [histograms.Branch(tree, 1, 0, True) for tree in range(n_trees)], [growth._lay_out({})[0]] * n_trees
+
+    def shuffled_bytes_and_splits(n_cores: int) -> tuple[int, list[dict]]:
+        bundles = growth._bundled(roots, n_cores)
+        pieces = list(histograms.deal_rows(searches, shapes, bundles, [batch]))
+        found = pa.Table.from_batches(histograms.split_branches(searches, bundles, pieces))
+        return sum(piece.nbytes for piece in pieces), found.to_pylist()
+
+    (together, found), (apart, expected) = map(shuffled_bytes_and_splits, (1, n_trees))
+    assert found == expected and len(found) > n_trees
+    assert 2 * together < apart
+    assert max(map(len, growth._bundled(roots * 9, 2))) == growth._BRANCHES_PER_TASK
+
+
 def test_a_stopped_fit_resumes_with_the_same_trees_and_fits_no_stored_round_again(city, trainer, tmp_path, monkeypatch):
     settings, rows_to_fit = replace(SMALL, max_trees=6, trees_per_pass=2, trees_per_draw=2), trainer._rows
     unbroken, stored, append = trainer.fit(settings, city.model), [], Journal.append
