@@ -118,6 +118,16 @@ def test_a_task_sends_one_row_of_sums_for_each_tree_and_large_counts_stay_exact(
     assert (summed.pairs.tolist(), summed.shared_rows.tolist()) == ([7, 25, 28], [3 * n_rows] * 3)
 
 
+@pytest.mark.parametrize("n_rows, n_tasks, n_bytes", [(255, 1, 1), (128, 2, 2), (255, 257, 2), (256, 256, 4)])
+def test_shared_rows_are_counted_in_no_more_bytes_than_they_need(n_rows, n_tasks, n_bytes):
+    layout = np.array([[1, 2], [1, 1], [2, 2]]), np.array([0, 2, 2, 2]), np.array([True, False])
+    inputs = {"bins": [[0]], "sampled": [[True, True]], "target": [UNIT], "fitted": [0.0]}
+    batch = pa.record_batch({name: values * n_rows for name, values in inputs.items()})
+    summed = LeafSums.total(6, list(leaf_sums([], [Shape(np.zeros(3, int), *layout)] * 2, [batch])) * n_tasks)
+    assert summed.shared_rows.tolist() == [n_rows * n_tasks] * 3
+    assert summed.shared_rows.itemsize == n_bytes
+
+
 def test_each_tree_draws_ten_features_of_its_own(city, trainer, monkeypatch):
     drawn = []
 
