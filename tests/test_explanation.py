@@ -35,6 +35,19 @@ def test_leaf_arithmetic_equals_the_definitions(seed, row):
     np.testing.assert_allclose(leaves.attributions(inputs)[:, 0], expected, atol=1e-12)
 
 
+def test_neighbouring_leaves_are_explained_together_with_the_same_values(monkeypatch):
+    monkeypatch.setattr("zonepulse.models.batches._TWIGS_AT_ONCE", 5)
+    monkeypatch.setattr("zonepulse.models.batches._LOOKUPS_AT_ONCE", 4)
+    rng = random.Random(2)
+    model = [[trees.leaf(0.5)], *(nodes for _, nodes in trees.random_trees(rng, 4, depth=7))]
+    records = [{feature: rng.choice(INPUT_VALUES) for feature in TREE_FEATURES} for _ in range(9)]
+    leaves = Leaves(model, TREE_FEATURES)
+    found = leaves.attributions(np.array([list(row.values()) for row in records], dtype=float).T)
+    expected = [list(trees.shapley_values(model, row).values()) for row in records]
+    np.testing.assert_allclose(found.T, expected, atol=1e-12)
+    assert 2 * len(leaves.twigs) < len(leaves.values)
+
+
 def test_a_model_split_into_many_groups_gives_the_same_results(spark, city, monkeypatch):
     monkeypatch.setattr(ensemble, "_NODES_PER_GROUP", 50)
     monkeypatch.setattr(ensemble, "_NODES_PER_TASK", 80)
